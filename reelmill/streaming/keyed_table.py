@@ -1,0 +1,57 @@
+"""Tables that take a stream's changes."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.operators.joins import skew_join
+from reelmill.operators.picking import last_per_key
+from reelmill.sources.inputs import no_rows
+from reelmill.sources.table import Table
+
+FOLDERS_BEFORE_COMPACTION = 16
+
+
+class KeyedTable:
+    """A table with one current row per key, where a batch writes only the rows that it changes.
+
+    Changed rows are appended and supersede older ones on reading; now and then the table is rewritten
+    without the superseded rows.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str], schema: str):
+        self.table = table
+        self.keys = list(keys)
+        self.schema = schema
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``among``, which holds key columns."""
+        version = self.table.version()
+        if not version.folders:
+            return no_rows(self.table.spark, self.schema)
+        rows = self.table.read()
+        if among is not None:
+            rows = skew_join(rows, among.distinct(), among.columns, "left_semi").select(*rows.columns)
+        if len(version.folders) > 1:
+            rows = last_per_key(rows, self.keys, ["version"]).select(*rows.columns)
+        return rows.drop("version")
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows``, one per key, current. The batch that the table took last is not taken again."""
+        version = self.table.version()
+        if version.batch == batch:
+            return
+        stamp = F.lit(version.number + 1)
+        self.table.append(rows.withColumn("version", stamp), batch)
+        if len(version.folders) >= FOLDERS_BEFORE_COMPACTION:
+            self.table.replace(self.read().withColumn("version", stamp))
+
+    def upsert_if(
+        self, rows: DataFrame, order: Sequence[str], beats: Callable[[Column, Column], Column], batch: int
+    ) -> None:
+        """Upsert the rows with a new key, and those whose ``order`` values beat the current row's."""
+        rank = F.struct(*order)
+        held = self.read(among=rows.select(*self.keys)).select(*self.keys, rank.alias("_held"))
+        compared = rows.join(held, self.keys, "left")
+        self.upsert(compared.filter(F.col("_held").isNull() | beats(rank, F.col("_held"))).drop("_held"), batch)
