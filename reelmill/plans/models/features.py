@@ -13,6 +13,11 @@ from reelmill.plans.dumps.cleaning import is_original
 USUAL_YEAR, YEAR_SPREAD = 2005, 20
 USUAL_MINUTES, MINUTES_SPREAD = 100, 25
 
+# The columns that hold bags of tokens, for each sort of example.
+PAIR_BAGS = ("extra_words", "lost_ending")
+ID_BAGS = ("title_words",)
+FILM_BAGS = ("genres", "directors", "actors", "countries", "plot_words")
+
 
 def _numbers(*values: Column) -> Column:
     return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)).alias("numbers")

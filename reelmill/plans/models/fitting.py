@@ -1,31 +1,27 @@
-"""Training linear models on examples and scoring the examples that they were not trained on."""
+"""Training linear models, and scoring the examples that they were not trained on.
+
+Tokens such as directors or words are far too many to be model coefficients. Their effects are learnt by
+grouping and joining instead, which leaves the model a dozen numbers per example at any scale.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.sources.scratch import save
+from reelmill.operators.joins import skew_join
+from reelmill.sources.scratch import materialize, save
 
+FOLDS = 5
+# A token's effect is damped as if this many more examples with an average label had the token.
+TOKEN_PRIOR = 3
+RIDGE_PENALTY = 1e-4
 MAX_ITERATIONS = 20
-# The ridge penalty weighs as much as this many examples, so it fades as the training set grows.
-PENALTY_IN_EXAMPLES = 1.0
-
-
-@dataclass(frozen=True)
-class Bag:
-    """A column of tokens, hashed into ``width`` features. If ``averaged``, a row's tokens share one vote."""
-
-    column: str
-    width: int
-    averaged: bool = False
+SCORE_LEVELS = 1000
 
 
 def is_held_out() -> Column:
@@ -33,62 +29,74 @@ def is_held_out() -> Column:
     return F.substring(F.md5("title_id"), 1, 1).isin(*"0123")
 
 
-def _with_features(examples: DataFrame, bags: Sequence[Bag]) -> DataFrame:
-    stages, parts = [], ["number_vector"]
-    for bag in bags:
-        stages.append(HashingTF(inputCol=bag.column, numFeatures=bag.width, binary=True))
-        if bag.averaged:
-            stages.append(Normalizer(inputCol=stages[-1].getOutputCol(), p=1.0))
-        parts.append(stages[-1].getOutputCol())
-    stages.append(VectorAssembler(inputCols=parts, outputCol="features"))
-    return PipelineModel(stages).transform(examples.withColumn("number_vector", array_to_vector("numbers")))
+def _with_token_effects(examples: DataFrame, key: str, bags: Sequence[str], mean: float) -> DataFrame:
+    """Extend ``numbers`` by one value per bag: how far its tokens' examples lie from the mean target.
+
+    A training example sees only the targets of other folds, so that its own cannot leak into its features.
+    """
+    fold = F.when(F.col("target").isNull(), FOLDS).otherwise(F.pmod(F.hash("title_id"), FOLDS))
+    tokens = examples.select(
+        key, "target", fold.alias("fold"), F.posexplode(F.array(*bags)).alias("bag", "token")
+    ).withColumn("token", F.explode(F.array_distinct("token")))
+
+    def effect_without(left_out: int) -> Column:
+        deviation = F.when(F.col("fold") != left_out, F.col("target") - mean)
+        return F.sum(deviation) / (F.count(deviation) + TOKEN_PRIOR)
+
+    effects = tokens.groupBy("token", "bag").agg(F.array(*map(effect_without, range(FOLDS + 1))).alias("effects"))
+    effect = F.get("effects", "fold")
+    totals = [F.sum(F.when(F.col("bag") == number, effect)).alias(bag) for number, bag in enumerate(bags)]
+    summed = skew_join(tokens, effects.hint("merge"), ["token", "bag"]).groupBy(key).agg(*totals)
+    joined = examples.drop(*bags).join(summed, key, "left").fillna(0.0, list(bags))
+    return joined.withColumn("numbers", F.concat("numbers", F.array(*bags))).drop(*bags)
 
 
 def _predict_unseen(
     examples: DataFrame,
+    key: str,
     label: str,
-    bags: Sequence[Bag],
-    fit_and_apply: Callable[[DataFrame, DataFrame, float], DataFrame],
+    bags: Sequence[str],
+    learner: Estimator,
+    link: Callable[[Column], Column],
     blind_guess: float,
 ) -> DataFrame:
     target = F.when(~is_held_out(), F.col(label).cast("double"))
-    saved = save(
-        examples.withColumn("target", target), n=F.count("target"), low=F.min("target"), high=F.max("target")
-    )
-    n_examples, lowest, highest = (saved.figures[name] for name in ("n", "low", "high"))
-    is_unseen = F.col("target").isNull()
-    if lowest == highest:
-        return saved.rows.filter(is_unseen).withColumn("estimate", F.lit(lowest if n_examples else blind_guess))
-    vectors = _with_features(saved.rows, bags)
-    return fit_and_apply(vectors.filter(~is_unseen), vectors.filter(is_unseen), PENALTY_IN_EXAMPLES / n_examples)
-
+    saved = save(examples.withColumn("target", target), mean=F.avg("target"), varies=F.min("target") < F.max("target"))
+    mean, is_unseen = saved.figures["mean"], F.col("target").isNull()
+    if not saved.figures["varies"]:
+        return saved.rows.filter(is_unseen).select(key, label, F.lit(blind_guess if mean is None else mean).alias("estimate"))
+    rows = materialize(_with_token_effects(saved.rows, key, bags, mean))
+    model = learner.fit(rows.filter(~is_unseen).select("target", array_to_vector("numbers")).toDF("label", "features"))
+    terms = [F.col("numbers")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist())]
+    return rows.filter(is_unseen).select(key, label, link(sum(terms, F.lit(model.intercept))).alias("estimate"))
 
-def classify_unseen(examples: DataFrame, label: str, bags: Sequence[Bag]) -> DataFrame:
-    """The held-out and unlabelled examples, with the ``estimate`` that their boolean label is true."""
 
-    def fit_and_apply(training: DataFrame, unseen: DataFrame, penalty: float) -> DataFrame:
-        learner = LogisticRegression(labelCol="target", maxIter=MAX_ITERATIONS, regParam=penalty, standardization=False)
-        return learner.fit(training).transform(unseen).withColumn("estimate", vector_to_array("probability")[1])
+def classify_unseen(examples: DataFrame, key: str, label: str, bags: Sequence[str]) -> DataFrame:
+    """Key and label of the held-out and unlabelled examples, with the ``estimate`` that the label is true."""
+    learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=RIDGE_PENALTY)
+    return _predict_unseen(examples, key, label, bags, learner, lambda margin: 1 / (1 + F.exp(-margin)), 0.5)
 
-    return _predict_unseen(examples, label, bags, fit_and_apply, 0.5)
 
+def regress_unseen(
+    examples: DataFrame, key: str, label: str, bags: Sequence[str], low: float, high: float
+) -> DataFrame:
+    """Key and label of the held-out and unlabelled examples, with an ``estimate`` from ``low`` to ``high``."""
 
-def regress_unseen(examples: DataFrame, label: str, bags: Sequence[Bag], low: float, high: float) -> DataFrame:
-    """The held-out and unlabelled examples, with an ``estimate`` of their label from ``low`` to ``high``."""
-
-    def fit_and_apply(training: DataFrame, unseen: DataFrame, penalty: float) -> DataFrame:
-        learner = LinearRegression(
-            labelCol="target", maxIter=MAX_ITERATIONS, regParam=penalty, standardization=False, solver="l-bfgs"
-        )
-        bounded = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
-        return learner.fit(training).transform(unseen).withColumn("estimate", bounded)
+    def bounded(value: Column) -> Column:
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
-    return _predict_unseen(examples, label, bags, fit_and_apply, (low + high) / 2)
+    learner = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+    return _predict_unseen(examples, key, label, bags, learner, bounded, (low + high) / 2)
 
 
 def ranking_quality(scored: DataFrame, label: str, score: str) -> float | None:
-    """The chance that a true example outscores a false one (ROC AUC); None unless there are both."""
-    judged = scored.select(F.col(label).cast("double"), score).dropna()
-    if judged.select(label).distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=score).evaluate(judged)
+    """The chance that a true example outscores a false one (ROC AUC); None unless there are both.
+
+    Scores from 0 to 1 are counted in ``SCORE_LEVELS`` steps, which replaces a sort of all examples.
+    """
+    levels = scored.groupBy(F.floor(F.col(score) * SCORE_LEVELS)).agg(F.count_if(label), F.count_if(~F.col(label)))
+    wins = n_true = n_false = 0
+    for _, true_here, false_here in sorted(levels.collect()):
+        wins += true_here * (n_false + false_here / 2)
+        n_true, n_false = n_true + true_here, n_false + false_here
+    return wins / (n_true * n_false) if n_true and n_false else None

@@ -7,20 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.plans.models import features
-from reelmill.plans.models.fitting import Bag, classify_unseen, ranking_quality, regress_unseen
+from reelmill.plans.models.fitting import classify_unseen, ranking_quality, regress_unseen
 from reelmill.plans.movies.films import current_films
 from reelmill.sources.workspace import Workspace
 
-PAIR_BAGS = (Bag("extra_words", 2**12), Bag("lost_ending", 2**12))
-TITLE_BAGS = (Bag("title_words", 2**14),)
-FILM_BAGS = (
-    Bag("genres", 2**12),
-    Bag("directors", 2**16),
-    Bag("countries", 2**10, averaged=True),
-    Bag("actors", 2**14, averaged=True),
-    Bag("plot_words", 2**10, averaged=True),
-)
-
 
 def learn_listing_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from labelled pairs when a listed title means an id, despite typos, additions and local names.
@@ -29,11 +19,8 @@ def learn_listing_match(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     workspace = Workspace(spark, data_dir, out_dir)
     pairs = features.listing_pairs(*map(workspace.read, ("match_labels", "title_akas", "title_kinds")))
-    score = F.col("estimate")
-    scored = classify_unseen(pairs, "is_match", PAIR_BAGS).select(
-        "label_id", "is_match", score.alias("score"), (score >= 0.5).alias("predicted")
-    )
-    scores = workspace.publish("listing_match_scores", scored)
+    scored = classify_unseen(pairs, "label_id", "is_match", features.PAIR_BAGS).withColumnRenamed("estimate", "score")
+    scores = workspace.publish("listing_match_scores", scored.withColumn("predicted", F.col("score") >= 0.5))
     is_right = (F.col("predicted") == F.col("is_match")).cast("int")
     quality = scores.agg(F.count("is_match").alias("n_held_out"), F.avg(is_right).alias("accuracy"))
     workspace.report("learn_listing_match", **quality.first().asDict())
@@ -48,7 +35,7 @@ def learn_movie_kind(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace(spark, data_dir, out_dir)
     labels = workspace.read("title_kinds").select("title_id", (F.lower("kind") == "movie").alias("is_movie"))
     ids = features.id_traits(workspace.read("title_akas")).join(labels, "title_id", "left")
-    scored = classify_unseen(ids, "is_movie", TITLE_BAGS).select("title_id", "is_movie", F.col("estimate").alias("score"))
+    scored = classify_unseen(ids, "title_id", "is_movie", features.ID_BAGS).withColumnRenamed("estimate", "score")
     scores = workspace.publish("movie_kind_scores", scored)
     workspace.report("learn_movie_kind", area_under_roc=ranking_quality(scores, "is_movie", "score"))
     return scores
@@ -61,11 +48,12 @@ def learn_missing_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     workspace = Workspace(spark, data_dir, out_dir)
     films = features.film_traits(current_films(workspace.read("movie_records")))
-    estimated = regress_unseen(films, "rating", FILM_BAGS, 0.0, 10.0)
-    ratings = workspace.publish("predicted_ratings", estimated.select("title_id", "rating", F.col("estimate").alias("predicted")))
-    error = F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2))
+    estimated = regress_unseen(films, "title_id", "rating", features.FILM_BAGS, 0.0, 10.0)
+    ratings = workspace.publish("predicted_ratings", estimated.withColumnRenamed("estimate", "predicted"))
     quality = ratings.agg(
-        F.count("rating").alias("n_held_out"), error.alias("rmse"), F.stddev_pop("rating").alias("rating_spread")
+        F.count("rating").alias("n_held_out"),
+        F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2)).alias("rmse"),
+        F.stddev_pop("rating").alias("rating_spread"),
     )
     workspace.report("learn_missing_ratings", **quality.first().asDict())
     return ratings
