@@ -119,7 +119,8 @@ def frequent_titles(dumps: DataFrame, share: float) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where an ungrouped merge of no sketches fails.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("n_rows")
     )
     top = merged.select("n_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))

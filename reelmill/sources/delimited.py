@@ -10,6 +10,8 @@ LAYOUT = {
     "sep": "\t",
     "header": "true",
     "escape": '"',
+    # Left unset, this is U+0000, and the reader swallows that character inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

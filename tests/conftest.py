@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 
 from reelmill.session import build_session
+from reelmill.sources.inputs import SCHEMAS
+from tests.odd_tables import odd_tables
+from tests.support import deliver
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        # A zone that changes its clocks within the dates of the sample tables: no result may depend on it.
+        # A zone that changes its clocks within the dates of the tables: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -23,6 +27,30 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """The sample tables at scale 0.01."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, repeats, ties and corrupt values."""
+    return deliver(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    """Every input table, without rows."""
+    return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data(request) -> str:
+    """The sample tables and the odd ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """A folder for what a job writes."""
+    return str(tmp_path / "out")

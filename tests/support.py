@@ -2,16 +2,22 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmill.sources import files
 from reelmill.sources.inputs import SCHEMAS
+from reelmill.sources.table import Table
 
 
 def _arrow_table(schema: str, rows) -> pa.Table:
@@ -98,3 +104,36 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a crash of the job."""
+
+
+@contextmanager
+def stop_at_commit(table_name: str, occurrence: int = 1, after: bool = False):
+    """Expect the block to crash just before, or just ``after``, the nth commit to a table."""
+    publish, commits = files.publish_text, count(1)
+
+    def publish_or_stop(spark, path: str, text: str) -> None:
+        stops = f"/{table_name}/_versions/" in path and next(commits) == occurrence
+        if after or not stops:
+            publish(spark, path, text)
+        if stops:
+            raise Stopped("stopped by the test")
+
+    with patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def table_rows(spark, out_dir: str, name: str):
+    """A maintained table of an output folder."""
+    return Table(spark, f"{out_dir}/{name}").read()
+
+
+def final_plan(rows) -> str:
+    """The physical plan as it stands after running it."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
