@@ -20,9 +20,16 @@ def column(name: Column | str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
 
 
+def _starts_with_ink(text: Column) -> Column:
+    return text.between("!", "~")
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = column(text)
+    # btrim() walks the whole text, whereas a look at its two ends clears most titles.
+    is_stripped = _starts_with_ink(text) & _starts_with_ink(F.substring(text, -1, 1))
+    return F.when(is_stripped, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_key(title: Column | str) -> Column:
@@ -32,7 +39,7 @@ def title_key(title: Column | str) -> Column:
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text holds anything but white space."""
-    return strip(text) != ""
+    return _starts_with_ink(column(text)) | (F.btrim(text, F.lit(WHITE_SPACE)) != "")
 
 
 def fits(text: Column | str, pattern: str) -> Column:
@@ -59,9 +66,3 @@ def words(text: Column | str) -> Column:
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
-
-
-def jaccard(left: Column, right: Column) -> Column:
-    """The share of elements that two arrays without repeats have in common; null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)

@@ -30,14 +30,21 @@ def block_candidates(queries: DataFrame, entries: DataFrame, pairs_per_text: Col
     """
     members = stack(queries.withColumn("is_query", F.lit(True)), entries.withColumn("is_query", F.lit(False)))
     n_pairs = F.count_if("is_query").cast("double") * F.count_if(~F.col("is_query"))
-    loads = members.groupBy("block").agg((n_pairs > F.sum(pairs_per_text)).alias("is_crowded"))
-    crowded = save(loads.filter("is_crowded").select("block"))
-    crowd = None
-    if crowded.count:
-        queries = skew_join(queries, crowded.rows, ["block"], "left_anti")
-        in_crowd = skew_join(members, crowded.rows, ["block"], "left_semi")
-        crowd = materialize(in_crowd.select("text", "is_query").distinct())
+    loads = members.groupBy("block").agg(n_pairs.alias("n_pairs"), F.sum(pairs_per_text).alias("budget"))
+    is_crowded = F.col("n_pairs") > F.col("budget")
+    # Few blocks have members on both sides, so few texts need to travel any further.
+    shared = save(loads.filter("n_pairs > 0"), n_crowded=F.count_if(is_crowded))
+
+    def within(rows: DataFrame, blocks: Column) -> DataFrame:
+        return skew_join(rows, shared.rows.filter(blocks), ["block"], "left_semi")
+
     # The planner takes exploded rows to be as few as their source, so it must not choose a broadcast.
-    entries = entries.withColumnRenamed("text", "entry").hint("merge")
-    pairs = skew_join(queries.withColumnRenamed("text", "query"), entries, ["block"])
+    pairs = skew_join(
+        within(queries, ~is_crowded).withColumnRenamed("text", "query"),
+        within(entries, ~is_crowded).withColumnRenamed("text", "entry").hint("merge"),
+        ["block"],
+    )
+    crowd = None
+    if shared.figures["n_crowded"]:
+        crowd = materialize(within(members, is_crowded).select("text", "is_query").distinct())
     return Candidates(pairs.select("query", "entry"), crowd)

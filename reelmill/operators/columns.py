@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import is_filled, title_key, without_marks
+from reelmill.functions.text import title_key, without_marks
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -19,7 +19,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_title_key(rows: DataFrame) -> DataFrame:
     """Replace ``title`` by its ``title_key``, leaving out rows whose title is null or blank."""
-    return rows.filter(is_filled("title")).withColumn("title_key", title_key("title")).drop("title")
+    return with_costly_column(rows, "title_key", title_key("title")).filter("title_key != ''").drop("title")
 
 
 def with_real_nulls(rows: DataFrame, marks: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -29,10 +29,11 @@ def with_previous(
             "_closes": F.lead(F.lit(False), default=True).over(in_bucket),
         }
     )
-    edges = marked.filter(F.col("_opens") | F.col("_closes"))
-    linked = edges.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    whole = marked.filter(~F.col("_opens")).unionByName(linked.filter("_opens"))
-    return whole.drop("_bucket", "_opens", "_closes")
+    # The first and last rows of all buckets of a key meet under a null bucket; the other rows stay apart.
+    inner_bucket = F.when(~(F.col("_opens") | F.col("_closes")), F.col("_bucket"))
+    across_buckets = F.lag(value).over(Window.partitionBy(*keys, inner_bucket).orderBy(*order))
+    previous = F.when(F.col("_opens"), across_buckets).otherwise(F.col("previous"))
+    return marked.withColumn("previous", previous).drop("_bucket", "_opens", "_closes")
 
 
 def number_within(
@@ -49,19 +50,20 @@ def number_within(
     bucketed = rows.withColumn("_bucket", bucket)
     of_key = Window.partitionBy(*keys)
     sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_size"))
+    # A struct is never null, so the join keeps null keys and adds no filter that would set its inputs apart.
+    group = F.struct(*keys, "_bucket")
     offsets = sizes.select(
-        *keys,
-        "_bucket",
+        group.alias("_group"),
         (F.sum("_size").over(of_key.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
         F.sum("_size").over(of_key).alias("positions"),
     )
     if at_most is not None:
         offsets = offsets.filter(F.col("_offset") < at_most)
-    index = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    numbered = bucketed.join(offsets, [*keys, "_bucket"]).withColumn("position", F.col("_offset") + index)
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    numbered = bucketed.withColumn("_group", group).join(offsets, "_group").withColumn("position", position)
     if at_most is not None:
         numbered = numbered.filter(F.col("position") <= at_most)
-    return numbered.drop("_bucket", "_offset")
+    return numbered.drop("_group", "_bucket", "_offset")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

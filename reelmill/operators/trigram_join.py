@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import jaccard, trigrams
+from reelmill.functions.text import trigrams
 from reelmill.operators.blocking import block_candidates
 from reelmill.operators.columns import with_costly_column
 from reelmill.operators.joins import skew_join, spread, stack
@@ -85,6 +85,14 @@ def _crowd_pairs(crowd: DataFrame, threshold: float) -> DataFrame:
     return pairs.filter(F.least("query_rest", "entry_rest") >= needed - SLACK).select("query", "entry")
 
 
+def _with_similarity(pairs: DataFrame) -> DataFrame:
+    """The pairs with the share of their trigrams that both texts have."""
+    grams = pairs.withColumns({"query_grams": trigrams("query"), "entry_grams": trigrams("entry")})
+    counted = with_costly_column(grams, "n_shared", F.size(F.array_intersect("query_grams", "entry_grams")))
+    n_either = F.size("query_grams") + F.size("entry_grams") - F.col("n_shared")
+    return counted.select("query", "entry", (F.col("n_shared") / n_either).alias("similarity"))
+
+
 def similar_texts(
     queries: DataFrame, entries: DataFrame, threshold: float, pairs_per_text: int = PAIRS_PER_TEXT
 ) -> DataFrame:
@@ -106,5 +114,4 @@ def similar_texts(
     pairs = candidates.pairs
     if candidates.crowd is not None:
         pairs = pairs.unionByName(_crowd_pairs(candidates.crowd, threshold))
-    measured = with_costly_column(pairs.distinct(), "similarity", jaccard(trigrams("query"), trigrams("entry")))
-    return measured.filter(F.col("similarity") >= threshold)
+    return _with_similarity(pairs.distinct()).filter(F.col("similarity") >= threshold)

@@ -9,6 +9,7 @@ from reelmill.functions.text import NULL_MARK
 from reelmill.operators.columns import with_title_key
 from reelmill.operators.graphs import connected_components
 from reelmill.operators.joins import presence, skew_join
+from reelmill.sources.scratch import materialize
 
 
 def id_overlap(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,7 +47,7 @@ def duplicate_clusters(dumps: DataFrame, kinds: DataFrame) -> DataFrame:
     """
     movies = kinds.filter((F.col("kind") == "movie") & F.col("start_year").isNotNull()).drop("kind")
     names = dumps.filter(F.col("title") != NULL_MARK).select(F.col("titleid").alias("title_id"), "title")
-    dated = with_title_key(skew_join(names.distinct(), movies, ["title_id"]))
+    dated = materialize(with_title_key(skew_join(names, movies, ["title_id"])).distinct())
     shared = (
         dated.groupBy("title_key", "start_year")
         .agg(F.min("title_id").alias("first_id"), F.max("title_id").alias("last_id"))

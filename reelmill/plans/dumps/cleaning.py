@@ -10,11 +10,12 @@ from reelmill.functions.text import NULL_MARKS, fits, without_marks
 from reelmill.operators.columns import with_real_nulls
 from reelmill.operators.joins import skew_join, stack
 from reelmill.operators.picking import first_per_key, top_per_key
+from reelmill.sources.scratch import materialize
 
 # "NA" is a region and "None" is a title, so by default only the publisher's own marks count as null.
-DEFAULT_NULL_MARKS = dict.fromkeys(
-    ("title_id", "title", "region_code", "lang_code", "types", "attributes"), NULL_MARKS
-)
+DEFAULT_NULL_MARKS = dict.fromkeys(("title_id", "title", "region_code", "lang_code", "types", "attributes"), NULL_MARKS)
+
+ID_GROUPS = 256
 
 
 def is_original() -> Column:
@@ -88,12 +89,26 @@ def dropped_rows(dumps: DataFrame) -> DataFrame:
     )
 
 
+def _opening_rows(dumps: DataFrame, size: int) -> DataFrame:
+    """A beginning of each dump that is sure to hold its first ``size`` clean rows, found without a sort.
+
+    Ids are hashed into a few groups. The first originals of different groups belong to different ids, so
+    ``size`` of them are enough. A dump that fills fewer groups is taken whole.
+    """
+    group = F.pmod(F.hash("title_id"), ID_GROUPS + size)
+    firsts = original_titles(dumps).groupBy("dump_date", group).agg(F.min("row_no").alias("last_row"))
+    ends = top_per_key(firsts, ["dump_date"], ["last_row"], size).filter(F.col("position") == size)
+    # There is one end per day at most, whatever the size of the dumps.
+    marked = dumps.join(F.broadcast(ends.select("dump_date", "last_row")), "dump_date", "left")
+    return materialize(marked.filter("last_row is null or row_no <= last_row").drop("last_row"))
+
+
 def first_rows_by_stage(dumps: DataFrame, size: int) -> DataFrame:
     """The first rows of each dump as delivered, after the flag filter, and after all cleaning."""
-    shown = ["dump_date", "row_no", "titleid", "title"]
-    originals = dumps.filter(is_original()).select(*shown)
+    raw = _opening_rows(dumps.select("dump_date", "row_no", "titleid", "title", "isoriginaltitle"), size)
+    originals = raw.filter(is_original())
     stages = {
-        "raw": dumps.select(*shown),
+        "raw": raw,
         "original": originals,
         "clean": first_per_key(originals.filter(is_title_id("titleid")), ["dump_date", "titleid"], ["row_no"]),
     }

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.text import is_filled
 from reelmill.functions.times import time_slot, week_start
 from reelmill.operators.columns import with_title_key
 from reelmill.operators.joins import skew_join
@@ -13,6 +14,7 @@ from reelmill.sources.scratch import materialize
 
 SCRAPE = ("cinema_id", "scraped_at")
 SCRAPES_PER_BUCKET = 10_000
+STEPS_PER_MASK = 64
 
 
 def current_listings(log: DataFrame) -> DataFrame:
@@ -30,48 +32,70 @@ def listed_keys(log: DataFrame) -> DataFrame:
     )
 
 
-def _steps(log: DataFrame) -> DataFrame:
+def _numbered_scrapes(log: DataFrame) -> DataFrame:
+    """The scrapes that found a title, each with its ``position`` among the ``positions`` of its cinema."""
+    scrapes = log.filter(is_filled("title")).select(*SCRAPE).distinct()
+    hour = time_slot("scraped_at", timedelta(hours=1))
+    return materialize(number_within(scrapes, ["cinema_id"], hour, ["scraped_at"]))
+
+
+def _with_scrape_time(rows: DataFrame, scrapes: DataFrame, position: Column, name: str) -> DataFrame:
+    """Add the time of the cinema's scrape at ``position``; rows that point to no scrape drop out."""
+    times = scrapes.select("cinema_id", "position", F.col("scraped_at").alias(name))
+    return skew_join(rows.withColumn("position", position), times, ["cinema_id", "position"]).drop("position")
+
+
+def _steps(log: DataFrame, scrapes: DataFrame) -> DataFrame:
     """One row per cinema, title key and step from one scrape to the next, if either scrape lists the key.
 
-    Step n leads to the cinema's nth scrape with a title, and the step that ``is_beyond`` leaves its last.
-    ``listed_before`` and ``listed_after`` are the times of the two scrapes, null where the key is absent.
-    Consecutive scrapes meet in an aggregation, so no programme is ever gathered or sorted as a whole.
+    Step n leads to the cinema's nth scrape: the key ``was_listed`` before the step, ``is_listed`` after it, or
+    both. Listings are shuffled as one bit per step, so a title that plays for weeks costs about one row, and
+    no programme is ever gathered or sorted as a whole.
     """
-    listings = with_title_key(log)
-    hour = time_slot("scraped_at", timedelta(hours=1))
-    scrapes = number_within(listings.select(*SCRAPE).distinct(), ["cinema_id"], hour, ["scraped_at"])
     position, step = F.col("position"), F.col("step")
-    return (
-        skew_join(listings, materialize(scrapes), SCRAPE)
+    offset = step % STEPS_PER_MASK
+
+    def mask_of(steps: Column) -> Column:
+        return F.bit_or(F.call_function("shiftleft", steps.cast("bigint"), offset.cast("int")))
+
+    masks = (
+        skew_join(with_title_key(log), scrapes, SCRAPE)
         .withColumn("step", F.explode(F.array(position, position + 1)))
-        .groupBy("cinema_id", "title_key", "step")
-        .agg(
-            F.max(F.when(step > position, F.col("scraped_at"))).alias("listed_before"),
-            F.max(F.when(step == position, F.col("scraped_at"))).alias("listed_after"),
-            F.bool_or(step > F.col("positions")).alias("is_beyond"),
-        )
+        .groupBy("cinema_id", "positions", "title_key", (step - offset).alias("first_step"))
+        .agg(mask_of(step > position).alias("before"), mask_of(step == position).alias("after"))
     )
+    steps = masks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(STEPS_PER_MASK - 1)))).select(
+        "cinema_id",
+        "positions",
+        "title_key",
+        (F.col("first_step") + F.col("offset")).alias("step"),
+        (F.getbit("before", "offset") == 1).alias("was_listed"),
+        (F.getbit("after", "offset") == 1).alias("is_listed"),
+    )
+    return steps.filter("was_listed or is_listed")
 
 
 def changes(log: DataFrame) -> DataFrame:
     """The scrapes whose titles differ from the cinema's previous scrape, with what came and went."""
 
-    def keys_without(time: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col(time).isNull(), F.col("title_key"))))
+    def keys_unless(listed: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(~F.col(listed), F.col("title_key"))))
 
-    steps = (
-        _steps(log)
-        .filter((F.col("step") > 1) & ~F.col("is_beyond"))
+    scrapes, step = _numbered_scrapes(log), F.col("step")
+    changed = (
+        _steps(log, scrapes)
+        .filter(step.between(2, F.col("positions")))
         .groupBy("cinema_id", "step")
         .agg(
-            F.max("listed_after").alias("scraped_at"),
-            F.max("listed_before").alias("previous_at"),
-            keys_without("listed_before").alias("added"),
-            keys_without("listed_after").alias("dropped"),
-            F.count_if(F.col("listed_before").isNotNull() & F.col("listed_after").isNotNull()).alias("n_kept"),
+            keys_unless("was_listed").alias("added"),
+            keys_unless("is_listed").alias("dropped"),
+            F.count_if(F.col("was_listed") & F.col("is_listed")).alias("n_kept"),
         )
+        .filter(F.size("added") + F.size("dropped") > 0)
     )
-    return steps.filter(F.size("added") + F.size("dropped") > 0).drop("step")
+    timed = _with_scrape_time(changed, scrapes, step, "scraped_at")
+    timed = _with_scrape_time(timed, scrapes, step - 1, "previous_at")
+    return timed.select("cinema_id", "scraped_at", "previous_at", "added", "dropped", "n_kept")
 
 
 def runs(log: DataFrame) -> DataFrame:
@@ -79,21 +103,23 @@ def runs(log: DataFrame) -> DataFrame:
 
     A title's arrivals and departures alternate, so each departure closes the run that the row before opens.
     """
-    turns = _steps(log).filter(F.col("listed_before").isNull() | F.col("listed_after").isNull())
-    paired = with_previous(
-        turns,
+    scrapes, step, arrival = _numbered_scrapes(log), F.col("step"), F.col("previous")
+    departures = with_previous(
+        _steps(log, scrapes).filter("was_listed != is_listed"),
         keys=["cinema_id", "title_key"],
-        bucket=F.floor(F.col("step") / SCRAPES_PER_BUCKET),
+        bucket=F.floor(step / SCRAPES_PER_BUCKET),
         order=["step"],
-        value=F.struct("step", "listed_after"),
-    )
-    return paired.filter(F.col("listed_after").isNull()).select(
+        value=step,
+    ).filter("was_listed")
+    timed = _with_scrape_time(departures, scrapes, arrival, "first_seen")
+    timed = _with_scrape_time(timed, scrapes, step - 1, "last_seen")
+    return timed.select(
         "cinema_id",
         "title_key",
-        F.col("previous.listed_after").alias("first_seen"),
-        F.col("listed_before").alias("last_seen"),
-        (F.col("step") - F.col("previous.step")).alias("n_scrapes"),
-        F.col("is_beyond").alias("is_current"),
+        "first_seen",
+        "last_seen",
+        (step - arrival).alias("n_scrapes"),
+        (step > F.col("positions")).alias("is_current"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.ids import seeded_hash
@@ -20,6 +20,9 @@ SEED = 42
 # Hashes are uniform, so their leading hexadecimal digits cut any backlog into 65,536 even buckets.
 BUCKET_DIGITS = 4
 ACCOUNT_BUCKETS = 64
+# A failed id waits 1, 2, 4 and at most 64 days for its next try.
+FIRST_WAIT = timedelta(days=1)
+MAX_DOUBLINGS = 6
 
 
 def stored_ids(movies: DataFrame) -> DataFrame:
@@ -65,6 +68,20 @@ def worth_another_try(ids: DataFrame, movies: DataFrame, ledger: DataFrame) -> D
     )
 
 
+def retry_times(ids: DataFrame, movies: DataFrame, ledger: DataFrame, now: Column) -> DataFrame:
+    """The ids that were tried in vain, each with when its next try is ``due_at`` and whether it ``is_due``.
+
+    The wait doubles with every attempt, so an id that always fails takes an ever smaller part of the quota.
+    """
+    doublings = F.least(F.col("n_attempts") - 1, F.lit(MAX_DOUBLINGS))
+    return (
+        worth_another_try(ids, movies, ledger)
+        .dropna(subset="last_attempt_at")
+        .withColumn("due_at", F.col("last_attempt_at") + F.lit(FIRST_WAIT) * F.pow(2, doublings))
+        .withColumn("is_due", F.col("due_at") <= now)
+    )
+
+
 def draw_batch(waiting: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` of the distinct waiting ids, or all if fewer; the same ones for the same seed."""
     return waiting.orderBy(seeded_hash("title_id", seed), "title_id").limit(size)

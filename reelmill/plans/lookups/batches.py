@@ -12,38 +12,52 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.times import moment
 from reelmill.operators.joins import stack
-from reelmill.plans.lookups.backlog import draw_batch, open_ids
-from reelmill.plans.movies.storing import append_records, movie_table
+from reelmill.plans.lookups.backlog import BACKLOG_TABLES, draw_batch, open_ids
+from reelmill.plans.movies.storing import append_records, movie_table, not_yet_stored
 from reelmill.plans.replies.reading import field, look_up
 from reelmill.sources.scratch import save
+from reelmill.sources.table import Table
 from reelmill.sources.workspace import Workspace
 
 LEDGER_COLUMNS = ("title_id", "status", "looked_up_at", "account_id")
 
 
+def _draw_outcomes(workspace: Workspace, journal: Table, size: int, seed: int) -> tuple[DataFrame, dict[str, int]]:
+    """The outcomes of a new batch, and the size of the backlog that it was drawn from."""
+    ids, movies, tried = map(workspace.read, BACKLOG_TABLES)
+    if journal.exists():
+        tried = stack(tried, journal.read().select("title_id"))
+    waiting = open_ids(ids, movies, tried)
+    drawn = draw_batch(waiting, size, seed).withColumn("n_backlog", waiting.agg(F.count("*")).scalar())
+    batch = save(drawn, n_backlog=F.coalesce(F.max("n_backlog"), F.lit(0)))
+    return look_up(batch.rows.select("title_id"), workspace.read("detail_responses")).drop("body"), batch.figures
+
+
+def _catch_up(journal: Table, movies: Table, ledger: Table, run: str) -> dict[str, int]:
+    """Carry the journal over to the movie table and then to the ledger, which notes how far it has got."""
+    pending = journal.read().filter(F.col("batch_no") > (ledger.version().batch or 0))
+    found = pending.filter(F.col("status") == "stored").withColumn("record_id", field("TITLEID"))
+    n_stored = append_records(movies, not_yet_stored(found, movies), run)
+    n_attempts = ledger.append(pending.select(*LEDGER_COLUMNS), batch=journal.version().number)
+    return {"n_attempts": n_attempts, "n_stored": n_stored}
+
+
 def run_batch(workspace: Workspace, size: int, seed: int, run_time: datetime, account_id: int) -> DataFrame:
     """Look up the batch of ``run_time``, unless the journal has it already, and return its outcomes."""
     movies, ledger = movie_table(workspace), workspace.copy_of("lookup_ledger")
     journal = workspace.table("lookup_journal")
     in_this_run = F.col("looked_up_at") == moment(run_time)
     figures = {}
-
     if not journal.exists() or journal.read().filter(in_this_run).isEmpty():
-        tried = stack(*(table.read().select("title_id") for table in (ledger, journal) if table.exists()))
-        waiting = open_ids(workspace.read("title_ids"), movies.read(), tried)
-        drawn = draw_batch(waiting, size, seed).withColumn("n_backlog", waiting.agg(F.count("*")).scalar())
-        batch = save(drawn, n_backlog=F.coalesce(F.max("n_backlog"), F.lit(0)))
-        outcomes = look_up(batch.rows.select("title_id"), workspace.read("detail_responses")).drop("body")
-        stamps = {"looked_up_at": moment(run_time), "account_id": F.lit(account_id).cast("bigint")}
+        outcomes, figures = _draw_outcomes(workspace, journal, size, seed)
+        stamps = {
+            "looked_up_at": moment(run_time),
+            "account_id": F.lit(account_id).cast("bigint"),
+            "batch_no": F.lit(journal.version().number + 1),
+        }
         journal.append(outcomes.withColumns(stamps))
-        figures = batch.figures
-
-    # The ledger is written last, so an attempt that it has needs nothing more.
-    pending = save(journal.read().join(ledger.read(), list(LEDGER_COLUMNS), "left_anti")).rows
-    found = pending.filter(F.col("status") == "stored").withColumn("record_id", field("TITLEID"))
-    n_stored = append_records(movies, found, f"batch {run_time.isoformat()}")
-    n_attempts = ledger.append(pending.select(*LEDGER_COLUMNS))
-    workspace.report("enrich_movie_details", **figures, n_attempts=n_attempts, n_stored=n_stored)
+    figures |= _catch_up(journal, movies, ledger, f"batch {run_time.isoformat()}")
+    workspace.report("enrich_movie_details", **figures)
     return journal.read().filter(in_this_run)
 
 

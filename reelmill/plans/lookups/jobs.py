@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import utc_now
+from reelmill.functions.times import moment, utc_now
 from reelmill.operators.bags import sample_about, spell_out
 from reelmill.plans.listings.programmes import current_listings
 from reelmill.plans.lookups import backlog, batches, ledger
@@ -43,6 +43,15 @@ def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.worth_another_try(*read_inputs(spark, data_dir, *BACKLOG_TABLES))
 
 
+def retry_schedule(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Say when each failed or lost lookup should be repeated: after a day, and twice as long each further time.
+
+    ``is_due`` tells whether that time has come by ``now`` (default: the time of the ledger's latest attempt).
+    """
+    ids, movies, attempts = read_inputs(spark, data_dir, *BACKLOG_TABLES)
+    return backlog.retry_times(ids, movies, attempts, moment(now) if now else ledger.last_moment(attempts))
+
+
 def quota_batch(spark: SparkSession, data_dir: str, daily_limit: int = DAILY_LIMIT, seed: int = SEED) -> DataFrame:
     """Assign open ids to the service accounts, as many as each has room for on the ledger's latest day."""
     ids, movies, attempts = read_inputs(spark, data_dir, *BACKLOG_TABLES)
@@ -96,18 +105,24 @@ def fetch_details_live(
     out_dir: str | None = None,
     daily_limit: int = DAILY_LIMIT,
     seed: int = SEED,
+    retries: bool = False,
     service: DetailService | None = None,
 ) -> DataFrame:
     """Call the detail service for open ids on all accounts at once, within today's limit and the pause.
 
     The address and keys come from REELMILL_DETAIL_URL and REELMILL_API_KEY_<account>. Each call is charged
-    to the ledger, and its reply is landed in ``detail_responses`` for the jobs that store movies.
+    to the ledger, and its reply is landed in ``detail_responses``, from where ``upsert_movie_records`` stores
+    the movies. With ``retries``, the ids that ``retry_schedule`` calls due take part as well.
     """
     service = service or DetailService.from_environment()
-    workspace = Workspace(spark, data_dir, out_dir)
+    workspace, now = Workspace(spark, data_dir, out_dir), utc_now()
     ids, movies, attempts = map(workspace.read, BACKLOG_TABLES)
-    rooms = ledger.room_per_account(attempts, F.lit(utc_now().date()), daily_limit)
-    calls = call_service(backlog.share_among_accounts(backlog.open_ids(ids, movies, attempts), rooms, seed), service)
+    waiting = backlog.open_ids(ids, movies, attempts)
+    if retries:
+        due = backlog.retry_times(ids, movies, attempts, moment(now)).filter("is_due")
+        waiting = waiting.union(due.select("title_id"))
+    rooms = ledger.room_per_account(attempts, F.lit(now.date()), daily_limit)
+    calls = call_service(backlog.share_among_accounts(waiting, rooms, seed), service)
     # The ledger comes first: after a stop, a lost reply shows in ledger_backlog, but uncharged calls would not.
     charged = calls.withColumnRenamed("fetched_at", "looked_up_at").select(*batches.LEDGER_COLUMNS)
     workspace.report("fetch_details_live", n_calls=workspace.copy_of("lookup_ledger").append(charged))

@@ -89,6 +89,11 @@ def room_per_account(ledger: DataFrame, day: Column, daily_limit: int) -> DataFr
     )
 
 
+def last_moment(ledger: DataFrame) -> Column:
+    """The time of the latest attempt; null for an empty ledger."""
+    return ledger.agg(F.max("looked_up_at")).scalar()
+
+
 def last_day(ledger: DataFrame) -> Column:
     """The date of the latest attempt; null for an empty ledger."""
-    return ledger.agg(F.to_date(F.max("looked_up_at"))).scalar()
+    return last_moment(ledger).cast("date")

@@ -18,6 +18,12 @@ FROM (SELECT title_id FROM title_ids WHERE title_id IS NOT NULL
 LEFT JOIN attempts USING (title_id) GROUP BY title_id
 """
 
+RETRY_SCHEDULE_SQL = f"""
+SELECT *, last_attempt_at + to_days(coalesce([1, 2, 4, 8, 16, 32][n_attempts], 64)) AS due_at,
+    due_at <= (SELECT max(looked_up_at) FROM lookup_ledger) AS is_due
+FROM ({LEDGER_BACKLOG_SQL}) WHERE reason != 'new'
+"""
+
 SHOWING_FIRST_BATCH_SQL = f"""
 WITH {OPEN_IDS}, {ON_SHOW}, {CATALOGUE},
 flagged AS (

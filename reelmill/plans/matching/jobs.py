@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.listings.pages import latest_programmes, programme_rows
 from reelmill.plans.listings.programmes import current_listings
-from reelmill.plans.matching import ratings, titles
-from reelmill.plans.movies.films import current_films
+from reelmill.plans.matching import guide, ratings, titles
+from reelmill.plans.movies.films import current_films, typed
 from reelmill.plans.replies.reading import rating_observations
 from reelmill.sources.inputs import read_inputs
 from reelmill.sources.scratch import materialize
@@ -27,6 +27,19 @@ def now_playing_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     return workspace.publish("now_playing", ratings.with_ratings(playing, workspace.read("title_ids"), films))
 
 
+def now_playing_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each title in a cinema's latest scrape: which film it is, its year, length, genres and rating.
+
+    Cinemas add notes such as "(OV)" or "3D" that defeat an exact match. ``matched_by`` is exact, without_notes
+    or none; among namesakes the choice is that of ``resolve_listing_film``.
+    """
+    log, cinemas, ids, kinds, movies = read_inputs(
+        spark, data_dir, "showing_log", "cinemas", "title_ids", "title_kinds", "movie_records"
+    )
+    listings = materialize(current_listings(log))
+    return guide.programme_guide(listings, cinemas, ids, kinds, typed(current_films(movies)))
+
+
 def best_rated_per_city(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Say what to see tonight: the best-rated titles in the latest scrapes of each city's cinemas."""
     log, cinemas, ids, movies = read_inputs(spark, data_dir, "showing_log", "cinemas", "title_ids", "movie_records")

@@ -55,9 +55,8 @@ def ratings_as_of(log: DataFrame, ids: DataFrame, observations: DataFrame) -> Da
     """
     shown = materialize(with_title_key(log).select("title_key", F.to_date("scraped_at").alias("show_date")).distinct())
     daily = last_per_key(observations.withColumn("since", F.to_date("fetched_at")), ["title_id", "since"], REPLY_ORDER)
-    periods = daily.select(
-        "title_id", "rating", "since", F.lead("since").over(Window.partitionBy("title_id").orderBy("since")).alias("until")
-    )
+    until = F.lead("since").over(Window.partitionBy("title_id").orderBy("since"))
+    periods = daily.select("title_id", "rating", "since", until.alias("until"))
     days = shown.groupBy("title_key").agg(F.collect_list("show_date").alias("days"))
     covered = F.filter("days", lambda day: (day >= F.col("since")) & F.coalesce(day < F.col("until"), F.lit(True)))
     known = (

@@ -34,8 +34,8 @@ def exact_matches(log: DataFrame, ids: DataFrame) -> DataFrame:
     return skew_join(catalogue_keys(ids), listed_keys(log), ["title_key"]).distinct()
 
 
-def likeliest_films(log: DataFrame, ids: DataFrame, kinds: DataFrame, films: DataFrame) -> DataFrame:
-    """Per listed title, the namesake that a cinema most likely means: a movie, then the most recent."""
+def likeliest_ids(listings: DataFrame, ids: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Per matched title key, the namesake that a cinema most likely means: a movie, then the most recent."""
     preference = F.struct(
         ~F.col("kind").eqNullSafe("movie"),
         F.col("start_year").isNull(),
@@ -43,12 +43,17 @@ def likeliest_films(log: DataFrame, ids: DataFrame, kinds: DataFrame, films: Dat
         "title_id",
         "start_year",
     )
-    chosen = (
-        skew_join(ids_titled(ids, with_title_key(log)), kinds, ["title_id"], "left")
+    return (
+        skew_join(ids_titled(ids, listings), kinds, ["title_id"], "left")
         .groupBy("title_key")
         .agg(F.min(preference).alias("best"), F.count("*").alias("n_candidates"))
         .select("title_key", "best.title_id", "n_candidates", "best.start_year")
     )
+
+
+def likeliest_films(log: DataFrame, ids: DataFrame, kinds: DataFrame, films: DataFrame) -> DataFrame:
+    """The likeliest id of every title ever listed, with its rating."""
+    chosen = likeliest_ids(with_title_key(log), ids, kinds)
     rated = skew_join(chosen, films.select("title_id", "rating"), ["title_id"], "left")
     return rated.select(*chosen.columns, "rating")
 

@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import film_values
 from reelmill.functions.ids import is_title_id
-from reelmill.functions.text import comma_list, jaccard, trigrams, without_marks, words
+from reelmill.functions.text import NULL_MARK, comma_list, without_marks, words
+from reelmill.operators.columns import with_costly_column
 from reelmill.operators.joins import skew_join
-from reelmill.plans.dumps.cleaning import is_original
+from reelmill.plans.dumps.cleaning import first_sightings, is_original, original_titles
 
 # Typical values and spreads, which put years and runtimes on about the scale of the other features.
 USUAL_YEAR, YEAR_SPREAD = 2005, 20
 USUAL_MINUTES, MINUTES_SPREAD = 100, 25
 
+# How many letters make the head or the tail of a word.
+END_LETTERS = 4
+MASK_BITS = 64
+
 # The columns that hold bags of tokens, for each sort of example.
-PAIR_BAGS = ("extra_words", "lost_ending")
-ID_BAGS = ("title_words",)
+PAIR_BAGS = ("added_ending",)
+ID_BAGS = ("name_types", "title_words")
 FILM_BAGS = ("genres", "directors", "actors", "countries", "plot_words")
 
 
@@ -23,105 +28,102 @@ def _numbers(*values: Column) -> Column:
     return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)).alias("numbers")
 
 
-def _tagged(tag: str, tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.concat(F.lit(tag), token))
+def _clues(titles: DataFrame) -> DataFrame:
+    """One row per piece of a ``title``: all of it, each word, and the two ends of each word.
+
+    ``clue`` is equal for the same sort of piece of the same id. A typo spares at least one end of a long word.
+    """
+    index = F.col("index")
+    split = with_costly_column(titles, "words", words("title"))
+    pieces = split.select("*", F.posexplode("words").alias("index", "word")).withColumns(
+        {
+            "is_first": index == 0,
+            "is_last": index == F.size("words") - 1,
+            "whole": F.when(index == 0, F.array_join("words", " ")),
+            "head": F.substring("word", 1, END_LETTERS),
+            "tail": F.substring("word", -END_LETTERS, END_LETTERS),
+        }
+    )
+    clues = pieces.unpivot([*titles.columns, "is_first", "is_last"], ["whole", "word", "head", "tail"], "sort", "piece")
+    return clues.dropna(subset="piece").withColumn("clue", F.xxhash64("title_id", "sort", "piece"))
+
 
+def _name_overlap(labels: DataFrame, dumps: DataFrame) -> DataFrame:
+    """Per label whose listed title has words: how much of that title occurs in the names of its id.
 
-def _original_title() -> Column:
-    return F.min(F.when(is_original(), without_marks("title")))
+    A title is compared with the pooled clues of all the id's names, not with each name, so an id with
+    very many names and very many labels costs their sum rather than their product.
+    """
+    names = dumps.select(F.col("titleid").alias("title_id"), "title").filter(F.col("title") != NULL_MARK)
+    names = skew_join(names, labels.select("title_id").distinct(), ["title_id"], "left_semi").distinct()
+    offered = _clues(names).groupBy("clue").agg(F.max("is_first").alias("opens"), F.max("is_last").alias("closes"))
+    sought = _clues(labels.select("label_id", "title_id", F.col("listing_title").alias("title")))
+    sort = F.col("sort")
 
+    def share_found(among: Column) -> Column:
+        return F.avg(F.when(among, F.col("opens").isNotNull().cast("int")))
 
-def _clues(name: Column, edge_words: tuple[Column, Column]) -> Column:
-    """What a name, as a list of words, can share with another; the first character gives the clue's sort."""
-    whole = F.array_join(name, " ")
-    first, last = edge_words
-    return F.array_distinct(
-        F.concat(
-            _tagged("=", F.array(whole)),
-            _tagged("w", name),
-            _tagged("t", trigrams(whole)),
-            _tagged("^", first),
-            _tagged("$", last),
+    return (
+        skew_join(sought, offered.hint("merge"), ["clue"], "left")
+        .groupBy("label_id")
+        .agg(
+            share_found(sort == "whole").alias("is_a_name"),
+            share_found(sort == "word").alias("word_share"),
+            share_found(sort.isin("head", "tail")).alias("end_share"),
+            share_found(F.col("is_last")).alias("last_word_share"),
+            F.max("opens").alias("has_first_word"),
+            F.max("closes").alias("has_last_word"),
         )
     )
 
 
 def listing_pairs(labels: DataFrame, dumps: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Per labelled pair: how much of the listed title occurs in the id's names, and the words that differ.
+    """Per labelled pair: how well the listed title fits the id's names, kind and year.
 
-    A title is compared with the pooled clues of all the id's names, not with each name, so an id with
-    very many names and very many labels costs their sum rather than their product.
+    A last word that no name has is kept as a token: "OV" leaves the film the same, but "II" makes it a sequel.
     """
-    listed = labels.withColumn("listed", words("listing_title"))
-    names = skew_join(
-        dumps.groupBy(F.col("titleid").alias("title_id"), "title").agg(F.bool_or(is_original()).alias("is_original")),
-        labels.select("title_id").distinct(),
-        ["title_id"],
-        "left_semi",
-    ).filter(without_marks("title").isNotNull())
-    name = F.col("name")
-    offered = (
-        names.withColumn("name", words("title"))
-        .select("title_id", F.explode(_clues(name, (F.slice(name, 1, 1), F.slice(name, -1, 1)))).alias("clue"))
-        .distinct()
-    )
-    sought = listed.select("label_id", "title_id", F.explode(_clues(listed.listed, (listed.listed, listed.listed))).alias("clue"))
-    found = skew_join(sought, offered.withColumn("hit", F.lit(1)).hint("merge"), ["title_id", "clue"], "left")
-
-    def hits(sort: str) -> Column:
-        return F.when(F.col("clue").startswith(sort), F.coalesce("hit", F.lit(0)))
-
-    overlap = found.groupBy("label_id").agg(
-        F.max(hits("=")).alias("is_a_name"),
-        F.avg(hits("w")).alias("word_share"),
-        F.avg(hits("t")).alias("trigram_share"),
-        F.max(hits("^")).alias("has_first_word"),
-        F.max(hits("$")).alias("has_last_word"),
-    )
-    originals = names.filter("is_original").groupBy("title_id").agg(F.min("title").alias("original"))
-    facts = originals.join(kinds, "title_id", "full")
-    pairs = skew_join(listed, facts, ["title_id"], "left").join(overlap, "label_id").withColumn("original", words("original"))
+    overlap = _name_overlap(labels, dumps)
+    pairs = skew_join(labels, kinds, ["title_id"], "left").join(overlap, "label_id", "left")
     stated_year = F.regexp_extract("listing_title", r"\(([0-9]{4})\)", 1).try_cast("int")
     return pairs.select(
         "label_id",
         "title_id",
         "is_match",
         _numbers(
-            *map(F.col, overlap.columns[1:]),
-            jaccard(trigrams(F.array_join("listed", " ")), trigrams(F.array_join("original", " "))),
+            *(F.col(name) for name in overlap.columns if name != "label_id"),
             F.lower("kind") == "movie",
             F.lower("kind") != "movie",
             stated_year == F.col("start_year"),
             stated_year != F.col("start_year"),
         ),
-        F.array_except("listed", "original").alias("extra_words"),
-        F.array_except(F.slice("original", -1, 1), "listed").alias("lost_ending"),
+        F.when(F.col("last_word_share") == 0, F.slice(words("listing_title"), -1, 1)).alias("added_ending"),
     )
 
 
 def id_traits(dumps: DataFrame) -> DataFrame:
-    """Per valid id: how widely it was released, and the words of its original title.
+    """Per valid id: how widely it was released, the types of its names, and the words of its original title.
 
-    Variety is measured by the bits that values set in a 64-bit mask. That needs one shuffle of one small
-    row per id, and levels off for serials with thousands of names.
+    The values of a column are hashed to the bits of a mask. That needs one shuffle of one small row per id,
+    even for a serial with millions of names.
     """
 
-    def variety(name: str) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(name), 64))
-        return F.log1p(F.bit_count(F.bit_or(F.when(without_marks(name).isNotNull(), bit))))
+    def mask(name: str) -> Column:
+        is_given = without_marks(name).isNotNull().cast("bigint")
+        return F.bit_or(F.call_function("shiftleft", is_given, F.pmod(F.hash(name), MASK_BITS))).alias(f"{name}_mask")
 
-    title = _original_title()
-    return (
+    masked = ("title", "region_code", "lang_code", "types")
+    releases = (
         dumps.filter(is_title_id("titleid"))
         .groupBy(F.col("titleid").alias("title_id"))
-        .agg(
-            _numbers(
-                *map(variety, ("title", "region_code", "lang_code", "types")),
-                F.count_if(is_original()) / F.count("*"),
-                F.log1p(F.length(title)),
-            ),
-            words(F.regexp_replace(title, "[0-9]+", "0")).alias("title_words"),
-        )
+        .agg(*map(mask, masked), (F.count_if(is_original()) / F.count("*")).alias("original_share"))
+    )
+    varieties = [F.log1p(F.bit_count(f"{name}_mask")) for name in masked]
+    type_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("types_mask", bit) == 1)
+    return releases.join(first_sightings(original_titles(dumps)), "title_id", "left").select(
+        "title_id",
+        _numbers(*varieties, F.col("original_share"), F.log1p(F.length("title"))),
+        type_bits.cast("array<string>").alias("name_types"),
+        words(F.regexp_replace("title", "[0-9]+", "0")).alias("title_words"),
     )
 
 

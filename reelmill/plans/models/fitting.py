@@ -64,7 +64,8 @@ def _predict_unseen(
     saved = save(examples.withColumn("target", target), mean=F.avg("target"), varies=F.min("target") < F.max("target"))
     mean, is_unseen = saved.figures["mean"], F.col("target").isNull()
     if not saved.figures["varies"]:
-        return saved.rows.filter(is_unseen).select(key, label, F.lit(blind_guess if mean is None else mean).alias("estimate"))
+        constant = F.lit(blind_guess if mean is None else mean)
+        return saved.rows.filter(is_unseen).select(key, label, constant.alias("estimate"))
     rows = materialize(_with_token_effects(saved.rows, key, bags, mean))
     model = learner.fit(rows.filter(~is_unseen).select("target", array_to_vector("numbers")).toDF("label", "features"))
     terms = [F.col("numbers")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist())]

@@ -26,8 +26,9 @@ def append_evolving_movies(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     table = storing.movie_table(workspace)
-    records = movie_replies(workspace.read("detail_responses").distinct())
-    workspace.report("append_evolving_movies", n_appended=storing.append_records(table, records, "append", batches))
+    records = movie_replies(workspace.read("detail_responses")).dropDuplicates(["response_id"])
+    n_appended = storing.append_records(table, storing.not_yet_stored(records, table), "append", batches)
+    workspace.report("append_evolving_movies", n_appended=n_appended)
     return storing.column_fill(table.read(), workspace.read("movie_records").columns)
 
 

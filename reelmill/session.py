@@ -1,6 +1,5 @@
 """The Spark session used by the command line."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -9,14 +8,14 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # An application with one session needs no class loader per session, which slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression multiplies the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("reelmill").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("reelmill").config(map={**DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

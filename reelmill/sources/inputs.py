@@ -66,15 +66,13 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def input_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """All columns that a table has, declared or not."""
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as it is stored, including the columns that it has gained beyond the declared ones."""
     maintained = Table(spark, posixpath.join(data_dir, name))
-    return (maintained.read() if maintained.exists() else spark.read.parquet(input_path(data_dir, name))).columns
+    return maintained.read() if maintained.exists() else spark.read.parquet(input_path(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     # By default the file source overlooks files a week older than the newest one that it has seen.

@@ -19,7 +19,7 @@ from reelmill.sources.scratch import write_measured
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds, and the last stream batch that went into it. Number 0 is an absent table."""
+    """What a table holds, and the last numbered batch that went into it. Number 0 is an absent table."""
 
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
@@ -60,7 +60,8 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         schema = StructType.fromJson(version.schema)
         paths = [posixpath.join(self.path, folder) for folder in version.folders]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*map(column, schema.names))
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*map(column, schema.names))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add rows by column name and return how many. New columns widen the table; absent ones are null."""
@@ -78,11 +79,11 @@ class Table:
         self._publish(version, rows.schema, written)
         return count
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> int:
-        """Replace the values of ``column`` that occur in ``rows``, keep the others; return how many rows."""
+    def replace_partitions(self, rows: DataFrame, partition_by: str) -> int:
+        """Replace the partitions that occur in ``rows``, keep the others, and return how many rows."""
         version = self.version()
         schema = widen(StructType.fromJson(version.schema), rows.schema)
-        count, written = self._write(rows, column)
+        count, written = self._write(rows, partition_by)
         replaced = set(map(posixpath.basename, written))
         kept = [folder for folder in version.folders if posixpath.basename(folder) not in replaced]
         self._publish(version, schema, kept + written)

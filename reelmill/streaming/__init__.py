@@ -1,4 +1,5 @@
 """Jobs that follow input folders as files land in them.
 
-None of them sets a watermark: rows may arrive days late, and every one of them has to count.
+Rows may arrive days late and every one of them has to count, so no watermark can ever release state. What a
+job must remember is therefore kept in tables, and a batch joins only the keys or days that it touches.
 """

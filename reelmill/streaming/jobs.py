@@ -20,15 +20,14 @@ from reelmill.plans.lookups.ledger import DAILY_LIMIT, lookup_date
 from reelmill.plans.matching.titles import catalogue_keys
 from reelmill.plans.replies.reading import MOVIE, REPLY_ORDER, field, parse, quarantine_rows
 from reelmill.sources.workspace import Workspace
-from reelmill.streaming import attempts
+from reelmill.streaming import attempts, failures
 from reelmill.streaming.keyed_table import KeyedTable
-from reelmill.streaming.running import process_landed
+from reelmill.streaming.running import process_distinct, process_landed
 
 MOVIE_SCHEMA = "title_id string, fetched_at timestamp_ntz, response_id bigint, fields map<string, string>"
 QUARANTINE_SCHEMA = "response_id bigint, title_id string, fetched_at timestamp_ntz, body string, fault string"
 PROGRAMME_SCHEMA = "cinema_id bigint, page_id bigint, scraped_at timestamp_ntz, title_keys array<string>"
 REQUEST_SCHEMA = "title_id string, first_listed_at timestamp_ntz, cinema_id bigint"
-FAILURE_SCHEMA = "window_start timestamp_ntz, n_replies bigint, n_failed bigint, failure_rate double"
 
 
 def stream_title_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,7 +135,7 @@ def stream_lookup_quota(
         usage.upsert(attempts.add_to_usage(touched, unseen, daily_limit), batch)
 
     ledger = workspace.stream("lookup_ledger", files_per_batch)
-    process_landed(workspace, "stream_lookup_quota", ledger.dropDuplicates(), store)
+    process_distinct(workspace, "stream_lookup_quota", ledger, "looked_up_at", store)
     return usage.read().drop("earliest")
 
 
@@ -155,7 +154,7 @@ def stream_lookup_runs(
         runs.upsert(attempts.add_to_runs(touched, unseen, attempts.RUN_GAP), batch)
 
     ledger = workspace.stream("lookup_ledger", files_per_batch)
-    process_landed(workspace, "stream_lookup_runs", ledger.dropDuplicates(), store)
+    process_distinct(workspace, "stream_lookup_runs", ledger, "looked_up_at", store)
     return runs.read().filter("n_attempts > 0")
 
 
@@ -167,15 +166,12 @@ def stream_reply_failures(
     A reply has failed if it cannot be parsed or names no type. A redelivered reply counts once.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    failures = KeyedTable(workspace.table("reply_failures"), ["window_start"], FAILURE_SCHEMA)
-    windows = (
-        parse(workspace.stream("detail_responses", files_per_batch))
-        .select("response_id", "fetched_at", field("TYPE").isNull().alias("has_failed"))
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("fetched_at", "24 hours", "6 hours"))
-        .agg(F.count("*").alias("n_replies"), F.count_if("has_failed").alias("n_failed"))
-        .select(F.col("window.start").alias("window_start"), "n_replies", "n_failed")
-        .withColumn("failure_rate", F.col("n_failed") / F.col("n_replies"))
-    )
-    process_landed(workspace, "stream_reply_failures", windows, failures.upsert)
-    return failures.read()
+    rates = KeyedTable(workspace.table("reply_failures"), ["window_start"], failures.RATE_SCHEMA)
+
+    def store(unseen: DataFrame, batch: int) -> None:
+        counts = failures.counts_per_window(unseen)
+        rates.upsert(failures.add_to_rates(rates.read(among=counts.select("window_start")), counts), batch)
+
+    verdicts = failures.verdicts(workspace.stream("detail_responses", files_per_batch))
+    process_distinct(workspace, "stream_reply_failures", verdicts, "fetched_at", store)
+    return rates.read()

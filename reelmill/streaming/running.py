@@ -1,57 +1,61 @@
 """Running a stream over whatever has landed."""
 
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.sources.scratch import save
+from reelmill.sources.table import Table
 from reelmill.sources.workspace import Workspace
 
-# Without a watermark, state grows with the input, so it has to live on disk rather than in the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+Store = Callable[[DataFrame, int], None]
 
 
 def process_landed(
     workspace: Workspace,
     job: str,
     stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
+    store: Store,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Call ``store(condense(rows), batch)`` for each unread batch of a stream, then stop.
 
     Progress is kept under ``checkpoints/<job>``; after a crash the last batch may be handed over again.
-    A batch is computed exactly once, however ``store`` uses it, and is read back in the caller's session,
-    because the stream's own session turns adaptive execution off.
+    A batch is computed once and written down, so ``store`` may use it freely and the planner knows its size.
     """
-    spark = workspace.spark
 
     def handle(rows: DataFrame, batch: int) -> None:
         saved = save(condense(rows))
-        store(spark.read.schema(saved.rows.schema).parquet(saved.folder.path), batch)
+        store(workspace.spark.read.schema(saved.rows.schema).parquet(saved.folder.path), batch)
         saved.folder.remove()
 
-    writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
-    with _defaults(spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=posixpath.join(workspace.out_dir, "checkpoints", job))
-    query.awaitTermination()
+    writer = stream.writeStream.trigger(availableNow=True).foreachBatch(handle)
+    writer.start(checkpointLocation=posixpath.join(workspace.out_dir, "checkpoints", job)).awaitTermination()
+
+
+def _first_arrivals(rows: DataFrame, time: str, seen: Table, batch: int) -> DataFrame:
+    """Those of a batch's distinct rows that no earlier batch brought; a replay gets the same ones."""
+    if seen.version().batch != batch:
+        fresh = rows.withColumn("day", F.to_date(time))
+        if seen.exists():
+            days = [row.day for row in fresh.select("day").distinct().collect()]
+            fresh = fresh.subtract(seen.read().filter(F.col("day").isin(days)).select(*fresh.columns))
+        seen.append(fresh.withColumn("batch_no", F.lit(batch)), batch)
+    return seen.read().filter(F.col("batch_no") == batch).select(*rows.columns)
+
+
+def process_distinct(workspace: Workspace, job: str, stream: DataFrame, time: str, store: Store) -> None:
+    """Like ``process_landed``, but ``store`` gets each distinct row in one batch only, however late it recurs.
+
+    With no watermark, ``dropDuplicates`` would hold all history as state and load it on every run, and it sends
+    all copies of a row to one task. Here copies collapse before the shuffle, history lies in the table
+    ``seen/<job>``, and a batch reads only the days of it on which its own ``time`` values fall.
+    """
+    seen = workspace.table(f"seen/{job}")
+
+    def store_unseen(rows: DataFrame, batch: int) -> None:
+        store(_first_arrivals(rows, time, seen, batch), batch)
+
+    process_landed(workspace, job, stream, store_unseen, lambda rows: rows.distinct())

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone that changes its clocks within the dates of the tables: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Thousands of tiny queries never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
