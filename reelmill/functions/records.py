@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|(-?[0-9][0-9.eE+-]*+)'
+# A number or a boolean, or a string that opens like a list or an object.
+MISLEADING_VALUE = r'"(?:\s*+:\s*+[-0-9tf]|[\[{]|\\u00[57][bB])'
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,23 +63,25 @@ def record_fault(body: Column) -> Column:
 
 
 def value_outlines(body: Column) -> Column:
-    """One outline per member of a well-formed object, in order, from which ``json_type`` tells its type.
+    """One outline per member of a well-formed object, in order; null if its value texts cannot mislead.
 
     Value texts cannot tell ``7`` from ``"7"``. An outline is the value after every string has been
     emptied, and for a number it is the numeral exactly as it was written.
     """
-    return F.map_values(F.from_json(F.regexp_replace(body, STRING_OR_NUMBER, '"$1"'), "map<string, string>"))
+    outlined = F.from_json(F.regexp_replace(body, STRING_OR_NUMBER, '"$1"'), "map<string, string>")
+    return F.when(body.rlike(MISLEADING_VALUE), F.map_values(outlined))
 
 
-def json_type(outline: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+def json_type(text: Column, outline: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``, for a value with or without outline."""
+    shape = F.coalesce(outline, text)
     return (
-        F.when(outline.isNull(), "null")
-        .when(outline == "", "string")
+        F.when(text.isNull(), "null")
+        .when(shape.startswith("["), "array")
+        .when(shape.startswith("{"), "object")
         .when(outline.isin("true", "false"), "boolean")
-        .when(outline.startswith("["), "array")
-        .when(outline.startswith("{"), "object")
-        .otherwise("number")
+        .when(outline != "", "number")
+        .otherwise("string")
     )
 
 

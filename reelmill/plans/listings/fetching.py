@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.joins import skew_join
 from reelmill.operators.ordering import number_rows
 from reelmill.operators.picking import last_per_key
 from reelmill.plans.listings.pages import PAGE_ORDER
@@ -10,12 +11,16 @@ from reelmill.sources.web import Transport, first_landing_id, paced_calls
 
 
 def refetch(pages: DataFrame, transport: Transport, pause: float) -> DataFrame:
-    """A fresh page for every cinema, from its latest address, with ``pause`` seconds between calls to a host."""
-    addresses = last_per_key(pages, ["cinema_id"], PAGE_ORDER).select("cinema_id", "url")
+    """A fresh page for every cinema, from its latest address, with ``pause`` seconds between calls to a host.
+
+    An address that several cinemas share is called once.
+    """
+    latest = last_per_key(pages, ["cinema_id"], PAGE_ORDER)
+    cinemas = number_rows(latest.select("cinema_id", "url"), ["cinema_id"])
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), "url")
-    requests = number_rows(addresses, ["cinema_id"]).withColumn("host", host)
-    answers = paced_calls(requests, "host", "cinema_id", lambda request: transport(request["url"]), pause)
-    return answers.select(
+    requests = cinemas.select("url").distinct().withColumn("host", host)
+    answers = paced_calls(requests, "host", "url", lambda request: transport(request["url"]), pause)
+    return skew_join(cinemas, answers, ["url"]).select(
         (F.col("position") + first_landing_id()).alias("page_id"),
         "cinema_id",
         "url",

@@ -28,8 +28,9 @@ def fetch_pages_live(
     Each fetch, failed or not, is landed in ``cinema_pages`` with its status, text and time, and returned.
     """
     workspace = Workspace(spark, data_dir, out_dir)
+    landing = workspace.landing_folder("cinema_pages")
     fetched = fetching.refetch(workspace.read("cinema_pages"), transport, pause)
-    workspace.land("cinema_pages", fetched)
+    fetched.write.parquet(landing, "append")
     workspace.report("fetch_pages_live", **_fetch_counts(fetched))
     return fetched
 

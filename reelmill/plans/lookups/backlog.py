@@ -17,8 +17,8 @@ from reelmill.sources.scratch import materialize, save
 
 BACKLOG_TABLES = ("title_ids", "movie_records", "lookup_ledger")
 SEED = 42
-# Hashes are uniform, so their leading hexadecimal digits cut any backlog into 65,536 even buckets.
-BUCKET_DIGITS = 4
+# Hashes are uniform, so their leading hexadecimal digits cut any backlog into 4,096 even buckets.
+BUCKET_DIGITS = 3
 ACCOUNT_BUCKETS = 64
 # A failed id waits 1, 2, 4 and at most 64 days for its next try.
 FIRST_WAIT = timedelta(days=1)

@@ -116,17 +116,18 @@ def fetch_details_live(
     """
     service = service or DetailService.from_environment()
     workspace, now = Workspace(spark, data_dir, out_dir), utc_now()
-    ids, movies, attempts = map(workspace.read, BACKLOG_TABLES)
+    landing = workspace.landing_folder("detail_responses")
+    ids, movies, attempts = map(workspace.read_or_empty, BACKLOG_TABLES)
     waiting = backlog.open_ids(ids, movies, attempts)
     if retries:
         due = backlog.retry_times(ids, movies, attempts, moment(now)).filter("is_due")
         waiting = waiting.union(due.select("title_id"))
-    rooms = ledger.room_per_account(attempts, F.lit(now.date()), daily_limit)
+    rooms = ledger.room_per_account(attempts, F.lit(now.date()), daily_limit, service.accounts)
     calls = call_service(backlog.share_among_accounts(waiting, rooms, seed), service)
     # The ledger comes first: after a stop, a lost reply shows in ledger_backlog, but uncharged calls would not.
     charged = calls.withColumnRenamed("fetched_at", "looked_up_at").select(*batches.LEDGER_COLUMNS)
     workspace.report("fetch_details_live", n_calls=workspace.copy_of("lookup_ledger").append(charged))
-    workspace.land("detail_responses", calls.select("response_id", "title_id", "fetched_at", "body"))
+    calls.select("response_id", "title_id", "fetched_at", "body").write.parquet(landing, "append")
     return calls
 
 

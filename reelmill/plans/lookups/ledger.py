@@ -1,12 +1,13 @@
 """The ledger of lookup attempts, in which identical rows are one attempt."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import time_slot
-from reelmill.operators.joins import skew_join
+from reelmill.operators.joins import skew_join, stack
 from reelmill.operators.ordering import with_previous
 
 # What the detail service allows an account, and how many ids one run looks up.
@@ -78,8 +79,16 @@ def attempts_after_settling(ledger: DataFrame) -> DataFrame:
     )
 
 
-def room_per_account(ledger: DataFrame, day: Column, daily_limit: int) -> DataFrame:
-    """The accounts that have ``room`` for more attempts on ``day``, which is returned as ``lookup_date``."""
+def room_per_account(
+    ledger: DataFrame, day: Column, daily_limit: int, accounts: Sequence[int] | None = None
+) -> DataFrame:
+    """The accounts that have ``room`` for more attempts on ``day``, which is returned as ``lookup_date``.
+
+    ``accounts`` replaces those of the ledger, and may name some that have never been used.
+    """
+    if accounts is not None:
+        named = ledger.sparkSession.createDataFrame([(account,) for account in accounts], "account_id bigint")
+        ledger = stack(ledger.filter(F.col("account_id").isin(*accounts)), named)
     attempt = F.when(F.to_date("looked_up_at") == F.col("lookup_date"), F.struct("title_id", "status", "looked_up_at"))
     return (
         ledger.withColumn("lookup_date", day)

@@ -1,7 +1,7 @@
 """Calling the detail service."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
@@ -21,22 +21,30 @@ class DetailService:
     """An address with the placeholders ``{title_id}`` and ``{api_key}``, and the key of each account.
 
     Keys are filled in by the task that makes the call, so they never appear in a table or a query plan.
+    Without a list of ``accounts``, those that the ledger knows are used.
     """
 
     url_template: str
     api_key: Callable[[int], str] = field(repr=False)
     transport: Transport = http_get
+    accounts: Sequence[int] | None = None
 
     @classmethod
     def from_environment(cls) -> "DetailService":
-        """Take the address from ``REELMILL_DETAIL_URL`` and the keys from ``REELMILL_API_KEY_<account>``."""
-        keys = {name: key for name, key in os.environ.items() if name.startswith(KEY_VARIABLE_PREFIX)}
-        return cls(os.environ[URL_VARIABLE], lambda account_id: keys[f"{KEY_VARIABLE_PREFIX}{account_id}"])
+        """Take the address from ``REELMILL_DETAIL_URL`` and the accounts from ``REELMILL_API_KEY_<account>``."""
+        keys = {
+            int(name.removeprefix(KEY_VARIABLE_PREFIX)): key
+            for name, key in os.environ.items()
+            if name.startswith(KEY_VARIABLE_PREFIX)
+        }
+        if not keys:
+            raise KeyError(f"set {KEY_VARIABLE_PREFIX}<account> for at least one account")
+        return cls(os.environ[URL_VARIABLE], keys.get, accounts=list(keys))
 
     def ask(self, request: dict) -> Answer:
         """Look up the ``title_id`` of a request on its ``account_id``."""
-        values = {"title_id": request["title_id"], "api_key": self.api_key(request["account_id"])}
-        return self.transport(self.url_template.format(**{name: quote(text, safe="") for name, text in values.items()}))
+        title_id, api_key = quote(request["title_id"], safe=""), quote(self.api_key(request["account_id"]), safe="")
+        return self.transport(self.url_template.format(title_id=title_id, api_key=api_key))
 
 
 def call_service(assignments: DataFrame, service: DetailService) -> DataFrame:

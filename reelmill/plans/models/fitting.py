@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import skew_join
+from reelmill.operators.ordering import number_rows
 from reelmill.sources.scratch import materialize, save
 
 FOLDS = 5
@@ -21,7 +22,8 @@ FOLDS = 5
 TOKEN_PRIOR = 3
 RIDGE_PENALTY = 1e-4
 MAX_ITERATIONS = 20
-SCORE_LEVELS = 1000
+# Every iteration is a pass over all examples, so training stops once the loss moves by less than this share.
+TOLERANCE = 1e-4
 
 
 def is_held_out() -> Column:
@@ -46,7 +48,7 @@ def _with_token_effects(examples: DataFrame, key: str, bags: Sequence[str], mean
     effects = tokens.groupBy("token", "bag").agg(F.array(*map(effect_without, range(FOLDS + 1))).alias("effects"))
     effect = F.get("effects", "fold")
     totals = [F.sum(F.when(F.col("bag") == number, effect)).alias(bag) for number, bag in enumerate(bags)]
-    summed = skew_join(tokens, effects.hint("merge"), ["token", "bag"]).groupBy(key).agg(*totals)
+    summed = skew_join(tokens, materialize(effects), ["token", "bag"], "left").groupBy(key).agg(*totals)
     joined = examples.drop(*bags).join(summed, key, "left").fillna(0.0, list(bags))
     return joined.withColumn("numbers", F.concat("numbers", F.array(*bags))).drop(*bags)
 
@@ -74,7 +76,7 @@ def _predict_unseen(
 
 def classify_unseen(examples: DataFrame, key: str, label: str, bags: Sequence[str]) -> DataFrame:
     """Key and label of the held-out and unlabelled examples, with the ``estimate`` that the label is true."""
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=RIDGE_PENALTY)
+    learner = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=RIDGE_PENALTY)
     return _predict_unseen(examples, key, label, bags, learner, lambda margin: 1 / (1 + F.exp(-margin)), 0.5)
 
 
@@ -90,14 +92,16 @@ def regress_unseen(
     return _predict_unseen(examples, key, label, bags, learner, bounded, (low + high) / 2)
 
 
-def ranking_quality(scored: DataFrame, label: str, score: str) -> float | None:
+def ranking_quality(scored: DataFrame, key: str, label: str, score: str) -> float | None:
     """The chance that a true example outscores a false one (ROC AUC); None unless there are both.
 
-    Scores from 0 to 1 are counted in ``SCORE_LEVELS`` steps, which replaces a sort of all examples.
+    It follows exactly from the sum of the true examples' ranks, with equal scores sharing their mean rank.
     """
-    levels = scored.groupBy(F.floor(F.col(score) * SCORE_LEVELS)).agg(F.count_if(label), F.count_if(~F.col(label)))
-    wins = n_true = n_false = 0
-    for _, true_here, false_here in sorted(levels.collect()):
-        wins += true_here * (n_false + false_here / 2)
-        n_true, n_false = n_true + true_here, n_false + false_here
-    return wins / (n_true * n_false) if n_true and n_false else None
+    ties = (
+        number_rows(scored.dropna(subset=label), [score, key])
+        .groupBy(score)
+        .agg(F.avg("position").alias("rank"), F.count_if(label).alias("n_true"), F.count("*").alias("n_all"))
+    )
+    n_true = F.sum("n_true").cast("double")
+    wins = F.sum(F.col("rank") * F.col("n_true")) - n_true * (n_true + 1) / 2
+    return ties.agg(F.try_divide(wins, n_true * (F.sum("n_all") - n_true))).first()[0]

@@ -37,7 +37,7 @@ def learn_movie_kind(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ids = features.id_traits(workspace.read("title_akas")).join(labels, "title_id", "left")
     scored = classify_unseen(ids, "title_id", "is_movie", features.ID_BAGS).withColumnRenamed("estimate", "score")
     scores = workspace.publish("movie_kind_scores", scored)
-    workspace.report("learn_movie_kind", area_under_roc=ranking_quality(scores, "is_movie", "score"))
+    workspace.report("learn_movie_kind", area_under_roc=ranking_quality(scores, "title_id", "is_movie", "score"))
     return scores
 
 

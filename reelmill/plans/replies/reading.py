@@ -90,7 +90,7 @@ def field_rows(parsed: DataFrame) -> DataFrame:
     members = outlined.select(*REPLY_ORDER, "outlines", F.posexplode("fields").alias("index", "field", "text"))
     outline, kind, text = F.get("outlines", "index"), F.col("json_type"), F.col("text")
     is_nested = kind.isin("array", "object")
-    return members.withColumn("json_type", json_type(outline)).select(
+    return members.withColumn("json_type", json_type(text, outline)).select(
         *REPLY_ORDER,
         "field",
         "json_type",

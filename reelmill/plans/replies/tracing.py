@@ -18,7 +18,7 @@ def rating_moves(replies: DataFrame) -> DataFrame:
     steps = with_previous(
         rating_observations(replies).distinct(),
         keys=["title_id"],
-        bucket=time_slot("fetched_at", timedelta(minutes=1)),
+        bucket=time_slot("fetched_at", timedelta(minutes=15)),
         order=REPLY_ORDER,
         value=F.struct("fetched_at", "rating"),
     )

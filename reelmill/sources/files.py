@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def count_matching(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob."""
     return len(_matches(spark, pattern))

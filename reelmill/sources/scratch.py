@@ -62,4 +62,6 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now, so that later steps read them instead of computing them again."""
-    return save(rows).rows
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder.path, "append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -64,7 +64,10 @@ class Table:
         return rows.select(*map(column, schema.names))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add rows by column name and return how many. New columns widen the table; absent ones are null."""
+        """Add rows by column name and return how many. New columns widen the table; absent ones are null.
+
+        A ``batch`` number is committed together with the rows, so that a caller can tell a replay from new work.
+        """
         version = self.version()
         schema = widen(StructType.fromJson(version.schema), rows.schema)
         count, written = self._write(rows)

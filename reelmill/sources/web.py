@@ -21,6 +21,9 @@ Answer = tuple[int | None, str | None]
 Transport = Callable[[str], Answer]
 
 TIMEOUT_SECONDS = 30
+# A server that answers "too many requests" or "unavailable" gets a pause this many times as long.
+OVERLOAD_STATUSES = (429, 503)
+OVERLOAD_FACTOR = 10
 ANSWERS_IN_MEMORY = 100
 ANSWER_COLUMNS = "called_at timestamp_ntz, http_status int, text string"
 ANSWER_TYPES = {"called_at": pa.timestamp("us"), "http_status": pa.int32(), "text": pa.string()}
@@ -57,8 +60,11 @@ def _call_in_turn(
             requests, answers = batch.slice(offset, ANSWERS_IN_MEMORY), []
             for request in requests.to_pylist():
                 time.sleep(max(0.0, free_at.get(request[lane], 0.0) - time.monotonic()))
-                answers.append((utc_now(), *call(request)))
-                free_at[request[lane]] = time.monotonic() + pause
+                called_at = utc_now()
+                status, text = call(request)
+                answers.append((called_at, status, text))
+                rest = pause * OVERLOAD_FACTOR if status in OVERLOAD_STATUSES else pause
+                free_at[request[lane]] = time.monotonic() + rest
             for (name, data_type), values in zip(ANSWER_TYPES.items(), zip(*answers)):
                 requests = requests.append_column(name, pa.array(values, data_type))
             yield requests

@@ -36,6 +36,11 @@ class Workspace:
         """An input table, including the changes that jobs have made to its copy."""
         return read_input(self.spark, self.out_dir if self.table(name).exists() else self.data_dir, name)
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Like ``read``, but without rows if nothing has been delivered or written yet."""
+        is_written = self.table(name).exists() or self._original(name).exists()
+        return self.read(name) if is_written else self._delivered(name)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its files."""
         return stream_input(self.spark, self.data_dir, name, files_per_batch)
@@ -47,7 +52,7 @@ class Workspace:
         """
         table = self.table(name)
         if not table.exists():
-            original = Table(self.spark, posixpath.join(self.data_dir, name))
+            original = self._original(name)
             table.replace(original.read() if original.exists() else prepare(self._delivered(name)))
         return table
 
@@ -57,9 +62,12 @@ class Workspace:
         table.replace(rows)
         return table.read()
 
-    def land(self, name: str, rows: DataFrame) -> None:
-        """Add files to an input table of the output folder, where batch jobs and streams pick them up."""
-        rows.write.parquet(input_path(self.out_dir, name), "append")
+    def landing_folder(self, name: str) -> str:
+        """Where to add files to an input table of the output folder, for batch jobs and streams to pick up."""
+        path = input_path(self.out_dir, name)
+        if files.is_file(self.spark, path):
+            raise NotADirectoryError(f"{path} is a single file; new rows can only be landed in a folder")
+        return path
 
     def report(self, job: str, **figures: float | None) -> None:
         """Log a run's figures and keep them as a line of JSON under ``reports/<job>``."""
@@ -68,6 +76,9 @@ class Workspace:
         path = posixpath.join(self.out_dir, "reports", job, f"{now:%Y%m%dT%H%M%S.%f}.json")
         files.publish_text(self.spark, path, json.dumps({"reported_at": now.isoformat(), **figures}) + "\n")
 
+    def _original(self, name: str) -> Table:
+        return Table(self.spark, posixpath.join(self.data_dir, name))
+
     def _delivered(self, name: str) -> DataFrame:
         if files.exists(self.spark, input_path(self.data_dir, name)):
             return read_input(self.spark, self.data_dir, name)

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Any join that has lost its keys fails the test that runs it.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone that changes its clocks within the dates of the tables: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",

@@ -145,7 +145,10 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         ],
         "title_ids": with_repeats([(draw.choice(IDS[3:38] * 2 + BAD_IDS), draw.choice(any_title)) for _ in range(110)]),
         "detail_responses": with_repeats(
-            [(number, asked, _moment(draw), _body(draw, asked)) for number, asked in enumerate(draw.choices(IDS[:36], k=260))]
+            [
+                (number, asked, _moment(draw), _body(draw, asked))
+                for number, asked in enumerate(draw.choices(IDS[:36], k=260))
+            ]
         ),
         "movie_records": [_movie(draw, record_no) for record_no in range(40)],
         "lookup_ledger": with_repeats(_attempts(draw)),

@@ -85,7 +85,8 @@ def test_cardinality_estimates_are_close(spark, data):
     estimates = jobs.approx_dump_cardinality(spark, data).collect()
     assert {row.dump_date for row in estimates} == {row["dump_date"] for row in rows}
     for day, *figures in estimates:
-        dump, so_far = [row for row in rows if row["dump_date"] == day], [row for row in rows if row["dump_date"] <= day]
+        dump = [row for row in rows if row["dump_date"] == day]
+        so_far = [row for row in rows if row["dump_date"] <= day]
         assert figures == [len(dump), distinct("titleid", dump), distinct("title", dump), distinct("titleid", so_far)]
 
 

@@ -23,7 +23,9 @@ def apply(spark, function, values, data_type="string") -> list:
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (text.strip, {"\t\n\xa0\u2003\x1c a b\x85\u3000": "a b", "\u200ba\u200b": "\u200ba\u200b", " ": "", None: None}),
+        (text.strip, {"\t\n\xa0\u2003\x1c a b\x85\u3000": "a b", "\u200ba\u200b": "\u200ba\u200b", " ": ""}),
+        (text.strip, {"a\xa0": "a", "\xa0a": "a", "~é ": "~é", "!": "!", "": "", None: None}),
+        (text.is_filled, {"a": True, " é": True, "\0": True, "\x1c\xa0": False, "": False}),
         (text.title_key, {" ÉCOLE  Две ": "école  две", None: None}),
         (text.without_marks, {"": None, "\\N": None, "NA": "NA", "None": "None", " ": " "}),
         (text.trigrams, {"ab": [], "a🎬\nb": ["a🎬\n", "🎬\nb"], "aaaa": ["aaa"], "🎬🎬": []}),
@@ -87,14 +89,32 @@ def test_fault_names_the_colliding_keys(spark):
     assert faults == ["keys equal ignoring case: Type, TYPE", "not one complete JSON object", "no body", None]
 
 
+def json_types(body):
+    outlines = records.value_outlines(body)
+    return F.transform(F.map_values(records.members(body)), lambda value, at: records.json_type(value, outlines[at]))
+
+
 def test_outlines_tell_types_apart_and_keep_numerals(spark):
     body = '{"a":"7","b":1.12345678901234567890,"c":"true","d":false,"e":"[\\"","f":[1],"g":{},"h":null}'
-    assert apply(spark, lambda value: F.transform(records.value_outlines(value), records.json_type), [body]) == [
+    assert apply(spark, json_types, [body]) == [
         ["string", "number", "string", "boolean", "string", "array", "object", "null"]
     ]
     assert apply(spark, records.value_outlines, [body])[0][1] == "1.12345678901234567890"
 
 
+def test_a_value_gets_its_type_when_it_is_alone_in_a_body(spark):
+    cases = {
+        "string": ['""', '"7"', '"true"', '"[1]"', '"{}"', '"\\u005b1]"', '"\\u007B}"', '" [1]"', '"null"'],
+        "number": ["0", "-1.5", "\n 7"],
+        "boolean": ["true", "false"],
+        "array": ["[]", '["a", 1]'],
+        "object": ["{}", '{"b": "c"}'],
+        "null": ["null"],
+    }
+    bodies = [f'{{"a" :{value}}}' for values in cases.values() for value in values]
+    assert apply(spark, json_types, bodies) == [[name] for name, values in cases.items() for _ in values]
+
+
 @pytest.mark.parametrize("quoted", [True, False])
 def test_splitting_agrees_with_a_reader_of_single_characters(spark, quoted):
     draw = random.Random(3)

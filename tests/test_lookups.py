@@ -3,11 +3,12 @@
 import json
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from hashlib import md5
 
 import pytest
 
+from reelmill.functions.times import utc_now
 from reelmill.plans.lookups import jobs, sql
 from reelmill.plans.lookups.service import DetailService
 from reelmill.plans.shared_sql import OPEN_IDS
@@ -48,7 +49,8 @@ def test_the_quota_batch_fills_the_room_of_the_accounts_and_no_more(spark, data,
     used = Counter(attempt[3] for attempt in attempts if attempt[2].date() == day)
     room = Counter({attempt[3]: daily_limit for attempt in attempts}) - used
     batch = jobs.quota_batch(spark, data, daily_limit).collect()
-    assert_same_rows([row[:2] for row in batch], [(title_id, day) for title_id in open_ids_in_order(data)[: room.total()]])
+    first_in_line = open_ids_in_order(data)[: room.total()]
+    assert_same_rows([row[:2] for row in batch], [(title_id, day) for title_id in first_in_line])
     assert Counter(row.account_id for row in batch) <= room
 
 
@@ -61,7 +63,8 @@ def test_a_restarted_batch_stores_no_record_or_attempt_twice(spark, odd, out, ta
     attempts = [(row.title_id, row.status, RUN_TIME, 1) for row in outcomes.collect()]
     assert_same_rows(table_rows(spark, out, "lookup_ledger"), load(odd, "lookup_ledger") + attempts)
     stored = outcomes.filter("status = 'stored'").select("record_id", "title")
-    assert_same_rows(table_rows(spark, out, "movie_records").dropna(subset="_SOURCE").select("TITLEID", "TITLE"), stored)
+    appended = table_rows(spark, out, "movie_records").dropna(subset="_SOURCE")
+    assert_same_rows(appended.select("TITLEID", "TITLE"), stored)
     assert not stored.isEmpty()
 
 
@@ -76,7 +79,8 @@ def test_the_next_batch_draws_other_ids_and_completes_a_stopped_one(spark, odd,
 
 
 def test_a_batch_of_failures_succeeds_without_a_movie_table(spark, tmp_path):
-    folder = deliver(tmp_path, title_ids=[("a", "A"), ("b", "B")], detail_responses=[(1, "a", RUN_TIME, '{"Error":"x"}')])
+    replies = [(1, "a", RUN_TIME, '{"Error":"x"}')]
+    folder = deliver(tmp_path, title_ids=[("a", "A"), ("b", "B")], detail_responses=replies)
     outcomes = jobs.enrich_movie_details(spark, folder).select("title_id", "status")
     assert_same_rows(outcomes, [("a", "error"), ("b", "missing")])
 
@@ -109,3 +113,24 @@ def test_live_lookups_keep_to_the_limit_and_the_pause(spark, tmp_path, monkeypat
     assert sum(day.n_attempts for day in usage) == 18
     assert not any(day.n_over_limit or day.n_too_fast for day in usage)
     assert jobs.fetch_details_live(spark, folder, folder, daily_limit=8, service=service).isEmpty()
+
+
+def test_live_retries_take_only_the_failures_that_are_due(spark, tmp_path):
+    def attempt(title_id, status, days_ago):
+        return title_id, status, utc_now() - timedelta(days=days_ago), 1
+
+    ledger = [attempt("due", "error", 1.5), attempt("lost", "stored", 1.5), attempt("series", "other_type", 9)]
+    ledger += [attempt("twice", "error", 1.5), attempt("twice", "missing", 3), attempt("recent", "error", 0.5)]
+    folder = deliver(tmp_path, title_ids=[(row[0], "Film") for row in [*ledger, ("new",)]], lookup_ledger=ledger)
+    # The key is made up for the test.
+    service = DetailService("https://details.example/{title_id}", lambda account: "made-up", lambda url: (200, "{}"))
+    calls = jobs.fetch_details_live(spark, folder, retries=True, service=service)
+    assert_same_rows(calls.select("title_id"), zip(["due", "lost", "new"]))
+
+
+def test_no_call_is_made_if_its_reply_could_not_be_landed(spark, tmp_path):
+    folder = deliver(tmp_path, title_ids=[("a", "A")])
+    (tmp_path / "detail_responses.parquet").touch()
+    with pytest.raises(NotADirectoryError):
+        jobs.fetch_details_live(spark, folder, folder, service=DetailService("unused", str, accounts=[1]))
+    assert not (tmp_path / "lookup_ledger").exists()

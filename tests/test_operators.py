@@ -57,8 +57,7 @@ def test_previous_values_and_positions_do_not_depend_on_buckets(events, event_ro
         ordering.with_previous(event_rows, ["key"], bucket, ["time"], F.col("value")),
         [(*row, before[2]) for rows in groups.values() for before, row in zip([(None,) * 3, *rows], rows)],
     )
-    del groups[None]
-    numbered = ordering.number_within(event_rows.dropna(subset="key"), ["key"], bucket, ["time"])
+    numbered = ordering.number_within(event_rows, ["key"], bucket, ["time"])
     assert_same_rows(
         numbered.select("time", "position", "positions"),
         [(row[1], n, len(rows)) for rows in groups.values() for n, row in enumerate(rows, 1)],
@@ -81,7 +80,8 @@ def test_rows_are_numbered_across_partitions(spark, events, event_rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_between_aggregations_on_that_key(spark, how):
-    rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     totals = rows.groupBy("key").agg(F.sum("id").alias("total")).filter("total % 3 = 0")
 
     def per_key(joined):
@@ -101,8 +101,8 @@ def test_a_hot_key_is_split_between_aggregations_on_that_key(spark, how):
 
 
 def test_skew_join_matches_keys_of_different_widths(spark):
-    joined = joins.skew_join(frame(spark, "key int", [(1,), (None,)]), frame(spark, "key bigint", [(1,), (None,)]), ["key"])
-    assert_same_rows(joined, [(1,)])
+    narrow, wide = (frame(spark, schema, [(1,), (None,)]) for schema in ("key int", "key bigint"))
+    assert_same_rows(joins.skew_join(narrow, wide, ["key"]), [(1,)])
 
 
 def test_nulls_and_repeats_in_a_target_hide_no_new_key(spark):

@@ -66,8 +66,9 @@ def test_failed_writes_leave_the_old_version(spark, table):
     table.replace(spark.range(3))
     with stop_at_commit("things"):
         table.replace(spark.range(9))
+    fails_at_the_end = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("bad row"))
     with pytest.raises(Exception, match="bad row"):
-        table.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("bad row")).alias("id")))
+        table.append(spark.range(9).withColumn("id", fails_at_the_end))
     assert table.read().count() == 3
     assert len(table.unused_folders()) == 2
 
@@ -148,6 +149,12 @@ def test_calls_are_paced_within_a_lane_and_overlap_between_lanes(spark):
     assert_same_rows(answers, rows)
 
 
+def test_an_overloaded_server_gets_a_longer_pause(spark):
+    requests = frame(spark, "lane int, number int", [(1, 1), (1, 2)])
+    first, second = sorted(web.paced_calls(requests, "lane", "number", lambda request: (429, ""), 0.05).collect())
+    assert (second.called_at - first.called_at).total_seconds() >= 0.05 * web.OVERLOAD_FACTOR
+
+
 def test_http_get_reports_every_outcome_as_an_answer():
     headers = Message()
     headers["Content-Type"] = "text/html; charset=latin-1"

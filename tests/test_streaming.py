@@ -68,6 +68,16 @@ def test_a_late_attempt_joins_two_runs(spark, tmp_path, out):
     assert_same_rows(jobs.stream_lookup_runs(spark, folder, out), [(1, start, end, 3, 2)])
 
 
+def test_rows_noted_as_seen_just_before_a_crash_are_still_counted(spark, tmp_path, out):
+    first, second = (("a", "error", datetime(2024, 3, 1, hour), 1) for hour in (1, 2))
+    folder = deliver(tmp_path / "data", lookup_ledger=[first])
+    jobs.stream_lookup_quota(spark, folder, out)
+    deliver(tmp_path / "data", lookup_ledger=[first, second, second])
+    with stop_at_commit("seen/stream_lookup_quota", after=True):
+        jobs.stream_lookup_quota(spark, folder, out)
+    assert jobs.stream_lookup_quota(spark, folder, out).first().n_attempts == 2
+
+
 def test_a_stream_follows_a_maintained_ledger(spark, tmp_path, out):
     ledger = Table(spark, str(tmp_path / "lookup_ledger"))
     for hour in (1, 2):
