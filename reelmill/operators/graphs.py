@@ -28,7 +28,8 @@ def _local_stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
 
-def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _shorten(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Turn a task's edges into stars, holding about ``limit`` of them in memory at a time."""
     held, count = [], 0
     for batch in batches:
         held.append(batch)
@@ -71,7 +72,7 @@ def connected_components(
     """
     ends = [F.greatest(left, right).alias("high"), F.least(left, right).alias("low")]
     nearby = edges.filter(F.col(left) != F.col(right)).hint("rebalance", locality).select(*ends)
-    current = save(nearby.mapInArrow(lambda batches: _contract(batches, edges_in_memory), nearby.schema))
+    current = save(nearby.mapInArrow(lambda batches: _shorten(batches, edges_in_memory), nearby.schema))
     while not _are_stars(current.rows):
         previous, current = current, save(_small_star(_large_star(current.rows)))
         previous.folder.remove()

@@ -14,6 +14,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     on the join's partitioning. That fails whenever an input or the output is grouped by the same key,
     which is the usual case. Joining on one more column, derived from the key, gives the join shuffles
     of its own. A side that turns out to be small is still broadcast.
+
+    Spark measures skew in compressed bytes, which hides rows that are mere copies; collapse those first.
     """
     echo = F.hash(F.col(keys[0]).cast("string"))
     joined = left.withColumn("_echo", echo).join(right.withColumn("_echo", echo), [*keys, "_echo"], how)

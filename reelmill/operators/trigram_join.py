@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.masks import bit_mask
 from reelmill.functions.text import trigrams
 from reelmill.operators.blocking import block_candidates
 from reelmill.operators.columns import with_costly_column
@@ -55,34 +56,45 @@ def _with_bands(texts: DataFrame, threshold: float) -> DataFrame:
     return texts.withColumn("bands", minhash_bands("text"))
 
 
+def _rarest_trigrams(crowd: DataFrame, threshold: float) -> DataFrame:
+    """One row per text and ``gram`` among its rarest few, of which two similar texts must share one.
+
+    ``size`` counts the text's trigrams, ``rest`` those from this one on, and ``bits`` is a mask of their hashes.
+    """
+    grams = with_costly_column(crowd, "grams", trigrams("text"))
+    grams = grams.select("text", "is_query", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    counted = skew_join(grams, grams.groupBy("gram").agg(F.count("*").alias("frequency")), ["gram"], "left")
+    of_text = Window.partitionBy("text", "is_query")
+    rarer = F.row_number().over(of_text.orderBy("frequency", "gram")) - 1
+    ranked = counted.withColumns({"rest": F.col("size") - rarer, "bits": bit_mask(F.hash("gram")).over(of_text)})
+    return ranked.filter(F.col("rest") >= threshold * F.col("size") - SLACK)
+
+
 def _crowd_pairs(crowd: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that include every similar pair of the crowd, by prefix filtering.
+    """Pairs that include every similar pair of the crowd, and few others.
 
-    With trigrams ordered from rare to common, similar texts share one of their first few, which leaves
-    out the template that made them a crowd. A trigram that is frequent even so is salted.
+    Texts meet on rare trigrams only, which leaves out the template that made them a crowd; a trigram that is
+    frequent even so is salted. Two upper bounds on the shared trigrams reject pairs inside the join: what
+    is left of either text, and the bits that only one of them sets.
     """
-    grams = crowd.withColumn("grams", trigrams("text")).withColumn("size", F.size("grams"))
-    grams = grams.select("text", "is_query", "size", F.explode("grams").alias("gram"))
-    counted = skew_join(grams, grams.groupBy("gram").agg(F.count("*").alias("frequency")), ["gram"])
-    rarer = F.row_number().over(Window.partitionBy("text", "is_query").orderBy("frequency", "gram")) - 1
-    prefixes = materialize(
-        counted.withColumn("rest", F.col("size") - rarer)
-        .filter(F.col("rest") >= threshold * F.col("size") - SLACK)
-        .withColumn("salts", F.ceil(F.sqrt(F.col("frequency") / ENTRIES_PER_SALT)))
-    )
-    own_salt = F.pmod(F.xxhash64("text"), F.col("salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    rarest = materialize(_rarest_trigrams(crowd, threshold))
+    salts = F.ceil(F.sqrt(F.col("frequency") / ENTRIES_PER_SALT))
+    own_salt, every_salt = F.pmod(F.xxhash64("text"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
 
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
-        renamed = [F.col("text").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "rest"))]
-        salted = rows.select("gram", *renamed, own_salt.alias(f"{name}_salt"), every_salt.alias(f"{other}_salt"))
+        facts = [F.col(fact).alias(f"{name}_{fact}") for fact in ("size", "rest", "bits")]
+        salted = rows.select(
+            "gram", F.col("text").alias(name), *facts, own_salt.alias(f"{name}_salt"), every_salt.alias(f"{other}_salt")
+        )
         return spread(salted, "gram", "query_salt", "entry_salt")
 
-    queries = side(prefixes.filter("is_query"), "query", "entry")
-    entries = side(prefixes.filter(~F.col("is_query")), "entry", "query")
-    needed = threshold / (1 + threshold) * (F.col("query_size") + F.col("entry_size"))
+    queries = side(rarest.filter("is_query"), "query", "entry")
+    entries = side(rarest.filter("not is_query"), "entry", "query")
+    sizes = F.col("query_size") + F.col("entry_size")
+    unshared = F.bit_count(F.col("query_bits").bitwiseXOR(F.col("entry_bits")))
+    most_shared = F.least("query_rest", "entry_rest", (sizes - unshared) / 2)
     pairs = queries.join(entries.hint("merge"), ["gram", "query_salt", "entry_salt"])
-    return pairs.filter(F.least("query_rest", "entry_rest") >= needed - SLACK).select("query", "entry")
+    return pairs.filter(most_shared >= threshold / (1 + threshold) * sizes - SLACK).select("query", "entry")
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def duplicate_clusters(dumps: DataFrame, kinds: DataFrame) -> DataFrame:
     """
     movies = kinds.filter((F.col("kind") == "movie") & F.col("start_year").isNotNull()).drop("kind")
     names = dumps.filter(F.col("title") != NULL_MARK).select(F.col("titleid").alias("title_id"), "title")
-    dated = materialize(with_title_key(skew_join(names, movies, ["title_id"])).distinct())
+    dated = materialize(skew_join(with_title_key(names).distinct(), movies, ["title_id"]))
     shared = (
         dated.groupBy("title_key", "start_year")
         .agg(F.min("title_id").alias("first_id"), F.max("title_id").alias("last_id"))

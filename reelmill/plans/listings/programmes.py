@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.masks import MASK_BITS, all_bits, bit_mask
 from reelmill.functions.text import is_filled
 from reelmill.functions.times import time_slot, week_start
 from reelmill.operators.columns import with_title_key
@@ -14,7 +15,6 @@ from reelmill.sources.scratch import materialize
 
 SCRAPE = ("cinema_id", "scraped_at")
 SCRAPES_PER_BUCKET = 10_000
-STEPS_PER_MASK = 64
 
 
 def current_listings(log: DataFrame) -> DataFrame:
@@ -53,18 +53,13 @@ def _steps(log: DataFrame, scrapes: DataFrame) -> DataFrame:
     no programme is ever gathered or sorted as a whole.
     """
     position, step = F.col("position"), F.col("step")
-    offset = step % STEPS_PER_MASK
-
-    def mask_of(steps: Column) -> Column:
-        return F.bit_or(F.call_function("shiftleft", steps.cast("bigint"), offset.cast("int")))
-
     masks = (
         skew_join(with_title_key(log), scrapes, SCRAPE)
         .withColumn("step", F.explode(F.array(position, position + 1)))
-        .groupBy("cinema_id", "positions", "title_key", (step - offset).alias("first_step"))
-        .agg(mask_of(step > position).alias("before"), mask_of(step == position).alias("after"))
+        .groupBy("cinema_id", "positions", "title_key", (step - step % MASK_BITS).alias("first_step"))
+        .agg(bit_mask(step, step > position).alias("before"), bit_mask(step, step == position).alias("after"))
     )
-    steps = masks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(STEPS_PER_MASK - 1)))).select(
+    steps = masks.withColumn("offset", F.explode(all_bits())).select(
         "cinema_id",
         "positions",
         "title_key",

@@ -71,9 +71,8 @@ def attempts_after_settling(ledger: DataFrame) -> DataFrame:
         .filter("last_wasted_at > settled_at")
     )
     return (
-        skew_join(ledger, wasteful, ["title_id"])
+        skew_join(ledger.distinct(), wasteful, ["title_id"])
         .filter("looked_up_at > settled_at")
-        .distinct()
         .groupBy("title_id", "settled_at", "settled_as")
         .agg(F.count("*").alias("n_wasted"), F.max("last_wasted_at").alias("last_wasted_at"))
     )

@@ -55,7 +55,7 @@ def rating_as_of_showing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles that several ids share, with the range of ratings that a wrong match could show."""
     ids, movies = read_inputs(spark, data_dir, "title_ids", "movie_records")
-    return ratings.ratings_by_key(titles.catalogue_keys(ids).distinct(), current_films(movies)).filter("n_ids > 1")
+    return ratings.ratings_by_key(titles.catalogue_keys(ids), current_films(movies)).filter("n_ids > 1")
 
 
 def match_listings_to_ids(spark: SparkSession, data_dir: str) -> DataFrame:

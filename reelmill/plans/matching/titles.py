@@ -19,19 +19,19 @@ from reelmill.sources.scratch import materialize
 
 
 def catalogue_keys(ids: DataFrame) -> DataFrame:
-    """``title_id`` and ``title_key`` of every id table row that has both; pairs may repeat."""
-    return with_title_key(ids.select("title_id", "title").filter(F.col("title_id").isNotNull()))
+    """``title_id`` and ``title_key`` of every id table row that has both, each pair once."""
+    return with_title_key(ids.select("title_id", "title").filter(F.col("title_id").isNotNull())).distinct()
 
 
 def ids_titled(ids: DataFrame, listings: DataFrame) -> DataFrame:
     """The distinct pairs of id and title key for the keys that occur in ``listings``."""
     keys = listings.select("title_key").distinct()
-    return skew_join(catalogue_keys(ids), keys, ["title_key"], "left_semi").distinct()
+    return skew_join(catalogue_keys(ids), keys, ["title_key"], "left_semi")
 
 
 def exact_matches(log: DataFrame, ids: DataFrame) -> DataFrame:
     """Every id that carries a listed title, with how widely and how recently the title was listed."""
-    return skew_join(catalogue_keys(ids), listed_keys(log), ["title_key"]).distinct()
+    return skew_join(catalogue_keys(ids), listed_keys(log), ["title_key"])
 
 
 def likeliest_ids(listings: DataFrame, ids: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -70,11 +70,8 @@ def local_matches(log: DataFrame, cinemas: DataFrame, dumps: DataFrame) -> DataF
     """Per cinema and listed title: the ids named so in its region, or else originally, or else anywhere."""
     listed = materialize(with_title_key(log).select("cinema_id", "title_key").distinct())
     names = with_title_key(dumps.filter((F.col("title") != NULL_MARK) & is_title_id("titleid")))
-    uses = materialize(
-        skew_join(names, listed.select("title_key").distinct(), ["title_key"], "left_semi")
-        .groupBy("title_key", "titleid", "region_code")
-        .agg(F.bool_or(is_original()).alias("is_original"))
-    )
+    all_uses = names.groupBy("title_key", "titleid", "region_code").agg(F.bool_or(is_original()).alias("is_original"))
+    uses = materialize(skew_join(all_uses, listed.select("title_key").distinct(), ["title_key"], "left_semi"))
     title_id = F.col("titleid")
     regional = uses.groupBy("title_key", "region_code").agg(_level("region", title_id).alias("regional"))
     original_id = F.when(F.col("is_original"), title_id)
@@ -99,7 +96,7 @@ def local_matches(log: DataFrame, cinemas: DataFrame, dumps: DataFrame) -> DataF
 def _unmatched_and_known(log: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The listed keys that the catalogue lacks, with ``n_cinemas``, and the catalogue's keys, as ``text``."""
     keys = materialize(
-        stack(with_title_key(log), catalogue_keys(ids))
+        with_title_key(stack(log, ids.filter(F.col("title_id").isNotNull())))
         .groupBy(F.col("title_key").alias("text"))
         .agg(F.countDistinct("cinema_id").alias("n_cinemas"), (F.count("title_id") > 0).alias("is_known"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import film_values
 from reelmill.functions.ids import is_title_id
+from reelmill.functions.masks import all_bits, bit_mask
 from reelmill.functions.text import NULL_MARK, comma_list, without_marks, words
 from reelmill.operators.columns import with_costly_column
 from reelmill.operators.joins import skew_join
@@ -16,7 +17,6 @@ USUAL_MINUTES, MINUTES_SPREAD = 100, 25
 
 # How many letters make the head or the tail of a word.
 END_LETTERS = 4
-MASK_BITS = 64
 
 # The columns that hold bags of tokens, for each sort of example.
 PAIR_BAGS = ("added_ending",)
@@ -55,7 +55,7 @@ def _name_overlap(labels: DataFrame, dumps: DataFrame) -> DataFrame:
     very many names and very many labels costs their sum rather than their product.
     """
     names = dumps.select(F.col("titleid").alias("title_id"), "title").filter(F.col("title") != NULL_MARK)
-    names = skew_join(names, labels.select("title_id").distinct(), ["title_id"], "left_semi").distinct()
+    names = skew_join(names.distinct(), labels.select("title_id").distinct(), ["title_id"], "left_semi")
     offered = _clues(names).groupBy("clue").agg(F.max("is_first").alias("opens"), F.max("is_last").alias("closes"))
     sought = _clues(labels.select("label_id", "title_id", F.col("listing_title").alias("title")))
     sort = F.col("sort")
@@ -106,19 +106,15 @@ def id_traits(dumps: DataFrame) -> DataFrame:
     The values of a column are hashed to the bits of a mask. That needs one shuffle of one small row per id,
     even for a serial with millions of names.
     """
-
-    def mask(name: str) -> Column:
-        is_given = without_marks(name).isNotNull().cast("bigint")
-        return F.bit_or(F.call_function("shiftleft", is_given, F.pmod(F.hash(name), MASK_BITS))).alias(f"{name}_mask")
-
     masked = ("title", "region_code", "lang_code", "types")
+    masks = [bit_mask(F.hash(name), without_marks(name).isNotNull()).alias(f"{name}_mask") for name in masked]
     releases = (
         dumps.filter(is_title_id("titleid"))
         .groupBy(F.col("titleid").alias("title_id"))
-        .agg(*map(mask, masked), (F.count_if(is_original()) / F.count("*")).alias("original_share"))
+        .agg(*masks, (F.count_if(is_original()) / F.count("*")).alias("original_share"))
     )
     varieties = [F.log1p(F.bit_count(f"{name}_mask")) for name in masked]
-    type_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("types_mask", bit) == 1)
+    type_bits = F.filter(all_bits(), lambda bit: F.getbit("types_mask", bit) == 1)
     return releases.join(first_sightings(original_titles(dumps)), "title_id", "left").select(
         "title_id",
         _numbers(*varieties, F.col("original_share"), F.log1p(F.length("title"))),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelmill.functions import film_values
 from reelmill.functions.records import json_type, may_hold_word, record_fault, record_fields, value_outlines
 from reelmill.operators.columns import with_costly_column
-from reelmill.operators.joins import skew_join
 from reelmill.operators.picking import last_per_key
 
 REPLY_ORDER = ("fetched_at", "response_id")
@@ -54,8 +53,9 @@ def rating_observations(replies: DataFrame) -> DataFrame:
 
 def look_up(wanted: DataFrame, replies: DataFrame) -> DataFrame:
     """Each distinct wanted ``title_id`` with its latest reply, parsed, and a status (missing if none)."""
-    relevant = skew_join(replies, wanted.select("title_id"), ["title_id"], "left_semi")
-    answered = wanted.join(last_per_key(relevant, ["title_id"], REPLY_ORDER), "title_id", "left")
+    # Where the wanted ids are few enough to broadcast, Catalyst moves the semi join ahead of the aggregation.
+    latest = last_per_key(replies, ["title_id"], REPLY_ORDER).join(wanted, "title_id", "left_semi")
+    answered = wanted.join(latest, "title_id", "left")
     status = F.when(F.col("response_id").isNull(), "missing").otherwise(reply_status())
     return parse(answered).withColumn("status", status)
 

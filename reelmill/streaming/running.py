@@ -23,7 +23,8 @@ def process_landed(
     """Call ``store(condense(rows), batch)`` for each unread batch of a stream, then stop.
 
     Progress is kept under ``checkpoints/<job>``; after a crash the last batch may be handed over again.
-    A batch is computed once and written down, so ``store`` may use it freely and the planner knows its size.
+    A batch is computed once and written down, however often ``store`` uses it. It is read back in the caller's
+    session, because the stream's own session turns adaptive execution off.
     """
 
     def handle(rows: DataFrame, batch: int) -> None:

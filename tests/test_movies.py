@@ -77,7 +77,8 @@ def test_a_stopped_or_repeated_append_stores_no_reply_twice(spark, odd, out):
     for _ in range(2):
         assert_matches_sql(jobs.append_evolving_movies(spark, odd, out), odd, sql.APPEND_EVOLVING_MOVIES_SQL)
     assert reports(out, "append_evolving_movies")[-1] == {"n_appended": 0}
-    sources = [row[1] for row in sorted(table_rows(spark, out, "movie_records").select("RECORD_NO", "_SOURCE").collect())]
+    stored = table_rows(spark, out, "movie_records").select("RECORD_NO", "_SOURCE")
+    sources = [row[1] for row in sorted(stored.collect())]
     assert list(filter(None, sources)) == sorted(filter(None, sources))
 
 

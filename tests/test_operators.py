@@ -6,10 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators import bags, columns, graphs, joins, ordering, picking
+from reelmill.operators import bags, columns, graphs, joins, ordering, picking, trigram_join
 from reelmill.operators.blocking import block_candidates
 from reelmill.operators.edit_distance import nearest_within_two_edits
-from reelmill.operators.trigram_join import similar_texts
 from tests import brute_force
 from tests.support import assert_same_rows, bag, final_plan, frame, settings
 
@@ -209,7 +208,20 @@ def test_similar_texts_are_right_and_nearly_complete(spark, pairs_per_text):
     entries = {"".join(draw.choices("abcdefgh🎬 ", k=draw.randrange(1, 25))) for _ in range(300)}
     entries |= {f"episode {number}" for number in range(300)}
     queries = {entry + draw.choice(["x", " (ov)", " - matinee"]) for entry in sorted(entries)} | {"ab"}
-    found = set(map(tuple, similar_texts(texts(spark, queries), texts(spark, entries), 0.6, pairs_per_text).collect()))
+    pairs = trigram_join.similar_texts(texts(spark, queries), texts(spark, entries), 0.6, pairs_per_text)
+    found = set(map(tuple, pairs.collect()))
     wanted = brute_force.similar_pairs(queries, entries, 0.6)
     assert found <= wanted
     assert len(found) >= 0.98 * len(wanted) > 500
+
+
+def test_the_filters_of_a_crowd_lose_no_similar_pair_and_keep_few_others(spark):
+    draw = random.Random(11)
+    entries = {f"episode {number}" for number in range(1000, 1900, 3)}
+    entries |= {"".join(draw.choices("abcdefgh ", k=length)) for length in range(3, 400, 7)}
+    queries = {entry[: len(entry) * draw.randrange(6, 10) // 10] + entry[-2:] + "7" for entry in sorted(entries)}
+    sides = [*((query, True) for query in queries), *((entry, False) for entry in entries)]
+    kept = set(bag(trigram_join._crowd_pairs(frame(spark, "text string, is_query boolean", sides), 0.6)))
+    wanted = {pair[:2] for pair in brute_force.similar_pairs(queries, entries, 0.6)}
+    assert wanted and wanted <= kept
+    assert len(kept) < len(queries) * len(entries) / 10

@@ -12,6 +12,7 @@ from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelmill.sources import delimited, files, scratch, web
@@ -73,6 +74,18 @@ def test_failed_writes_leave_the_old_version(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_tasks_that_die_half_way_write_and_count_no_row_twice(spark, table):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if not TaskContext.get().attemptNumber():
+                raise OSError("lost by the test")
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert table.append(spark.range(100, numPartitions=2).mapInArrow(die_once, "id bigint")) == 100
+    assert_same_rows(table.read(), zip(range(100)))
+
+
 def test_partitions_are_replaced_one_by_one(spark, table):
     table.replace_partitions(frame(spark, "day int, text string", [(1, "old"), (2, "old")]), "day")
     table.replace_partitions(frame(spark, "day int, text string", [(2, "new"), (3, "new")]), "day")
