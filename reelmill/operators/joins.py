@@ -3,9 +3,42 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A salted key is cut into pieces of at most this fraction of an average task.
+PIECES_PER_TASK = 2
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should have to keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that spreads each hot key of ``left`` by its ``salt_by`` columns.
+
+    One more pass over ``left`` counts its keys. A key gets salts in proportion to its share of the rows, and only
+    such keys are repeated in ``right``. Fewer keys than there are pieces can exceed one piece, which bounds the
+    broadcast. Unlike ``skew_join`` this depends on no setting and on no byte count.
+    """
+    pieces = PIECES_PER_TASK * task_count(left.sparkSession)
+    # A struct is never null, so the joins below push no filter into this count and it is computed once.
+    key = F.struct(*keys)
+    counts = left.groupBy(key.alias("_hot_key")).agg(F.count("*").alias("_rows"))
+    salts = F.ceil(F.try_divide(F.col("_rows") * pieces, counts.agg(F.sum("_rows")).scalar()))
+    hot = F.broadcast(counts.select("_hot_key", salts.alias("_salts")).filter(F.col("_salts") > 1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    salts_of_key = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*salt_by), salts_of_key)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts_of_key - 1))
+    return salted(left, one_salt).join(salted(right, every_salt), [*keys, "_salt"], how).drop("_salt")
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split a hot key of ``left`` over many tasks.
@@ -27,9 +60,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     The partition count is fixed, because adaptive execution goes by bytes and would merge them again.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def new_keys(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:

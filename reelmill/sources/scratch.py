@@ -4,7 +4,6 @@ A written result outlives any executor, ends the lineage, and shows the planner
 Spark broadcasts it only when it really is small.
 """
 
-import tempfile
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,14 +14,9 @@ from reelmill.sources.files import NewFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmill-"))
-    return context.getCheckpointDir()
+    """A folder that every executor can reach: the checkpoint folder, or the warehouse where none is set."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> NewFolder:
