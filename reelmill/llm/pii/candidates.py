@@ -34,6 +34,7 @@ BASE = (
 
 # Loose formats that also match order numbers, versions, checksums and ordinary dates.
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
+_DATE = r"[0-9]{4}(?:[./-][0-9]{1,2}){2}|(?:[0-9]{1,2}[./-]){2}(?:[0-9]{2}){1,2}"
 LOOSE = (
     Generator("email", r"dot[\]) ]", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++"),
     Generator("ip", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
@@ -42,7 +43,7 @@ LOOSE = (
     Generator("phone", DIGIT, r"(?<![\w.-])0[0-9](?:[ ./-]?[0-9]){6,11}(?![ ./-]?[0-9]|\w)"),
     Generator("national_id", DIGIT, r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("account", DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
-    Generator("birth_date", DIGIT, r"(?<![\w./-])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}(?![./-]?\w)"),
+    Generator("birth_date", DIGIT, rf"(?<![\w./-])(?:{_DATE})(?![./-]?\w)"),
     Generator("secret", "[0-9]|[A-Z]{16}", r"(?<!\w)(?=[A-Za-z_]*+[0-9]|[A-Z]{16})\w{16,}+"),
 )
 GENERATORS = BASE + LOOSE
