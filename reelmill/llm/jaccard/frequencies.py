@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from reelmill.llm import arrays
 from reelmill.llm.frames import text_batches
 from reelmill.llm.jaccard.shingles import Similarity, shingle_sets
-from reelmill.operators.joins import task_count
 
 GROUP_SHINGLES = 1_000_000
 BYTES_PER_WORD = 6
+# A profile weighs about as much as the shingles of a text of so many bytes.
+PROFILE_BYTES = 24
 FINGERPRINT = ("sum_1", "sum_2")
 
 # What a block knows of one of its documents: its set's size and fingerprint, and how much of it others hold too.
 PROFILE = np.dtype([(name, np.int64) for name in ("doc_id", "size", *FINGERPRINT, "shared")])
+CREDIT = np.dtype([("doc_id", np.int64), ("shared", np.int32)])
 # The holder of a shingle that several documents of one block hold.
 SEVERAL = np.iinfo(np.int64).min
 
@@ -59,13 +61,26 @@ def _post_shingles(batches: Iterator[pa.RecordBatch], width: int, buckets: int)
         )
 
 
-def _credit_shared(parcels: pa.Table) -> pa.Table:
-    """The profiles that a bucket was sent, plus a credit for each shingle that turns out to be in another block too."""
+def _credit_shared(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Credit each document with its shingles that turn out to be in another block too, and pass the profiles on."""
     holders = _unpack(parcels, "holders", np.int64)[arrays.is_repeated(_unpack(parcels, "tokens", np.int32))]
-    doc_ids, shared = np.unique(holders, return_counts=True)
+    credits = np.rec.fromarrays(np.unique(holders[holders != SEVERAL], return_counts=True), dtype=CREDIT)
     profiles = _unpack(parcels, "profiles", PROFILE)
-    tables = [{name: profiles[name] for name in PROFILE.names}, {"doc_id": doc_ids, "shared": shared}]
-    return pa.concat_tables(map(pa.table, tables), promote_options="default")
+    packed = _by_bucket(arrays.mix(credits["doc_id"]), buckets, credits=credits)
+    return pa.table(_parcels(packed | _by_bucket(arrays.mix(profiles["doc_id"]), buckets, profiles=profiles)))
+
+
+def _settle_credits(parcels: pa.Table) -> pa.Table:
+    """One profile per id, with its credits added in and the number of ``rows`` that have the id."""
+    profiles, credits = _unpack(parcels, "profiles", PROFILE), _unpack(parcels, "credits", CREDIT)
+    profiles = profiles[np.lexsort([profiles[FINGERPRINT[0]], -profiles["size"]])]
+    doc_ids, firsts, rows = np.unique(profiles["doc_id"], return_index=True, return_counts=True)
+    settled = {name: profiles[name][firsts] for name in PROFILE.names}
+    # The one id that doubles as a mark gets no credits, so all its shingles have to count as shared.
+    shared = np.where(doc_ids == SEVERAL, settled["size"], 0)
+    for part in (profiles, credits):
+        np.add.at(shared, np.searchsorted(doc_ids, part["doc_id"]), part["shared"].astype(np.int64))
+    return pa.table(settled | {"shared": shared, "rows": rows})
 
 
 def fingerprints(sets: pa.ListArray) -> list[np.ndarray]:
@@ -80,13 +95,15 @@ def profile(texts: DataFrame, width: int) -> DataFrame:
     Only 32 bits of a shingle travel. Buckets keep their size as the corpus grows, so one shingle in some thousands
     looks shared without being so; one that is shared never looks unique.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(task_count(texts.sparkSession), text_bytes // (BYTES_PER_WORD * GROUP_SHINGLES))
+    text_bytes = texts.agg(F.sum(F.octet_length("text") + PROFILE_BYTES)).first()[0] or 0
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, text_bytes // (BYTES_PER_WORD * GROUP_SHINGLES))
     schema = "bucket bigint, tokens binary, holders binary, profiles binary"
-    parcels = texts.mapInArrow(lambda batches: _post_shingles(batches, width, buckets), schema)
-    credits = parcels.groupBy("bucket").applyInArrow(_credit_shared, " bigint, ".join(PROFILE.names) + " bigint")
-    of_one_set = (F.max_by(name, FINGERPRINT[0]).alias(name) for name in ("size", *FINGERPRINT))
-    return credits.groupBy("doc_id").agg(*of_one_set, F.sum("shared").alias("shared")).dropna(subset="size")
+    by_shingle = texts.mapInArrow(lambda batches: _post_shingles(batches, width, buckets), schema)
+    by_document = by_shingle.groupBy("bucket").applyInArrow(
+        lambda parcels: _credit_shared(parcels, buckets), "bucket bigint, credits binary, profiles binary"
+    )
+    schema = ", ".join(f"{name} bigint" for name in (*PROFILE.names, "rows"))
+    return by_document.groupBy("bucket").applyInArrow(_settle_credits, schema)
 
 
 def _ask(block: pa.Table, buckets: int) -> pa.Table:

@@ -10,7 +10,7 @@ For groups, step 3 is preceded by a cheap pass that joins sets of equal min-hash
 of near copies in linear time, so that the exact pass only has to compare what is still apart.
 
 In all functions a null or wordless text has an empty set and links with nothing. Rows that share a ``doc_id`` are one
-document; should their texts differ, the same one of them stands for it on every run. Rows without a ``doc_id`` take
+document; should their texts differ, the one with most shingles stands for it. Rows without a ``doc_id`` take
 no part, other columns are ignored, and no rows give no rows. Shingles are compared by their 64-bit hashes.
 """
 
@@ -53,7 +53,7 @@ def _entries(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     """The sets and prefixes of the representatives that share enough to have a partner."""
     shares_enough = (F.col("size") > 0) & (100 * F.col("shared") >= similarity.percent * F.col("size"))
     chosen = members.filter(shares_enough & (F.col("doc_id") == F.col("representative")))
-    wanted = save(chosen.select("doc_id", "size", FINGERPRINT[0]), size=F.sum("size"))
+    wanted = save(chosen.select("doc_id", "size", "rows", FINGERPRINT[0]), size=F.sum("size"), given=F.sum("rows"))
 
     def sets_of(batch: pa.Array) -> pa.StructArray:
         sets = shingle_sets(batch, similarity.width)
@@ -62,6 +62,8 @@ def _entries(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     own = map_texts(sets_of, "text", "struct<shingles: array<bigint>, sum: bigint>")
     rows = join_saved(texts, wanted, ["doc_id"], "inner").select("doc_id", FINGERPRINT[0], F.inline(F.array(own)))
     sets = rows.filter(F.col("sum") == F.col(FINGERPRINT[0])).select("doc_id", "shingles")
+    if wanted.figures["given"] != wanted.count:
+        sets = sets.dropDuplicates(["doc_id"])
     return materialize(frequencies.rarity_prefixes(sets, wanted.figures["size"] or 0, similarity))
 
 
