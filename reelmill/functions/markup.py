@@ -7,7 +7,7 @@ batches. A pattern skips everything but the wanted tag, leaving Python only the
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from html import unescape
+from html import unescape as unescape_short
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,6 +25,12 @@ TAG = rf"</?[a-z]{ATTRIBUTES}(?:>|\Z)"
 DECLARATION = r"<[!?/][^>]*+(?:>|\Z)"
 MARKUP = re.compile(f"{COMMENT}|{SCRIPT_OR_STYLE}|{TAG}|{DECLARATION}", FLAGS)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", FLAGS)
+LONG_NUMBER = re.compile("(?<=&#)[0-9]{9,}")
+
+
+def unescape(text: str) -> str:
+    """Decode entities. Python refuses an endless number, whose first eight digits already decode as U+FFFD."""
+    return unescape_short(LONG_NUMBER.sub(lambda number: number[0].lstrip("0")[:8] or "0", text))
 
 
 def _inner_text(html: str) -> str:

@@ -1,34 +1,59 @@
 """Expressions that read JSON objects whose keys are not known beforehand."""
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.binding import let
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|(-?[0-9][0-9.eE+-]*+)'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING_OR_NUMBER = f"{STRING}|(-?[0-9][0-9.eE+-]*+)"
+NUMERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+UP_TO_NEXT_NUMERAL = rf'\G((?:{STRING}|[^"0-9-]++)*+)({NUMERAL})(?=\s*+[,\]}}])'
+# The start of a number that the JSON parser would spell differently, or refuse for its length.
+FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})"
 # A number or a boolean, or a string that opens like a list or an object.
 MISLEADING_VALUE = r'"(?:\s*+:\s*+[-0-9tf]|[\[{]|\\u00[57][bB])'
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _parse_object(text: Column, checksum: Column) -> Column:
+    """The keys and value texts of exactly one JSON object, otherwise null.
+
+    ``from_json`` ignores whatever follows the first value. Parsing the text as the first element of a
+    list, ahead of a checksum that it cannot contain, turns such trailing text into a failure.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(',{"checksum":'), checksum, F.lit("}]"))
+    return let(
+        F.from_json(sealed, "array<map<string, string>>", STRICT_JSON),
+        lambda parsed: F.when(F.get(parsed, 1)["checksum"] == checksum, F.get(parsed, 0)),
+    )
 
 
 def members(body: Column) -> Column:
     """The keys and value texts of a body that is exactly one JSON object, otherwise null.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the body as the first element of a
-    list, ahead of a checksum that it cannot contain, turns such trailing text into a failure.
+    Numbers stay as they were written, at any depth. The parser would pass them through a double, so they go
+    through it as strings, between marks made of the body's checksum that are taken off afterwards.
     """
     checksum = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"checksum":'), checksum, F.lit("}]"))
-    return _let(
-        F.from_json(sealed, "array<map<string, string>>", STRICT_JSON),
-        lambda parsed: F.when(F.get(parsed, 1)["checksum"] == checksum, F.get(parsed, 0)),
-    )
+
+    def mark(template: str) -> Column:
+        return F.replace(F.lit(template), F.lit("#"), checksum)
+
+    def unmarked(_: Column, text: Column) -> Column:
+        return reduce(lambda rest, template: F.replace(rest, mark(template)), ('"<#<', '>#>"', "<#<", ">#>"), text)
+
+    def parse(is_fragile: Column) -> Column:
+        marked = F.regexp_replace(body, F.lit(UP_TO_NEXT_NUMERAL), mark('$1"<#<$2>#>"'))
+        return let(
+            _parse_object(F.when(is_fragile, marked).otherwise(body), checksum),
+            lambda found: F.when(is_fragile, F.transform_values(found, unmarked)).otherwise(found),
+        )
+
+    return let(body.rlike(FRAGILE_NUMBER), parse)
 
 
 def record_fields(body: Column) -> Column:
@@ -38,28 +63,30 @@ def record_fields(body: Column) -> Column:
     """
 
     def upper_cased(found: Column) -> Column:
-        return _let(
+        return let(
             F.array_distinct(F.transform(F.map_keys(found), lambda key: F.upper(key))),
             lambda names: F.when(
                 F.size(names) == F.size(found), F.map_from_arrays(names, F.map_values(found))
             ),
         )
 
-    return _let(members(body), upper_cased)
+    return let(members(body), upper_cased)
 
 
 def record_fault(body: Column) -> Column:
     """Why ``record_fields`` rejects a body, naming the keys that collide; null if it does not."""
 
+    def repeated(names: Column) -> Column:
+        return F.filter(names, lambda name, place: name == F.get(names, place + 1))
+
     def explain(keys: Column) -> Column:
-        colliding = F.filter(
-            keys, lambda key: F.size(F.filter(keys, lambda other: F.upper(other) == F.upper(key))) > 1
-        )
+        twice = let(F.sort_array(F.transform(keys, lambda key: F.upper(key))), repeated)
+        colliding = let(twice, lambda names: F.filter(keys, lambda key: F.array_contains(names, F.upper(key))))
         return F.when(keys.isNull(), "not one complete JSON object").when(
             F.size(colliding) > 0, F.concat(F.lit("keys equal ignoring case: "), F.array_join(colliding, ", "))
         )
 
-    return F.when(body.isNull(), "no body").otherwise(_let(F.map_keys(members(body)), explain))
+    return F.when(body.isNull(), "no body").otherwise(let(F.map_keys(members(body)), explain))
 
 
 def value_outlines(body: Column) -> Column:

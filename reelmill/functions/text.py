@@ -15,9 +15,14 @@ NULL_MARKS = ("", NULL_MARK)
 PLAIN_DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 
 
+def quoted_name(name: str) -> str:
+    """A name as SQL reads it whatever it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: Column | str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks; a Column passes through."""
-    return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
+    return F.col(quoted_name(name)) if isinstance(name, str) else name
 
 
 def _starts_with_ink(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from io import StringIO
 from itertools import count
 from pathlib import Path
@@ -41,6 +42,19 @@ def deliver(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def deliver_films(folder: Path, bodies: dict[int, str], **tables) -> str:
+    """Add films that are on show, numbered from 1 to 9, each with a movie reply that holds a JSON object's members."""
+    rows = {name: [] for name in SCHEMAS}
+    for number, body in bodies.items():
+        title_id, title, day = f"tt{number:07}", f"Film {number}", datetime(2024, 3, number)
+        rows["title_ids"].append((title_id, title))
+        rows["title_akas"].append((number, day.date(), title_id, "1", title, None, None, None, None, "1"))
+        rows["detail_responses"].append((number, title_id, day, f'{{"titleID":"{title_id}","Type":"movie",{body[1:]}'))
+        rows["cinema_pages"].append((number, number, "url", day, 200, f'<div class="poster__footer">{title}</div>'))
+        rows["showing_log"].append((number, day, title))
+    return deliver(folder, **{name: own + tables.get(name, []) for name, own in rows.items()})
+
+
 def load(folder, name: str) -> list[dict]:
     """The rows of an input table."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
@@ -62,10 +76,8 @@ def bag(rows) -> Counter:
 def run_sql(folder, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

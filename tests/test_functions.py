@@ -80,6 +80,21 @@ def test_records_agree_with_a_strict_json_parser_on_damaged_bodies(spark):
         assert fields == (record and {key: as_text(value) for key, value in record.items()}), body
 
 
+def test_numbers_stay_as_written_and_bad_ones_still_spoil_a_body(spark):
+    numerals = ["7.10", "12345678.5", "0.0005", "1e0", "-0", "1E+400", "9" * 2000]
+    bodies = [f'{{"a": {text}, "b": [{text} ,{{"c":{text}}}, "x\\": 1.50,"], "d": "{text}"}}' for text in numerals]
+    nested = '[{0},{{"c":{0}}},"x\\": 1.50,"]'
+    expected = [{"A": text, "B": nested.format(text), "D": text} for text in numerals]
+    assert apply(spark, records.record_fields, bodies) == expected
+    spoilt = [f'{{"a":1.5,"b":{text}}}' for text in ("01.5", "1.", ".5", "+1.5", "1.2.3", "1e", "1 2", "{1.5:1}", "-")]
+    assert apply(spark, records.record_fields, spoilt) == [None] * len(spoilt)
+
+
+def test_an_endless_numeric_entity_is_an_unknown_character():
+    read = markup.element_reader("b", "x")
+    assert read(f'<b class="x">&#{"9" * 5000};&#{"0" * 5000}65;&#{"0" * 9};</b>') == ["\ufffdA\ufffd"]
+
+
 def test_only_top_level_keys_must_differ(spark):
     assert apply(spark, records.record_fields, ['{"a":{"b":1,"b":2}}']) == [{"A": '{"b":1,"b":2}'}]
 
