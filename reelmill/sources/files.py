@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, and not a folder, at ``path``."""
     system, location = _locate(spark, path)
@@ -70,6 +76,13 @@ class NewFolder:
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
+    def publish_as(self, name: str) -> str:
+        """Give the finished folder its lasting name within the same parent, in one step, and return its path."""
+        target = self._location.getParent().suffix(f"/{name}")
+        if self._system.exists(target) or not self._system.rename(self._location, target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+        return self._system.makeQualified(target).toString()
+
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

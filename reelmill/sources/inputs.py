@@ -35,6 +35,7 @@ SCHEMAS = {
     ),
     "showing_log": "cinema_id bigint, scraped_at timestamp_ntz, title string",
     "match_labels": "label_id bigint, listing_title string, title_id string, is_match boolean",
+    "published_dumps": "file_id bigint, dump_date date, file_name string, content binary",
 }
 
 
@@ -73,7 +74,7 @@ def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One table as a stream of its files, oldest first."""
+    """One table as a stream of its files, oldest first. Of a maintained table, those committed by now."""
     reader = spark.readStream.schema(SCHEMAS[name])
     # By default the file source overlooks files a week older than the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")

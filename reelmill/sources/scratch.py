@@ -26,6 +26,18 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
     return folder
 
 
+class RowCounter:
+    """Counts the rows that pass a point of a plan, during the action that runs it anyway."""
+
+    def __init__(self, rows: DataFrame):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("count"))
+
+    def count(self) -> int:
+        """The count, once that action has ended. It takes a pass of its own only if the planner cut the point out."""
+        return self._observation.get["count"] if self._observation._jo.getRow().length() else self.rows.count()
+
+
 def write_measured(
     rows: DataFrame, folder: NewFolder, partition_by: str | None = None, **figures: Column
 ) -> dict[str, Any]:

@@ -7,6 +7,7 @@ that stops at any point leaves the previous version. A table takes one writer at
 
 import json
 import posixpath
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,10 @@ def widen(schema: StructType, incoming: StructType) -> StructType:
     return StructType([*schema, *(new for new in incoming if new.name.lower() not in known)])
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 class Table:
     """The table in the folder ``path``, which need not exist yet."""
 
@@ -53,13 +58,23 @@ class Table:
         """Whether any write has been completed."""
         return files.exists(self.spark, self._version_file(1))
 
-    def read(self) -> DataFrame:
-        """The rows of the current version; later writes do not change the result."""
+    def partitions(self) -> list[str]:
+        """The values of a partitioned table's partitions, as its folder names spell them."""
+        return list(map(_partition_of, self.version().folders))
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of the current version; later writes do not change the result.
+
+        Given some dates or numbers as ``partitions``, only their folders are opened.
+        """
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [posixpath.join(self.path, folder) for folder in version.folders]
+        schema, folders = StructType.fromJson(version.schema), version.folders
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        paths = [posixpath.join(self.path, folder) for folder in folders]
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*map(column, schema.names))
 
@@ -75,32 +90,34 @@ class Table:
             self._publish(version, schema, version.folders + written, batch)
         return count
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> int:
         """Make ``rows``, which may be computed from this table, its whole content; return how many."""
         version = self.version()
         count, written = self._write(rows)
-        self._publish(version, rows.schema, written)
+        self._publish(version, rows.schema, written, batch)
         return count
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> int:
-        """Replace the partitions that occur in ``rows``, keep the others, and return how many rows."""
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, partitions: Iterable = (), batch: int | None = None
+    ) -> int:
+        """Replace the named partitions and those that occur in ``rows``, keep the others, and return how many rows."""
         version = self.version()
         schema = widen(StructType.fromJson(version.schema), rows.schema)
         count, written = self._write(rows, partition_by)
-        replaced = set(map(posixpath.basename, written))
-        kept = [folder for folder in version.folders if posixpath.basename(folder) not in replaced]
-        self._publish(version, schema, kept + written)
+        replaced = {*map(_partition_of, written), *map(str, partitions)}
+        kept = [folder for folder in version.folders if _partition_of(folder) not in replaced]
+        self._publish(version, schema, kept + written, batch)
         return count
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped writes, for a retention policy to clear."""
         used = {folder.split("/")[0] for folder in self.version().folders}
-        names = files.names_matching(self.spark, self.folder_pattern())
+        names = files.names_matching(self.spark, posixpath.join(self.path, "_write=*"))
         return [posixpath.join(self.path, name) for name in names if name not in used]
 
     def folder_pattern(self) -> str:
-        """A glob for every folder ever written, which lets a stream follow a table that only grows."""
-        return posixpath.join(self.path, "_write=*")
+        """A glob for the folders of the current version, and so for no stopped or replaced write."""
+        return posixpath.join(self.path, "{" + ",".join(self.version().folders or ["none"]) + "}")
 
     def _version_file(self, number: int | str) -> str:
         return posixpath.join(self.path, "_versions", f"{number}.json")

@@ -4,6 +4,7 @@ import json
 import logging
 import posixpath
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from reelmill.sources.table import Table
 
 log = logging.getLogger("reelmill")
 
+# The inputs to which the fetching jobs add files.
+LANDED_TABLES = ("detail_responses", "cinema_pages")
+
 
 class Workspace:
     """Inputs in ``data_dir``, outputs in ``out_dir``; the two may be the same folder.
@@ -33,8 +37,11 @@ class Workspace:
         return Table(self.spark, posixpath.join(self.out_dir, name))
 
     def read(self, name: str) -> DataFrame:
-        """An input table, including the changes that jobs have made to its copy."""
-        return read_input(self.spark, self.out_dir if self.table(name).exists() else self.data_dir, name)
+        """An input table, including the changes that jobs have made to its copy and the rows that they have landed."""
+        if self.table(name).exists():
+            return read_input(self.spark, self.out_dir, name)
+        folders = [folder for folder in self._folders(name) if files.exists(self.spark, input_path(folder, name))]
+        return reduce(DataFrame.union, (read_input(self.spark, folder, name) for folder in folders or [self.data_dir]))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like ``read``, but without rows if nothing has been delivered or written yet."""
@@ -42,8 +49,9 @@ class Workspace:
         return self.read(name) if is_written else self._delivered(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of its files."""
-        return stream_input(self.spark, self.data_dir, name, files_per_batch)
+        """An input table as a stream of its files, landed ones included."""
+        streams = (stream_input(self.spark, folder, name, files_per_batch) for folder in self._folders(name))
+        return reduce(DataFrame.union, streams)
 
     def copy_of(self, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Table:
         """The maintained copy of an input table, made on first use. An absent input starts it empty.
@@ -76,6 +84,11 @@ class Workspace:
         path = posixpath.join(self.out_dir, "reports", job, f"{now:%Y%m%dT%H%M%S.%f}.json")
         files.publish_text(self.spark, path, json.dumps({"reported_at": now.isoformat(), **figures}) + "\n")
 
+    def _folders(self, name: str) -> list[str]:
+        """The folders in which files of an input table can arrive."""
+        folders = (self.data_dir, self.out_dir) if name in LANDED_TABLES else (self.data_dir,)
+        return list(dict.fromkeys(files.qualified(self.spark, folder) for folder in folders))
+
     def _original(self, name: str) -> Table:
         return Table(self.spark, posixpath.join(self.data_dir, name))
 
