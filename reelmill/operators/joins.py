@@ -15,6 +15,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects the rows to have, which errs on the large side."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -22,8 +27,11 @@ def salted_join(
 
     One more pass over ``left`` counts its keys. A key gets salts in proportion to its share of the rows, and only
     such keys are repeated in ``right``. Fewer keys than there are pieces can exceed one piece, which bounds the
-    broadcast. Unlike ``skew_join`` this depends on no setting and on no byte count.
+    broadcast. Unlike ``skew_join`` this does not depend on adaptive execution. A ``right`` side that is small
+    enough for the planner to broadcast needs no salt, since ``left`` is then not shuffled at all.
     """
+    if planned_bytes(right) <= left.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return left.join(F.broadcast(right), list(keys), how)
     pieces = PIECES_PER_TASK * task_count(left.sparkSession)
     # A struct is never null, so the joins below push no filter into this count and it is computed once.
     key = F.struct(*keys)

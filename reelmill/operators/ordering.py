@@ -66,8 +66,8 @@ def number_within(
     return numbered.drop("_group", "_bucket", "_offset")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add a gapless ``position`` from 1 in a total order that offers no natural buckets.
+def number_and_count(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with a gapless ``position`` from 1 in a total order that offers no natural buckets, and their number.
 
     A range sort balances the partitions whatever the values are. It samples its boundaries afresh on
     every run, so its outcome is written down; only the size of each partition is then collected.
@@ -77,4 +77,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
-    return placed.withColumn("position", start + F.col("_place") % 2**INDEX_BITS).drop("_place")
+    return placed.withColumn("position", start + F.col("_place") % 2**INDEX_BITS).drop("_place"), sum(sizes.values())
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows of ``number_and_count``."""
+    return number_and_count(rows, order)[0]

@@ -1,12 +1,14 @@
 """Jobs that fetch and scrape cinema pages and follow programmes over time."""
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.choice import Choice
 from reelmill.operators.joins import new_keys
 from reelmill.plans.listings import fetching, pages, programmes
 from reelmill.sources.inputs import read_input
-from reelmill.sources.scratch import materialize
 from reelmill.sources.web import Transport, http_get
 from reelmill.sources.workspace import Workspace
 
@@ -45,15 +47,20 @@ def scrape_now_showing(
     """Save the film titles on every fetched page, with their scrape time, in the table ``listings``.
 
     A title is the text of a ``tag`` element of class ``css_class``. Failed fetches are skipped and counted,
-    and pages that the table already has are not parsed again.
+    and no page is parsed twice. Another tag or class gets a table of its own, ``listings_<checksum of both>``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    landed, table = workspace.read("cinema_pages"), workspace.table("listings")
-    unread = landed
+    is_usual = (tag.lower(), css_class) == (pages.TILE_TAG, pages.TILE_CLASS)
+    name = "listings" if is_usual else f"listings_{crc32(f'{tag.lower()}.{css_class}'.encode()):08x}"
+    landed, table, parsed = workspace.read("cinema_pages"), workspace.table(name), workspace.table(f"{name}_pages")
+    unread = landed.filter(pages.was_fetched())
     if table.exists():
-        unread_ids = materialize(new_keys(landed.select("page_id"), table.read(), "page_id"))
-        unread = landed.join(unread_ids, "page_id", "left_semi")
+        if parsed.version().batch != table.version().number:
+            # An earlier run stopped after saving its titles and before noting their pages.
+            parsed.append(table.read().select("page_id").distinct(), table.version().number)
+        unread = Choice(new_keys(unread, parsed.read(), "page_id"), "page_id", "scraped_at").among(unread)
     n_titles = table.append(pages.listed_titles(unread, tag, css_class))
+    parsed.append(unread.select("page_id"), table.version().number)
     workspace.report("scrape_now_showing", **_fetch_counts(landed), n_titles_added=n_titles)
     return table.read()
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.markup import element_texts
 from reelmill.functions.text import is_filled, strip, title_key
+from reelmill.operators.choice import Choice
 from reelmill.operators.picking import last_per_key
-from reelmill.sources.scratch import materialize
 
 # The element that holds a film's title on a now-showing page.
 TILE_TAG = "div"
@@ -29,12 +29,16 @@ def listed_titles(pages: DataFrame, tag: str = TILE_TAG, css_class: str = TILE_C
     )
 
 
+def latest_pages(pages: DataFrame) -> Choice:
+    """Each cinema's latest fetched page."""
+    fetched = pages.filter(was_fetched()).select("cinema_id", *PAGE_ORDER)
+    return Choice(last_per_key(fetched, ["cinema_id"], PAGE_ORDER), "page_id", "scraped_at")
+
+
 def latest_programmes(pages: DataFrame) -> DataFrame:
     """Each cinema's latest fetched page with the distinct ``title_keys`` on it, of which it may have none."""
-    fetched = pages.filter(was_fetched())
-    latest = last_per_key(fetched.select("cinema_id", *PAGE_ORDER), ["cinema_id"], PAGE_ORDER)
     keys = F.array_except(F.transform(element_texts("html", TILE_TAG, TILE_CLASS), title_key), F.array(F.lit("")))
-    chosen = fetched.join(materialize(latest.select("page_id")), "page_id", "left_semi")
+    chosen = latest_pages(pages).among(pages.filter(was_fetched()))
     return chosen.select("cinema_id", "page_id", "scraped_at", keys.alias("title_keys"))
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import film_values
 from reelmill.functions.records import json_type, may_hold_word, record_fault, record_fields, value_outlines
+from reelmill.operators.choice import Choice
 from reelmill.operators.columns import with_costly_column
-from reelmill.operators.picking import last_per_key
+from reelmill.operators.picking import last_per_key, top_per_key
 
 REPLY_ORDER = ("fetched_at", "response_id")
 MOVIE = "movie"
@@ -52,10 +53,13 @@ def rating_observations(replies: DataFrame) -> DataFrame:
 
 
 def look_up(wanted: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each distinct wanted ``title_id`` with its latest reply, parsed, and a status (missing if none)."""
-    # Where the wanted ids are few enough to broadcast, Catalyst moves the semi join ahead of the aggregation.
-    latest = last_per_key(replies, ["title_id"], REPLY_ORDER).join(wanted, "title_id", "left_semi")
-    answered = wanted.join(latest, "title_id", "left")
+    """Each distinct wanted ``title_id`` with its latest reply, parsed, and a status (missing if none).
+
+    The replies are chosen by their ids and times, and only then are their bodies fetched.
+    """
+    latest = last_per_key(replies.select("title_id", *REPLY_ORDER), ["title_id"], REPLY_ORDER)
+    chosen = Choice(latest.join(wanted, "title_id", "left_semi"), "response_id", "fetched_at").among(replies)
+    answered = wanted.join(top_per_key(chosen, ["title_id"], ["response_id"], 1).drop("position"), "title_id", "left")
     status = F.when(F.col("response_id").isNull(), "missing").otherwise(reply_status())
     return parse(answered).withColumn("status", status)
 

@@ -1,24 +1,26 @@
 """Following a film through successive replies."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import time_slot
 from reelmill.operators.graphs import follow_pointers
-from reelmill.operators.ordering import with_previous
+from reelmill.operators.ordering import number_rows, with_previous
 from reelmill.operators.picking import last_per_key
 from reelmill.plans.replies.reading import REPLY_ORDER, field, parse, rating_observations
 from reelmill.sources.scratch import materialize
 
+REPLIES_PER_BUCKET = 10_000
+
 
 def rating_moves(replies: DataFrame) -> DataFrame:
-    """The replies that rate a movie differently from its previous rated reply."""
+    """The replies that rate a movie differently from its previous rated reply.
+
+    Buckets are cut from a range sort, so that even a burst of replies about one film in one instant is split.
+    """
     steps = with_previous(
-        rating_observations(replies).distinct(),
+        number_rows(rating_observations(replies).distinct(), ["title_id", *REPLY_ORDER]),
         keys=["title_id"],
-        bucket=time_slot("fetched_at", timedelta(minutes=15)),
+        bucket=F.floor(F.col("position") / REPLIES_PER_BUCKET),
         order=REPLY_ORDER,
         value=F.struct("fetched_at", "rating"),
     )

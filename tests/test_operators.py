@@ -99,6 +99,24 @@ def test_a_hot_key_is_split_between_aggregations_on_that_key(spark, how):
         assert_same_rows(split, plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, events, how):
+    left = frame(spark, "key string, time int, value int", events)
+    right = frame(spark, "key string, note int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("absent", 5)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(joins.salted_join(left, right, ["key"], ["time"], how), left.join(right, "key", how))
+
+
+def test_salting_spreads_a_third_of_the_rows_under_default_settings(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    left = spark.range(1_500_000).withColumn("key", key).withColumn("load", F.xxhash64("id"))
+    joined = joins.salted_join(left, spark.range(1_500_000).toDF("key"), ["key"], ["id"])
+    is_hot = (F.col("key") == 0).alias("is_hot")
+    tasks = joined.groupBy(F.spark_partition_id(), is_hot).agg(F.count("*").alias("rows"), F.max("load")).collect()
+    shares = [task.rows for task in tasks if task.is_hot]
+    assert sum(shares) == 500_000 and len(shares) >= 3 and max(shares) <= 255_000
+
+
 def test_skew_join_matches_keys_of_different_widths(spark):
     narrow, wide = (frame(spark, schema, [(1,), (None,)]) for schema in ("key int", "key bigint"))
     assert_same_rows(joins.skew_join(narrow, wide, ["key"]), [(1,)])
