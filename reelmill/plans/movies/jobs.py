@@ -26,10 +26,10 @@ def append_evolving_movies(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     table = storing.movie_table(workspace)
-    records = movie_replies(workspace.read("detail_responses")).dropDuplicates(["response_id"])
-    n_appended = storing.append_records(table, storing.not_yet_stored(records, table), "append", batches)
+    records = storing.unstored_movies(workspace.read("detail_responses"), table)
+    n_appended = storing.append_records(table, records, "append", batches)
     workspace.report("append_evolving_movies", n_appended=n_appended)
-    return storing.column_fill(table.read(), workspace.read("movie_records").columns)
+    return storing.column_fill(table.read())
 
 
 def upsert_movie_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What movie replies are expected to look like, and how they depart from it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def violations() -> Column:
     return F.array_compact(F.array(*map(violation, FIELD_RULES)))
 
 
-def field_usage(replies: DataFrame, target_columns: Sequence[str]) -> DataFrame:
+def field_usage(replies: DataFrame, target_columns: DataFrame) -> DataFrame:
     """Per field and JSON type: how many movie records have it, when, and whether the target has its column."""
     usage = (
         field_rows(movie_replies(replies.distinct()))
@@ -52,12 +52,12 @@ def field_usage(replies: DataFrame, target_columns: Sequence[str]) -> DataFrame:
     )
     # Every movie record has the field TYPE exactly once, which counts the records without a second pass.
     saved = save(usage, n_movies=F.sum(F.when(F.col("field") == "TYPE", F.col("n_records"))))
-    return saved.rows.select(
+    return saved.rows.join(target_columns, F.col("field") == F.col("column_name"), "left").select(
         "field",
         "json_type",
         "n_records",
         (F.col("n_records") / saved.figures["n_movies"]).alias("share"),
         "first_seen",
         "last_seen",
-        F.col("field").isin([name.upper() for name in target_columns]).alias("in_target"),
+        F.col("column_name").isNotNull().alias("in_target"),
     )

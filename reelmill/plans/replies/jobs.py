@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.plans.movies.storing import column_names
 from reelmill.plans.replies import checks, reading, tracing
 from reelmill.sources.inputs import read_all_columns, read_input
 from reelmill.sources.scratch import materialize
@@ -30,7 +31,7 @@ def flatten_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types seen in movie replies, when they were seen, and which have no column."""
     replies = read_input(spark, data_dir, "detail_responses")
-    return checks.field_usage(replies, read_all_columns(spark, data_dir, "movie_records").columns)
+    return checks.field_usage(replies, column_names(read_all_columns(spark, data_dir, "movie_records")))
 
 
 def validate_detail_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ from datetime import datetime
 
 import pytest
 
+from reelmill.plans.lookups.jobs import enrich_movie_details
 from reelmill.plans.movies import jobs, sql, storing
+from reelmill.plans.refresh.jobs import daily_refresh
 from reelmill.plans.replies import jobs as reply_jobs
 from reelmill.plans.shared_sql import FILMS
 from tests import brute_force
@@ -14,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliver,
+    deliver_films,
     load,
     reports,
     run_sql,
@@ -21,6 +24,14 @@ from tests.support import (
     table_rows,
 )
 
+WRITERS = (
+    jobs.append_evolving_movies,
+    jobs.upsert_movie_records,
+    jobs.backfill_movie_details,
+    daily_refresh,
+    enrich_movie_details,
+)
+
 
 def reply(number: int, **fields) -> tuple:
     body = json.dumps({"titleID": "tt0000001", "Type": "movie", **fields})
@@ -54,8 +65,9 @@ def test_new_keys_and_changing_types_lose_no_value(spark, tmp_path, out):
     ]
     folder = deliver(tmp_path / "data", detail_responses=replies[::-1], movie_records=[{"record_no": 7}])
     jobs.append_evolving_movies(spark, folder, out)
+    stored = storing.with_added_columns(table_rows(spark, out, "movie_records"))
     assert_same_rows(
-        table_rows(spark, out, "movie_records").select("RECORD_NO", "BUDGET", "RATINGS", "FIELD_RECORD_NO"),
+        stored.select("RECORD_NO", "BUDGET", "RATINGS", "FIELD_RECORD_NO"),
         [
             (7, None, None, None),
             (8, "12", '[{"Source":"Poll","Value":"8/10","Extra":1}]', None),
@@ -65,10 +77,17 @@ def test_new_keys_and_changing_types_lose_no_value(spark, tmp_path, out):
     )
 
 
-def test_a_flood_of_keys_is_refused(spark, tmp_path):
-    flood = reply(1, **{f"key{number}": 1 for number in range(storing.MAX_FIELDS)})
-    with pytest.raises(ValueError, match="different keys"):
-        jobs.append_evolving_movies(spark, deliver(tmp_path, detail_responses=[flood]))
+@pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
+def test_any_keys_are_stored_whole_and_the_next_batch_succeeds(spark, tmp_path, out, job):
+    flood = {f"KEY{number}": str(number) for number in range(6000)}
+    clashing = {"record_no": "a", "field_record_no": "b", "_source": "c", "_added": "d", "_write": "e"}
+    renamed = ["FIELD_RECORD_NO", "FIELD_FIELD_RECORD_NO", "FIELD__SOURCE", "FIELD__ADDED", "_WRITE"]
+    job(spark, deliver_films(tmp_path / "data", {1: json.dumps(flood), 2: json.dumps(clashing)}), out).collect()
+    job(spark, deliver_films(tmp_path / "data", {3: '{"Title": "Plain"}'}), out).collect()
+    stored = table_rows(spark, out, "movie_records")
+    assert dict(stored.select("RECORD_NO", "_ADDED").collect()) == {1: flood, 2: dict(zip(renamed, "abcde")), 3: {}}
+    presented = storing.with_added_columns(stored, ["KEY5999"]).filter("RECORD_NO = 1").first()
+    assert (presented.KEY5999, len(presented._ADDED)) == ("5999", 5999)
 
 
 def test_a_stopped_or_repeated_append_stores_no_reply_twice(spark, odd, out):
