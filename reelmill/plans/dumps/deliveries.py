@@ -1,14 +1,12 @@
 """Title files delivered as text, each with its own header, and dumps kept as gzip files."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.tabular import split_fields, split_records, unquote
 from reelmill.functions.text import without_marks
 from reelmill.operators.columns import with_costly_column
-from reelmill.sources.delimited import file_order, read_delimited, write_delimited
+from reelmill.sources.delimited import read_delimited, write_delimited
 from reelmill.sources.scratch import materialize, scratch_folder
 
 # The header of the publisher's dump, and the part of it that a title file must have.
@@ -97,10 +95,16 @@ def through_gzip_files(dumps: DataFrame) -> DataFrame:
     return texts.select(*(F.col(column.name).cast(column.dataType) for column in dumps.schema))
 
 
-def read_published_dump(spark: SparkSession, path: str, dump_date: date, quoted: bool) -> DataFrame:
-    """One dump from the publisher's own files, with ``row_no`` as a key that sorts in file order."""
-    return read_delimited(spark, path, DUMP_HEADER, quoted).select(
-        file_order().alias("row_no"),
-        F.lit(dump_date).alias("dump_date"),
-        *(F.col(name).alias(name.lower()) for name in REQUIRED_COLUMNS),
-    )
+def parse_pieces(pieces: DataFrame, quoted: bool) -> DataFrame:
+    """The records of unpacked downloads as ``parse_records`` gives them, with a ``row_no`` that sorts in file order."""
+    places = F.struct("dump_date", "file_id", "piece").alias("file_id")
+    records = parse_records(pieces.select(places, F.lit(quoted).alias("quoted"), "content"))
+    row_no = F.struct("file_id.file_id", "file_id.piece", "record_no").alias("row_no")
+    return records.select("file_id.dump_date", row_no, "fault", "record", *map(str.lower, REQUIRED_COLUMNS))
+
+
+def rejected_files(pieces: DataFrame, quoted: bool) -> DataFrame:
+    """The unpacked downloads that give no records because of a ``fault`` in the file or its header."""
+    openings = _with_header(pieces.filter(F.col("piece") == 0).withColumn("quoted", F.lit(quoted)))
+    fault = F.coalesce("fault", F.when(~_has_required_columns().eqNullSafe(True), "bad_header"))
+    return openings.select("dump_date", "file_id", fault.alias("fault")).dropna(subset="fault")

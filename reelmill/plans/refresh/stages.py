@@ -5,19 +5,26 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import new_keys, skew_join
 from reelmill.plans.catalogue.loading import append_new_ids, id_table
+from reelmill.plans.dumps.cleaning import first_sightings, original_titles
 from reelmill.plans.listings.pages import latest_programmes, programme_rows
 from reelmill.plans.lookups.backlog import stored_ids
 from reelmill.plans.matching.titles import ids_titled
 from reelmill.plans.movies.films import current_films
 from reelmill.plans.movies.storing import append_records, movie_table
 from reelmill.plans.replies.reading import look_up
-from reelmill.sources.scratch import save
+from reelmill.sources.scratch import materialize, save
 from reelmill.sources.workspace import Workspace
 
 
 def load_ids(workspace: Workspace) -> dict[str, int]:
-    """Append the dumps' new ids to the id table."""
-    return append_new_ids(workspace.read("title_akas"), id_table(workspace))
+    """Append the new ids of the dumps that are new, or have grown, since ``loaded_dumps`` was written."""
+    dumps, loaded = workspace.read("title_akas"), workspace.table("loaded_dumps")
+    sizes = materialize(dumps.groupBy("dump_date").agg(F.count("*").alias("n_rows")))
+    if loaded.exists():
+        dumps = dumps.filter(F.col("dump_date").isin([day for day, _ in sizes.subtract(loaded.read()).collect()]))
+    figures = append_new_ids(first_sightings(original_titles(dumps)), id_table(workspace))
+    loaded.replace(sizes)
+    return figures
 
 
 def match_programmes(workspace: Workspace) -> dict[str, int]:

@@ -1,6 +1,9 @@
 """Slow, plain Python versions of what SQL cannot state, for the tests to compare with."""
 
+import gzip
 import json
+import re
+import zlib
 from html.parser import HTMLParser
 
 
@@ -117,3 +120,26 @@ def similar_pairs(queries, entries, threshold: float) -> set[tuple[str, str, flo
         if (shared := len(grams[query] & grams[entry]))
         and (similarity := shared / len(grams[query] | grams[entry])) >= threshold
     }
+
+
+def downloaded_records(content: bytes | None) -> list[dict | None] | None:
+    """A download's records by column name, with None for a malformed one; None if the whole file is unusable."""
+    try:
+        header, *records = split_records(gzip.decompress(content or b"").decode(), True) or [None]
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None
+    if not {"titleId", "title", "isOriginalTitle"} <= set(header or ()):
+        return None
+    return [dict(zip(header, fields)) if fields and len(fields) == len(header) else None for fields in records]
+
+
+def first_originals(downloads: list[dict]) -> dict[str, tuple]:
+    """Each valid id with the title, dump date and file of its first original record."""
+    firsts = {}
+    for file in sorted(downloads, key=lambda file: (file["dump_date"], file["file_id"])):
+        for record in filter(None, downloaded_records(file["content"]) or ()):
+            is_original = re.fullmatch(r" *0*1(\.0*)? *", record["isOriginalTitle"])
+            if is_original and re.fullmatch("[a-zA-Z]{2}[0-9]{7,8}", record["titleId"]):
+                title = None if record["title"] in ("", "\\N") else record["title"]
+                firsts.setdefault(record["titleId"], (title, file["dump_date"], file["file_id"]))
+    return firsts

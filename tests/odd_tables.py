@@ -3,6 +3,7 @@
 Values are drawn from short lists with a fixed seed, so keys collide, times tie and rows repeat.
 """
 
+import gzip
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -115,6 +116,16 @@ def _title_file(draw: random.Random) -> str | None:
     return draw.choice([text] * 6 + ["\n" + text + "\n", headers[0] + "\na\tb\t1", "", None])
 
 
+def _download(draw: random.Random) -> bytes | None:
+    header = draw.choice(["titleId\ttitle\tisOriginalTitle"] * 6 + ['\n"titleId"\ttitle\tisOriginalTitle', "a\tb\tc"])
+    titles = ["Alpha", "Ünë", "", "\\N", "None", '"a\tb\r\nc"', '"a""b"c', 'a"b', "a\tb"] * 3 + ['"open']
+    lines = ["\t".join(map(draw.choice, (IDS + BAD_IDS[1:6], titles, FLAGS[:-1]))) for _ in range(draw.randrange(40))]
+    text = draw.choice(["\n", "\r\n"]).join([header, *lines]).encode()
+    packed = gzip.compress(text, mtime=0)
+    damaged = [packed[:-9], packed[:-8] + b"xxxx" + packed[-4:], gzip.compress(text + b"\xff", mtime=0)]
+    return draw.choice([packed] * 12 + [None, b"", text, *damaged])
+
+
 def _page(draw: random.Random) -> str | None:
     tiles = "".join(draw.choice(TILES[:1] * 4 + TILES).format(draw.choice(TITLES)) for _ in range(draw.randrange(9)))
     return draw.choice([tiles] * 6 + [tiles + '<div class="poster__footer"> Cut of', "", None])
@@ -173,4 +184,6 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
             for label_id in range(80)
         ],
     }
-    return {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
+    downloads = [(file_id, draw.choice(DUMP_DATES), "titles.tsv.gz", _download(draw)) for file_id in range(60)]
+    return shuffled | {"published_dumps": downloads}

@@ -3,7 +3,13 @@
 import gzip
 from pathlib import Path
 
+import pytest
+
 from reelmill.plans.catalogue import jobs, sql
+from reelmill.plans.dumps import deliveries
+from reelmill.sources import downloads
+from reelmill.sources.inputs import read_input
+from tests import brute_force
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -50,11 +56,61 @@ def test_a_published_dump_is_read_in_file_order(spark, tmp_path):
     path = tmp_path / "titles.tsv.gz"
     path.write_bytes(gzip.compress(text.encode()))
     assert_same_rows(
-        jobs.load_published_dump(spark, str(tmp_path), str(path)).drop("is_new"),
+        jobs.load_published_dump(spark, str(tmp_path), str(path)).select("title_id", "title"),
         [("tt0000001", "Zulu"), ("tt0000002", 'Two\nLines, "quoted"'), ("tt0000003", None), ("tt0000004", "None")],
     )
 
 
+def test_the_raw_count_is_of_the_rows_read_back(spark, odd, out, monkeypatch):
+    write = deliveries.write_delimited
+    monkeypatch.setattr(deliveries, "write_delimited", lambda rows, path: write(rows.filter("row_no < 5"), path))
+    jobs.load_title_ids(spark, odd, out)
+    assert reports(out, "load_title_ids")[0]["n_raw"] == 10
+
+
+def test_rows_are_counted_even_if_none_is_an_original(spark, odd, tmp_path, out):
+    rows = [row | {"isoriginaltitle": "0"} for row in load(odd, "title_akas")[:7]]
+    jobs.load_title_ids(spark, deliver(tmp_path / "data", title_akas=rows), out)
+    assert reports(out, "load_title_ids") == [{"n_raw": 7, "n_unique": 0, "n_appended": 0}]
+
+
+def test_published_files_load_once_and_damaged_ones_are_set_aside(spark, data, out):
+    with stop_at_commit("title_ids", occurrence=2):
+        jobs.load_published_dump(spark, data, out_dir=out)
+    files, old = load(data, "published_dumps"), load(data, "title_ids")
+    firsts, known = brute_force.first_originals(files), {row["title_id"] for row in old}
+    new = [(title_id, *first) for title_id, first in firsts.items() if title_id not in known]
+    for _ in range(2):
+        assert_same_rows(jobs.load_published_dump(spark, data, out_dir=out), new)
+    assert_same_rows(table_rows(spark, out, "title_ids").select("title_id", "title"), old + [row[:2] for row in new])
+
+    records = {file["file_id"]: brute_force.downloaded_records(file["content"]) for file in files}
+    rejected = [(file_id, True) for file_id, found in records.items() if found is None]
+    malformed = [(file_id, False) for file_id, found in records.items() for record in found or () if not record]
+    quarantine = table_rows(spark, out, "published_dump_quarantine")
+    assert_same_rows(quarantine.selectExpr("file_id", "record is null"), rejected + malformed)
+    counts = {"n_raw": sum(len(found or ()) for found in records.values()) - len(malformed), "n_unique": len(firsts)}
+    assert reports(out, "load_published_dump") == [counts | {"n_appended": n} for n in (len(new), 0)]
+    assert new and rejected and malformed
+
+
+@pytest.mark.parametrize("quoted", [True, False])
+def test_cutting_files_into_pieces_changes_no_record(spark, odd, quoted):
+    def records(piece_chars: int) -> list[tuple]:
+        pieces = downloads.unpack(read_input(spark, odd, "published_dumps"), quoted, piece_chars)
+        return [row[2:] for row in deliveries.parse_pieces(pieces, quoted).orderBy("row_no").collect()]
+
+    assert records(7) == records(10**6) != []
+
+
+def test_files_of_a_folder_count_in_the_order_of_their_names(spark, tmp_path):
+    for name in "bac":
+        text = f"titleId\ttitle\tisOriginalTitle\ntt0000001\t{name}\t1"
+        (tmp_path / f"{name}.tsv.gz").write_bytes(gzip.compress(text.encode())[: -1 if name == "a" else None])
+    loaded = jobs.load_published_dump(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(loaded.select("title", "file_id"), [("b", 2)])
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_second_merge_changes_nothing(spark, odd, out):
     with stop_at_commit("title_ids", occurrence=2):
         jobs.upsert_title_ids(spark, odd, out)
