@@ -1,13 +1,13 @@
 """The ids that still need a lookup, and the order in which they get one."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.ids import seeded_hash
 from reelmill.operators.bags import bag_surplus
-from reelmill.operators.joins import presence, skew_join
+from reelmill.operators.joins import presence
 from reelmill.operators.ordering import number_rows, number_within
 from reelmill.operators.picking import top_per_key
 from reelmill.plans.listings.programmes import current_listings
@@ -20,9 +20,8 @@ SEED = 42
 # Hashes are uniform, so their leading hexadecimal digits cut any backlog into 4,096 even buckets.
 BUCKET_DIGITS = 3
 ACCOUNT_BUCKETS = 64
-# A failed id waits 1, 2, 4 and at most 64 days for its next try.
-FIRST_WAIT = timedelta(days=1)
-MAX_DOUBLINGS = 6
+# The details of a film on show are refreshed after a week.
+MAX_AGE_HOURS = 168
 
 
 def stored_ids(movies: DataFrame) -> DataFrame:
@@ -68,17 +67,26 @@ def worth_another_try(ids: DataFrame, movies: DataFrame, ledger: DataFrame) -> D
     )
 
 
-def retry_times(ids: DataFrame, movies: DataFrame, ledger: DataFrame, now: Column) -> DataFrame:
+def _wait_days() -> Column:
+    """How long an id waits after its last failure: a day, and twice as long with every further attempt."""
+    return F.pow(2, F.col("n_attempts") - 1)
+
+
+def retry_times(
+    ids: DataFrame, movies: DataFrame, ledger: DataFrame, now: Column, max_wait_days: int | None = None
+) -> DataFrame:
     """The ids that were tried in vain, each with when its next try is ``due_at`` and whether it ``is_due``.
 
-    The wait doubles with every attempt, so an id that always fails takes an ever smaller part of the quota.
+    The wait doubles with every attempt, so an id that always fails takes an ever smaller part of the quota. A try
+    that would fall beyond the calendar's last year is never due, and its time is null.
     """
-    doublings = F.least(F.col("n_attempts") - 1, F.lit(MAX_DOUBLINGS))
+    days, last = F.least(_wait_days(), F.lit(max_wait_days)), F.col("last_attempt_at")
+    due_at = F.when(days <= F.datediff(F.lit(date.max), last), last + F.make_dt_interval(days.cast("int")))
     return (
         worth_another_try(ids, movies, ledger)
         .dropna(subset="last_attempt_at")
-        .withColumn("due_at", F.col("last_attempt_at") + F.lit(FIRST_WAIT) * F.pow(2, doublings))
-        .withColumn("is_due", F.col("due_at") <= now)
+        .withColumn("due_at", due_at)
+        .withColumn("is_due", F.coalesce(F.col("due_at") <= now, F.lit(False)))
     )
 
 
@@ -95,18 +103,21 @@ def showing_first(waiting: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def share_among_accounts(waiting: DataFrame, rooms: DataFrame, seed: int) -> DataFrame:
-    """Deal waiting ids, in seeded order, to the accounts in turn until ids or room run out.
+    """Deal waiting ids to the accounts in turn until ids or room run out; an account's ``turn`` counts from 1.
 
-    The total room grows with the number of accounts, so ids and free slots are both numbered across the
-    cluster and joined on that ``position`` instead of being gathered by a limit.
+    Ids go in seeded order, but those with most ``n_cinemas`` first where there is such a column. The total room
+    grows with the number of accounts, so ids and free slots are both numbered across the cluster and joined on
+    that ``position`` instead of being gathered by a limit.
     """
     saved = save(rooms, total=F.coalesce(F.sum("room"), F.lit(0)))
     turns = saved.rows.withColumn("turn", F.explode(F.sequence(F.lit(1), "room")))
     slots = number_within(turns, [], F.struct("turn", F.pmod(F.hash("account_id"), ACCOUNT_BUCKETS)), ["account_id"])
     hashed = waiting.withColumn("hash", seeded_hash("title_id", seed))
-    bucket = F.substring("hash", 1, BUCKET_DIGITS)
+    urgency = -F.col("n_cinemas") if "n_cinemas" in waiting.columns else F.lit(0)
+    bucket = F.struct(urgency.alias("urgency"), F.substring("hash", 1, BUCKET_DIGITS).alias("digits"))
     queue = number_within(hashed, [], bucket, ["hash", "title_id"], at_most=F.lit(saved.figures["total"]))
-    return queue.join(slots.drop("positions"), "position").select("title_id", "lookup_date", "account_id", "position")
+    shared = queue.join(slots.drop("positions"), "position")
+    return shared.select(*waiting.columns, "lookup_date", "account_id", "position", "turn")
 
 
 def timetable(waiting: DataFrame, kinds: DataFrame, ledger: DataFrame, daily_limit: int) -> DataFrame:
@@ -118,12 +129,21 @@ def timetable(waiting: DataFrame, kinds: DataFrame, ledger: DataFrame, daily_lim
     return queue.select("title_id", "position", F.date_add(last_day(ledger), days_ahead).alias("planned_date"))
 
 
+def reach_on_show(log: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each id whose title is in some cinema's latest scrape, with the number of those cinemas as ``n_cinemas``."""
+    listings = materialize(current_listings(log))
+    return cinemas_per_id(ids_titled(ids, listings), listings)
+
+
+def with_reach(waiting: DataFrame, reach: DataFrame) -> DataFrame:
+    """Add ``n_cinemas`` to distinct ids; 0 for those that are not on show."""
+    return waiting.join(reach, "title_id", "left").fillna(0, ["n_cinemas"])
+
+
 def stale_on_show(
-    log: DataFrame, ids: DataFrame, movies: DataFrame, ledger: DataFrame, max_age: timedelta
+    reach: DataFrame, log: DataFrame, movies: DataFrame, ledger: DataFrame, max_age: timedelta
 ) -> DataFrame:
-    """The stored films now on show whose last successful lookup is unknown or older than ``max_age``."""
-    listings = materialize(current_listings(log))
-    matches = skew_join(ids_titled(ids, listings), stored_ids(movies).distinct(), ["title_id"], "left_semi")
+    """The stored films among ``reach_on_show`` whose last successful lookup is unknown or older than ``max_age``."""
     refreshed = (
         ledger.filter(F.col("status") == "stored")
         .groupBy("title_id")
@@ -131,8 +151,18 @@ def stale_on_show(
     )
     age = log.agg(F.max("scraped_at")).scalar() - F.col("last_stored_at")
     return (
-        cinemas_per_id(matches, listings)
+        reach.join(stored_ids(movies).distinct(), "title_id", "left_semi")
         .join(refreshed, "title_id", "left")
         .filter(F.coalesce(age > F.lit(max_age), F.lit(True)))
         .select("title_id", "last_stored_at", "n_cinemas")
     )
+
+
+def day_queue(log: DataFrame, ids: DataFrame, movies: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
+    """Every id with a ``reason`` to be looked up on ``day`` (new, retry or stale), and its ``n_cinemas``."""
+    reach = materialize(reach_on_show(log, ids))
+    is_new, is_due = F.col("n_attempts") == 0, F.datediff(F.lit(day), "last_attempt_at") >= _wait_days()
+    reason = F.when(is_new, "new").otherwise("retry").alias("reason")
+    missing = worth_another_try(ids, movies, ledger).filter(is_new | is_due).select("title_id", reason)
+    stale = stale_on_show(reach, log, movies, ledger, timedelta(hours=MAX_AGE_HOURS))
+    return with_reach(missing.union(stale.select("title_id", F.lit("stale"))), reach)

@@ -5,60 +5,94 @@ movie table and the ledger then take from the journal whatever they lack, which
 earlier batch that was cut short.
 """
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import moment
-from reelmill.operators.joins import stack
-from reelmill.plans.lookups.backlog import BACKLOG_TABLES, draw_batch, open_ids
+from reelmill.operators.joins import new_keys, stack
+from reelmill.plans.lookups.backlog import BACKLOG_TABLES, day_queue, draw_batch, open_ids, share_among_accounts
+from reelmill.plans.lookups.ledger import PAUSE, room_per_account
 from reelmill.plans.movies.storing import append_records, movie_table, not_yet_stored
 from reelmill.plans.replies.reading import field, look_up
-from reelmill.sources.scratch import save
-from reelmill.sources.table import Table
+from reelmill.sources.scratch import materialize, save
 from reelmill.sources.workspace import Workspace
 
 LEDGER_COLUMNS = ("title_id", "status", "looked_up_at", "account_id")
 
 
-def _draw_outcomes(workspace: Workspace, journal: Table, size: int, seed: int) -> tuple[DataFrame, dict[str, int]]:
-    """The outcomes of a new batch, and the size of the backlog that it was drawn from."""
-    ids, movies, tried = map(workspace.read, BACKLOG_TABLES)
-    if journal.exists():
-        tried = stack(tried, journal.read().select("title_id"))
-    waiting = open_ids(ids, movies, tried)
-    drawn = draw_batch(waiting, size, seed).withColumn("n_backlog", waiting.agg(F.count("*")).scalar())
-    batch = save(drawn, n_backlog=F.coalesce(F.max("n_backlog"), F.lit(0)))
-    return look_up(batch.rows.select("title_id"), workspace.read("detail_responses")).drop("body"), batch.figures
+class Journal:
+    """The outcomes of every ``run``, and the two tables that follow them."""
 
+    def __init__(self, workspace: Workspace):
+        self.movies, self.ledger = movie_table(workspace), workspace.copy_of("lookup_ledger")
+        self.table = workspace.table("lookup_journal")
+        self.figures = {"n_attempts": 0, "n_stored": 0}
 
-def _catch_up(journal: Table, movies: Table, ledger: Table, run: str) -> dict[str, int]:
-    """Carry the journal over to the movie table and then to the ledger, which notes how far it has got."""
-    pending = journal.read().filter(F.col("batch_no") > (ledger.version().batch or 0))
-    found = pending.filter(F.col("status") == "stored").withColumn("record_id", field("TITLEID"))
-    n_stored = append_records(movies, not_yet_stored(found, movies), run)
-    n_attempts = ledger.append(pending.select(*LEDGER_COLUMNS), batch=journal.version().number)
-    return {"n_attempts": n_attempts, "n_stored": n_stored}
+    def holds(self, run: str) -> bool:
+        return self.table.exists() and not self.outcomes(run).isEmpty()
+
+    def outcomes(self, run: str) -> DataFrame:
+        return self.table.read().filter(F.col("run") == run)
+
+    def tried(self) -> DataFrame:
+        """The ``title_id`` of every attempt, whether or not it has reached the ledger."""
+        return stack(*(table.read().select("title_id") for table in (self.ledger, self.table) if table.exists()))
+
+    def record(self, outcomes: DataFrame, run: str) -> None:
+        """Commit looked-up ids, each with its ``record_id``, ``looked_up_at`` and ``account_id``."""
+        stamps = {"run": F.lit(run), "batch_no": F.lit(self.table.version().number + 1)}
+        self.table.append(outcomes.drop("body").withColumns(stamps))
+
+    def catch_up(self, run: str) -> None:
+        """Carry the journal over to the movie table and then to the ledger, which notes how far it has got."""
+        done, written = self.ledger.version().batch or 0, self.table.version().number
+        if done < written:
+            pending = self.table.read().filter(F.col("batch_no") > done)
+            found = not_yet_stored(pending.filter(F.col("status") == "stored"), self.movies)
+            self.figures["n_stored"] += append_records(self.movies, found, run)
+            self.figures["n_attempts"] += self.ledger.append(pending.select(*LEDGER_COLUMNS), batch=written)
 
 
 def run_batch(workspace: Workspace, size: int, seed: int, run_time: datetime, account_id: int) -> DataFrame:
     """Look up the batch of ``run_time``, unless the journal has it already, and return its outcomes."""
-    movies, ledger = movie_table(workspace), workspace.copy_of("lookup_ledger")
-    journal = workspace.table("lookup_journal")
-    in_this_run = F.col("looked_up_at") == moment(run_time)
-    figures = {}
-    if not journal.exists() or journal.read().filter(in_this_run).isEmpty():
-        outcomes, figures = _draw_outcomes(workspace, journal, size, seed)
+    journal, run, figures = Journal(workspace), f"batch {run_time.isoformat()}", {}
+    if not journal.holds(run):
+        waiting = open_ids(workspace.read("title_ids"), workspace.read("movie_records"), journal.tried())
+        drawn = draw_batch(waiting, size, seed).withColumn("n_backlog", waiting.agg(F.count("*")).scalar())
+        batch = save(drawn, n_backlog=F.coalesce(F.max("n_backlog"), F.lit(0)))
         stamps = {
+            "record_id": field("TITLEID"),
             "looked_up_at": moment(run_time),
             "account_id": F.lit(account_id).cast("bigint"),
-            "batch_no": F.lit(journal.version().number + 1),
         }
-        journal.append(outcomes.withColumns(stamps))
-    figures |= _catch_up(journal, movies, ledger, f"batch {run_time.isoformat()}")
-    workspace.report("enrich_movie_details", **figures)
-    return journal.read().filter(in_this_run)
+        outcomes = look_up(batch.rows.select("title_id"), workspace.read("detail_responses"))
+        journal.record(outcomes.withColumns(stamps), run)
+        figures = batch.figures
+    journal.catch_up(run)
+    workspace.report("enrich_movie_details", **figures, **journal.figures)
+    return journal.outcomes(run)
+
+
+def run_day(workspace: Workspace, day: date, daily_limit: int, seed: int) -> DataFrame:
+    """Spend the accounts' room on ``day``, unless the journal has it already, and return the day's whole queue."""
+    journal, run = Journal(workspace), f"day {day}"
+    journal.catch_up(run)
+    log, ids, movies, attempts = map(workspace.read, ("showing_log", *BACKLOG_TABLES))
+    queue = materialize(day_queue(log, ids, movies, attempts, day))
+    if not journal.holds(run):
+        shares = share_among_accounts(queue, room_per_account(attempts, F.lit(day), daily_limit), seed)
+        paced = moment(datetime.combine(day, time.min)) + (F.col("turn") - 1) * F.lit(PAUSE)
+        asked = materialize(shares.select(*queue.columns, "account_id", paced.alias("looked_up_at")))
+        outcomes = look_up(asked, workspace.read("detail_responses"))
+        journal.record(outcomes.withColumn("record_id", F.col("title_id")), run)
+        journal.catch_up(run)
+    workspace.report("enrich_showing_films", **journal.figures)
+    served = journal.outcomes(run)
+    deferred = new_keys(queue, served, "title_id").withColumn("status", F.lit("deferred"))
+    rating = F.when(F.col("status") == "stored", field("USERRATING")).alias("rating")
+    return stack(served, deferred).select(*queue.columns, "status", rating)
 
 
 def outcome_summary(outcomes: DataFrame) -> DataFrame:

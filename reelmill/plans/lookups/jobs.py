@@ -3,7 +3,7 @@
 An id is open if it is in the id table but in neither the movie table nor the ledger.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from reelmill.functions.times import moment, utc_now
 from reelmill.operators.bags import sample_about, spell_out
 from reelmill.plans.listings.programmes import current_listings
 from reelmill.plans.lookups import backlog, batches, ledger
-from reelmill.plans.lookups.backlog import BACKLOG_TABLES, SEED
+from reelmill.plans.lookups.backlog import BACKLOG_TABLES, MAX_AGE_HOURS, SEED
 from reelmill.plans.lookups.ledger import BATCH_SIZE, DAILY_LIMIT, PAUSE
 from reelmill.plans.lookups.service import DetailService, call_service
 from reelmill.plans.matching.titles import ids_titled
 from reelmill.sources.inputs import read_input, read_inputs
+from reelmill.sources.scratch import materialize
 from reelmill.sources.workspace import Workspace
 
 
@@ -43,20 +44,24 @@ def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.worth_another_try(*read_inputs(spark, data_dir, *BACKLOG_TABLES))
 
 
-def retry_schedule(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+def retry_schedule(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, max_wait_days: int | None = None
+) -> DataFrame:
     """Say when each failed or lost lookup should be repeated: after a day, and twice as long each further time.
 
     ``is_due`` tells whether that time has come by ``now`` (default: the time of the ledger's latest attempt).
+    The wait has no ceiling unless ``max_wait_days`` sets one.
     """
     ids, movies, attempts = read_inputs(spark, data_dir, *BACKLOG_TABLES)
-    return backlog.retry_times(ids, movies, attempts, moment(now) if now else ledger.last_moment(attempts))
+    until = moment(now) if now else ledger.last_moment(attempts)
+    return backlog.retry_times(ids, movies, attempts, until, max_wait_days)
 
 
 def quota_batch(spark: SparkSession, data_dir: str, daily_limit: int = DAILY_LIMIT, seed: int = SEED) -> DataFrame:
     """Assign open ids to the service accounts, as many as each has room for on the ledger's latest day."""
     ids, movies, attempts = read_inputs(spark, data_dir, *BACKLOG_TABLES)
     rooms = ledger.room_per_account(attempts, ledger.last_day(attempts), daily_limit)
-    return backlog.share_among_accounts(backlog.open_ids(ids, movies, attempts), rooms, seed).drop("position")
+    return backlog.share_among_accounts(backlog.open_ids(ids, movies, attempts), rooms, seed).drop("position", "turn")
 
 
 def showing_first_batch(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
@@ -75,10 +80,10 @@ def schedule_backlog(spark: SparkSession, data_dir: str, daily_limit: int = DAIL
     return backlog.timetable(backlog.open_ids(ids, movies, attempts), kinds, attempts, daily_limit)
 
 
-def stale_showing_films(spark: SparkSession, data_dir: str, max_age_hours: int = 168) -> DataFrame:
+def stale_showing_films(spark: SparkSession, data_dir: str, max_age_hours: int = MAX_AGE_HOURS) -> DataFrame:
     """List the stored films now on show whose details are due for a refresh, with their cinema counts."""
     log, ids, movies, attempts = read_inputs(spark, data_dir, "showing_log", *BACKLOG_TABLES)
-    return backlog.stale_on_show(log, ids, movies, attempts, timedelta(hours=max_age_hours))
+    return backlog.stale_on_show(backlog.reach_on_show(log, ids), log, movies, attempts, timedelta(hours=max_age_hours))
 
 
 def enrich_movie_details(
@@ -99,6 +104,25 @@ def enrich_movie_details(
     return batches.outcome_summary(batches.run_batch(workspace, size, seed, run_time or utc_now(), account_id))
 
 
+def enrich_showing_films(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_day: date | None = None,
+    daily_limit: int = DAILY_LIMIT,
+    seed: int = SEED,
+) -> DataFrame:
+    """Spend a day's lookups on new, failed and stale ids together, starting with those that most cinemas show.
+
+    Each account of the ledger takes as many as it has room for on ``run_day`` (default: the day after the latest
+    attempt). Their latest landed replies are read, movies are stored under the id asked for, and every lookup is
+    charged to the ledger. The remaining ids are deferred. Running a day again only finishes what a stop left undone.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    run_day = run_day or workspace.read_or_empty("lookup_ledger").agg(F.date_add(F.max("looked_up_at"), 1)).first()[0]
+    return batches.run_day(workspace, run_day or utc_now().date(), daily_limit, seed)
+
+
 def fetch_details_live(
     spark: SparkSession,
     data_dir: str,
@@ -106,13 +130,16 @@ def fetch_details_live(
     daily_limit: int = DAILY_LIMIT,
     seed: int = SEED,
     retries: bool = False,
+    showing_first: bool = False,
     service: DetailService | None = None,
 ) -> DataFrame:
     """Call the detail service for open ids on all accounts at once, within today's limit and the pause.
 
     The address and keys come from REELMILL_DETAIL_URL and REELMILL_API_KEY_<account>. Each call is charged
     to the ledger, and its reply is landed in ``detail_responses``, from where ``upsert_movie_records`` stores
-    the movies. With ``retries``, the ids that ``retry_schedule`` calls due take part as well.
+    the movies. With ``retries``, the ids that ``retry_schedule`` calls due take part as well. With
+    ``showing_first``, those that most cinemas show go first. Calls are noted in ``lookup_reservations`` before they
+    are made, so that those of a run that stopped still count against the limit.
     """
     service = service or DetailService.from_environment()
     workspace, now = Workspace(spark, data_dir, out_dir), utc_now()
@@ -122,8 +149,15 @@ def fetch_details_live(
     if retries:
         due = backlog.retry_times(ids, movies, attempts, moment(now)).filter("is_due")
         waiting = waiting.union(due.select("title_id"))
+    if showing_first:
+        waiting = backlog.with_reach(waiting, backlog.reach_on_show(workspace.read_or_empty("showing_log"), ids))
     rooms = ledger.room_per_account(attempts, F.lit(now.date()), daily_limit, service.accounts)
-    calls = call_service(backlog.share_among_accounts(waiting, rooms, seed), service)
+    reservations = workspace.table("lookup_reservations")
+    if reservations.exists():
+        rooms = ledger.less_reserved(rooms, reservations.read(), attempts, now.date())
+    assigned = materialize(backlog.share_among_accounts(waiting, rooms, seed))
+    reservations.append(assigned.select("lookup_date", "account_id", "title_id"))
+    calls = call_service(assigned, service)
     # The ledger comes first: after a stop, a lost reply shows in ledger_backlog, but uncharged calls would not.
     charged = calls.withColumnRenamed("fetched_at", "looked_up_at").select(*batches.LEDGER_COLUMNS)
     workspace.report("fetch_details_live", n_calls=workspace.copy_of("lookup_ledger").append(charged))

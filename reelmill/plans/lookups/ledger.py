@@ -1,7 +1,7 @@
 """The ledger of lookup attempts, in which identical rows are one attempt."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,15 @@ def room_per_account(
     )
 
 
+def less_reserved(rooms: DataFrame, reservations: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
+    """The rooms of ``day`` less the calls that were reserved for it but never charged, and so may have been made."""
+    call = ("account_id", "title_id")
+    reserved = reservations.filter(F.col("lookup_date") == day).select(*call)
+    uncharged = reserved.exceptAll(ledger.filter(F.to_date("looked_up_at") == day).distinct().select(*call))
+    joined = rooms.join(uncharged.groupBy("account_id").count(), "account_id", "left")
+    return joined.withColumn("room", F.col("room") - F.coalesce("count", F.lit(0))).filter("room > 0").drop("count")
+
+
 def last_moment(ledger: DataFrame) -> Column:
     """The time of the latest attempt; null for an empty ledger."""
     return ledger.agg(F.max("looked_up_at")).scalar()

@@ -19,8 +19,10 @@ LEFT JOIN attempts USING (title_id) GROUP BY title_id
 """
 
 RETRY_SCHEDULE_SQL = f"""
-SELECT *, last_attempt_at + to_days(coalesce([1, 2, 4, 8, 16, 32][n_attempts], 64)) AS due_at,
-    due_at <= (SELECT max(looked_up_at) FROM lookup_ledger) AS is_due
+SELECT *,
+    CASE WHEN 2 ** (n_attempts - 1) <= DATE '9999-12-31' - last_attempt_at::DATE
+        THEN last_attempt_at + to_days((2 ** (n_attempts - 1))::INTEGER) END AS due_at,
+    coalesce(due_at <= (SELECT max(looked_up_at) FROM lookup_ledger), false) AS is_due
 FROM ({LEDGER_BACKLOG_SQL}) WHERE reason != 'new'
 """
 
@@ -69,6 +71,24 @@ SELECT title_id, outcome AS status, movie['TITLEID'] AS record_id, movie['TITLE'
 FROM batch
 """
 
+ENRICH_SHOWING_FILMS_SQL = f"""
+WITH {ON_SHOW}, {CATALOGUE}, {LATEST_REPLIES},
+reasons AS (
+    SELECT title_id, CASE WHEN n_attempts = 0 THEN 'new' ELSE 'retry' END AS reason FROM ({LEDGER_BACKLOG_SQL})
+    WHERE n_attempts = 0
+        OR (SELECT max(looked_up_at)::DATE + 1 FROM lookup_ledger) - last_attempt_at::DATE >= 2 ** (n_attempts - 1)
+    UNION ALL SELECT title_id, 'stale' FROM ({STALE_SHOWING_FILMS_SQL})),
+queue AS (
+    SELECT title_id, reason, count(DISTINCT cinema_id) AS n_cinemas,
+        row_number() OVER (ORDER BY n_cinemas DESC, md5(title_id || '42'))
+            <= (SELECT 100 * count(DISTINCT account_id) FROM lookup_ledger) AS is_served
+    FROM reasons LEFT JOIN catalogue USING (title_id) LEFT JOIN on_show USING (title_key) GROUP BY title_id, reason)
+SELECT title_id, reason, n_cinemas,
+    CASE WHEN is_served THEN coalesce(r.status, 'missing') ELSE 'deferred' END AS status,
+    CASE WHEN is_served AND r.status = 'stored' THEN fields['USERRATING'] END AS rating
+FROM queue LEFT JOIN latest_replies r USING (title_id)
+"""
+
 LOOKUP_USAGE_DAILY_SQL = f"""
 WITH {ATTEMPTS},
 spaced AS (

@@ -1,7 +1,9 @@
 """Paced HTTP requests, made by the executors."""
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
@@ -24,7 +26,8 @@ TIMEOUT_SECONDS = 30
 # A server that answers "too many requests" or "unavailable" gets a pause this many times as long.
 OVERLOAD_STATUSES = (429, 503)
 OVERLOAD_FACTOR = 10
-ANSWERS_IN_MEMORY = 100
+ANSWERS_IN_MEMORY = 256
+LANES_AT_ONCE = 32
 ANSWER_COLUMNS = "called_at timestamp_ntz, http_status int, text string"
 ANSWER_TYPES = {"called_at": pa.timestamp("us"), "http_status": pa.int32(), "text": pa.string()}
 
@@ -55,19 +58,24 @@ def _call_in_turn(
     batches: Iterator[pa.RecordBatch], lane: str, call: Callable[[dict[str, Any]], Answer], pause: float
 ) -> Iterator[pa.RecordBatch]:
     free_at: dict[Any, float] = {}
-    for batch in batches:
-        for offset in range(0, batch.num_rows, ANSWERS_IN_MEMORY):
-            requests, answers = batch.slice(offset, ANSWERS_IN_MEMORY), []
-            for request in requests.to_pylist():
-                time.sleep(max(0.0, free_at.get(request[lane], 0.0) - time.monotonic()))
-                called_at = utc_now()
-                status, text = call(request)
-                answers.append((called_at, status, text))
-                rest = pause * OVERLOAD_FACTOR if status in OVERLOAD_STATUSES else pause
-                free_at[request[lane]] = time.monotonic() + rest
-            for (name, data_type), values in zip(ANSWER_TYPES.items(), zip(*answers)):
-                requests = requests.append_column(name, pa.array(values, data_type))
-            yield requests
+
+    def serve(requests: list[dict[str, Any]]) -> None:
+        for request in requests:
+            time.sleep(max(0.0, free_at.get(request[lane], 0.0) - time.monotonic()))
+            request.update(zip(ANSWER_TYPES, (utc_now(), *call(request))))
+            rest = pause * OVERLOAD_FACTOR if request["http_status"] in OVERLOAD_STATUSES else pause
+            free_at[request[lane]] = time.monotonic() + rest
+
+    with ThreadPoolExecutor(LANES_AT_ONCE) as threads:
+        for batch in batches:
+            for offset in range(0, batch.num_rows, ANSWERS_IN_MEMORY):
+                requests, by_lane = batch.slice(offset, ANSWERS_IN_MEMORY), defaultdict(list)
+                for row in (rows := requests.to_pylist()):
+                    by_lane[row[lane]].append(row)
+                list(threads.map(serve, by_lane.values()))
+                for name, data_type in ANSWER_TYPES.items():
+                    requests = requests.append_column(name, pa.array([row[name] for row in rows], data_type))
+                yield requests
 
 
 def paced_calls(
@@ -76,7 +84,7 @@ def paced_calls(
     """Make one call per row, now, and add ``called_at``, ``http_status`` and ``text``.
 
     Calls that share a ``lane`` (an account, a host) are made by one task, at least ``pause`` seconds apart.
-    A task serves its lanes in turns, so one lane's pause is spent on the others. The answers are written
+    A task serves its lanes side by side, so pauses and timeouts overlap. The answers are written
     down before they are returned, so only a task that is lost while running repeats its calls.
     """
     queued = (

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from hashlib import md5
 
 import pytest
@@ -11,12 +11,15 @@ import pytest
 from reelmill.functions.times import utc_now
 from reelmill.plans.lookups import jobs, sql
 from reelmill.plans.lookups.service import DetailService
+from reelmill.plans.movies.jobs import typed_movies, upsert_movie_records
 from reelmill.plans.shared_sql import OPEN_IDS
+from reelmill.streaming.jobs import stream_movie_records
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     bag,
     deliver,
+    deliver_films,
     load,
     reports,
     run_sql,
@@ -134,3 +137,73 @@ def test_no_call_is_made_if_its_reply_could_not_be_landed(spark, tmp_path):
     with pytest.raises(NotADirectoryError):
         jobs.fetch_details_live(spark, folder, folder, service=DetailService("unused", str, accounts=[1]))
     assert not (tmp_path / "lookup_ledger").exists()
+
+
+def counting_service(log_file) -> DetailService:
+    """A made-up service, with a made-up key, that calls every id a movie and logs each call."""
+
+    def answer(url):
+        with open(log_file, "a") as log:
+            log.write(url + "\n")
+        return 200, json.dumps({"titleID": url, "Type": "movie"})
+
+    return DetailService("{title_id}", lambda account: "made-up", answer, [1])
+
+
+def test_calls_of_a_stopped_run_still_count_against_the_limit(spark, tmp_path, out):
+    folder = deliver(tmp_path / "data", title_ids=[(f"tt{number:07}", "Film") for number in range(20)])
+    service = counting_service(tmp_path / "calls")
+    with stop_at_commit("lookup_ledger", occurrence=2):
+        jobs.fetch_details_live(spark, folder, out, daily_limit=5, service=service)
+    for daily_limit in (5, 7, 7):
+        jobs.fetch_details_live(spark, folder, out, daily_limit=daily_limit, service=service)
+        assert len((tmp_path / "calls").read_text().split()) == daily_limit
+
+
+def test_films_on_show_are_fetched_first_and_reach_later_jobs_in_another_folder(spark, tmp_path, out):
+    ids = [(f"tt{number:07}", f"Film {number}") for number in range(30)]
+    log = [(1, RUN_TIME, "Film 11"), (1, RUN_TIME, "Film 22"), (2, RUN_TIME, "Film 22")]
+    folder = deliver_films(tmp_path / "data", {}, title_ids=ids, showing_log=log)
+    service = counting_service(tmp_path / "calls")
+    jobs.fetch_details_live(spark, folder, out, daily_limit=2, showing_first=True, service=service)
+    assert (tmp_path / "calls").read_text().split() == ["tt0000022", "tt0000011"]
+    for job in (upsert_movie_records, stream_movie_records):
+        assert_same_rows(job(spark, folder, out).select("title_id"), [("tt0000011",), ("tt0000022",)])
+
+
+def test_the_wait_doubles_without_end_unless_it_is_given_a_ceiling(spark, tmp_path):
+    ledger = [(str(n), "error", RUN_TIME - timedelta(hours=hours), 1) for n in (1, 9, 1200) for hours in range(n)]
+    folder = deliver(tmp_path, title_ids=[row[:1] for row in ledger], lookup_ledger=ledger, movie_records=[])
+    for ceiling, waits in ((None, (1, 256, None)), (30, (1, 30, 30))):
+        schedule = jobs.retry_schedule(spark, folder, RUN_TIME + timedelta(days=1), ceiling)
+        expected = [(wait and RUN_TIME + timedelta(days=wait), wait == 1) for wait in waits]
+        assert [row[-2:] for row in schedule.orderBy("n_attempts").collect()] == expected
+
+
+@pytest.mark.parametrize("table, occurrence", [("lookup_journal", 1), ("movie_records", 2)])
+def test_a_day_goes_to_the_films_on_show_once_however_often_it_is_run(spark, tmp_path, out, table, occurrence):
+    day, evening = date(2024, 3, 20), datetime(2024, 3, 19, 23)
+    failures = {"tt0000003": (1, 1.1), "tt0000005": (0, 1)}
+    folder = deliver_films(
+        tmp_path / "data",
+        {1: '{"userRating": "9.0"}', 2: "{cut off", 3: '{"userRating": 6.50}', 4: "{}", 5: "{}"},
+        movie_records=[{"record_no": n, "titleid": f"tt{n:07}", "userrating": "5.0"} for n in (1, 2)],
+        lookup_ledger=[(name, "error", evening - timedelta(ago), 7) for name, agos in failures.items() for ago in agos],
+        showing_log=[(10 + cinema, evening, f"film {film}") for cinema in range(3) for film in range(1, cinema + 2)],
+    )
+    with stop_at_commit(table, occurrence, after=True):
+        jobs.enrich_showing_films(spark, folder, out, daily_limit=3)
+    for run_day in (None, day):
+        assert_same_rows(
+            jobs.enrich_showing_films(spark, folder, out, run_day, daily_limit=3),
+            [
+                ("tt0000001", "stale", 4, "stored", "9.0"),
+                ("tt0000002", "stale", 3, "unparsable", None),
+                ("tt0000003", "retry", 2, "stored", "6.50"),
+                ("tt0000004", "new", 1, "deferred", None),
+            ],
+        )
+    ratings = typed_movies(spark, out).select("title_id", "rating")
+    assert_same_rows(ratings, [("tt0000001", 9.0), ("tt0000002", 5.0), ("tt0000003", 6.5)])
+    assert table_rows(spark, out, "movie_records").count() == 4
+    assert tuple(max(jobs.lookup_usage_daily(spark, out, 3).collect())) == (7, day, 3, 3, 2, 0, 0)

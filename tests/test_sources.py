@@ -112,11 +112,11 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     assert Path(saved.folder.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse():
+    conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    session = Mock(conf=conf, **{"sparkContext.getCheckpointDir.return_value": None})
+    assert scratch.shared_folder(session) == "hdfs:///warehouse"
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_any_text_survives_gzip_files(spark, out):
@@ -162,6 +162,13 @@ def test_calls_are_paced_within_a_lane_and_overlap_between_lanes(spark):
     assert_same_rows(answers, rows)
 
 
+def test_slow_hosts_do_not_hold_each_other_up(spark):
+    requests = frame(spark, "lane int, number int", [(lane, 1) for lane in range(80)])
+    answers = web.paced_calls(requests, "lane", "number", lambda request: (time.sleep(3), None), 0).collect()
+    starts = [row.called_at for row in answers]
+    assert (max(starts) - min(starts)).total_seconds() < 9
+
+
 def test_an_overloaded_server_gets_a_longer_pause(spark):
     requests = frame(spark, "lane int, number int", [(1, 1), (1, 2)])
     first, second = sorted(web.paced_calls(requests, "lane", "number", lambda request: (429, ""), 0.05).collect())
