@@ -3,49 +3,113 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.binding import let
 from reelmill.functions.text import WHITE_SPACE
-from reelmill.operators.joins import skew_join
+from reelmill.operators.edit_distance import nearest_within_two_edits
+from reelmill.operators.joins import salted_join, skew_join, stack
 from reelmill.operators.picking import first_per_key
-from reelmill.plans.matching.titles import likeliest_ids
+from reelmill.plans.matching.titles import catalogue_keys, ids_titled, likeliest_first, names_titled
 from reelmill.sources.scratch import materialize
 
 # What cinemas put before or behind a lower-cased title to describe the screening rather than the film.
 LEADING_NOTE = r"\A(?:sneak preview|preview|premiere): "
-TRAILING_NOTES = r"(?: \([^()]*\)| - (?:matinee|late night)| (?:2d|3d|imax))++\z"
+TRAILING_NOTE = r" \([^()]*+\)| - (?:matinee|late night)| (?:2d|3d|imax)"
+
+# What tells a sequel from its predecessor, and so is never taken for a typo.
+NUMBERING = r"[0-9]+|(?<= )[ivx]+\z"
+LETTERS_PER_TYPO = 5
 
 FILM_FACTS = ("release_year", "minutes", "genres", "rating", "votes")
 
 
-def without_screening_notes(key: Column | str) -> Column:
-    """A title key without notes such as "(OV)" or "Preview:", and with its inner spacing tidied."""
-    visible = F.replace(key, F.lit("\N{ZERO WIDTH SPACE}"))
-    tidy = F.trim(F.regexp_replace(visible, f"[{WHITE_SPACE}]+", " "))
-    return F.regexp_replace(tidy, f"{LEADING_NOTE}|{TRAILING_NOTES}", "")
-
-
-def _resolved_titles(listings: DataFrame, ids: DataFrame, kinds: DataFrame) -> DataFrame:
-    """The likeliest id per listed key. Notes are taken off only if no film is called exactly that."""
-    listed = listings.select(F.col("title_key").alias("listed_key")).distinct()
-    spellings = F.array("listed_key", without_screening_notes("listed_key"))
-    readings = materialize(listed.select("listed_key", F.posexplode(spellings).alias("level", "title_key")))
-    matches = skew_join(readings, likeliest_ids(readings, ids, kinds), ["title_key"])
-    return first_per_key(matches, ["listed_key"], ["level"]).select(
-        F.col("listed_key").alias("title_key"),
-        F.when(F.col("level") == 0, "exact").otherwise("without_notes").alias("matched_by"),
-        "title_id",
-        "n_candidates",
+def readings(key: Column) -> Column:
+    """What a listed key may stand for: itself, and its tidied form with the notes taken off one at a time.
+
+    Each reading is a ``title_key`` and the ``year``, if any, that the notes taken off it state.
+    """
+
+    def reading(title: Column, taken_off: Column) -> Column:
+        year = F.regexp_extract(taken_off, r"\(([0-9]{4})\)", 1).try_cast("int")
+        return F.struct(title.alias("title_key"), year.alias("year"))
+
+    def shortened(title: Column) -> Column:
+        def without(suffix: Column) -> Column:
+            return reading(F.left(title, F.length(title) - F.length(suffix)), suffix)
+
+        def suffixes(notes: Column) -> Column:
+            return F.transform(notes, lambda _, place: F.array_join(F.slice(notes, place + 1, F.size(notes)), ""))
+
+        found = F.regexp_extract_all(F.regexp_extract(title, rf"(?:{TRAILING_NOTE})++\z", 0), F.lit(TRAILING_NOTE), 0)
+        return F.transform(let(F.array_append(found, ""), suffixes), without)
+
+    tidy = F.trim(F.regexp_replace(F.replace(key, F.lit("\N{ZERO WIDTH SPACE}")), f"[{WHITE_SPACE}]+", " "))
+    titles = F.array(tidy, F.regexp_replace(tidy, LEADING_NOTE, ""))
+    return F.array_union(F.array(reading(key, F.lit(""))), F.flatten(F.transform(titles, shortened)))
+
+
+def _hints(year: Column, region: Column) -> Column:
+    """What can single out some namesakes, strongest first: a year, the region that uses a name, or nothing."""
+    return F.array_compact(F.array(F.concat(F.lit("year "), year), F.concat(F.lit("region "), region), F.lit("any")))
+
+
+def _best_matches(sought: DataFrame, names: DataFrame, traits: DataFrame) -> DataFrame:
+    """Per listing, the likeliest id for its longest reading that has a name; catalogue titles before local ones.
+
+    Namesakes are reduced to one per hint before they meet the listings, so a generic title multiplies nothing.
+    """
+    described = skew_join(names, traits, ["title_id"], "left")
+    hinted = described.withColumn("hint", F.explode(_hints(F.col("known_year"), F.col("region_code"))))
+    choices = (
+        hinted.drop("region_code")
+        .distinct()
+        .groupBy("title_key", "is_local", "hint")
+        .agg(F.min(likeliest_first())["title_id"].alias("title_id"), F.count("*").alias("n_candidates"))
     )
+    asked = sought.select("*", F.posexplode(_hints(F.col("year"), F.col("listing.region_code"))).alias("rank", "hint"))
+    matches = skew_join(asked, choices, ["title_key", "hint"])
+    order = [-F.length("title_key"), F.col("title_key") != F.col("listing.key"), "is_local", "rank", "title_key"]
+    return first_per_key(matches, ["listing"], order)
+
+
+def _corrected(unmatched: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each listing's barest reading, respelt as the nearest catalogue title if a typo explains the difference."""
+    barest = materialize(first_per_key(unmatched, ["listing"], [F.length("title_key"), "title_key"]))
+    texts = (materialize(keys.select("title_key").distinct().toDF("text")) for keys in (barest, catalogue_keys(ids)))
+    numbers, other_numbers = (F.regexp_extract_all(side, F.lit(NUMBERING), 0) for side in ("query", "entry"))
+    is_typo = (F.col("distance") * LETTERS_PER_TYPO <= F.length("entry")) & (numbers == other_numbers)
+    nearest = nearest_within_two_edits(*texts).filter(is_typo).withColumnRenamed("query", "title_key")
+    respelt = skew_join(barest, nearest, ["title_key"]).select("listing", F.col("entry").alias("title_key"), "year")
+    return materialize(respelt)
+
+
+def _resolved(listed: DataFrame, ids: DataFrame, dumps: DataFrame, traits: DataFrame) -> DataFrame:
+    """The ``title_id`` of each distinct listing that has one, and how it was found."""
+    sought = materialize(listed.select("listing", F.inline(readings(F.col("listing.key")))).filter("title_key != ''"))
+    titles = {"is_local": F.lit(False), "region_code": F.lit(None).cast("string")}
+    local = names_titled(dumps, sought).select("title_key", F.col("titleid").alias("title_id"), "region_code")
+    names = stack(ids_titled(ids, sought).withColumns(titles), local.withColumn("is_local", F.lit(True)))
+    named = materialize(_best_matches(sought, names, traits))
+    corrected = _corrected(sought.join(named, "listing", "left_anti"), ids)
+    guessed = _best_matches(corrected, ids_titled(ids, corrected).withColumns(titles), traits)
+    is_whole = F.col("title_key") == F.col("listing.key")
+    level = F.when(F.col("is_local"), "local_name").when(is_whole, "exact").otherwise("without_notes")
+    resolved = stack(named.withColumn("matched_by", level), guessed.withColumn("matched_by", F.lit("typo")))
+    return resolved.select("listing", "matched_by", "title_id", "n_candidates")
 
 
 def programme_guide(
-    listings: DataFrame, cinemas: DataFrame, ids: DataFrame, kinds: DataFrame, typed_films: DataFrame
+    listings: DataFrame, cinemas: DataFrame, ids: DataFrame, dumps: DataFrame, kinds: DataFrame, typed_films: DataFrame
 ) -> DataFrame:
     """Each distinct (cinema, key) listing with its cinema, its film and the film's facts, as far as known."""
-    resolved = _resolved_titles(listings, ids, kinds)
-    described = skew_join(resolved, typed_films.select("title_id", *FILM_FACTS), ["title_id"], "left")
-    placed = skew_join(listings, cinemas, ["cinema_id"], "left")
+    listing = F.struct(F.col("title_key").alias("key"), "region_code")
+    placed = materialize(skew_join(listings, cinemas, ["cinema_id"], "left").withColumn("listing", listing))
+    films = materialize(typed_films.select("title_id", *FILM_FACTS))
+    known_year = F.coalesce("start_year", "release_year").alias("known_year")
+    traits = kinds.join(films, "title_id", "full").select(*kinds.columns, known_year)
+    resolved = _resolved(placed.select("listing").distinct(), ids, dumps, traits)
+    described = materialize(skew_join(resolved, films, ["title_id"], "left"))
     return (
-        skew_join(placed, described, ["title_key"], "left")
+        salted_join(placed, described, ["listing"], ["cinema_id"], "left")
         .fillna({"matched_by": "none", "n_candidates": 0})
-        .select("cinema_id", "cinema_name", "city", *resolved.columns, *FILM_FACTS)
+        .select("cinema_id", "cinema_name", "city", "title_key", "matched_by", "title_id", "n_candidates", *FILM_FACTS)
     )

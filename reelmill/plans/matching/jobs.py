@@ -30,14 +30,15 @@ def now_playing_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
 def now_playing_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each title in a cinema's latest scrape: which film it is, its year, length, genres and rating.
 
-    Cinemas add notes such as "(OV)" or "3D" that defeat an exact match. ``matched_by`` is exact, without_notes
-    or none; among namesakes the choice is that of ``resolve_listing_film``.
+    Cinemas add notes such as "(OV)" or "3D", use local names and make typos. The longest reading of a title that is
+    some film's name counts; ``matched_by`` is exact, without_notes, local_name, typo or none. Among namesakes, those of
+    a stated year come first, then those named so in the cinema's region; ``n_candidates`` counts the ones that are
+    left, and the choice among them is that of ``resolve_listing_film``.
     """
-    log, cinemas, ids, kinds, movies = read_inputs(
-        spark, data_dir, "showing_log", "cinemas", "title_ids", "title_kinds", "movie_records"
+    log, cinemas, ids, dumps, kinds, movies = read_inputs(
+        spark, data_dir, "showing_log", "cinemas", "title_ids", "title_akas", "title_kinds", "movie_records"
     )
-    listings = materialize(current_listings(log))
-    return guide.programme_guide(listings, cinemas, ids, kinds, typed(current_films(movies)))
+    return guide.programme_guide(current_listings(log), cinemas, ids, dumps, kinds, typed(current_films(movies)))
 
 
 def best_rated_per_city(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:

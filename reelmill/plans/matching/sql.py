@@ -1,6 +1,5 @@
 """What the matching jobs return, in DuckDB SQL."""
 
-from reelmill.plans.movies.sql import TYPED_MOVIES_SQL
 from reelmill.plans.shared_sql import (
     CATALOGUE,
     FILMS,
@@ -9,7 +8,6 @@ from reelmill.plans.shared_sql import (
     NEWEST_REPLY,
     OBSERVATIONS,
     ON_SHOW,
-    SPACE,
     VALID_ID,
     key,
 )
@@ -71,27 +69,3 @@ known AS (
 SELECT title_key, show_date, count(rating) AS n_rated, max(rating) AS best_rating
 FROM shown LEFT JOIN known USING (title_key, show_date) GROUP BY ALL
 """
-
-NOW_PLAYING_GUIDE_SQL = rf"""
-WITH {ON_SHOW}, {CATALOGUE},
-spelt AS (
-    SELECT cinema_id, title_key AS listed_key,
-        title_key.replace(chr(8203), '').regexp_replace('{SPACE}+', ' ', 'g').trim(' ')
-            .regexp_replace('^(sneak preview|preview|premiere): ', '')
-            .regexp_replace('( \([^()]*\)| - matinee| - late night| 2d| 3d| imax)+$', '') AS plain_key
-    FROM on_show),
-chosen AS (
-    SELECT title_key, title_id, count(*) OVER (PARTITION BY title_key) AS n_candidates
-    FROM catalogue LEFT JOIN title_kinds USING (title_id)
-    QUALIFY row_number() OVER (
-        PARTITION BY title_key ORDER BY kind IS DISTINCT FROM 'movie', start_year DESC NULLS LAST, title_id) = 1),
-sought AS (
-    SELECT *, CASE WHEN listed_key IN (SELECT title_key FROM chosen) THEN listed_key ELSE plain_key END AS title_key
-    FROM spelt)
-SELECT cinema_id, cinema_name, city, listed_key AS title_key,
-    CASE WHEN title_id IS NULL THEN 'none' WHEN sought.title_key = listed_key THEN 'exact' ELSE 'without_notes' END
-        AS matched_by,
-    title_id, coalesce(n_candidates, 0) AS n_candidates, release_year, minutes, genres, rating, votes
-FROM sought LEFT JOIN cinemas USING (cinema_id) LEFT JOIN chosen USING (title_key)
-LEFT JOIN ({TYPED_MOVIES_SQL}) USING (title_id)
-"""

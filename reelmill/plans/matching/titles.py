@@ -11,7 +11,7 @@ from reelmill.functions.ids import is_title_id
 from reelmill.functions.text import NULL_MARK
 from reelmill.operators.columns import with_title_key
 from reelmill.operators.edit_distance import nearest_within_two_edits
-from reelmill.operators.joins import skew_join, stack
+from reelmill.operators.joins import salted_join, skew_join, stack
 from reelmill.operators.trigram_join import similar_texts
 from reelmill.plans.dumps.cleaning import is_original
 from reelmill.plans.listings.programmes import listed_keys
@@ -26,27 +26,26 @@ def catalogue_keys(ids: DataFrame) -> DataFrame:
 def ids_titled(ids: DataFrame, listings: DataFrame) -> DataFrame:
     """The distinct pairs of id and title key for the keys that occur in ``listings``."""
     keys = listings.select("title_key").distinct()
-    return skew_join(catalogue_keys(ids), keys, ["title_key"], "left_semi")
+    return salted_join(catalogue_keys(ids), keys, ["title_key"], ["title_id"], "left_semi")
 
 
 def exact_matches(log: DataFrame, ids: DataFrame) -> DataFrame:
     """Every id that carries a listed title, with how widely and how recently the title was listed."""
-    return skew_join(catalogue_keys(ids), listed_keys(log), ["title_key"])
+    return salted_join(catalogue_keys(ids), listed_keys(log), ["title_key"], ["title_id"])
+
+
+def likeliest_first() -> Column:
+    """The order of namesakes, with their kinds, by how likely a cinema means them: a movie, then the most recent."""
+    year = F.col("start_year")
+    return F.struct(~F.col("kind").eqNullSafe("movie"), year.isNull(), -year.cast("bigint"), "title_id", "start_year")
 
 
 def likeliest_ids(listings: DataFrame, ids: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Per matched title key, the namesake that a cinema most likely means: a movie, then the most recent."""
-    preference = F.struct(
-        ~F.col("kind").eqNullSafe("movie"),
-        F.col("start_year").isNull(),
-        -F.col("start_year").cast("bigint"),
-        "title_id",
-        "start_year",
-    )
+    """Per matched title key, the namesake that a cinema most likely means."""
     return (
         skew_join(ids_titled(ids, listings), kinds, ["title_id"], "left")
         .groupBy("title_key")
-        .agg(F.min(preference).alias("best"), F.count("*").alias("n_candidates"))
+        .agg(F.min(likeliest_first()).alias("best"), F.count("*").alias("n_candidates"))
         .select("title_key", "best.title_id", "n_candidates", "best.start_year")
     )
 
@@ -66,12 +65,17 @@ def _level(name: str, title_id: Column) -> Column:
     return F.when(n_ids > 0, found)
 
 
+def names_titled(dumps: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each distinct (key, ``titleid``, region) of the dumps with a listed key, and whether it ever ``is_original``."""
+    names = with_title_key(dumps.filter((F.col("title") != NULL_MARK) & is_title_id("titleid")))
+    uses = names.groupBy("title_key", "titleid", "region_code").agg(F.bool_or(is_original()).alias("is_original"))
+    return salted_join(uses, listings.select("title_key").distinct(), ["title_key"], ["titleid"], "left_semi")
+
+
 def local_matches(log: DataFrame, cinemas: DataFrame, dumps: DataFrame) -> DataFrame:
     """Per cinema and listed title: the ids named so in its region, or else originally, or else anywhere."""
     listed = materialize(with_title_key(log).select("cinema_id", "title_key").distinct())
-    names = with_title_key(dumps.filter((F.col("title") != NULL_MARK) & is_title_id("titleid")))
-    all_uses = names.groupBy("title_key", "titleid", "region_code").agg(F.bool_or(is_original()).alias("is_original"))
-    uses = materialize(skew_join(all_uses, listed.select("title_key").distinct(), ["title_key"], "left_semi"))
+    uses = materialize(names_titled(dumps, listed))
     title_id = F.col("titleid")
     regional = uses.groupBy("title_key", "region_code").agg(_level("region", title_id).alias("regional"))
     original_id = F.when(F.col("is_original"), title_id)
