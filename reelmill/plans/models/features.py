@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import film_values
 from reelmill.functions.ids import is_title_id
-from reelmill.functions.masks import all_bits, bit_mask
 from reelmill.functions.text import NULL_MARK, comma_list, without_marks, words
 from reelmill.operators.columns import with_costly_column
-from reelmill.operators.joins import skew_join
+from reelmill.operators.joins import salted_join, skew_join
 from reelmill.plans.dumps.cleaning import first_sightings, is_original, original_titles
 
 # Typical values and spreads, which put years and runtimes on about the scale of the other features.
 USUAL_YEAR, YEAR_SPREAD = 2005, 20
 USUAL_MINUTES, MINUTES_SPREAD = 100, 25
 
+# The relative error of a distinct count, which the model sees only through its logarithm.
+COUNT_ERROR = 0.15
+
 # How many letters make the head or the tail of a word.
 END_LETTERS = 4
 
@@ -54,8 +56,9 @@ def _name_overlap(labels: DataFrame, dumps: DataFrame) -> DataFrame:
     A title is compared with the pooled clues of all the id's names, not with each name, so an id with
     very many names and very many labels costs their sum rather than their product.
     """
-    names = dumps.select(F.col("titleid").alias("title_id"), "title").filter(F.col("title") != NULL_MARK)
-    names = skew_join(names.distinct(), labels.select("title_id").distinct(), ["title_id"], "left_semi")
+    names = dumps.select(F.col("titleid").alias("title_id"), "title", "row_no").filter(F.col("title") != NULL_MARK)
+    labelled = labels.select("title_id").distinct()
+    names = salted_join(names, labelled, ["title_id"], ["row_no"], "left_semi").drop("row_no").distinct()
     offered = _clues(names).groupBy("clue").agg(F.max("is_first").alias("opens"), F.max("is_last").alias("closes"))
     sought = _clues(labels.select("label_id", "title_id", F.col("listing_title").alias("title")))
     sort = F.col("sort")
@@ -103,22 +106,24 @@ def listing_pairs(labels: DataFrame, dumps: DataFrame, kinds: DataFrame) -> Data
 def id_traits(dumps: DataFrame) -> DataFrame:
     """Per valid id: how widely it was released, the types of its names, and the words of its original title.
 
-    The values of a column are hashed to the bits of a mask. That needs one shuffle of one small row per id,
-    even for a serial with millions of names.
+    Distinct values are counted by mergeable sketches. That needs one shuffle of one small row per id, even for a
+    serial with millions of names.
     """
-    masked = ("title", "region_code", "lang_code", "types")
-    masks = [bit_mask(F.hash(name), without_marks(name).isNotNull()).alias(f"{name}_mask") for name in masked]
+    counted = ("title", "region_code", "lang_code", "types")
     releases = (
         dumps.filter(is_title_id("titleid"))
         .groupBy(F.col("titleid").alias("title_id"))
-        .agg(*masks, (F.count_if(is_original()) / F.count("*")).alias("original_share"))
+        .agg(
+            *(F.approx_count_distinct(without_marks(name), COUNT_ERROR).alias(f"n_{name}") for name in counted),
+            (F.count_if(is_original()) / F.count("*")).alias("original_share"),
+            F.collect_set(without_marks("types")).alias("name_types"),
+        )
     )
-    varieties = [F.log1p(F.bit_count(f"{name}_mask")) for name in masked]
-    type_bits = F.filter(all_bits(), lambda bit: F.getbit("types_mask", bit) == 1)
+    varieties = [F.log1p(f"n_{name}") for name in counted]
     return releases.join(first_sightings(original_titles(dumps)), "title_id", "left").select(
         "title_id",
         _numbers(*varieties, F.col("original_share"), F.log1p(F.length("title"))),
-        type_bits.cast("array<string>").alias("name_types"),
+        "name_types",
         words(F.regexp_replace("title", "[0-9]+", "0")).alias("title_words"),
     )
 

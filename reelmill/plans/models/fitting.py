@@ -5,6 +5,7 @@ grouping and joining instead, which leaves the model a dozen numbers per example
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -21,9 +22,16 @@ FOLDS = 5
 # A token's effect is damped as if this many more examples with an average label had the token.
 TOKEN_PRIOR = 3
 RIDGE_PENALTY = 1e-4
-MAX_ITERATIONS = 20
 # Every iteration is a pass over all examples, so training stops once the loss moves by less than this share.
 TOLERANCE = 1e-4
+UNTIL_CONVERGED = 2**31 - 1
+
+
+class Estimates(NamedTuple):
+    """What a model makes of the examples that it has not seen, and the ``iterations`` that its training took."""
+
+    rows: DataFrame
+    iterations: int
 
 
 def is_held_out() -> Column:
@@ -61,28 +69,29 @@ def _predict_unseen(
     learner: Estimator,
     link: Callable[[Column], Column],
     blind_guess: float,
-) -> DataFrame:
+) -> Estimates:
     target = F.when(~is_held_out(), F.col(label).cast("double"))
     saved = save(examples.withColumn("target", target), mean=F.avg("target"), varies=F.min("target") < F.max("target"))
     mean, is_unseen = saved.figures["mean"], F.col("target").isNull()
     if not saved.figures["varies"]:
         constant = F.lit(blind_guess if mean is None else mean)
-        return saved.rows.filter(is_unseen).select(key, label, constant.alias("estimate"))
+        return Estimates(saved.rows.filter(is_unseen).select(key, label, constant.alias("estimate")), 0)
     rows = materialize(_with_token_effects(saved.rows, key, bags, mean))
     model = learner.fit(rows.filter(~is_unseen).select("target", array_to_vector("numbers")).toDF("label", "features"))
     terms = [F.col("numbers")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist())]
-    return rows.filter(is_unseen).select(key, label, link(sum(terms, F.lit(model.intercept))).alias("estimate"))
+    estimate = link(sum(terms, F.lit(model.intercept))).alias("estimate")
+    return Estimates(rows.filter(is_unseen).select(key, label, estimate), model.summary.totalIterations)
 
 
-def classify_unseen(examples: DataFrame, key: str, label: str, bags: Sequence[str]) -> DataFrame:
+def classify_unseen(examples: DataFrame, key: str, label: str, bags: Sequence[str]) -> Estimates:
     """Key and label of the held-out and unlabelled examples, with the ``estimate`` that the label is true."""
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=RIDGE_PENALTY)
+    learner = LogisticRegression(maxIter=UNTIL_CONVERGED, tol=TOLERANCE, regParam=RIDGE_PENALTY)
     return _predict_unseen(examples, key, label, bags, learner, lambda margin: 1 / (1 + F.exp(-margin)), 0.5)
 
 
 def regress_unseen(
     examples: DataFrame, key: str, label: str, bags: Sequence[str], low: float, high: float
-) -> DataFrame:
+) -> Estimates:
     """Key and label of the held-out and unlabelled examples, with an ``estimate`` from ``low`` to ``high``."""
 
     def bounded(value: Column) -> Column:

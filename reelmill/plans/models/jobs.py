@@ -19,11 +19,12 @@ def learn_listing_match(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     workspace = Workspace(spark, data_dir, out_dir)
     pairs = features.listing_pairs(*map(workspace.read, ("match_labels", "title_akas", "title_kinds")))
-    scored = classify_unseen(pairs, "label_id", "is_match", features.PAIR_BAGS).withColumnRenamed("estimate", "score")
+    estimated, iterations = classify_unseen(pairs, "label_id", "is_match", features.PAIR_BAGS)
+    scored = estimated.withColumnRenamed("estimate", "score")
     scores = workspace.publish("listing_match_scores", scored.withColumn("predicted", F.col("score") >= 0.5))
     is_right = (F.col("predicted") == F.col("is_match")).cast("int")
     quality = scores.agg(F.count("is_match").alias("n_held_out"), F.avg(is_right).alias("accuracy"))
-    workspace.report("learn_listing_match", **quality.first().asDict())
+    workspace.report("learn_listing_match", iterations=iterations, **quality.first().asDict())
     return scores
 
 
@@ -35,9 +36,10 @@ def learn_movie_kind(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace(spark, data_dir, out_dir)
     labels = workspace.read("title_kinds").select("title_id", (F.lower("kind") == "movie").alias("is_movie"))
     ids = features.id_traits(workspace.read("title_akas")).join(labels, "title_id", "left")
-    scored = classify_unseen(ids, "title_id", "is_movie", features.ID_BAGS).withColumnRenamed("estimate", "score")
-    scores = workspace.publish("movie_kind_scores", scored)
-    workspace.report("learn_movie_kind", area_under_roc=ranking_quality(scores, "title_id", "is_movie", "score"))
+    estimated, iterations = classify_unseen(ids, "title_id", "is_movie", features.ID_BAGS)
+    scores = workspace.publish("movie_kind_scores", estimated.withColumnRenamed("estimate", "score"))
+    area = ranking_quality(scores, "title_id", "is_movie", "score")
+    workspace.report("learn_movie_kind", iterations=iterations, area_under_roc=area)
     return scores
 
 
@@ -48,7 +50,7 @@ def learn_missing_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     workspace = Workspace(spark, data_dir, out_dir)
     films = features.film_traits(current_films(workspace.read("movie_records")))
-    estimated = regress_unseen(films, "title_id", "rating", features.FILM_BAGS, 0.0, 10.0)
+    estimated = regress_unseen(films, "title_id", "rating", features.FILM_BAGS, 0.0, 10.0).rows
     ratings = workspace.publish("predicted_ratings", estimated.withColumnRenamed("estimate", "predicted"))
     quality = ratings.agg(
         F.count("rating").alias("n_held_out"),

@@ -5,9 +5,9 @@ from hashlib import md5
 import numpy as np
 import pytest
 
-from reelmill.plans.models import jobs
+from reelmill.plans.models import features, jobs
 from reelmill.plans.shared_sql import FILMS, VALID_ID
-from tests.support import assert_same_rows, deliver, load, reports, run_sql
+from tests.support import assert_same_rows, deliver, frame, load, reports, run_sql
 
 
 def held_out(title_id: str) -> bool:
@@ -24,6 +24,7 @@ def test_listing_match(spark, data, sample, out):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     accuracy = np.mean([row.predicted == row.is_match for row in scored if row.is_match is not None])
     assert reports(out, "learn_listing_match")[0]["accuracy"] == pytest.approx(accuracy)
+    assert reports(out, "learn_listing_match")[0]["iterations"] > 0
     assert accuracy >= 0.8 or data != sample
 
 
@@ -39,6 +40,12 @@ def test_movie_kind(spark, data, sample, out):
     assert area >= 0.8 or data != sample
 
 
+def test_counts_of_names_do_not_saturate(spark):
+    rows = [{"titleid": "tt0000001", "title": str(number), "types": f"type {number % 90}"} for number in range(5000)]
+    (traits,) = features.id_traits(frame(spark, "title_akas", rows)).collect()
+    assert np.expm1(traits.numbers[0]) == pytest.approx(5000, rel=0.4) and len(traits.name_types) == 90
+
+
 def test_missing_ratings(spark, data, sample, out):
     films = run_sql(data, f"WITH {FILMS} SELECT title_id, rating FROM films").to_pylist()
     predicted = jobs.learn_missing_ratings(spark, data, out).collect()
