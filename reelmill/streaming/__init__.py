@@ -1,5 +1,6 @@
 """Jobs that follow input folders as files land in them.
 
 Rows may arrive days late and every one of them has to count, so no watermark can ever release state. What a
-job must remember is therefore kept in tables, and a batch joins only the keys or days that it touches.
+job must remember is therefore kept in tables, partitioned by day or by a bucket of the key. A batch reads and
+replaces only the partitions that it touches.
 """

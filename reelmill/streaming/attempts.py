@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import time_slot
+from reelmill.functions.times import moment, time_slot
 from reelmill.operators.joins import stack
 from reelmill.operators.picking import top_per_key
 from reelmill.plans.lookups.ledger import lookup_date
+from reelmill.sources.table import Table
+from reelmill.streaming.running import PARTITION, Batch, day_before
 
 ACCOUNT_DAY = ["account_id", "lookup_date"]
 USAGE_SCHEMA = (
@@ -16,23 +18,26 @@ USAGE_SCHEMA = (
     "remaining bigint, exhausted_at timestamp_ntz"
 )
 
-RUN_KEY = ["account_id", "started_at"]
 RUN_SCHEMA = "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_attempts bigint, n_stored bigint"
 RUN_GAP = timedelta(seconds=60)
 
 
-def add_to_usage(usage: DataFrame, attempts: DataFrame, daily_limit: int) -> DataFrame:
-    """The usage rows of the attempts' days, with the attempts counted in.
+def usage_of(attempts: DataFrame, daily_limit: int) -> DataFrame:
+    """Distinct attempts as rows for ``merge_usage``: a count per account and day, and its first times."""
+    dated = attempts.select("account_id", lookup_date(), "looked_up_at")
+    counts = dated.groupBy(*ACCOUNT_DAY).agg(F.count("*").alias("n_attempts"))
+    firsts = top_per_key(dated, ACCOUNT_DAY, ["looked_up_at"], daily_limit)
+    return stack(counts, firsts.select(*ACCOUNT_DAY, F.array("looked_up_at").alias("earliest")))
+
+
+def merge_usage(usage: DataFrame, daily_limit: int) -> DataFrame:
+    """One usage row per account and day.
 
     A row keeps only the day's ``earliest`` times, as many as the limit: a late attempt can move the
     moment of exhaustion forward among them, and no later time can ever matter.
     """
-    dated = attempts.select("account_id", lookup_date(), "looked_up_at")
-    counts = dated.groupBy(*ACCOUNT_DAY).agg(F.count("*").alias("n_attempts"))
-    firsts = top_per_key(dated, ACCOUNT_DAY, ["looked_up_at"], daily_limit)
     return (
-        stack(usage, counts, firsts.select(*ACCOUNT_DAY, F.array("looked_up_at").alias("earliest")))
-        .groupBy(*ACCOUNT_DAY)
+        usage.groupBy(*ACCOUNT_DAY)
         .agg(
             F.sum("n_attempts").alias("n_attempts"),
             F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, daily_limit).alias("earliest"),
@@ -42,38 +47,44 @@ def add_to_usage(usage: DataFrame, attempts: DataFrame, daily_limit: int) -> Dat
     )
 
 
-def add_to_runs(runs: DataFrame, attempts: DataFrame, gap: timedelta) -> DataFrame:
-    """The runs that the attempts start, extend or join. A run that another absorbed comes with 0 attempts.
-
-    Attempts within one slot as long as the gap always share a run, so they are summed first. The window
-    over an account then holds no more than a row or two per such slot, however busy the account is.
-    """
-    pieces = attempts.groupBy("account_id", time_slot("looked_up_at", gap).alias("slot")).agg(
+def run_pieces(attempts: DataFrame) -> DataFrame:
+    """Distinct attempts as short runs. Those within one slot as long as the gap always share a run."""
+    pieces = attempts.groupBy("account_id", time_slot("looked_up_at", RUN_GAP).alias("slot")).agg(
         F.min("looked_up_at").alias("started_at"),
         F.max("looked_up_at").alias("ended_at"),
         F.count("*").alias("n_attempts"),
         F.count_if(F.col("status") == "stored").alias("n_stored"),
     )
+    return pieces.drop("slot")
+
+
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """Join the runs of an account that lie within the gap of each other.
+
+    The window holds at most two rows per slot of the days at hand, however busy the account is.
+    """
     in_order = Window.partitionBy("account_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    own_start, is_new = F.col("started_at"), F.col("slot").isNotNull()
-    placed = (
-        stack(runs.filter("n_attempts > 0"), pieces)
-        .withColumn("opens", F.when(own_start - reached <= F.lit(gap), None).otherwise(own_start))
-        .withColumn("run_start", F.max("opens").over(in_order))
-    )
-    # A stored run also reports to its old start, so that this row is emptied if the start has moved.
-    starts = F.array_distinct(F.array_compact(F.array("run_start", F.when(~is_new, own_start))))
-    belongs = F.col("start") == F.col("run_start")
+    own_start = F.col("started_at")
     return (
-        placed.withColumn("start", F.explode(starts))
-        .groupBy("account_id", F.col("start").alias("started_at"))
+        runs.withColumn("opens", F.when(own_start - reached <= F.lit(RUN_GAP), None).otherwise(own_start))
+        .withColumn("started_at", F.max("opens").over(in_order))
+        .groupBy("account_id", "started_at")
         .agg(
             F.max("ended_at").alias("ended_at"),
-            F.sum(F.when(belongs, F.col("n_attempts")).otherwise(0)).alias("n_attempts"),
-            F.sum(F.when(belongs, F.col("n_stored")).otherwise(0)).alias("n_stored"),
-            F.bool_or(is_new | ~belongs).alias("is_changed"),
+            F.sum("n_attempts").alias("n_attempts"),
+            F.sum("n_stored").alias("n_stored"),
         )
-        .filter("is_changed")
-        .drop("is_changed")
     )
+
+
+def days_within_reach(runs: Table, batch: Batch) -> list[str]:
+    """The batch's days, and those on which a stored run ends that comes within the gap of the batch's times."""
+    if not runs.exists():
+        return list(batch.parts)
+    first, last = batch.rows.agg(F.min("looked_up_at"), F.max("looked_up_at")).first()
+    if first is None:
+        return []
+    later = runs.read(part for part in runs.partitions() if part >= day_before(min(batch.parts)))
+    is_near = (F.col("ended_at") >= moment(first - RUN_GAP)) & (F.col("started_at") <= moment(last + RUN_GAP))
+    return list({*batch.parts, *(str(day) for (day,) in later.filter(is_near).select(PARTITION).distinct().collect())})

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import stack
 from reelmill.plans.replies.reading import field, parse
 
 RATE_SCHEMA = "window_start timestamp_ntz, n_replies bigint, n_failed bigint, failure_rate double"
@@ -25,11 +24,10 @@ def counts_per_window(unseen: DataFrame) -> DataFrame:
     )
 
 
-def add_to_rates(rates: DataFrame, counts: DataFrame) -> DataFrame:
-    """The given windows' rows with new counts added in."""
+def merge_rates(counts: DataFrame) -> DataFrame:
+    """One row per window, with its counts added up and its ``failure_rate``."""
     return (
-        stack(rates, counts)
-        .groupBy("window_start")
+        counts.groupBy("window_start")
         .agg(F.sum("n_replies").alias("n_replies"), F.sum("n_failed").alias("n_failed"))
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_replies"))
     )

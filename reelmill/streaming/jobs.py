@@ -1,31 +1,42 @@
 """Streaming jobs. Each takes the files that it has not read yet, updates its table, and stops.
 
 Run again with the same ``out_dir``, a job carries on where it left off, also after a crash.
-``files_per_batch`` limits the size of a batch and does not change the outcome.
+``files_per_batch`` limits the size of a batch and does not change the outcome. ``buckets`` is the number of
+partitions that a table without days is created with.
 """
 
-import operator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.columns import with_title_key
-from reelmill.operators.joins import new_keys, skew_join
+from reelmill.operators.joins import new_keys, salted_join
 from reelmill.operators.picking import first_per_key, last_per_key
 from reelmill.plans.catalogue.loading import id_table
 from reelmill.plans.dumps.cleaning import first_sightings, original_titles
 from reelmill.plans.listings.pages import PAGE_ORDER, latest_programmes, programme_rows, was_fetched
 from reelmill.plans.lookups.backlog import BACKLOG_TABLES, open_ids
-from reelmill.plans.lookups.ledger import DAILY_LIMIT, lookup_date
+from reelmill.plans.lookups.ledger import DAILY_LIMIT
 from reelmill.plans.matching.titles import catalogue_keys
 from reelmill.plans.replies.reading import MOVIE, REPLY_ORDER, field, parse, quarantine_rows
+from reelmill.sources.scratch import materialize
 from reelmill.sources.workspace import Workspace
 from reelmill.streaming import attempts, failures
-from reelmill.streaming.keyed_table import KeyedTable
-from reelmill.streaming.running import process_distinct, process_landed
+from reelmill.streaming.running import (
+    BUCKETS,
+    PARTITION,
+    Batch,
+    bucket_of,
+    by_day,
+    current_rows,
+    day_before,
+    fold,
+    process_distinct,
+    process_landed,
+)
 
 MOVIE_SCHEMA = "title_id string, fetched_at timestamp_ntz, response_id bigint, fields map<string, string>"
-QUARANTINE_SCHEMA = "response_id bigint, title_id string, fetched_at timestamp_ntz, body string, fault string"
 PROGRAMME_SCHEMA = "cinema_id bigint, page_id bigint, scraped_at timestamp_ntz, title_keys array<string>"
 REQUEST_SCHEMA = "title_id string, first_listed_at timestamp_ntz, cinema_id bigint"
 
@@ -38,85 +49,104 @@ def stream_title_ids(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace(spark, data_dir, out_dir)
     table = id_table(workspace)
 
-    def store(ids: DataFrame, batch: int) -> None:
-        table.append(new_keys(ids, table.read(), "title_id"))
+    def store(batch: Batch) -> None:
+        table.append(new_keys(batch.rows.drop(PARTITION), table.read(), "title_id"))
 
     originals = original_titles(workspace.stream("title_akas"))
-    process_landed(workspace, "stream_title_ids", originals, store, first_sightings)
+    process_landed(
+        workspace, "stream_title_ids", originals, lambda rows: by_day(first_sightings(rows), "first_dump"), store
+    )
     return table.read().dropna(subset="first_dump").select("title_id", "title", "first_dump")
 
 
 def stream_movie_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each movie's newest record in the table ``live_movies``; a late reply never undoes a newer one.
 
     Replies that cannot be parsed are kept in ``live_reply_quarantine``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    movies = KeyedTable(workspace.table("live_movies"), ["title_id"], MOVIE_SCHEMA)
-    quarantine = KeyedTable(workspace.table("live_reply_quarantine"), ["response_id"], QUARANTINE_SCHEMA)
+    movies, quarantine = workspace.table("live_movies"), workspace.table("live_reply_quarantine")
     is_unparsable = F.col("fields").isNull()
     is_movie = (field("TYPE") == MOVIE) & field("TITLEID").isNotNull()
 
-    def store(parsed: DataFrame, batch: int) -> None:
-        quarantine.upsert(quarantine_rows(parsed.filter(is_unparsable)).distinct(), batch)
-        records = parsed.filter(is_movie).select(field("TITLEID").alias("title_id"), *REPLY_ORDER, "fields")
-        movies.upsert_if(last_per_key(records, ["title_id"], REPLY_ORDER), REPLY_ORDER, operator.gt, batch)
+    def condense(parsed: DataFrame) -> DataFrame:
+        named = parsed.withColumn("title_id", F.coalesce(field("TITLEID"), "title_id"))
+        part = F.when(is_movie, bucket_of(movies, "title_id", buckets))
+        return named.withColumns({"body": F.when(is_unparsable, F.col("body")), PARTITION: part})
+
+    def store(batch: Batch) -> None:
+        rejected = by_day(quarantine_rows(batch.rows.filter(is_unparsable)), "fetched_at")
+        days = [str(day) for (day,) in rejected.select(PARTITION).distinct().collect()]
+        fold(quarantine, Batch(batch.number, rejected, days), DataFrame.distinct)
+        records = batch.rows.filter(is_movie).select("title_id", *REPLY_ORDER, "fields", PARTITION)
+        fold(movies, replace(batch, rows=records), lambda rows: last_per_key(rows, ["title_id"], REPLY_ORDER))
 
     replies = parse(workspace.stream("detail_responses", files_per_batch)).filter(is_unparsable | is_movie)
-    process_landed(
-        workspace, "stream_movie_records", replies.withColumn("body", F.when(is_unparsable, F.col("body"))), store
-    )
-    return movies.read().select(
+    process_landed(workspace, "stream_movie_records", replies, condense, store)
+    return current_rows(movies, MOVIE_SCHEMA).select(
         "title_id", "response_id", "fetched_at", field("TITLE").alias("title"), field("USERRATING").alias("rating")
     )
 
 
 def stream_now_playing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep what each cinema shows now in the table ``live_programmes``, from its newest fetched page.
 
     A newer page replaces the whole programme, even with nothing; failed and older fetches change nothing.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    programmes = KeyedTable(workspace.table("live_programmes"), ["cinema_id"], PROGRAMME_SCHEMA)
+    programmes = workspace.table("live_programmes")
+
+    def condense(pages: DataFrame) -> DataFrame:
+        return latest_programmes(pages).select("*", bucket_of(programmes, "cinema_id", buckets))
 
-    def store(latest: DataFrame, batch: int) -> None:
-        programmes.upsert_if(latest, PAGE_ORDER, operator.gt, batch)
+    def store(batch: Batch) -> None:
+        fold(programmes, batch, lambda rows: last_per_key(rows, ["cinema_id"], PAGE_ORDER))
 
-    pages = workspace.stream("cinema_pages", files_per_batch).filter(was_fetched()).drop("url")
-    process_landed(workspace, "stream_now_playing", pages, store, latest_programmes)
-    return programme_rows(programmes.read())
+    fetched = workspace.stream("cinema_pages", files_per_batch).filter(was_fetched()).drop("url")
+    process_landed(workspace, "stream_now_playing", fetched, condense, store)
+    return programme_rows(current_rows(programmes, PROGRAMME_SCHEMA))
 
 
 def stream_lookup_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Queue an id that was never looked up, in ``lookup_requests``, as soon as a cinema lists its title.
 
     An id has one request, naming its earliest listing; a late row may correct that, but adds no second one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    queue = KeyedTable(workspace.table("lookup_requests"), ["title_id"], REQUEST_SCHEMA)
+    queue, order = workspace.table("lookup_requests"), ("first_listed_at", "cinema_id")
     ids, movies, ledger = map(workspace.read, BACKLOG_TABLES)
-    order = ("first_listed_at", "cinema_id")
+    open_keys = materialize(catalogue_keys(ids).join(open_ids(ids, movies, ledger), "title_id"))
+
+    def earliest(rows: DataFrame, key: str = "title_id") -> DataFrame:
+        return first_per_key(rows, [key], order)
 
-    def store(listed: DataFrame, batch: int) -> None:
-        asking = skew_join(catalogue_keys(ids), listed, ["title_key"]).select("title_id", *order)
-        requests = first_per_key(asking, ["title_id"], order).join(open_ids(ids, movies, ledger), "title_id")
-        queue.upsert_if(requests, order, operator.lt, batch)
+    def condense(listings: DataFrame) -> DataFrame:
+        asking = salted_join(open_keys, earliest(listings, "title_key"), ["title_key"], ["title_id"])
+        return earliest(asking.select("title_id", *order)).select("*", bucket_of(queue, "title_id", buckets))
 
     log = workspace.stream("showing_log", files_per_batch).withColumnRenamed("scraped_at", "first_listed_at")
     process_landed(
-        workspace,
-        "stream_lookup_requests",
-        with_title_key(log),
-        store,
-        lambda listings: first_per_key(listings, ["title_key"], order),
+        workspace, "stream_lookup_requests", with_title_key(log), condense, lambda batch: fold(queue, batch, earliest)
     )
-    return queue.read()
+    return current_rows(queue, REQUEST_SCHEMA)
 
 
 def stream_lookup_quota(
@@ -128,15 +158,15 @@ def stream_lookup_quota(
 ) -> DataFrame:
     """Keep each account's attempts per day in ``lookup_quota``, with what is left and when it ran out."""
     workspace = Workspace(spark, data_dir, out_dir)
-    usage = KeyedTable(workspace.table("lookup_quota"), attempts.ACCOUNT_DAY, attempts.USAGE_SCHEMA)
+    usage = workspace.table("lookup_quota")
 
-    def store(unseen: DataFrame, batch: int) -> None:
-        touched = usage.read(among=unseen.select("account_id", lookup_date()))
-        usage.upsert(attempts.add_to_usage(touched, unseen, daily_limit), batch)
+    def store(unseen: Batch) -> None:
+        counted = replace(unseen, rows=attempts.usage_of(unseen.rows, daily_limit))
+        fold(usage, counted, lambda rows: by_day(attempts.merge_usage(rows, daily_limit), "lookup_date"))
 
     ledger = workspace.stream("lookup_ledger", files_per_batch)
     process_distinct(workspace, "stream_lookup_quota", ledger, "looked_up_at", store)
-    return usage.read().drop("earliest")
+    return current_rows(usage, attempts.USAGE_SCHEMA).drop("earliest")
 
 
 def stream_lookup_runs(
@@ -147,15 +177,15 @@ def stream_lookup_runs(
     A silence of more than a minute ends a run. A late attempt that falls into one joins the two runs.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    runs = KeyedTable(workspace.table("lookup_runs"), attempts.RUN_KEY, attempts.RUN_SCHEMA)
+    runs = workspace.table("lookup_runs")
 
-    def store(unseen: DataFrame, batch: int) -> None:
-        touched = runs.read(among=unseen.select("account_id"))
-        runs.upsert(attempts.add_to_runs(touched, unseen, attempts.RUN_GAP), batch)
+    def store(unseen: Batch) -> None:
+        pieces = Batch(unseen.number, attempts.run_pieces(unseen.rows), attempts.days_within_reach(runs, unseen))
+        fold(runs, pieces, lambda rows: by_day(attempts.merge_runs(rows), "ended_at"))
 
     ledger = workspace.stream("lookup_ledger", files_per_batch)
     process_distinct(workspace, "stream_lookup_runs", ledger, "looked_up_at", store)
-    return runs.read().filter("n_attempts > 0")
+    return current_rows(runs, attempts.RUN_SCHEMA)
 
 
 def stream_reply_failures(
@@ -166,12 +196,13 @@ def stream_reply_failures(
     A reply has failed if it cannot be parsed or names no type. A redelivered reply counts once.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rates = KeyedTable(workspace.table("reply_failures"), ["window_start"], failures.RATE_SCHEMA)
+    rates = workspace.table("reply_failures")
 
-    def store(unseen: DataFrame, batch: int) -> None:
-        counts = failures.counts_per_window(unseen)
-        rates.upsert(failures.add_to_rates(rates.read(among=counts.select("window_start")), counts), batch)
+    def store(unseen: Batch) -> None:
+        days = [*unseen.parts, *map(day_before, unseen.parts)]
+        counts = Batch(unseen.number, failures.counts_per_window(unseen.rows), days)
+        fold(rates, counts, lambda rows: by_day(failures.merge_rates(rows), "window_start"))
 
     verdicts = failures.verdicts(workspace.stream("detail_responses", files_per_batch))
     process_distinct(workspace, "stream_reply_failures", verdicts, "fetched_at", store)
-    return rates.read()
+    return current_rows(rates, failures.RATE_SCHEMA)

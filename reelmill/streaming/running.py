@@ -1,62 +1,95 @@
-"""Running a stream over whatever has landed."""
+"""Running a stream over whatever has landed, and folding its batches into partitioned tables."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.sources.inputs import no_rows
 from reelmill.sources.scratch import save
 from reelmill.sources.table import Table
 from reelmill.sources.workspace import Workspace
 
-Store = Callable[[DataFrame, int], None]
+PARTITION = "part"
+BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows of a stream, with the values that their column ``part`` takes: some days, or some buckets."""
+
+    number: int
+    rows: DataFrame
+    parts: Sequence[str]
+
+
+def by_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(PARTITION, F.to_date(time))
+
+
+def day_before(part: str) -> str:
+    return str(date.fromisoformat(part) - timedelta(days=1))
+
+
+def bucket_of(table: Table, key: str, buckets: int) -> Column:
+    """The ``part`` of a key, such as ``3-of-16``. A table that has rows keeps its own number of buckets."""
+    buckets = next((int(part.rpartition("-")[2]) for part in table.partitions()), buckets)
+    return F.concat(F.pmod(F.hash(key), F.lit(buckets)), F.lit(f"-of-{buckets}")).alias(PARTITION)
+
+
+def current_rows(table: Table, schema: str) -> DataFrame:
+    """A stream's table without the column ``part``; no rows before the first batch."""
+    return table.read().drop(PARTITION) if table.exists() else no_rows(table.spark, schema)
+
+
+def fold(table: Table, batch: Batch, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the batch's partitions by ``merge`` of their rows and the batch's. A replayed batch is skipped."""
+    if batch.parts and table.version().batch != batch.number:
+        rows = batch.rows
+        if table.exists():
+            rows = table.read(batch.parts).unionByName(rows, allowMissingColumns=True)
+        table.replace_partitions(merge(rows).hint("rebalance", PARTITION), PARTITION, batch.parts, batch.number)
 
 
 def process_landed(
     workspace: Workspace,
     job: str,
     stream: DataFrame,
-    store: Store,
-    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    condense: Callable[[DataFrame], DataFrame],
+    store: Callable[[Batch], None],
 ) -> None:
-    """Call ``store(condense(rows), batch)`` for each unread batch of a stream, then stop.
+    """Condense each unread batch of a stream to rows with a ``part``, store these, and then stop.
 
     Progress is kept under ``checkpoints/<job>``; after a crash the last batch may be handed over again.
     A batch is computed once and written down, however often ``store`` uses it. It is read back in the caller's
     session, because the stream's own session turns adaptive execution off.
     """
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        saved = save(condense(rows))
-        store(workspace.spark.read.schema(saved.rows.schema).parquet(saved.folder.path), batch)
+    def handle(rows: DataFrame, number: int) -> None:
+        saved = save(condense(rows), parts=F.array_join(F.collect_set(F.col(PARTITION).cast("string")), " "))
+        condensed = workspace.spark.read.schema(saved.rows.schema).parquet(saved.folder.path)
+        store(Batch(number, condensed, saved.figures["parts"].split()))
         saved.folder.remove()
 
     writer = stream.writeStream.trigger(availableNow=True).foreachBatch(handle)
     writer.start(checkpointLocation=posixpath.join(workspace.out_dir, "checkpoints", job)).awaitTermination()
 
 
-def _first_arrivals(rows: DataFrame, time: str, seen: Table, batch: int) -> DataFrame:
-    """Those of a batch's distinct rows that no earlier batch brought; a replay gets the same ones."""
-    if seen.version().batch != batch:
-        fresh = rows.withColumn("day", F.to_date(time))
-        if seen.exists():
-            days = [row.day for row in fresh.select("day").distinct().collect()]
-            fresh = fresh.subtract(seen.read().filter(F.col("day").isin(days)).select(*fresh.columns))
-        seen.append(fresh.withColumn("batch_no", F.lit(batch)), batch)
-    return seen.read().filter(F.col("batch_no") == batch).select(*rows.columns)
-
-
-def process_distinct(workspace: Workspace, job: str, stream: DataFrame, time: str, store: Store) -> None:
-    """Like ``process_landed``, but ``store`` gets each distinct row in one batch only, however late it recurs.
+def process_distinct(
+    workspace: Workspace, job: str, stream: DataFrame, time: str, store: Callable[[Batch], None]
+) -> None:
+    """Like ``process_landed``, by day, but ``store`` gets each distinct row in one batch only, however late it recurs.
 
-    With no watermark, ``dropDuplicates`` would hold all history as state and load it on every run, and it sends
-    all copies of a row to one task. Here copies collapse before the shuffle, history lies in the table
-    ``seen/<job>``, and a batch reads only the days of it on which its own ``time`` values fall.
+    The rows so far lie in the table ``seen/<job>``. It takes a batch last, so a replay finds the same rows new.
     """
     seen = workspace.table(f"seen/{job}")
 
-    def store_unseen(rows: DataFrame, batch: int) -> None:
-        store(_first_arrivals(rows, time, seen, batch), batch)
+    def store_unseen(batch: Batch) -> None:
+        if batch.parts:
+            store(replace(batch, rows=batch.rows.subtract(seen.read(batch.parts))) if seen.exists() else batch)
+            fold(seen, batch, DataFrame.distinct)
 
-    process_landed(workspace, job, stream, store_unseen, lambda rows: rows.distinct())
+    process_landed(workspace, job, stream, lambda rows: by_day(rows.distinct(), time), store_unseen)

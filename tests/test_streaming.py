@@ -1,12 +1,14 @@
 """Streams give the batch answer whatever the order and batching of their files, and across crashes."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from reelmill.sources.inputs import SCHEMAS
 from reelmill.sources.table import Table
-from reelmill.streaming import jobs, keyed_table, sql
+from reelmill.streaming import jobs, sql
 from tests import brute_force
 from tests.odd_tables import DUMP_DATES
 from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, load, stop_at_commit, table_rows
@@ -85,12 +87,51 @@ def test_a_stream_follows_a_maintained_ledger(spark, tmp_path, out):
         assert jobs.stream_lookup_quota(spark, str(tmp_path), out).first().n_attempts == hour
 
 
-def test_compaction_keeps_the_current_rows_and_the_last_batch(spark, out, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLDERS_BEFORE_COMPACTION", 2)
-    table = keyed_table.KeyedTable(Table(spark, out), ["key"], "key int, value int")
-    for batch in range(3):
-        table.upsert(frame(spark, table.schema, [(-1, batch), (batch, batch)]), batch)
-    table.upsert(frame(spark, table.schema, [(-1, 99)]), 2)
-    assert len(table.table.version().folders) == 1
-    table.upsert(frame(spark, table.schema, [(0, 3)]), 3)
-    assert_same_rows(table.read(), [(-1, 2), (0, 3), (1, 1), (2, 2)])
+def test_a_stopped_write_to_the_ledger_is_never_counted(spark, tmp_path, out):
+    ledger = Table(spark, str(tmp_path / "lookup_ledger"))
+    ledger.append(frame(spark, "lookup_ledger", [("a", "error", datetime(2024, 3, 1, 1), 1)]))
+    with stop_at_commit("lookup_ledger"):
+        ledger.append(frame(spark, "lookup_ledger", [("b", "error", datetime(2024, 3, 1, 1), 1)]))
+    for job in (jobs.stream_lookup_quota, jobs.stream_lookup_runs):
+        assert job(spark, str(tmp_path), out).first().n_attempts == 1
+
+
+@pytest.mark.parametrize("job, source, table, statement", STREAMS[3:], ids=[stream[2] for stream in STREAMS[3:]])
+def test_a_batch_for_one_day_opens_no_file_of_earlier_days(spark, tmp_path, out, job, source, table, statement):
+    def land(*times: datetime) -> str:
+        attempts, replies = [("a", "error", time, 1) for time in times], [(hash(time), "a", time) for time in times]
+        return deliver(tmp_path / "data", **{source: attempts if source == "lookup_ledger" else replies})
+
+    job(spark, land(*(datetime(2024, 3, day, 12) for day in (1, 5, 9, 20))), out)
+    earlier = {path: path.read_bytes() for path in Path(out).rglob("part=2024-03-0*/*.parquet")}
+    # The files are made unreadable for the length of the batch.
+    for path in earlier:
+        path.write_bytes(b"unreadable")
+    folder = land(datetime(2024, 3, 20, 12, 1))
+    job(spark, folder, out)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert len(earlier) >= 6
+    assert_matches_sql(job(spark, folder, out), folder, statement)
+
+
+def test_late_attempts_extend_a_run_that_ends_days_later(spark, tmp_path, out):
+    attempts = [("a", "error", datetime(2024, 3, 1, 23, 58) + timedelta(minutes=step), 1) for step in range(4500)]
+    for part in (attempts[3:2000] + attempts[2001:], attempts[:3], attempts[2000:2001]):
+        runs = jobs.stream_lookup_runs(spark, deliver(tmp_path / "data", lookup_ledger=part), out)
+    assert_same_rows(runs, [(1, attempts[0][2], attempts[-1][2], 4500, 0)])
+
+
+def test_open_ids_are_found_once_and_a_batch_rewrites_only_its_buckets(spark, tmp_path, out):
+    def land(numbers) -> str:
+        return deliver(tmp_path / "data", showing_log=[(1, datetime(2024, 3, 1), str(number)) for number in numbers])
+
+    ids = [(f"id {number}", str(number)) for number in range(50)]
+    deliver(tmp_path / "data", title_ids=ids, movie_records=[], lookup_ledger=[])
+    land(range(20))
+    with patch.object(jobs, "open_ids", wraps=jobs.open_ids) as open_ids:
+        jobs.stream_lookup_requests(spark, land(range(20, 50)), out, files_per_batch=1, buckets=4)
+    queue = Table(spark, f"{out}/lookup_requests")
+    before = set(queue.version().folders)
+    assert jobs.stream_lookup_requests(spark, land([7]), out).count() == 50
+    assert (open_ids.call_count, len(before), len(before & set(queue.version().folders))) == (1, 4, 3)
