@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelmill.functions.text import column
 from reelmill.llm.arrays import SLICE_BYTES, slices
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import planned_bytes, salted_join
 from reelmill.sources.scratch import Saved
 
 BROADCAST_ROWS = 500_000
@@ -32,8 +32,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 def across_cores(docs: DataFrame) -> DataFrame:
     """Deal a few small files, which would be read by as few tasks, to all cores. Other inputs are not shuffled."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_small = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_SCAN_BYTES
-    if is_small and 0 < len(docs.inputFiles()) < cores:
+    if planned_bytes(docs) <= SMALL_SCAN_BYTES and 0 < len(docs.inputFiles()) < cores:
         return docs.repartition(cores, "doc_id").sortWithinPartitions("doc_id")
     return docs
 

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.llm.pii.expressions import excerpt, let, running
+from reelmill.functions.binding import let
+from reelmill.llm.pii.expressions import excerpt, running
 
 CONTEXT_CHARS = 40
 

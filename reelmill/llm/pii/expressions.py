@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAGE_CHARS = 512
-
+from reelmill.functions.binding import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where the body uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+PAGE_CHARS = 512
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

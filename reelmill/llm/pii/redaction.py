@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.binding import let
 from reelmill.llm.frames import across_cores, hash_sample, text_or_empty
 from reelmill.llm.logistic import fit_logistic, sigmoid
 from reelmill.llm.pii.boosting import Ensemble
 from reelmill.llm.pii.candidates import KINDS, features, is_base, is_valid, kind_of, propose
-from reelmill.llm.pii.expressions import excerpt, let, pages, running
+from reelmill.llm.pii.expressions import excerpt, pages, running
 from reelmill.sources.scratch import save
 
 MAX_CANDIDATES = 20_000
