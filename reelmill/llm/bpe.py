@@ -60,11 +60,14 @@ def _spelled_bytes(token: str) -> bytes:
 
 
 class MergeTable:
-    """The merges of a vocabulary, given in rank order as rows of left, right and merged id."""
+    """The merges of a vocabulary, in rank order as rows of left, right and merged id.
 
-    def __init__(self, merges: np.ndarray, size: int):
+    The vocabulary has ``size`` ids, and none of its tokens is made of more than ``longest`` initial symbols.
+    """
+
+    def __init__(self, merges: np.ndarray, size: int, longest: int):
         left, right, self.merged = merges.T
-        self.size, self.no_merge = size, len(merges)
+        self.size, self.longest, self.no_merge = size, longest, len(merges)
         order = np.argsort(left * size + right)
         self.keys = (left * size + right)[order]
         self.ranks = np.append(order, self.no_merge).astype(np.int32)
@@ -86,7 +89,10 @@ class MergeTable:
             finished_words.append(words[done])
             finished_ids.append(arrays.lists(arrays.starts_of(lengths[done]), symbols[leaving]))
 
-            places = self._choose(np.flatnonzero(ranks == np.repeat(np.where(done, -1, lowest), lengths)), bounds)
+            is_due = ranks == np.repeat(np.where(done, -1, lowest), lengths)
+            if self.is_ordered and lengths.max() > 4 * self.longest:
+                is_due |= self._lowest_nearby(ranks)
+            places = self._choose(np.flatnonzero(is_due), ranks, bounds)
             symbols[places] = self.merged[ranks[places]]
             ranks[places] = -1
             stays = np.ones(len(symbols), bool)
@@ -104,12 +110,22 @@ class MergeTable:
         ranks[places] = self.ranks[arrays.find(self.keys, keys)]
         ranks[bounds[1:] - 1] = self.no_merge
 
-    def _choose(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The pairs that no other within a token's length outranks, and that no earlier merge can therefore reach.
+
+        Merging these too keeps the number of rounds from growing with the length of an endless word.
+        """
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), self.longest)), 1, "edge")
+        nearby = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]])
+        return (ranks == np.repeat(nearby, self.longest)[: len(ranks)]) & (ranks != self.no_merge)
+
+    def _choose(self, places: np.ndarray, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The occurrences to merge now. Of overlapping ones, as in "aaa", every second one from the left."""
         if not self.is_ordered:
             return places[np.diff(np.searchsorted(bounds, places, "right"), prepend=0) > 0]
         run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-        return places[(places - run_start) & 1 == 0]
+        is_whole_run = ranks[run_start - 1] != ranks[run_start]
+        return places[is_whole_run & ((places - run_start) % 2 == 0)]
 
 
 class BpeCodec:
@@ -127,7 +143,8 @@ class BpeCodec:
         self.spellings = pa.array([self._spelling(tokens.get(number)) for number in range(max(tokens) + 1)])
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self.merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3), len(self.spellings))
+        longest = max(map(len, vocabulary))
+        self.merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3), len(self.spellings), longest)
         chars = [chr(char) for char in sorted(BYTE_OF_CHAR, key=BYTE_OF_CHAR.get)]
         self.inner_ids = np.array([vocabulary[char] for char in chars], np.int32)
         self.final_ids = np.array([vocabulary[char + suffix] for char in chars], np.int32)

@@ -1,6 +1,7 @@
 """Encoding and decoding agree with the ``tokenizers`` library."""
 
 import json
+import random
 import re
 from hashlib import sha256
 from pathlib import Path
@@ -37,9 +38,18 @@ def test_every_stable_character_in_several_surroundings():
     assert bpe.BpeCodec().round_trip(pa.array(texts)).to_pylist() == expected(FILES[0], texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_endless_words(name):
+    draw = random.Random(2)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ab", "-=.*!", ["th", "e", "in", "é", "o" * 300, "a" * 77, "ha" * 150]]
+    texts = ["".join(draw.choices(parts, k=size)) for parts in alphabets for size in (200, 3000)]
+    texts.append("".join(draw.choices(alphabets[0], k=300_000)))
+    assert bpe.BpeCodec(name).round_trip(pa.array(texts)).to_pylist() == expected(name, texts)
+
+
 def test_a_merge_that_creates_a_better_pair_goes_one_occurrence_at_a_time():
     a, b, ab, aba = range(4)
-    table = bpe.MergeTable(np.array([[ab, a, aba], [a, b, ab]]), 4)
+    table = bpe.MergeTable(np.array([[ab, a, aba], [a, b, ab]]), size=4, longest=3)
     assert table.apply(np.array([a, b, a, b, a, b]), np.array([0, 4, 6])).to_pylist() == [[aba, b], [ab]]
 
 
