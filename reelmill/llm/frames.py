@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
@@ -33,10 +34,16 @@ def across_cores(docs: DataFrame) -> DataFrame:
     """Deal a few small files, which would be read by as few tasks, to all cores. Other inputs are not shuffled."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if planned_bytes(docs) <= SMALL_SCAN_BYTES and 0 < len(docs.inputFiles()) < cores:
-        return docs.repartition(cores, "doc_id").sortWithinPartitions("doc_id")
+        return docs.repartition(cores, "doc_id")
     return docs
 
 
+def in_repeatable_order(docs: DataFrame) -> DataFrame:
+    """The rows in an order that a retried task repeats. That of a scan does; after a shuffle they are sorted."""
+    is_shuffled = re.search(r"\bExchange\b", docs._jdf.queryExecution().executedPlan().toString())
+    return docs.sortWithinPartitions(*docs.columns) if is_shuffled else docs
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """Apply a vectorised function to a text column in slices of bounded size. Each task has its own copy of it."""
 

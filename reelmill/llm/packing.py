@@ -3,11 +3,11 @@
 A piece of an example needs three things of its sequence: tokens, one segment, and loss-bearing tokens. A sequence is
 filled by taking, again and again, the fitting piece whose needs have the greatest dot product with the room left.
 
-Each task packs its own rows through a window of bounded size, so nothing is shuffled and a retried task repeats its
-result as long as its rows arrive in the same order, as they do from files.
+Each task packs its own rows through a window of bounded size, so nothing is shuffled. A retried task repeats its
+result exactly.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
 from reelmill.llm.bpe import BpeCodec
-from reelmill.llm.frames import across_cores, text_batches, text_or_empty
+from reelmill.llm.frames import across_cores, in_repeatable_order, text_batches, text_or_empty
 from reelmill.llm.vocabularies import WORD_BPE
 
 WINDOW_PIECES = 1024
@@ -136,6 +136,11 @@ def _packed_batches(examples: Iterable[Piece], limits: Limits, max_padding: int
         yield pa.record_batch(list(map(pa.array, zip(*rows), types)), [*NUMBERS, "ids", "loss_mask"])
 
 
+def _pack(rows: DataFrame, read: Callable[..., Iterator[Piece]], limits: Limits, max_padding: int | None) -> DataFrame:
+    ordered = in_repeatable_order(rows)
+    return ordered.mapInArrow(lambda batches: _packed_batches(read(batches), limits, max_padding), PIECES_SCHEMA)
+
+
 def _rows_of(values: pa.ListArray) -> list[np.ndarray]:
     return np.split(arrays.flat(values), arrays.bounds_of(values)[1:-1])
 
@@ -165,7 +170,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), max_padding: i
                 yield Piece(doc_id, len(ids), 0, ids, mask.copy())
 
     rows = tokens.select("doc_id", "tokens.ids", bears_loss.alias("loss_mask"))
-    return rows.mapInArrow(lambda batches: _packed_batches(read(batches), limits, max_padding), PIECES_SCHEMA)
+    return _pack(rows, read, limits, max_padding)
 
 
 def pack_documents(
@@ -188,4 +193,4 @@ def pack_documents(
                 yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, end_id), None)
 
     rows = across_cores(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-    return rows.mapInArrow(lambda batches: _packed_batches(read(batches), limits, max_padding), PIECES_SCHEMA)
+    return _pack(rows, read, limits, max_padding)

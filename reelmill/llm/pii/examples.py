@@ -1,4 +1,4 @@
-"""Annotated sentences to learn from where no reviewed ones exist. Every value in them is made up from a hash."""
+"""Annotated sentences to learn from where no real ones exist. Every value in them is made up from a hash."""
 
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from reelmill.llm import packing, queries
 from reelmill.llm.packing import Limits, Piece
 from tests.llm.corpus import ODD_TEXTS, documents, tokenizer_file, with_clashing_columns
-from tests.support import final_plan, frame, load
+from tests.support import assert_same_rows, final_plan, frame, load
 
 EXAMPLES = "doc_id bigint, ids array<int>, loss_mask array<boolean>"
 
@@ -68,6 +68,12 @@ def test_instruction_examples_keep_all_limits(spark):
     assert "Exchange" not in final_plan(packed)
 
 
+def test_the_order_in_which_a_shuffle_delivers_rows_changes_nothing(spark):
+    rows = [(number, [number] * (number % 7 + 1), None) for number in range(200)]
+    tables = (frame(spark, EXAMPLES, some).repartition(3, "doc_id") for some in (rows, rows[::-1]))
+    assert_same_rows(*(packing.pack_examples(table, Limits(tokens=16)) for table in tables))
+
+
 def test_odd_examples(spark):
     rows = [(1, None, None), (2, [], []), (3, [5, None, 6], [False]), (None, [7], None), (4, [8], [None, False])]
     pieces = packing.pack_examples(with_clashing_columns(frame(spark, EXAMPLES, rows + rows[-1:]), "tokens")).collect()
