@@ -44,16 +44,18 @@ SHORT_TOKENS = 64
 class Rules:
     """The base rules and the width of the bands.
 
-    A band reaches ``spreads`` interquartile ranges from the median, and at least the measure's ``least_reach``, so
-    that it stays open when a group consists of copies. A language with fewer than ``min_group`` documents in a
-    script takes the band of the script. Where that is too rare as well, only ``min_entropy`` applies.
+    A band reaches ``spreads`` interquartile ranges from the median, and at least the measure's ``least_reach`` below
+    and above it, so that it stays open when a group is very uniform. Copies count once. A language with fewer than
+    ``min_group`` texts in a script takes the band of the script. Where that is too rare as well, only ``min_entropy``
+    applies.
     """
 
     vocabularies: Sequence[str] = (PIECE_BPE, MULTILINGUAL_RANKS)
     min_words: int = 20
     max_repeat_percent: int = 30
     spreads: float = 3.0
-    least_reach: Sequence[float] = (0.4, 0.1, 0.06)
+    # Few fallback tokens are never a fault, and prose that quotes another language has a high entropy.
+    least_reach: Sequence[tuple[float, float]] = ((0.4, 0.4), (1.0, 0.1), (0.06, 0.15))
     min_group: int = 30
     min_entropy: float = 0.4
 
@@ -147,7 +149,7 @@ class _Gauge:
         return pa.record_batch(figures).to_struct_array()
 
 
-def _readings(rules: Rules) -> list[tuple[Column, str, float]]:
+def _readings(rules: Rules) -> list[tuple[Column, str, tuple[float, float]]]:
     """Each measure under each vocabulary: that vocabulary's figures, the measure's name and its least reach."""
     fertilities = [F.col("fertility")[number] for number in range(len(rules.vocabularies))]
     return [(fertility, *measure) for fertility in fertilities for measure in zip(MEASURES, rules.least_reach)]
@@ -157,7 +159,8 @@ def _quartiles(measured: DataFrame, key: str, rules: Rules) -> DataFrame:
     """The exact quartiles of every reading per group. Rounding keeps each group's histogram small."""
     rounded = (F.floor(fertility[name] * 1000) / 1000 for fertility, name, _ in _readings(rules))
     quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded)).alias(f"{key}_quartiles")
-    groups = measured.filter(~F.col("base_failed")).groupBy(key).agg(quartiles, F.count("*").alias("size"))
+    texts = measured.filter(~F.col("base_failed")).select(key, "fertility").distinct()
+    groups = texts.groupBy(key).agg(quartiles, F.count("*").alias("size"))
     return groups.filter(F.col("size") >= rules.min_group).drop("size")
 
 
@@ -167,9 +170,10 @@ def _broken_rule(rules: Rules) -> Column:
     checks.append(("entropy", F.array_min("fertility.entropy") < rules.min_entropy))
     for number, (fertility, name, least_reach) in enumerate(_readings(rules)):
         quartiles = F.coalesce("language_quartiles", "script_quartiles")[number]
-        reach = F.greatest(rules.spreads * (quartiles[2] - quartiles[0]), F.lit(least_reach))
+        spread = rules.spreads * (quartiles[2] - quartiles[0])
         widening = 1 + F.sqrt(F.try_divide(F.lit(SHORT_TOKENS), fertility["n_tokens"]))
-        checks.append((name, F.abs(fertility[name] - quartiles[1]) > reach * widening))
+        below, above = (F.greatest(spread, F.lit(least)) * widening for least in least_reach)
+        checks.append((name, ~fertility[name].between(quartiles[1] - below, quartiles[1] + above)))
     return F.coalesce(*(F.when(is_broken, name) for name, is_broken in checks))
 
 
