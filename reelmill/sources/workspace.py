@@ -49,8 +49,9 @@ class Workspace:
         return self.read(name) if is_written else self._delivered(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of its files, landed ones included."""
-        streams = (stream_input(self.spark, folder, name, files_per_batch) for folder in self._folders(name))
+        """What ``read`` reads, as a stream of its files."""
+        folders = [self.out_dir] if self.table(name).exists() else self._folders(name)
+        streams = (stream_input(self.spark, folder, name, files_per_batch) for folder in folders)
         return reduce(DataFrame.union, streams)
 
     def copy_of(self, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Table:

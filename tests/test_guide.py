@@ -16,7 +16,7 @@ LISTED = {
     "Shark": ("exact", 1, 1),
     "Shark 3D": ("exact", 2, 1),
     "Shark 3D (OV)": ("without_notes", 2, 1),
-    "Preview:\xa0 Shark​ IMAX - Matinee": ("without_notes", 1, 1),
+    "Preview:\xa0 Shark\u200b IMAX - Matinee": ("without_notes", 1, 1),
     "Dune": ("exact", 4, 3),
     "Dune (1984)": ("without_notes", 3, 1),
     "Premiere: Dune (2000) (OV)": ("without_notes", 7, 1),

@@ -8,6 +8,7 @@ import pytest
 
 from reelmill.sources.inputs import SCHEMAS
 from reelmill.sources.table import Table
+from reelmill.sources.workspace import Workspace
 from reelmill.streaming import jobs, sql
 from tests import brute_force
 from tests.odd_tables import DUMP_DATES
@@ -87,6 +88,14 @@ def test_a_stream_follows_a_maintained_ledger(spark, tmp_path, out):
         assert jobs.stream_lookup_quota(spark, str(tmp_path), out).first().n_attempts == hour
 
 
+def test_a_stream_moves_on_to_the_copy_of_the_ledger_that_jobs_extend(spark, tmp_path, out):
+    first, second = (("a", "error", datetime(2024, 3, 1, hour), 1) for hour in (1, 2))
+    folder = deliver(tmp_path / "data", lookup_ledger=[first])
+    jobs.stream_lookup_quota(spark, folder, out)
+    Workspace(spark, folder, out).copy_of("lookup_ledger").append(frame(spark, "lookup_ledger", [second]))
+    assert jobs.stream_lookup_quota(spark, folder, out).first().n_attempts == 2
+
+
 def test_a_stopped_write_to_the_ledger_is_never_counted(spark, tmp_path, out):
     ledger = Table(spark, str(tmp_path / "lookup_ledger"))
     ledger.append(frame(spark, "lookup_ledger", [("a", "error", datetime(2024, 3, 1, 1), 1)]))
