@@ -33,9 +33,14 @@ def parse(replies: DataFrame) -> DataFrame:
     return with_costly_column(replies, "fields", record_fields(F.col("body")))
 
 
+def may_be_movie() -> Column:
+    """A cheap test on the unparsed body that every movie reply passes."""
+    return may_hold_word(F.col("body"), MOVIE)
+
+
 def movie_replies(replies: DataFrame) -> DataFrame:
     """The parsed replies that describe a movie, with the id that they give it as ``record_id``."""
-    parsed = parse(replies.filter(may_hold_word(F.col("body"), MOVIE)))
+    parsed = parse(replies.filter(may_be_movie()))
     return parsed.filter(field("TYPE") == MOVIE).withColumn("record_id", field("TITLEID"))
 
 

@@ -101,6 +101,16 @@ def test_a_stopped_or_repeated_append_stores_no_reply_twice(spark, odd, out):
     assert list(filter(None, sources)) == sorted(filter(None, sources))
 
 
+def test_a_copy_of_a_maintained_table_knows_which_replies_it_holds(spark, tmp_path, out):
+    folder = deliver_films(tmp_path / "data", {1: '{"Budget": 1}'})
+    jobs.append_evolving_movies(spark, folder, folder)
+    jobs.append_evolving_movies(spark, deliver_films(tmp_path / "data", {2: '{"Awards": 2}'}), out)
+    stored = table_rows(spark, out, "movie_records")
+    assert_same_rows(stored.select("RECORD_NO", "_SOURCE.response_id"), [(1, 1), (2, 2)])
+    unknown = reply_jobs.detail_schema_drift(spark, folder).filter("not in_target")
+    assert_same_rows(unknown.select("field"), [("AWARDS",)])
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_second_merge_changes_nothing(spark, odd, out):
     with stop_at_commit("movie_records", occurrence=2):
         jobs.upsert_movie_records(spark, odd, out)
