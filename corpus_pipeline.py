@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences. Each stage works on everything that the one before it kept."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from reelmill.llm.jaccard.join import drop_near_copies
 from reelmill.llm.pii import redaction
 from reelmill.llm.pii.examples import made_up_examples
 from reelmill.llm.queries import read_table
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import save
+
+log = logging.getLogger("reelmill")
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +52,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        written = save(stage(spark, docs, sf_dir))
+        log.info("%s gave %d rows", name, written.count)
+        if previous:
+            previous.folder.remove()
+        docs, previous = written.rows, written
     return docs
