@@ -139,6 +139,7 @@ def _order_by_rarity(block: pa.Table, answers: pa.Table, similarity: Similarity)
         "oddness": unique / sizes,
         "min_hashes": arrays.lists(2 * np.arange(len(sets) + 1), np.column_stack(least).view(np.int64).ravel()),
         "prefix": arrays.lists(arrays.starts_of(lengths), rarest_first[arrays.ranges(bounds[:-1], lengths)]),
+        "indexed": similarity.index_length(sizes) - unique,
         "shingles": sets,
     }
     return pa.table(entries).filter(lengths > 0)
@@ -148,7 +149,8 @@ def rarity_prefixes(sets: DataFrame, total_size: int, similarity: Similarity) ->
     """The sets that can have a partner, each with its ``prefix`` under the order by rarity.
 
     Tokens that no other set holds come first in that order. They use up places in the prefix but are left out of
-    it, and their share of the set is its ``oddness``. Similar sets mostly agree in their ``min_hashes``.
+    it, and their share of the set is its ``oddness``. Similar sets mostly agree in their ``min_hashes``. The smaller
+    set of a link has their first common token among the first ``indexed`` of its prefix.
     """
     groups = max(sets.sparkSession.sparkContext.defaultParallelism, total_size // GROUP_SHINGLES)
     blocks = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("block")
@@ -159,5 +161,5 @@ def rarity_prefixes(sets: DataFrame, total_size: int, similarity: Similarity) ->
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, answered: _order_by_rarity(block, answered, similarity),
         "doc_id bigint, size bigint, oddness double, min_hashes array<bigint>, prefix array<bigint>, "
-        "shingles array<bigint>",
+        "indexed bigint, shingles array<bigint>",
     )

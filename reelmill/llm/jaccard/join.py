@@ -18,19 +18,20 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.frames import across_cores, join_saved, map_texts, text_or_empty, whole_row
+from reelmill.llm.frames import across_cores, in_repeatable_order, join_saved, map_texts, text_or_empty, whole_row
 from reelmill.llm.jaccard import frequencies, tiles
 from reelmill.llm.jaccard.frequencies import FINGERPRINT
 from reelmill.llm.jaccard.shingles import Similarity, shingle_sets
 from reelmill.operators.graphs import connected_components
-from reelmill.operators.joins import spread
+from reelmill.operators.joins import spread, task_count
 from reelmill.sources.scratch import Saved, materialize, save
 
 BLOCK_SHINGLES = 500_000
 BLOCK_SETS = 2048
+LEAST_BLOCK_SETS = 32
 
 
 class Links(NamedTuple):
@@ -40,17 +41,24 @@ class Links(NamedTuple):
     members: DataFrame
 
 
+class _BlockSizes(NamedTuple):
+    """The weight of a block: ``even`` spreads a crowd over all tasks, and ``most`` is what a task may hold."""
+
+    even: float
+    most: int
+
+
 def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's profile with its ``representative``, the smallest id that has the same non-empty set."""
-    profiles = materialize(frequencies.profile(texts, similarity.width))
+    profiles = materialize(frequencies.profile(in_repeatable_order(texts), similarity.width))
     sets = profiles.filter((F.col("shared") >= F.col("size")) & (F.col("size") > 0)).groupBy(*FINGERPRINT)
     copied = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter(F.col("copies") > 1)
     joined = join_saved(profiles, save(copied), FINGERPRINT, "left", salt_by=["doc_id"])
     return joined.withColumn("representative", F.coalesce("first", "doc_id"))
 
 
-def _entries(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets and prefixes of the representatives that share enough to have a partner."""
+def _entries(texts: DataFrame, members: DataFrame, similarity: Similarity, block_shingles: int) -> Saved:
+    """The representatives that can have a partner: set, prefix, a ``label`` each, and their ``weight`` in a block."""
     shares_enough = (F.col("size") > 0) & (100 * F.col("shared") >= similarity.percent * F.col("size"))
     chosen = members.filter(shares_enough & (F.col("doc_id") == F.col("representative")))
     wanted = save(chosen.select("doc_id", "size", "rows", FINGERPRINT[0]), size=F.sum("size"), given=F.sum("rows"))
@@ -64,12 +72,15 @@ def _entries(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     sets = rows.filter(F.col("sum") == F.col(FINGERPRINT[0])).select("doc_id", "shingles")
     if wanted.figures["given"] != wanted.count:
         sets = sets.dropDuplicates(["doc_id"])
-    return materialize(frequencies.rarity_prefixes(sets, wanted.figures["size"] or 0, similarity))
+    entries = frequencies.rarity_prefixes(sets, wanted.figures["size"] or 0, similarity)
+    columns = {"label": F.col("doc_id"), "weight": F.greatest("size", F.lit(block_shingles // BLOCK_SETS))}
+    return save(entries.withColumns(columns), weight=F.sum("weight"))
 
 
-def _weight(block_shingles: int) -> Column:
-    """The share of a block that a set takes up."""
-    return F.greatest(F.col("size"), F.lit(block_shingles // BLOCK_SETS)).alias("weight")
+def _block_sizes(entries: Saved, block_shingles: int) -> _BlockSizes:
+    weight = entries.figures["weight"] or 1
+    share = weight / min(task_count(entries.rows.sparkSession), entries.count / LEAST_BLOCK_SETS + 1)
+    return _BlockSizes(float(min(share, block_shingles)), block_shingles)
 
 
 def _join_tiles(placed: DataFrame, join: Callable, similarity: Similarity, schema: str) -> DataFrame:
@@ -80,11 +91,11 @@ def _join_tiles(placed: DataFrame, join: Callable, similarity: Similarity, schem
     return grouped.applyInArrow(lambda entries: join(entries, similarity), schema)
 
 
-def _place_by_min_hash(entries: DataFrame, block_shingles: int) -> DataFrame:
+def _place_by_min_hash(entries: DataFrame, sizes: _BlockSizes) -> DataFrame:
     """Send each set to its min-hashes. A crowded one is split at random, with its least odd set in every block."""
     homed = entries.withColumn("hub", F.explode("min_hashes"))
     crowds = homed.groupBy("hub").agg(
-        F.ceil(F.sum(_weight(block_shingles)) / block_shingles).alias("blocks"),
+        F.ceil(F.sum("weight") / sizes.even).alias("blocks"),
         F.min_by("doc_id", "oddness").alias("centre"),
     )
     sized = join_saved(homed, save(crowds.filter(F.col("blocks") > 1)), ["hub"], "left", salt_by=["doc_id"])
@@ -93,28 +104,42 @@ def _place_by_min_hash(entries: DataFrame, block_shingles: int) -> DataFrame:
     return sized.withColumn("block", F.explode(blocks)).withColumn("other_block", F.col("block"))
 
 
-def _place_by_prefix(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """Make any two sets meet whose labels differ and whose prefixes share a token.
+def _visits(entries: DataFrame) -> DataFrame:
+    """The hubs that each set has to visit, and whether it ``leads`` there, that is, may be the smaller set of a link.
 
-    A token's hub is the least label among its holders, so a set goes to few hubs however long its prefix is. In a
-    crowded hub the sets of the heaviest label fill blocks of their own, which need not meet each other.
+    A token's hub is the least label among its holders, so a set goes to few hubs however long its prefix is. A token
+    needs none if its holders have one label, or if none of them has it in the indexed part of its prefix.
     """
-    postings = entries.select("doc_id", "label", _weight(block_shingles), F.explode("prefix").alias("token"))
-    tokens = postings.groupBy("token").agg(F.min("label").alias("hub"), F.max("label").alias("last"))
-    contested = save(tokens.filter(F.col("hub") != F.col("last")).drop("last"))
+    postings = entries.select("doc_id", "label", "weight", "indexed", F.posexplode("prefix").alias("place", "token"))
+    leads = F.bool_or(F.col("place") < F.col("indexed")).alias("leads")
+    tokens = postings.groupBy("token").agg(F.min("label").alias("hub"), F.max("label").alias("last"), leads)
+    contested = save(tokens.filter("leads and hub != last").select("token", "hub"))
     at_hubs = join_saved(postings, contested, ["token"], "inner", salt_by=["doc_id"])
-    visits = materialize(at_hubs.drop("token").distinct())
-
-    by_label = visits.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    crowds = by_label.groupBy("hub").agg(
-        F.sum("weight").alias("total"),
-        F.max_by("label", "weight").alias("heaviest"),
-        F.ceil(F.max("weight") / block_shingles).alias("pure"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("mixed"),
+    return materialize(at_hubs.groupBy("doc_id", "hub", "label", "weight").agg(leads))
+
+
+def _place_by_prefix(entries: DataFrame, sizes: _BlockSizes) -> DataFrame:
+    """Make any two sets meet whose labels differ and whose prefixes allow a link.
+
+    Sets of one label need not meet, nor need sets that do not lead. In a crowded hub, the heaviest such party fills
+    ``pure`` blocks, which meet only the ``mixed`` blocks of all the others.
+    """
+    visits = _visits(entries)
+    parties = F.when(F.col("leads"), F.array("label")).otherwise(F.array("label", F.lit(None)))
+    by_party = visits.withColumn("party", F.explode(parties)).groupBy("hub", "party").agg(F.sum("weight").alias("sum"))
+    total, heaviest = F.sum(F.when(F.col("party").isNotNull(), F.col("sum"))), F.max("sum")
+    # Smaller blocks spread the work better, but each set is sent once for every block that its own has to meet.
+    block_size = F.least(F.sqrt(F.greatest(total - heaviest, F.lit(sizes.even)) * sizes.even), F.lit(sizes.most))
+    crowds = by_party.groupBy("hub").agg(
+        total.alias("total"),
+        F.max_by("party", "sum").alias("party"),
+        F.ceil(heaviest / block_size).alias("pure"),
+        F.ceil((total - heaviest) / block_size).alias("mixed"),
     )
-    crowded = save(crowds.filter(F.col("total") > block_shingles))
+    crowded = save(crowds.filter(F.col("total") > sizes.even))
     sized = join_saved(visits, crowded, ["hub"], "left", salt_by=["doc_id"]).fillna({"pure": 0, "mixed": 1})
-    is_pure, draw, mixed = F.col("label") == F.col("heaviest"), F.xxhash64("doc_id", "hub"), F.col("mixed")
+    is_pure = (F.col("pure") > 0) & F.coalesce(F.col("label") == F.col("party"), ~F.col("leads"))
+    draw, mixed = F.xxhash64("doc_id", "hub"), F.col("mixed")
     block = F.when(is_pure, mixed + F.pmod(draw, "pure")).otherwise(F.pmod(draw, mixed))
     partners = F.when(is_pure, mixed).otherwise(mixed + F.col("pure"))
     routes = save(sized.select("doc_id", "hub", block.alias("block"), partners.alias("partners")))
@@ -134,11 +159,12 @@ def _relabel(rows: DataFrame, merges: Saved) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _prepare(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple[DataFrame, DataFrame, _BlockSizes]:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     texts = across_cores(texts.dropna(subset="doc_id"))
     members = _members(texts, similarity)
-    return members, _entries(texts, members, similarity).withColumn("label", F.col("doc_id"))
+    entries = _entries(texts, members, similarity, block_shingles)
+    return members, entries.rows, _block_sizes(entries, block_shingles)
 
 
 def near_copy_groups(
@@ -148,9 +174,9 @@ def near_copy_groups(
 
     ``block_shingles`` bounds the memory of a task and does not affect the result.
     """
-    members, entries = _prepare(docs, similarity)
-    likely = _merges(_place_by_min_hash(entries, block_shingles), similarity)
-    remaining = _merges(_place_by_prefix(_relabel(entries, likely), block_shingles), similarity)
+    members, entries, sizes = _prepare(docs, similarity, block_shingles)
+    likely = _merges(_place_by_min_hash(entries, sizes), similarity)
+    remaining = _merges(_place_by_prefix(_relabel(entries, likely), sizes), similarity)
     labelled = _relabel(_relabel(members.withColumn("label", F.col("representative")), likely), remaining)
     return labelled.select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("label").alias("component_id"), "representative"
@@ -161,8 +187,8 @@ def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> Links:
     """Every link between different sets. These grow with the square of a group; ``near_copy_groups`` does not."""
-    members, entries = _prepare(docs, similarity)
-    placed = _place_by_prefix(entries, block_shingles)
+    members, entries, sizes = _prepare(docs, similarity, block_shingles)
+    placed = _place_by_prefix(entries, sizes)
     pairs = _join_tiles(placed, tiles.all_links, similarity, "low bigint, high bigint, jaccard double")
     return Links(pairs.distinct(), members.select("doc_id", "representative"))
 

@@ -26,6 +26,10 @@ class Similarity:
         """How many tokens of a set are sure to include one of every partner."""
         return size * (100 - self.percent) // 100 + 1
 
+    def index_length(self, size: np.ndarray) -> np.ndarray:
+        """How many tokens of a set are sure to include one of every partner that is at least as large."""
+        return size * (100 - self.percent) // (100 + self.percent) + 1
+
     def links(self, overlap, size, other_size):
         """Whether sets of these sizes link if they have ``overlap`` tokens in common. Takes numbers or arrays."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
