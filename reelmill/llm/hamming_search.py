@@ -11,6 +11,7 @@ the commonest length take no part, as rows or as queries. Rows that share an id
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -29,7 +30,7 @@ log = logging.getLogger("reelmill")
 
 CODE_BITS = 64
 SHARD_ROWS = 65_536
-BLOCK_QUERIES = 8192
+BLOCK_QUERIES = 32_768
 FIT_ROWS = 10_000
 TRIAL_QUERIES = 200
 ROTATION_STEPS = 50
@@ -116,13 +117,25 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return arrays.flat(pa.chunked_array(vectors).combine_chunks()).astype(float).reshape(-1, dimension)
 
 
+def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
+    """How many earlier rows hold the same vector as each row."""
+    rows = np.arange(len(vectors) + 1)
+    kinds = arrays.binaries(vectors.ravel(), rows * vectors.shape[1]).dictionary_encode().indices.to_numpy()
+    order, numbers = np.argsort(kinds, kind="stable"), np.empty(len(vectors), int)
+    numbers[order] = rows[:-1] - arrays.starts_of(np.bincount(kinds))[kinds[order]]
+    return numbers
+
+
 def _search_tile(shard: pa.Table, block: pa.Table, coder: Coder, count: int, radius: int | None) -> pa.Table:
     """Each query's nearest rows of one shard among those within ``radius``; among all without a radius."""
     shard = shard.sort_by("vec_id")
     ids, codes = shard["vec_id"].to_numpy(), shard["code"].to_numpy()
     vectors, queries = (_matrix(side["embedding"], len(coder.centre)) for side in (shard, block))
-    index = MultiIndex(codes, coder.bits)
     enough = count + len(ids) - len(np.unique(ids))
+    # Ties go to the smaller id, so the later of very many copies are never among the nearest.
+    can_win = _copy_numbers(vectors) <= enough
+    ids, codes, vectors = ids[can_win], codes[can_win], vectors[can_win]
+    index = None if radius is None else MultiIndex(codes, coder.bits)
     found = [(ids[:0], ids[:0], np.zeros(0), np.zeros(0, np.int32))]
     for query_id, code, query in zip(block["vec_id"].to_numpy(), block["code"].to_numpy(), queries):
         rows = np.arange(len(ids)) if radius is None else index.within(code, radius)
@@ -183,9 +196,9 @@ class HammingIndex:
         return self._nearest(_coded(queries, self.coder), count, None)
 
     def _nearest(self, queries: Saved, count: int, radius: int | None) -> DataFrame:
-        shards = self.coded.count // self.shard_rows + 1
         cores = queries.rows.sparkSession.sparkContext.defaultParallelism
-        blocks = max(queries.count // BLOCK_QUERIES + 1, cores // shards)
+        blocks = queries.count // BLOCK_QUERIES + 1
+        shards = max(self.coded.count // self.shard_rows + 1, cores // blocks)
 
         def tiled(rows: DataFrame, own: str, owns: int, other: str, others: int):
             placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(owns)))
@@ -202,6 +215,18 @@ class HammingIndex:
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score", "hamming")
 
 
+def _true_neighbour_radii(coded: Saved, coder: Coder, count: int, trial_queries: int) -> np.ndarray:
+    """The Hamming distances from some rows to their true neighbours, found in one scan of the index."""
+    trial = hash_sample(coded.rows, ["code", "vec_id"], trial_queries, coded.count).toArrow()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _search_tile(pa.table(batch), trial, coder, count, None).to_batches()
+
+    nearest = top_per_key(coded.rows.mapInArrow(scan, MATCHES_SCHEMA), ["query_id"], ["score", "vec_id"], count)
+    return nearest.toArrow()["hamming"].to_numpy()
+
+
 def build_index(
     vectors: DataFrame,
     count: int = 10,
@@ -221,9 +246,7 @@ def build_index(
     sample = save(hash_sample(usable.filter(F.size("embedding") == dimension), ["vec_id"], fit_rows, total))
     coder = Coder.fit(_matrix(sample.rows.toArrow()["embedding"], dimension))
     index = HammingIndex(_coded(vectors, coder), coder, shard_rows)
-
-    trial = index.brute_force(hash_sample(index.coded.rows, ["code", "vec_id"], trial_queries, total), count)
-    distances = np.sort(trial.toArrow()["hamming"].to_numpy())
+    distances = _true_neighbour_radii(index.coded, coder, count, trial_queries)
     if len(distances):
         radius = int(np.quantile(distances, target_recall, method="inverted_cdf"))
         index = replace(index, radius=radius, recall=float((distances <= radius).mean()))
