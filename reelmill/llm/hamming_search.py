@@ -46,10 +46,14 @@ class Coder:
 
     @classmethod
     def fit(cls, sample: np.ndarray) -> "Coder":
-        """Iterative quantisation: take signs, then the rotation that brings the data closest to them, and repeat."""
+        """Iterative quantisation: take signs, then the rotation that brings the data closest to them, and repeat.
+
+        Copies count once and only directions from the median count, so neither a crowd nor an outlier takes over.
+        """
         sample = np.unique(sample, axis=0)
-        centre = sample.sum(axis=0) / max(len(sample), 1)
-        centred = (sample - centre) / (np.abs(sample).max(initial=0) or 1)
+        centre = np.median(sample, axis=0) if len(sample) else np.zeros(sample.shape[1])
+        lengths = np.linalg.norm(sample - centre, axis=1, keepdims=True)
+        centred = (sample - centre) / np.where(lengths > 0, lengths, 1)
         axes = np.linalg.eigh(centred.T @ centred)[1][:, -CODE_BITS:]
         components = centred @ axes
         rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(axes.shape[1],) * 2))[0]

@@ -45,6 +45,12 @@ def test_the_learned_rotation_quantises_better_than_a_random_one(monkeypatch):
     assert np.abs(sample @ learned).sum() > 1.03 * np.abs(sample @ Coder.fit(sample).projection).sum()
 
 
+def test_an_outlier_does_not_give_all_other_rows_one_code():
+    sample = np.random.default_rng(4).normal(size=(200, 32))
+    sample[0] *= 1e30
+    assert len(set(Coder.fit(sample).codes(sample))) == len(sample)
+
+
 def test_recall_over_several_shards_with_a_crowd_of_copies(spark):
     draw = np.random.default_rng(3)
     matrix = draw.normal(size=(40, 96))[draw.integers(0, 40, 3000)] + 0.5 * draw.normal(size=(3000, 96))
