@@ -8,6 +8,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.llm.chat_trees import MAX_TURNS, Template, chat_trees, read_back
 from reelmill.llm.frames import map_rows, python_rows
@@ -37,7 +38,7 @@ def formatted_digests(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFr
     """Format messages as trees, read them back, and give each conversation's sizes and SHA-256 digests.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break. ``loss_sha256`` covers the text
-    under the loss mask. Only conversations in several parts send their texts through the last shuffle.
+    under the loss mask. A last shuffle is needed only for conversations in several parts.
     """
     template = Template()
     parts = read_back(chat_trees(messages, template, max_turns=max_turns), template)
@@ -53,4 +54,6 @@ def formatted_digests(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFr
         F.length("formatted").alias("formatted_chars"),
         *(F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias(name) for name, text in texts.items()),
     )
+    if messages.groupBy("conv_id").count().filter(F.col("count") > max_turns).isEmpty():
+        return measured.to(StructType.fromDDL(SCHEMA))
     return map_rows(measured.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _join_parts, SCHEMA)
