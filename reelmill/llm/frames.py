@@ -1,8 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
+import gc
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.functions.text import column
-from reelmill.llm.arrays import SLICE_BYTES, slices
+from reelmill.llm.arrays import slices
 from reelmill.operators.joins import planned_bytes, salted_join
 from reelmill.sources.scratch import Saved
 
@@ -19,6 +21,8 @@ BROADCAST_ROWS = 500_000
 SMALL_SCAN_BYTES = 128 << 20
 PYTHON_ROWS = 256
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct ``row``, where their names cannot clash with an operator's own."""
@@ -44,20 +48,32 @@ def in_repeatable_order(docs: DataFrame) -> DataFrame:
     return docs.sortWithinPartitions(*docs.columns) if is_shuffled else docs
 
 
+def _bounded(batches: Iterator[Batch], texts_of: Callable[[Batch], pa.Array]) -> Iterator[Batch]:
+    """A task's batches in slices of bounded size.
+
+    Workers outlive their tasks and lie outside the JVM's memory limit, so the models and caches of earlier tasks
+    are collected first, and what a slice has used is handed back to the system.
+    """
+    gc.collect()
+    for batch in batches:
+        for part in slices(texts_of(batch)):
+            yield batch[part]
+            pa.default_memory_pool().release_unused()
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """Apply a vectorised function to a text column in slices of bounded size. Each task has its own copy of it."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield function(texts[part].cast(pa.string()))
+        for texts in _bounded(batches, lambda batch: batch):
+            yield function(texts.cast(pa.string()))
 
     return F.arrow_udf(by_slice, returns)(text_or_empty(text))
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``limit`` bytes of ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], limit))
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` is of bounded size."""
+    return _bounded(batches, lambda batch: batch["text"])
 
 
 def python_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
