@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
@@ -17,6 +17,7 @@ from reelmill.llm.frames import text_batches
 from reelmill.llm.jaccard.shingles import Similarity, shingle_sets
 
 GROUP_SHINGLES = 1_000_000
+GROUPS_PER_TASK = 3
 BYTES_PER_WORD = 6
 # A profile weighs about as much as the shingles of a text of so many bytes.
 PROFILE_BYTES = 24
@@ -29,6 +30,12 @@ CREDIT = np.dtype([("doc_id", np.int64), ("shared", np.int32)])
 SEVERAL = np.iinfo(np.int64).min
 
 
+def _grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group by a number below ``groups``. Every task gets equally few groups, so tasks do not grow with the corpus."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-groups // GROUPS_PER_TASK))
+    return rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", key)
+
+
 def _by_bucket(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Each column packed into one binary per bucket, the bucket being the key's remainder."""
     bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
@@ -99,11 +106,11 @@ def profile(texts: DataFrame, width: int) -> DataFrame:
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, text_bytes // (BYTES_PER_WORD * GROUP_SHINGLES))
     schema = "bucket bigint, tokens binary, holders binary, profiles binary"
     by_shingle = texts.mapInArrow(lambda batches: _post_shingles(batches, width, buckets), schema)
-    by_document = by_shingle.groupBy("bucket").applyInArrow(
+    by_document = _grouped(by_shingle, "bucket", buckets).applyInArrow(
         lambda parcels: _credit_shared(parcels, buckets), "bucket bigint, credits binary, profiles binary"
     )
     schema = ", ".join(f"{name} bigint" for name in (*PROFILE.names, "rows"))
-    return by_document.groupBy("bucket").applyInArrow(_settle_credits, schema)
+    return _grouped(by_document, "bucket", buckets).applyInArrow(_settle_credits, schema)
 
 
 def _ask(block: pa.Table, buckets: int) -> pa.Table:

@@ -26,7 +26,7 @@ from reelmill.llm.jaccard import frequencies, tiles
 from reelmill.llm.jaccard.frequencies import FINGERPRINT
 from reelmill.llm.jaccard.shingles import Similarity, shingle_sets
 from reelmill.operators.graphs import connected_components
-from reelmill.operators.joins import spread, task_count
+from reelmill.operators.joins import task_count
 from reelmill.sources.scratch import Saved, materialize, save
 
 BLOCK_SHINGLES = 500_000
@@ -87,15 +87,16 @@ def _join_tiles(placed: DataFrame, join: Callable, similarity: Similarity, schem
     """Join the rows that have the same ``hub`` and the same pair of ``block`` and ``other_block``."""
     tile = {"first": F.least("block", "other_block"), "second": F.greatest("block", "other_block")}
     rows = placed.select("hub", "block", "other_block", "doc_id", "label", "oddness", "prefix", "shingles")
-    grouped = spread(rows.withColumns(tile), "hub", *tile).groupBy("hub", *tile)
-    return grouped.applyInArrow(lambda entries: join(entries, similarity), schema)
+    # Tiles differ widely in size. Ranges balance them, whereas hashes would let large ones meet in a task.
+    dealt = rows.withColumns(tile).repartitionByRange(task_count(rows.sparkSession), "hub", *tile)
+    return dealt.groupBy("hub", *tile).applyInArrow(lambda entries: join(entries, similarity), schema)
 
 
 def _place_by_min_hash(entries: DataFrame, sizes: _BlockSizes) -> DataFrame:
     """Send each set to its min-hashes. A crowded one is split at random, with its least odd set in every block."""
     homed = entries.withColumn("hub", F.explode("min_hashes"))
     crowds = homed.groupBy("hub").agg(
-        F.ceil(F.sum("weight") / sizes.even).alias("blocks"),
+        F.ceil(F.sum("weight") / F.greatest(F.max("weight"), F.lit(sizes.even))).alias("blocks"),
         F.min_by("doc_id", "oddness").alias("centre"),
     )
     sized = join_saved(homed, save(crowds.filter(F.col("blocks") > 1)), ["hub"], "left", salt_by=["doc_id"])
@@ -126,10 +127,12 @@ def _place_by_prefix(entries: DataFrame, sizes: _BlockSizes) -> DataFrame:
     """
     visits = _visits(entries)
     parties = F.when(F.col("leads"), F.array("label")).otherwise(F.array("label", F.lit(None)))
-    by_party = visits.withColumn("party", F.explode(parties)).groupBy("hub", "party").agg(F.sum("weight").alias("sum"))
+    weights = F.sum("weight").alias("sum"), F.max("weight").alias("largest")
+    by_party = visits.withColumn("party", F.explode(parties)).groupBy("hub", "party").agg(*weights)
     total, heaviest = F.sum(F.when(F.col("party").isNotNull(), F.col("sum"))), F.max("sum")
     # Smaller blocks spread the work better, but each set is sent once for every block that its own has to meet.
-    block_size = F.least(F.sqrt(F.greatest(total - heaviest, F.lit(sizes.even)) * sizes.even), F.lit(sizes.most))
+    balanced = F.sqrt(F.greatest(total - heaviest, F.lit(sizes.even)) * sizes.even)
+    block_size = F.greatest(F.least(balanced, F.lit(sizes.most)), F.max("largest"))
     crowds = by_party.groupBy("hub").agg(
         total.alias("total"),
         F.max_by("party", "sum").alias("party"),
