@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.llm.chat_trees import MAX_TURNS, Template, chat_trees, read_back
+from reelmill.llm.chat_trees import Template, chat_trees, read_back
+from reelmill.llm.conversations import MAX_TURNS
 from reelmill.llm.frames import map_rows, python_rows
 
 SIZES = ("n_turns", "loss_chars", "formatted_chars")

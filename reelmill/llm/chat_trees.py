@@ -18,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.frames import join_saved, map_rows, python_rows, text_or_empty
+from reelmill.llm.conversations import MAX_TURNS, assemble
+from reelmill.llm.frames import map_rows, python_rows
 from reelmill.llm.vocabularies import BYTE_RANKS, RankedBytes
 from reelmill.operators.joins import task_count
-from reelmill.operators.ordering import number_within
-from reelmill.sources.scratch import save
 
 START, END = "<|im_start|>", "<|im_end|>"
 MAX_TOKENS = 8192
-MAX_TURNS = 1024
 MAX_CONVERSATIONS = 1024
 
 TREES_SCHEMA = (
@@ -129,25 +127,6 @@ def grow_trees(conversations: Iterable[dict], template: Template, max_tokens: in
         yield vars(tree)
 
 
-def _conversations(messages: DataFrame, max_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each conversation, or of each ``part`` of one that is too long to hold in a row."""
-    rows = messages.select(
-        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
-    too_long = save(rows.groupBy("conversation").count().filter(F.col("count") > max_turns).drop("count"))
-    parted = rows.withColumn("part", F.lit(None).cast("int"))
-    if too_long.count:
-        whole, long = (join_saved(parted, too_long, ["conversation"], how, ["turn"]) for how in ("anti", "semi"))
-        numbered = number_within(long, ["conversation"], F.floor(F.col("turn") / MAX_TURNS), ["turn", "role", "text"])
-        part = F.floor((F.col("position") - 1) / max_turns).cast("int")
-        parted = whole.unionByName(numbered.withColumn("part", part).select(*whole.columns))
-    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return parted.groupBy("conversation.conv_id", "part").agg(turns.alias("turns"))
-
-
 def chat_trees(
     messages: DataFrame, template: Template, max_tokens: int = MAX_TOKENS, max_turns: int = MAX_TURNS
 ) -> DataFrame:
@@ -163,7 +142,7 @@ def chat_trees(
     rows are repeated turns, and rows without a ``conv_id`` form one conversation. No rows give no trees.
     """
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    keyed = _conversations(messages, max_turns).withColumn("path", path)
+    keyed = assemble(messages, max_turns).withColumn("path", path)
     order = F.col("path")[0], "path", "conv_id", "part"
     ordered = keyed.repartitionByRange(task_count(messages.sparkSession), *order).sortWithinPartitions(*order)
 

@@ -48,6 +48,15 @@ def in_repeatable_order(docs: DataFrame) -> DataFrame:
     return docs.sortWithinPartitions(*docs.columns) if is_shuffled else docs
 
 
+def with_fixed_tasks(rows: DataFrame) -> DataFrame:
+    """The rows, planned once, so that each task gets the same ones in the same order in every pass. Nothing is stored.
+
+    Spark otherwise cuts files anew for each action, by the number of cores that the cluster has at that moment.
+    """
+    spark, planned = rows.sparkSession, in_repeatable_order(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.javaRDD(), planned.schema()), spark)
+
+
 def _bounded(batches: Iterator[Batch], texts_of: Callable[[Batch], pa.Array]) -> Iterator[Batch]:
     """A task's batches in slices of bounded size.
 
