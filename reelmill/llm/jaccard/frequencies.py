@@ -18,6 +18,8 @@ from reelmill.llm.jaccard.shingles import Similarity, shingle_sets
 
 GROUP_SHINGLES = 1_000_000
 GROUPS_PER_TASK = 3
+# Spark tracks a block per pair of tasks, so the largest corpora get more groups per task instead of more tasks.
+MOST_TASKS = 200_000
 BYTES_PER_WORD = 6
 # A profile weighs about as much as the shingles of a text of so many bytes.
 PROFILE_BYTES = 24
@@ -31,22 +33,32 @@ SEVERAL = np.iinfo(np.int64).min
 
 
 def _grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
-    """Group by a number below ``groups``. Every task gets equally few groups, so tasks do not grow with the corpus."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-groups // GROUPS_PER_TASK))
+    """Group by a number below ``groups``. Every task gets equally many groups, and holds one at a time."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, min(-(-groups // GROUPS_PER_TASK), MOST_TASKS))
     return rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", key)
 
 
-def _by_bucket(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> dict[str, pa.Array]:
-    """Each column packed into one binary per bucket, the bucket being the key's remainder."""
-    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order, bounds = np.argsort(bucket, kind="stable"), arrays.starts_of(np.bincount(bucket, minlength=buckets))
-    return {name: arrays.binaries(values[order], bounds) for name, values in columns.items()}
+class _Load:
+    """Columns of equal length in the order of their buckets, the bucket being a key's remainder."""
 
+    def __init__(self, keys: np.ndarray, buckets: int, **columns: np.ndarray):
+        bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        self.bucket, self.columns = bucket[order], {name: values[order] for name, values in columns.items()}
 
-def _parcels(packed: dict[str, pa.Array]) -> pa.RecordBatch:
-    """One row for each bucket that gets anything."""
-    filled = np.flatnonzero(sum(pc.binary_length(values).to_numpy() for values in packed.values()))
-    return pa.record_batch({"bucket": filled, **{name: values.take(filled) for name, values in packed.items()}})
+    def filled(self) -> np.ndarray:
+        return np.append(self.bucket[np.flatnonzero(np.diff(self.bucket))], self.bucket[-1:])
+
+    def packed(self, filled: np.ndarray) -> dict[str, pa.Array]:
+        bounds = np.append(np.searchsorted(self.bucket, filled), len(self.bucket))
+        return {name: arrays.binaries(values, bounds) for name, values in self.columns.items()}
+
+
+def _parcels(*loads: _Load) -> pa.RecordBatch:
+    """One row for each bucket that gets anything. Buckets multiply with the corpus, so empty ones must cost nothing."""
+    filled = np.unique(np.concatenate([load.filled() for load in loads]))
+    packed = {name: values for load in loads for name, values in load.packed(filled).items()}
+    return pa.record_batch({"bucket": filled.astype(np.int64), **packed})
 
 
 def _unpack(parcels: pa.Table, name: str, kind: np.dtype) -> np.ndarray:
@@ -63,8 +75,8 @@ def _post_shingles(batches: Iterator[pa.RecordBatch], width: int, buckets: int)
         holders = np.full(len(sent), SEVERAL)
         holders[: len(shingles) - is_shared.sum()] = np.repeat(doc_ids, np.diff(bounds))[~is_shared]
         yield _parcels(
-            _by_bucket(sent, buckets, tokens=(sent >> 32).astype(np.int32), holders=holders)
-            | _by_bucket(arrays.mix(doc_ids), buckets, profiles=np.rec.fromarrays(figures, dtype=PROFILE))
+            _Load(sent, buckets, tokens=(sent >> 32).astype(np.int32), holders=holders),
+            _Load(arrays.mix(doc_ids), buckets, profiles=np.rec.fromarrays(figures, dtype=PROFILE)),
         )
 
 
@@ -73,8 +85,8 @@ def _credit_shared(parcels: pa.Table, buckets: int) -> pa.Table:
     holders = _unpack(parcels, "holders", np.int64)[arrays.is_repeated(_unpack(parcels, "tokens", np.int32))]
     credits = np.rec.fromarrays(np.unique(holders[holders != SEVERAL], return_counts=True), dtype=CREDIT)
     profiles = _unpack(parcels, "profiles", PROFILE)
-    packed = _by_bucket(arrays.mix(credits["doc_id"]), buckets, credits=credits)
-    return pa.table(_parcels(packed | _by_bucket(arrays.mix(profiles["doc_id"]), buckets, profiles=profiles)))
+    credited = _Load(arrays.mix(credits["doc_id"]), buckets, credits=credits)
+    return pa.table(_parcels(credited, _Load(arrays.mix(profiles["doc_id"]), buckets, profiles=profiles)))
 
 
 def _settle_credits(parcels: pa.Table) -> pa.Table:
@@ -115,7 +127,7 @@ def profile(texts: DataFrame, width: int) -> DataFrame:
 
 def _ask(block: pa.Table, buckets: int) -> pa.Table:
     tokens, counts = np.unique(arrays.flat(block["shingles"].combine_chunks()), return_counts=True)
-    parcels = pa.table(_parcels(_by_bucket(tokens, buckets, tokens=tokens, counts=counts.astype(np.int32))))
+    parcels = pa.table(_parcels(_Load(tokens, buckets, tokens=tokens, counts=counts.astype(np.int32))))
     return parcels.append_column("block", pa.repeat(block["block"][0], len(parcels)))
 
 
