@@ -1,67 +1,24 @@
-"""Pairs of texts with similar trigram sets, found through MinHash bands and then measured exactly."""
+"""All pairs of texts with similar trigram sets, by prefix filtering on their rarest trigrams (Xiao et al., 2008)."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.masks import bit_mask
 from reelmill.functions.text import trigrams
-from reelmill.operators.blocking import block_candidates
 from reelmill.operators.columns import with_costly_column
 from reelmill.operators.joins import skew_join, spread, stack
 from reelmill.sources.scratch import materialize
 
-HASHES_PER_BAND = 4
-# The chance of overlooking a pair that lies exactly on the threshold; closer pairs are safer still.
-MISS_RATE = 0.005
-PAIRS_PER_TEXT = 50
 ENTRIES_PER_SALT = 1000
 SLACK = 1e-9
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers with the SplitMix64 finaliser."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def _band_hashes(texts: list[str], bands: int) -> np.ndarray:
-    """A row of ``bands`` hashes for each text of three or more code points."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
-    ends = np.cumsum([len(text) for text in texts])
-    grams = points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:]
-    grams = _mix(np.delete(grams, np.concatenate([ends[:-1] - 2, ends[:-1] - 1])))
-    starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
-    factors = _mix(np.arange(1, bands * HASHES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
-    hashes = np.zeros((bands, len(texts)), np.uint64)
-    for number, factor in enumerate(factors):
-        band = number // HASHES_PER_BAND
-        hashes[band] = _mix(hashes[band] ^ np.minimum.reduceat(grams * factor, starts))
-    return hashes.T.astype(np.int64)
-
-
-def _with_bands(texts: DataFrame, threshold: float) -> DataFrame:
-    agreement = min(threshold**HASHES_PER_BAND, 1 - MISS_RATE)
-    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - agreement))
-
-    @F.arrow_udf("array<bigint>")
-    def minhash_bands(batch: pa.Array) -> pa.Array:
-        hashes = _band_hashes(batch.to_pylist(), bands).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(hashes) + 1, bands), hashes)
-
-    return texts.withColumn("bands", minhash_bands("text"))
-
-
-def _rarest_trigrams(crowd: DataFrame, threshold: float) -> DataFrame:
+def _rarest_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     """One row per text and ``gram`` among its rarest few, of which two similar texts must share one.
 
     ``size`` counts the text's trigrams, ``rest`` those from this one on, and ``bits`` is a mask of their hashes.
     """
-    grams = with_costly_column(crowd, "grams", trigrams("text"))
+    grams = with_costly_column(texts, "grams", trigrams("text"))
     grams = grams.select("text", "is_query", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     counted = skew_join(grams, grams.groupBy("gram").agg(F.count("*").alias("frequency")), ["gram"], "left")
     of_text = Window.partitionBy("text", "is_query")
@@ -70,14 +27,14 @@ def _rarest_trigrams(crowd: DataFrame, threshold: float) -> DataFrame:
     return ranked.filter(F.col("rest") >= threshold * F.col("size") - SLACK)
 
 
-def _crowd_pairs(crowd: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that include every similar pair of the crowd, and few others.
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that include every similar pair, and few others.
 
-    Texts meet on rare trigrams only, which leaves out the template that made them a crowd; a trigram that is
+    Texts meet on rare trigrams only, which leaves out a template that many of them share; a trigram that is
     frequent even so is salted. Two upper bounds on the shared trigrams reject pairs inside the join: what
     is left of either text, and the bits that only one of them sets.
     """
-    rarest = materialize(_rarest_trigrams(crowd, threshold))
+    rarest = materialize(_rarest_trigrams(texts, threshold))
     salts = F.ceil(F.sqrt(F.col("frequency") / ENTRIES_PER_SALT))
     own_salt, every_salt = F.pmod(F.xxhash64("text"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
 
@@ -105,25 +62,13 @@ def _with_similarity(pairs: DataFrame) -> DataFrame:
     return counted.select("query", "entry", (F.col("n_shared") / n_either).alias("similarity"))
 
 
-def similar_texts(
-    queries: DataFrame, entries: DataFrame, threshold: float, pairs_per_text: int = PAIRS_PER_TEXT
-) -> DataFrame:
-    """Pairs of ``query`` and ``entry`` whose trigram ``similarity`` (Jaccard) reaches ``threshold``.
+def similar_texts(queries: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of ``query`` and ``entry`` whose trigram ``similarity`` (Jaccard) reaches ``threshold``.
 
-    Both inputs hold distinct values in a column ``text``. Every pair returned is right, and all but a
-    share of about ``MISS_RATE`` of the right pairs are returned.
+    Both inputs hold distinct values in a column ``text``. Null texts and those of under three characters match nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must lie above 0 and not above 1, got {threshold}")
-    texts = stack(queries.withColumn("is_query", F.lit(True)), entries.withColumn("is_query", F.lit(False)))
-    banded = materialize(_with_bands(spread(texts.filter(F.length("text") >= 3), "text"), threshold))
-    block = F.explode("bands").alias("block")
-    candidates = block_candidates(
-        banded.filter("is_query").select("text", block),
-        banded.filter(~F.col("is_query")).select("text", block),
-        F.lit(pairs_per_text),
-    )
-    pairs = candidates.pairs
-    if candidates.crowd is not None:
-        pairs = pairs.unionByName(_crowd_pairs(candidates.crowd, threshold))
-    return _with_similarity(pairs.distinct()).filter(F.col("similarity") >= threshold)
+    sides = stack(queries.withColumn("is_query", F.lit(True)), entries.withColumn("is_query", F.lit(False)))
+    texts = materialize(spread(sides.filter(F.length("text") >= 3), "text"))
+    return _with_similarity(_candidates(texts, threshold).distinct()).filter(F.col("similarity") >= threshold)

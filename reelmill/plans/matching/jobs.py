@@ -86,6 +86,6 @@ def fuzzy_match_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_title_candidates(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Suggest catalogue titles for unmatched listings, such as those with "(OV)" added, by shared trigrams.
 
-    Similarities are exact; fewer than one in a hundred qualifying pairs is expected to be overlooked.
+    Similarities are exact, and no pair that reaches the threshold is overlooked.
     """
     return titles.similar_titles(*read_inputs(spark, data_dir, "showing_log", "title_ids"), threshold)

@@ -220,17 +220,17 @@ def test_nearest_text_is_exact(spark, pairs_per_text):
     assert_same_rows(found, [row for row in nearest if row[1] is not None])
 
 
-@pytest.mark.parametrize("pairs_per_text", [0, 2, 10**9], ids=["all crowded", "some crowded", "none crowded"])
-def test_similar_texts_are_right_and_nearly_complete(spark, pairs_per_text):
+@pytest.mark.parametrize("threshold, entries_per_salt", [(0.6, 1000), (0.6, 5), (0.3, 1000), (0.9, 1000)])
+def test_similar_texts_equal_a_comparison_of_all_pairs(spark, monkeypatch, threshold, entries_per_salt):
+    monkeypatch.setattr(trigram_join, "ENTRIES_PER_SALT", entries_per_salt)
     draw = random.Random(8)
     entries = {"".join(draw.choices("abcdefgh🎬 ", k=draw.randrange(1, 25))) for _ in range(300)}
     entries |= {f"episode {number}" for number in range(300)}
     queries = {entry + draw.choice(["x", " (ov)", " - matinee"]) for entry in sorted(entries)} | {"ab"}
-    pairs = trigram_join.similar_texts(texts(spark, queries), texts(spark, entries), 0.6, pairs_per_text)
-    found = set(map(tuple, pairs.collect()))
-    wanted = brute_force.similar_pairs(queries, entries, 0.6)
-    assert found <= wanted
-    assert len(found) >= 0.98 * len(wanted) > 500
+    pairs = trigram_join.similar_texts(texts(spark, queries), texts(spark, entries), threshold)
+    wanted = brute_force.similar_pairs(queries, entries, threshold)
+    assert len(wanted) > (500 if threshold <= 0.6 else 50)
+    assert_same_rows(pairs, wanted)
 
 
 def test_the_filters_of_a_crowd_lose_no_similar_pair_and_keep_few_others(spark):
@@ -239,7 +239,7 @@ def test_the_filters_of_a_crowd_lose_no_similar_pair_and_keep_few_others(spark):
     entries |= {"".join(draw.choices("abcdefgh ", k=length)) for length in range(3, 400, 7)}
     queries = {entry[: len(entry) * draw.randrange(6, 10) // 10] + entry[-2:] + "7" for entry in sorted(entries)}
     sides = [*((query, True) for query in queries), *((entry, False) for entry in entries)]
-    kept = set(bag(trigram_join._crowd_pairs(frame(spark, "text string, is_query boolean", sides), 0.6)))
+    kept = set(bag(trigram_join._candidates(frame(spark, "text string, is_query boolean", sides), 0.6)))
     wanted = {pair[:2] for pair in brute_force.similar_pairs(queries, entries, 0.6)}
     assert wanted and wanted <= kept
     assert len(kept) < len(queries) * len(entries) / 10
