@@ -40,8 +40,8 @@ def _sum_sql(terms: list[str]) -> str:
 
 
 def _cuts(values: np.ndarray) -> np.ndarray:
-    """Cuts midway between neighbouring quantiles."""
-    levels = np.unique(np.quantile(values, np.linspace(0, 1, CUTS_PER_FEATURE + 1), method="nearest"))
+    """Cuts midway between neighbouring quantiles of the distinct values, so that a rare cue gets its share of them."""
+    levels = np.unique(np.quantile(np.unique(values), np.linspace(0, 1, CUTS_PER_FEATURE + 1), method="nearest"))
     return (levels[:-1] + levels[1:]) // 2
 
 

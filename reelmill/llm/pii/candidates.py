@@ -33,7 +33,18 @@ BASE = (
     Generator("phone", DIGIT, r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 
-# Loose formats that also match order numbers, versions, checksums and ordinary dates.
+# Forms of address and street addresses in English, German, French and Spanish.
+_WORD = r"\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
+_TITLE = "(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)"
+_STREETS = (
+    rf"[0-9]{{1,5}}[A-Za-z]? (?:{_WORD} ){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard)",
+    r"\p{Lu}\p{Ll}{2,30}(?:straße|strasse|weg|platz|allee|gasse) [0-9]{1,4}[a-z]?",
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard) (?:de la |de |du |des )?{_WORD}(?: {_WORD})?",
+    rf"(?:Calle|Avenida) (?:de la |de |del )?{_WORD}(?: {_WORD})?,? [0-9]{{1,4}}",
+)
+_NAME = rf"(?!(?:{_TITLE}|Dear)[. ])(?:{_WORD}(?: {_WORD}){{1,2}}|(?<={_TITLE}\.? ){_WORD})"
+
+# Loose formats that also match order numbers, versions, checksums, ordinary dates and the names of places.
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
 _DATE = r"[0-9]{4}(?:[./-][0-9]{1,2}){2}|(?:[0-9]{1,2}[./-]){2}(?:[0-9]{2}){1,2}"
 LOOSE = (
@@ -46,6 +57,8 @@ LOOSE = (
     Generator("account", DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("birth_date", DIGIT, rf"(?<![\w./-])(?:{_DATE})(?![./-]?\w)"),
     Generator("secret", "[0-9]|[A-Z]{16}", r"(?<!\w)(?=[A-Za-z_]*+[0-9]|[A-Z]{16})\w{16,}+"),
+    Generator("address", DIGIT, rf"(?=[0-9\p{{Lu}}])(?<![0-9\p{{L}}])(?:{'|'.join(_STREETS)})(?![0-9\p{{L}}])"),
+    Generator("name", r" \p{Lu}", rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME}"),
 )
 GENERATORS = BASE + LOOSE
 BASE_KINDS = tuple(generator.kind for generator in BASE)
@@ -60,6 +73,11 @@ CUES = {
     "birth_date": ("born", "birth", "dob", "geboren", "naissance", "nacimiento"),
     "secret": ("password", "passwort", "pwd", "secret", "token", "key", "bearer"),
     "email": ("mail", "email", "contact", "write"),
+    "address": ("address", "lives at", "adresse", "wohnt", "habite", "dirección"),
+    "name": (
+        "my name", "name:", "dear ", "regards,", "signed by", "mr.", "mr ", "mrs", "ms.", "ms ", "dr.", "dr ", "herr ",
+        "frau ", "ich heiße", "monsieur", "madame", "m'appelle", "señor", "me llamo",
+    ),
     "impersonal": (
         "order", "invoice", "isbn", "serial", "version", "commit", "checksum", "sha256", "tracking", "published",
         "total", "bestellung", "commande", "pedido",
@@ -76,6 +94,7 @@ SHAPES = {
     "bracketed": r"[\[(]",
     "common_domain": r"\W(?:com|org|net|edu)\z",
     "address_group": r"::|:[0-9A-Fa-f]{3}",
+    "year_first": r"\A(?:19|20)[0-9]{2} \p{L}",
 }
 COUNTED = {"digits": "0-9", "capitals": "A-Z", "small_letters": "a-z", "separators": " ./:-"}
 

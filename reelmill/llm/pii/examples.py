@@ -27,6 +27,9 @@ EVIDENT = {
     "national_id": ("###-##-####",),
     "account": ("DE## #### #### #### #### ##", "NL##^^^^##########", "GB## ^^^^ #### #### #### ##"),
     "secret": ("AKIA" + "&" * 16, "ASIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24),
+    "address": (
+        "## ^~~~~ Street", "7### ^~~ ^~~~~~ Rd", "^~~~~straße ##", "^~~~weg #", "#, rue de ^~~~~", "Calle ^~~~~ ##",
+    ),
 }
 # Formats that are personal data only after a cue of their kind.
 AMBIGUOUS = {
@@ -35,12 +38,18 @@ AMBIGUOUS = {
     "national_id": ("#########", "### ## ####"),
     "birth_date": ("19##-0#-1#", "2#.0#.19##", "0#/1#/20##"),
     "secret": ("%" * 16, "%" * 24, "%" * 32, "%" * 40, "%" * 64, "#" + "*" * 19),
+    "address": ("19## ^~~~ Street", "20## ^~~~~~~ Avenue"),
+    "name": ("^~ ^~~", "^~~~ ^~~~~~", "^~~~~ ^~~ ^~~~~~~", "^~~~~~~~ ^~~~-^~~~~~"),
 }
 # Look-alikes that never are.
 HARMLESS = (
     "1#:##:##", "#.##.##", "#.#.####", "^" * 16, "^" * 20, "^" * 26, "~~~~~_~~~~~~_~~~#", "look at the dot ~~~~~",
     "978##########", "17###########", "^^##" + "^" * 14,
 )
+# A surname alone counts only after a title, and a cue for a name no longer holds once other words have followed it.
+TITLES = ("Mr ", "Mrs. ", "Dr. ", "Frau ", "Madame ", "Señora ")
+SURNAMES = ("^~~", "^~~~~~~")
+ASIDES = (" Doe saw", " Doe went to", " friend has left for")
 # What may stand between a cue and its value, and after a value.
 JOINTS = (" ", ": ", "=", ' = "', " is ", " number ")
 ENDINGS = (" ~~~~~ ~~~", ". ^~~~ ~~", ", ~~ ~~~~~~", "\n^~~~~", '" ~~~', "")
@@ -55,7 +64,9 @@ def _cases() -> list[tuple[str, tuple[str, ...], bool]]:
     for kind, shapes in AMBIGUOUS.items():
         contexts = (CUES[kind], True), ((), False), (CUES["impersonal"], False)
         cases += [(shape, *context) for shape in shapes for context in contexts]
-    return cases
+    lapsed = tuple(cue + aside for cue in CUES["name"] for aside in ASIDES)
+    cases += [(shape, lapsed, False) for shape in AMBIGUOUS["name"]]
+    return cases + [(shape, TITLES, True) for shape in SURNAMES]
 
 
 def _choose(options: Column, purpose: str) -> Column:
@@ -82,7 +93,8 @@ def made_up_examples(spark: SparkSession, per_case: int = 40) -> DataFrame:
     shapes, cues, verdicts = zip(*((shape, "|".join(cues), verdict) for shape, cues, verdict in cases))
     case = (F.col("id") % len(cases)).cast("int")
     cue = _choose(F.array_remove(F.split(F.lit(list(cues))[case], r"\|"), ""), "cue")
-    lead = F.coalesce(F.concat(cue, _choose(F.lit(list(JOINTS)), "joint")), F.lit(""))
+    joint = F.when(cue.endswith(" "), "").otherwise(_choose(F.lit(list(JOINTS)), "joint"))
+    lead = F.coalesce(F.concat(cue, joint), F.lit(""))
     parts = spark.range(per_case * len(cases)).select(
         F.concat(_fill(_choose(F.lit(list(OPENINGS)), "opening"), "opening"), lead).alias("before"),
         _fill(F.lit(list(shapes))[case], "value").alias("value"),

@@ -57,18 +57,30 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
     return float(next(reached, levels[-1]))
 
 
+def _extent(span: Column) -> Column:
+    return F.struct(*(span[edge].cast("int").alias(edge) for edge in ("start", "end")))
+
+
+def _lies_within(span: Column, spans: str) -> Column:
+    is_held = F.exists(spans, lambda known: (known["start"] <= span["start"]) & (span["end"] <= known["end"]))
+    return F.coalesce(is_held, F.lit(False))
+
+
 def train(annotated: DataFrame, precision: float = 0.95, max_candidates: int = MAX_CANDIDATES) -> Detector:
     """Learn from rows of ``text`` and its personal ``spans``, each with a ``start`` and an ``end``.
 
-    A candidate is right if it lies within such a span. At most ``max_candidates`` of them are used: those of three
+    A candidate is right if it lies within such a span. Where one matches the whole span, its parts are left out, since
+    a word of a street address says nothing about names. At most ``max_candidates`` are used: those of three
     quarters of the texts fit the trees, and the rest calibrate them and set each kind's threshold for ``precision``.
     Without any candidate to learn from, the detector accepts only the base formats.
     """
     rows = _with_candidates(annotated.select("spans", F.col("text").alias("given")), "given")
-    each = rows.select("text", "spans", F.inline(F.arrays_zip("candidates", "vectors"))).dropna(subset="vectors")
+    rows = _step(rows, "matched", F.array_intersect(F.transform("spans", _extent), F.transform("candidates", _extent)))
+    each = rows.select("text", "spans", "matched", F.inline(F.arrays_zip("candidates", "vectors")))
     span = F.col("candidates")
-    is_right = F.exists("spans", lambda known: (known["start"] <= span["start"]) & (span["end"] <= known["end"]))
-    figures = F.pmod(F.hash("text"), F.lit(4)) == 0, F.coalesce(is_right, F.lit(False)), kind_of(span)
+    is_part = _lies_within(span, "matched") & ~F.array_contains("matched", _extent(span))
+    each = each.dropna(subset="vectors").filter(~is_part)
+    figures = F.pmod(F.hash("text"), F.lit(4)) == 0, _lies_within(span, "spans"), kind_of(span)
     numbers = F.concat(F.array(*(figure.cast("int") for figure in figures)), "vectors")
     examples = save(each.select(F.xxhash64("text", span).alias("key"), numbers.alias("numbers")))
     drawn = hash_sample(examples.rows, ["key"], max_candidates, examples.count)

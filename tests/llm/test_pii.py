@@ -1,4 +1,4 @@
-"""Spans of personal data. Every address, number and credential here is made up for the test."""
+"""Spans of personal data. Every name, address, number and credential here is made up for the test."""
 
 import random
 import re
@@ -42,11 +42,18 @@ REDACTED = {
     "host 2001:db8::8a2e:7334 is up": "host [IP] is up",
     "set password=0123456789abcdef01 now": "set password=[SECRET] now",
     "root@192.0.2.7 overlaps": "[EMAIL] overlaps",
+    "Dear Jo Doe, my name is Sam Roe-Poe and I know Mr. Bloggs": "Dear [NAME], my name is [NAME] and I know Mr. [NAME]",
+    "Frau Müster wohnt im Musterweg 3a": "Frau [NAME] wohnt im [ADDRESS]",
+    "Dr. Jo Doe flew to New York": "Dr. [NAME] flew to New York",
+    "send it to 12 Sample Street or 4, rue de la Fable.": "send it to [ADDRESS] or [ADDRESS].",
+    "my address is 1984 Sample Street": "my address is [ADDRESS]",
 }
 HARMLESS = [
     "Your order 5550100123 was published 1984-03-12 at 12:30:45",
     "commit 0123456789abcdef0123456789abcdef01234567 of version 2.0",
     "ISBN 9780000000001, 999.1.1.1 and INTERNATIONALISATION",
+    "In 2008 Wall Street fell, said the New York Times",
+    "Licensed under the Apache License or Creative Commons Attribution terms",
 ]
 
 
@@ -83,6 +90,7 @@ def test_accuracy_on_unseen_examples(spark, detector):
 
 def test_endless_runs_and_thousands_of_spans(spark, detector):
     runs = ["1" * 300_000, "1 " * 150_000, "a." * 150_000 + "@", "+1" + " " * 300_000, "a" * 300_000 + " dot 1"]
+    runs += ["1 A" + "a" * 300_000, "1 " + "Ab" * 150_000]
     texts = [*runs, "é a@b.c " * 20_000, "a@" + "b." * 100_000 + "c"]
     redacted = redaction.redact(documents(spark, texts), detector).orderBy("doc_id").collect()
     assert [row.text for row in redacted] == [*runs, "é [EMAIL] " * 20_000, "[EMAIL]"]
