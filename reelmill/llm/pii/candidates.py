@@ -70,7 +70,7 @@ CUES = {
     "card": ("card", "visa", "mastercard", "kreditkarte", "carte", "tarjeta"),
     "national_id": ("ssn", "social security", "passport", "tax id"),
     "account": ("iban", "account", "konto", "compte", "cuenta"),
-    "birth_date": ("born", "birth", "dob", "geboren", "naissance", "nacimiento"),
+    "birth_date": ("born", "birth", "dob:", "dob ", "geboren", "naissance", "nacimiento"),
     "secret": ("password", "passwort", "pwd", "secret", "token", "key", "bearer"),
     "email": ("mail", "email", "contact", "write"),
     "address": ("address", "lives at", "adresse", "wohnt", "habite", "dirección"),

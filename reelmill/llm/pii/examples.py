@@ -41,7 +41,9 @@ AMBIGUOUS = {
     "address": ("19## ^~~~ Street", "20## ^~~~~~~ Avenue"),
     "name": ("^~ ^~~", "^~~~ ^~~~~~", "^~~~~ ^~~ ^~~~~~~", "^~~~~~~~ ^~~~-^~~~~~"),
 }
-# Look-alikes that never are.
+# Kinds whose cues say nothing about the formats of other kinds.
+NARROW_CUES = ("birth_date", "address", "name")
+# Look-alikes that are never personal data.
 HARMLESS = (
     "1#:##:##", "#.##.##", "#.#.####", "^" * 16, "^" * 20, "^" * 26, "~~~~~_~~~~~~_~~~#", "look at the dot ~~~~~",
     "978##########", "17###########", "^^##" + "^" * 14,
@@ -62,7 +64,8 @@ def _cases() -> list[tuple[str, tuple[str, ...], bool]]:
     for kind, shapes in EVIDENT.items():
         cases += [(shape, cues, True) for shape in shapes for cues in ((), (), CUES.get(kind, ()))]
     for kind, shapes in AMBIGUOUS.items():
-        contexts = (CUES[kind], True), ((), False), (CUES["impersonal"], False)
+        foreign = tuple(cue for other in NARROW_CUES if other != kind for cue in CUES[other])
+        contexts = (CUES[kind], True), ((), False), (CUES["impersonal"], False), (foreign, False)
         cases += [(shape, *context) for shape in shapes for context in contexts]
     lapsed = tuple(cue + aside for cue in CUES["name"] for aside in ASIDES)
     cases += [(shape, lapsed, False) for shape in AMBIGUOUS["name"]]
