@@ -28,6 +28,11 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix."""
+    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def bounds_of(rows: pa.ListArray) -> np.ndarray:
     """The bounds of the rows within ``rows.flatten()``."""
     offsets = rows.offsets.to_numpy().astype(np.int64)

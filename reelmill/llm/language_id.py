@@ -1,11 +1,13 @@
-"""Language identification by prediction by partial matching (Cleary and Witten, 1984; escapes by Moffat's method C).
+"""Language identification by prediction by partial matching.
 
 Spark counts the byte n-grams of all labelled documents. The counts are frozen into one context tree per language,
 and a text belongs to the language whose tree codes it in the fewest bits. Texts are lower-cased first.
+
+No count is ever left out. Trees of a bounded size travel to the tasks whole. Of larger ones only the code lengths of
+the frequent n-grams do, and the rare n-grams of each text get theirs by a join.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,151 +17,145 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
-from reelmill.llm.frames import across_cores, map_texts, text_batches, text_or_empty
-from reelmill.sources.scratch import save
+from reelmill.llm.context_trees import byte_grams, code_length_table, whole_trees
+from reelmill.llm.frames import across_cores, join_saved, map_texts, text_batches, text_or_empty, whole_row
+from reelmill.sources.scratch import Saved, materialize, save
 
 UNDETERMINED = "und"
 ORDER = 3
-MAX_GRAMS = 2_000_000
+TASK_GRAMS = 2_000_000
+VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double>"
 
-# A byte that UTF-8 never uses. It is the context before a text's first byte.
-PADDING = 0xFF
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``count`` of every ``gram`` in every ``lang``. ``task_grams`` bounds memory and does not affect results."""
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``order`` bytes before it as one number, oldest byte highest; and each text's bounds."""
-    content, bounds = arrays.raw_bytes(pc.utf8_lower(texts))
-    grams = content.astype(np.int64)
-    for age in range(1, order + 1):
-        earlier = np.roll(content, age)
-        earlier[arrays.ranges(bounds[:-1], np.minimum(np.diff(bounds), age))] = PADDING
-        grams.view(np.uint8)[age::8] = earlier
-    return grams, bounds
+    counts: Saved
+    languages: Sequence[str]
+    order: int
+    task_grams: int
 
+    @property
+    def fits_a_task(self) -> bool:
+        return self.order < 2 or self.counts.count <= self.task_grams
 
-def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & (1 << 8 * count) - 1
+    def code_lengths(self, grams: DataFrame) -> DataFrame:
+        """Each ``gram`` with its ``bits`` in every language."""
+        return code_length_table(save(grams), self.counts, self.languages, self.order, self.task_grams)
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The nodes of one depth, as sorted arrays. Each array of figures ends in a 0 that stands for "never seen"."""
-
-    grams: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray
-    kinds: np.ndarray
-    totals_in_parent: np.ndarray
-
-
-class ContextTree:
-    """A language's frozen statistics: for every context up to ``order`` bytes, how often each byte followed it."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self.levels: list[_Level] = []
-        for depth in range(order + 1):
-            own_grams, places = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
-            own_counts = np.bincount(places, counts)
-            contexts, node = np.unique(own_grams >> 8, return_inverse=True)
-            in_parent = own_counts
-            if depth:
-                parent = self.levels[-1]
-                in_parent = parent.counts[arrays.find(parent.grams, _last_bytes(own_grams, depth))]
-            per_node = (np.bincount(node, weights, len(contexts) + 1) for weights in (own_counts, None, in_parent))
-            self.levels.append(_Level(own_grams, np.append(own_counts, 0), contexts, *per_node))
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that each gram's last byte costs after its context.
-
-        A context that has not seen the byte escapes to the next shorter one, with a weight of one per kind of byte
-        that it has seen. Those kinds are then excluded, so the probabilities of all 256 bytes sum to one.
-        """
-        probability, is_open = np.ones(len(grams)), np.ones(len(grams), bool)
-        excluded_total = excluded_kinds = 0
-        for depth, level in reversed(list(enumerate(self.levels))):
-            own = _last_bytes(grams, depth + 1)
-            node, count = arrays.find(level.contexts, own >> 8), level.counts[arrays.find(level.grams, own)]
-            total, kinds = level.totals[node] - excluded_total, level.kinds[node] - excluded_kinds
-            predicts = is_open & (kinds > 0)
-            probability[predicts] *= np.where(count > 0, count, kinds)[predicts] / (total + kinds)[predicts]
-            is_open &= count == 0
-            excluded_total, excluded_kinds = level.totals_in_parent[node], level.kinds[node]
-        probability[is_open] /= 256 - excluded_kinds[is_open]
-        return -np.log2(probability)
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    by_language = (batch.filter(pc.equal(batch["lang"], lang)) for batch in batches for lang in batch["lang"].unique())
+    for batch in text_batches(by_language):
+        grams, counts = pc.value_counts(byte_grams(batch["text"], order)[0]).flatten()
+        yield pa.record_batch({"lang": pa.repeat(batch["lang"][0], len(grams)), "gram": grams, "count": counts})
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """One context tree per language, in the order of the languages' names."""
+def train(docs: DataFrame, order: int = ORDER, task_grams: int = TASK_GRAMS) -> LanguageModel:
+    """Learn contexts of up to ``order`` bytes from the whole ``text`` of every row that has a ``lang``.
+
+    Tasks sum their own counts before the shuffle. Repeated rows count as often as they occur. A language whose texts
+    are all null or empty is not learned.
+    """
+    if not 0 <= order <= 6 or task_grams < 1:
+        raise ValueError("order must lie between 0 and 6, and task_grams must be positive")
+    labelled = across_cores(docs).filter(F.col("lang").isNotNull())
+    texts = labelled.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
+    partial = texts.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram bigint, count bigint")
+    counts = save(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), languages=F.collect_set("lang"))
+    return LanguageModel(counts, sorted(counts.figures["languages"]), order, task_grams)
+
+
+def _sizes(texts: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The bytes coded of each text; 0 if it has no letter."""
+    return np.diff(bounds) * pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
 
-    trees: dict[str, ContextTree]
-    order: int
 
-    def identify(self, text: Column | str = "text") -> Column:
-        """A struct of a whole text's ``lang_pred``, its posterior ``score`` and its ``bits_per_byte``.
+def _verdicts(bits: np.ndarray, sizes: np.ndarray, languages: Sequence[str]) -> pa.StructArray:
+    """A ``VERDICT`` for each column of ``bits``, which has a row per language."""
+    is_known = (sizes > 0) & bool(languages)
+    figures = {
+        "lang_pred": pa.array([UNDETERMINED, *languages]).take((bits.argmin(0) + 1) * is_known),
+        "score": is_known / np.exp2(bits.min(0) - bits).sum(0),
+        "bits_per_byte": pa.array(bits.min(0) / np.maximum(sizes, 1), mask=~is_known),
+    }
+    return pa.record_batch(figures).to_struct_array()
 
-        Ties go to the first language by name. A text that is null or has no letter is ``und``, with score 0 and
-        null bits; so is every text if the model knows no language.
-        """
-        return map_texts(self._identify, text, "struct<lang_pred: string, score: double, bits_per_byte: double>")
 
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
-        grams, bounds = byte_grams(texts, self.order)
+def _by_whole_trees(model: LanguageModel) -> Column:
+    """The verdict on each row's text, worked out where the row lies."""
+    languages, order = model.languages, model.order
+    trees = whole_trees(model.counts.rows.toArrow(), languages, order)
+
+    def verdicts(texts: pa.Array) -> pa.StructArray:
+        grams, bounds = byte_grams(texts, order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        by_language = [arrays.row_totals(tree.code_lengths(distinct)[codes], bounds) for tree in self.trees.values()]
-        bits = np.array(by_language or [np.zeros(len(texts))])
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        is_known = has_letter & bool(self.trees)
+        bits = [arrays.row_totals(tree.code_lengths(distinct)[codes], bounds) for tree in trees]
+        return _verdicts(np.array(bits or [np.zeros(len(texts))]), _sizes(texts, bounds), languages)
+
+    return map_texts(verdicts, "text", VERDICT)
+
+
+def _frequent_grams(counts: DataFrame, most: int) -> DataFrame:
+    """At most so many of the commonest grams, chosen from a histogram of four classes per doubling of the count."""
+    classed = counts.groupBy("gram").agg((-F.floor(4 * F.log2(F.sum("count")))).alias("rarity"))
+    rarities, sizes = zip(*sorted(classed.groupBy("rarity").count().collect()))
+    fitting = rarities[: np.searchsorted(np.cumsum(sizes), most, "right")]
+    return classed.filter(F.col("rarity").isin(*fitting)).select("gram")
+
+
+def _partly_coded(docs: DataFrame, model: LanguageModel, carried: Column | str) -> DataFrame:
+    """Each row with a ``number``, its text's ``size``, the ``bits`` of its frequent grams, and its ``rare`` grams."""
+    order, width = model.order, len(model.languages)
+    table = model.code_lengths(_frequent_grams(model.counts.rows, model.task_grams // width)).toArrow().sort_by("gram")
+    frequent = table["gram"].to_numpy()
+    costs = np.vstack([arrays.flat(table["bits"].combine_chunks()).reshape(-1, width), np.zeros(width)]).T
+
+    def code(texts: pa.Array) -> pa.StructArray:
+        grams, bounds = byte_grams(texts, order)
+        encoded = pa.array(grams).dictionary_encode()
+        places = arrays.find(frequent, encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
         figures = {
-            "lang_pred": pa.array([UNDETERMINED, *self.trees]).take((bits.argmin(0) + 1) * is_known),
-            "score": is_known / np.exp2(bits.min(0) - bits).sum(0),
-            "bits_per_byte": pa.array(bits.min(0) / np.maximum(np.diff(bounds), 1), mask=~is_known),
+            "size": _sizes(texts, bounds),
+            "bits": arrays.matrix_rows(np.column_stack([arrays.row_totals(own[places], bounds) for own in costs])),
+            "rare": arrays.keep_values(arrays.lists(bounds, grams), places == len(frequent)),
         }
         return pa.record_batch(figures).to_struct_array()
 
+    coded = map_texts(code, "text", "struct<size: bigint, bits: array<double>, rare: array<bigint>>")
+    rows = across_cores(docs).select(carried, F.monotonically_increasing_id().alias("number"), coded.alias("coded"))
+    return materialize(rows.select("*", "coded.*").drop("coded"))
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    by_language = (batch.filter(pc.equal(batch["lang"], lang)) for batch in batches for lang in batch["lang"].unique())
-    for batch in text_batches(by_language):
-        grams, counts = pc.value_counts(byte_grams(batch["text"], order)[0]).flatten()
-        yield pa.record_batch({"lang": pa.repeat(batch["lang"][0], len(grams)), "gram": grams, "count": counts})
 
+def _by_join(coded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the ``verdict`` to partly coded rows. The join is salted, since an unseen gram may be common in them."""
+    languages = model.languages
+    rare = coded.select("number", F.explode("rare").alias("gram"))
+    priced = join_saved(rare, save(model.code_lengths(rare.select("gram").distinct())), ["gram"], "inner", ["number"])
+    sums = F.array(*(F.sum(F.col("bits")[place]) for place in range(len(languages))))
+    joined = join_saved(coded, save(priced.groupBy("number").agg(sums.alias("rare_bits"))), ["number"], "left")
+    total = F.coalesce(F.zip_with("bits", "rare_bits", lambda frequent, others: frequent + others), "bits")
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Give each language an equal share of ``max_grams``, filled from its most frequent n-grams down."""
-    classed = counts.withColumn("rarity", -F.floor(4 * F.log2("count")))
-    sizes = defaultdict(dict)
-    for lang, rarity, size in classed.groupBy("lang", "rarity").count().collect():
-        sizes[lang][rarity] = size
-    limits = []
-    for lang, of_rarity in sizes.items():
-        rarities, amounts = zip(*sorted(of_rarity.items()))
-        fitting = np.searchsorted(np.cumsum(amounts), max_grams / len(sizes), "right")
-        limits += [F.lit(lang), F.lit(rarities[max(fitting - 1, 0)])]
-    frequent = classed.filter(F.col("rarity") <= F.create_map(*limits)[F.col("lang")])
-    return frequent.orderBy("rarity", "lang", "gram").limit(max_grams).drop("rarity")
+    def verdicts(bits: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _verdicts(arrays.flat(bits).reshape(-1, len(languages)).T, sizes.to_numpy(), languages)
 
+    return joined.withColumn("verdict", F.arrow_udf(verdicts, VERDICT)(total, "size"))
 
-def train(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
-    """Learn contexts of up to ``order`` bytes from the whole ``text`` of every row that has a ``lang``.
 
-    Tasks sum their own counts before the shuffle. ``max_grams`` bounds the size of the model: beyond it the rarest
-    n-grams are left out, and their bytes are coded through escapes. Repeated rows count as often as they occur.
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row's ``doc_id`` with its whole ``text``'s ``lang_pred``, posterior ``score`` and ``bits_per_byte``.
+
+    Ties go to the first language by name. A text that is null or has no letter is ``und``, with score 0 and null bits;
+    so is every text if the model knows no language. Repeated rows and rows without an id are treated like any other,
+    other columns are ignored, and no rows give no rows.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("order must lie between 0 and 6")
-    labelled = across_cores(docs).filter(F.col("lang").isNotNull())
-    texts = labelled.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
-    partial = texts.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram bigint, count bigint")
-    counts = save(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    table = (counts.rows if counts.count <= max_grams else _most_frequent(counts.rows, max_grams)).toArrow()
-    trees = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(trees, order)
+    if model.fits_a_task:
+        found = across_cores(docs).select("doc_id", _by_whole_trees(model).alias("verdict"))
+    else:
+        found = _by_join(_partly_coded(docs, model, "doc_id"), model)
+    return found.select("doc_id", "verdict.*")
 
 
 def keep_identified(
@@ -174,9 +170,15 @@ def keep_identified(
     A text that even its best language can hardly compress is in none of them. A model that knows no language has no
     ground to reject a text, and drops only those without a letter.
     """
-    if not model.trees:
+
+    def passes(verdict: Column) -> Column:
+        is_wanted = verdict["lang_pred"].isin(list(model.languages if languages is None else languages))
+        return is_wanted & (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
+
+    if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = model.identify()
-    is_wanted = found["lang_pred"].isin(list(model.trees if languages is None else languages))
-    is_sure = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
-    return across_cores(docs).filter(is_wanted & is_sure)
+    if model.fits_a_task:
+        return across_cores(docs).filter(passes(_by_whole_trees(model)))
+    coded = _partly_coded(docs, model, whole_row(docs))
+    rejected = _by_join(coded, model).filter(~passes(F.col("verdict")).eqNullSafe(True)).select("number")
+    return join_saved(coded, save(rejected), ["number"], "left_anti").select("row.*")

@@ -94,8 +94,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned without a held-out third."""
     docs, held_out = read_table(spark, data_dir), _fold(3) == 1
-    found = language_id.train(docs.filter(~held_out)).identify().alias("found")
-    return across_cores(docs).select("doc_id", found).select("doc_id", held_out.alias("held_out"), "found.*")
+    found = language_id.identify(docs, language_id.train(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from reelmill.llm import language_id, queries
+from reelmill.llm import frames, language_id, queries
+from reelmill.llm.context_trees import byte_grams, whole_trees
+from reelmill.llm.language_id import TASK_GRAMS
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashing_columns
-from tests.support import assert_same_rows, frame, load
+from tests.support import assert_same_rows, frame, load, settings
 
 TRAINING = ["abracadabra", "Cadabra à la carte", "a", ""]
 
@@ -42,42 +44,59 @@ def textbook_bits(text: str, order: int) -> float:
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_exact_code_lengths(spark, order):
+@pytest.mark.parametrize("order, task_grams", [(0, 1), (3, TASK_GRAMS), (6, TASK_GRAMS), (2, 1), (3, 8), (6, 8)])
+def test_exact_code_lengths(spark, order, task_grams):
     texts = ["abra", "b", "la carte à dada", "zebra ж", "ABRACADABRA" * 3]
-    model = language_id.train(documents(spark, TRAINING), order)
-    found = by_id(documents(spark, texts).select("doc_id", model.identify()["bits_per_byte"].alias("bits")))
+    model = language_id.train(documents(spark, TRAINING), order, task_grams)
+    found = by_id(language_id.identify(documents(spark, texts), model))
     for number, text in enumerate(texts):
-        assert found[number].bits * len(text.encode()) == pytest.approx(textbook_bits(text, order))
-    for gram in language_id.byte_grams(pa.array(texts), order)[0]:
-        assert np.exp2(-model.trees["en"].code_lengths(gram & ~255 | np.arange(256))).sum() == pytest.approx(1)
+        assert found[number].bits_per_byte * len(text.encode()) == pytest.approx(textbook_bits(text, order))
+    [tree] = whole_trees(model.counts.rows.toArrow(), model.languages, order)
+    for gram in byte_grams(pa.array(texts), order)[0]:
+        assert np.exp2(-tree.code_lengths(gram & ~255 | np.arange(256))).sum() == pytest.approx(1)
 
 
-def test_odd_rows_and_a_tie(spark):
+@pytest.mark.parametrize("task_grams", [TASK_GRAMS, 4])
+def test_odd_rows_and_a_tie(spark, task_grams):
     rows = [(1, "same words", "nl"), (2, "same words", "af"), (3, "unlabelled", None), (None, None, "xx")]
-    model = language_id.train(with_clashing_columns(frame(spark, DOCUMENTS, rows), "gram"))
-    texts = [*ODD_TEXTS, "12 + 3"]
-    found = documents(spark, texts).select("doc_id", F.inline(F.array(model.identify()))).drop("bits_per_byte")
-    verdicts = [("af", 0.5) if any(map(str.isalpha, text or "")) else ("und", 0.0) for text in texts]
-    assert_same_rows(found, [(number, *verdict) for number, verdict in enumerate(verdicts)])
+    model = language_id.train(with_clashing_columns(frame(spark, DOCUMENTS, rows), "gram"), task_grams=task_grams)
+    given = [*enumerate([*ODD_TEXTS, "12 + 3"]), (None, "same"), (None, "same"), (4, "7")]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, given), "number", "bits", "verdict")
+    verdicts = [(key, "af", 0.5) if any(map(str.isalpha, text or "")) else (key, "und", 0.0) for key, text in given]
+    assert_same_rows(language_id.identify(docs, model).drop("bits_per_byte"), verdicts)
+    assert language_id.identify(documents(spark, []), model).collect() == []
 
 
 def test_a_model_of_no_documents(spark):
     model, docs = language_id.train(documents(spark, [])), documents(spark, ["word", "123", None])
-    assert {row[0].lang_pred for row in docs.select(model.identify()).collect()} == {"und"}
+    assert {row.lang_pred for row in language_id.identify(docs, model).collect()} == {"und"}
     assert list(by_id(language_id.keep_identified(docs, model))) == [0]
 
 
-def test_a_pruned_model_keeps_known_languages_and_rejects_others(spark, sample):
+@pytest.mark.parametrize("task_grams", [TASK_GRAMS, 20_000])
+def test_known_languages_are_kept_and_others_rejected(spark, sample, task_grams):
     prose = [doc for doc in load(sample, "documents") if doc["n_chars"] > 300]
-    model = language_id.train(frame(spark, DOCUMENTS, prose[100:]), max_grams=20_000)
-    assert len(model.trees) == 4 and sum(len(tree.levels[-1].grams) for tree in model.trees.values()) <= 20_000
+    model = language_id.train(frame(spark, DOCUMENTS, prose[100:]), task_grams=task_grams)
+    assert len(model.languages) == 4 and model.fits_a_task == (task_grams == TASK_GRAMS)
     strangers = [(-1, "Совсем другой язык, которого модель не видела", "en"), (-2, None, "en"), (-3, "12 34", "en")]
-    docs = with_clashing_columns(frame(spark, DOCUMENTS, prose[:100] + strangers), "score")
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, prose[:100] + strangers), "score", "number", "rare")
     assert_same_rows(language_id.keep_identified(docs, model), docs.filter("doc_id >= 0"))
     assert {row.lang for row in language_id.keep_identified(docs, model, ["de"]).collect()} == {"de"}
 
 
+def test_trees_too_large_for_a_task_give_the_same_results(spark, sample, monkeypatch):
+    docs = queries.read_table(spark, sample)
+    model = language_id.train(docs)
+    whole = by_id(language_id.identify(docs, model))
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = by_id(language_id.identify(docs, replace(model, task_grams=model.counts.count // 5)))
+    assert joined.keys() == whole.keys()
+    for doc_id, row in whole.items():
+        assert joined[doc_id].lang_pred == row.lang_pred
+        np.testing.assert_allclose(np.array(joined[doc_id][2:], float), np.array(row[2:], float), rtol=1e-9)
+
+
 def test_held_out_accuracy(spark, sample):
     found, docs = by_id(queries.languages(spark, sample)), load(sample, "documents")
     hits = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if found[doc["doc_id"]].held_out]
