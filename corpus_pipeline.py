@@ -38,7 +38,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, with ids and checksums, in sequences of 2048 tokens."""
-    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("loss_mask")
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

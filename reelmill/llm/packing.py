@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
@@ -194,3 +194,45 @@ def pack_documents(
 
     rows = across_cores(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     return _pack(rows, read, limits, max_padding)
+
+
+def _unpacked(parts: Column, stored_as: str, element: str) -> Column:
+    """The values that an array of binaries holds, as one array."""
+
+    def unpack(packed: pa.Array) -> pa.Array:
+        content, bounds = arrays.raw_bytes(packed)
+        return arrays.lists(bounds // np.dtype(stored_as).itemsize, content.view(stored_as))
+
+    joined = F.aggregate(parts, F.lit(b""), lambda earlier, part: F.concat(earlier, part))
+    return F.arrow_udf(unpack, f"array<{element}>")(joined)
+
+
+def training_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The pieces of one packing run, in any order, as one row per ``sequence_id`` that a trainer can load.
+
+    ``input_ids``, ``position_ids``, ``segment_ids`` and ``loss_mask`` have the padded length. Positions start at 0 in
+    each piece. Segments count the pieces from 1, and ``doc_ids`` names their examples, by null if one has no id.
+    Padding has position 0, segment 0 and no loss. Other columns are ignored, and no pieces give no rows.
+
+    The pieces are shuffled once, which also mixes the sequences of different input files. No group exceeds a sequence.
+    """
+    mask = F.coalesce("loss_mask", F.unhex(F.repeat(F.lit("01"), F.col("length").cast("int"))))
+    piece = F.struct("offset", "doc_id", F.col("length").cast("int").alias("length"), "ids", mask.alias("mask"))
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        (F.max("padded_length") - F.sum("length")).cast("int").alias("padding"),
+    )
+
+    def padded(values: Column, filler: int | bool) -> Column:
+        return F.concat(values, F.array_repeat(F.lit(filler), F.col("padding")))
+
+    positions = F.transform("pieces.length", lambda length: F.sequence(F.lit(0), length - 1))
+    segments = F.transform("pieces.length", lambda length, place: F.array_repeat(place + 1, length))
+    return sequences.select(
+        "sequence_id",
+        padded(_unpacked(F.col("pieces.ids"), "<i4", "int"), pad_id).alias("input_ids"),
+        padded(F.flatten(positions), 0).alias("position_ids"),
+        padded(F.flatten(segments), 0).alias("segment_ids"),
+        padded(_unpacked(F.col("pieces.mask"), "bool", "boolean"), False).alias("loss_mask"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+    )

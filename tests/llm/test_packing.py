@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pytest
@@ -88,6 +88,25 @@ def test_odd_documents(spark):
     assert packing.pack_documents(documents(spark, [])).collect() == []
 
 
+def test_sequences_for_a_trainer(spark):
+    rows = [(1, [70_000, 2, 3], [False, True, True]), (None, [4, 5], [False, False]), (3, [6, 7, 8, 9], None)]
+    examples = frame(spark, EXAMPLES, rows).coalesce(1)
+    pieces = packing.pack_examples(examples, Limits(tokens=6, segments=2, loss_tokens=4))
+    mixed = with_clashing_columns(pieces, "pieces", "padding").orderBy("offset", ascending=False)
+    assert sorted(row[1:] for row in packing.training_sequences(mixed, pad_id=-1).collect()) == [
+        ([6, 7, 8, 9, 4, 5], [0, 1, 2, 3, 0, 1], [1, 1, 1, 1, 2, 2], [True] * 4 + [False] * 2, [3, None]),
+        ([70_000, 2, 3, -1, -1, -1], [0, 1, 2, 0, 0, 0], [1, 1, 1, 0, 0, 0], [False, True, True] + [False] * 3, [1]),
+    ]
+    assert packing.training_sequences(packing.pack_documents(documents(spark, []))).collect() == []
+
+
+def test_sequences_of_documents_hold_every_id_under_loss(spark):
+    sequences = packing.training_sequences(packing.pack_documents(documents(spark, ODD_TEXTS))).collect()
+    under_loss = [number for row in sequences for number in compress(row.input_ids, row.loss_mask)]
+    assert sorted(under_loss) == sorted(number for ids in ids_of(ODD_TEXTS) for number in ids)
+    assert all({*map(len, row[1:5])} == {Limits().padded(sum(row.loss_mask))} for row in sequences)
+
+
 def test_padding_stops_at_a_power_of_two():
     assert [Limits().padded(length) for length in (1, 3, 1024, 1025, 2048)] == [1, 2048, 1024, 2048, 2048]
 
