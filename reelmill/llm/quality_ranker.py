@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
-from reelmill.llm.frames import across_cores, hash_sample, map_texts
+from reelmill.llm.frames import across_cores, hash_sample, join_saved, map_texts
 from reelmill.llm.logistic import fit_logistic
 from reelmill.llm.text_stats import TextStats
 from reelmill.sources.scratch import materialize, save
@@ -71,16 +71,18 @@ def preferences_from_grades(grades: DataFrame, draws: int = 8, table_size: int =
 def _learn_merit(features: DataFrame, preferences: DataFrame, max_pairs: int) -> Column:
     """The merit of ``features``, which is 0 midway between the preferred documents and the others."""
     pairs = save(preferences.select("better", "worse").dropna())
-    sample = hash_sample(pairs.rows, ["better", "worse"], max_pairs, pairs.count)
-    once = features.dropna().groupBy("doc_id").agg(F.min("features").alias("features"))
-    for side in ("better", "worse"):
-        sample = sample.join(once.toDF(side, f"of_{side}"), side)
-    table = sample.orderBy("better", "worse").limit(max_pairs).select("of_better", "of_worse").toArrow()
-    if not len(table):
+    sample = materialize(hash_sample(pairs.rows, ["better", "worse"], max_pairs, pairs.count))
+    named = save(sample.select(F.explode(F.array("better", "worse")).alias("doc_id")).distinct())
+    needed = join_saved(features, named, ["doc_id"], "left_semi")
+    known = needed.groupBy("doc_id").agg(F.min("features").alias("features")).dropna().toArrow()
+    drawn = sample.toArrow().sort_by([("better", "ascending"), ("worse", "ascending")])
+    places = pa.table({side: pc.index_in(drawn[side], known["doc_id"]) for side in drawn.column_names}).drop_null()
+    if not len(places):
         return F.lit(0.0)
-    better, worse = (arrays.flat(side.combine_chunks()).astype(float).reshape(len(table), -1) for side in table.columns)
+    vectors = arrays.flat(known["features"].combine_chunks()).reshape(len(known), -1)
+    better, worse = (vectors[side.to_numpy()].astype(float) for side in places.columns)
     scale = np.maximum(np.sqrt(np.square(better - worse).mean(axis=0)), 0.05)
-    weights = fit_logistic((better - worse) / scale, np.ones(len(table))) / scale
+    weights = fit_logistic((better - worse) / scale, np.ones(len(places))) / scale
     terms = F.zip_with("features", F.lit(weights.tolist()), lambda feature, weight: feature * weight)
     return F.aggregate(terms, F.lit(float(-(better + worse).mean(axis=0) @ weights / 2)), lambda sum, term: sum + term)
 
