@@ -7,6 +7,8 @@ Merit has no natural zero, so documents are accepted from a quantile of all meri
 
 import math
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +50,32 @@ def text_features(texts: pa.Array) -> pa.ListArray:
     ]
     sizes = np.log([words, np.minimum(words, 50), chars / words, words / np.maximum(lines, 1)])
     features = np.vstack([shares, np.sqrt(shares), sizes]).T.astype(np.float32)
-    rows = arrays.lists(np.arange(len(texts) + 1) * features.shape[1], features.ravel())
-    return pc.if_else(stats.n_words > 0, rows, None)
+    return pc.if_else(stats.n_words > 0, arrays.matrix_rows(features), None)
+
+
+def _features(docs: DataFrame) -> DataFrame:
+    return across_cores(docs).select("doc_id", map_texts(text_features, "text", "array<float>").alias("features"))
+
+
+@dataclass(frozen=True)
+class Ranker:
+    """A weight per feature, and the offset that puts merit 0 midway between the preferred documents and the others.
+
+    It holds plain numbers only, so it can be kept as JSON and applied to other corpora.
+    """
+
+    weights: Sequence[float] = ()
+    offset: float = 0.0
+
+    def merits(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``doc_id`` and the ``merit`` of its whole ``text``; the lowest there is if it has no word."""
+        return self.weigh(_features(docs))
+
+    def weigh(self, features: DataFrame) -> DataFrame:
+        """Like ``merits``, for rows whose ``features`` are known."""
+        terms = (F.col("features")[place] * weight for place, weight in enumerate(self.weights))
+        bounded = MERIT_LIMIT * F.tanh(sum(terms, F.lit(self.offset)) / MERIT_LIMIT)
+        return features.select("doc_id", F.nvl2("features", bounded, F.lit(-MERIT_LIMIT - 1.0)).alias("merit"))
 
 
 def preferences_from_grades(grades: DataFrame, draws: int = 8, table_size: int = 4) -> DataFrame:
@@ -68,8 +94,8 @@ def preferences_from_grades(grades: DataFrame, draws: int = 8, table_size: int =
     return unequal.select(F.col("top.doc_id").alias("better"), F.col("last.doc_id").alias("worse"))
 
 
-def _learn_merit(features: DataFrame, preferences: DataFrame, max_pairs: int) -> Column:
-    """The merit of ``features``, which is 0 midway between the preferred documents and the others."""
+def _fit(features: DataFrame, preferences: DataFrame, max_pairs: int) -> Ranker:
+    """Draw the pairs first, so that only the features of their documents leave the tasks that hold them."""
     pairs = save(preferences.select("better", "worse").dropna())
     sample = materialize(hash_sample(pairs.rows, ["better", "worse"], max_pairs, pairs.count))
     named = save(sample.select(F.explode(F.array("better", "worse")).alias("doc_id")).distinct())
@@ -78,13 +104,17 @@ def _learn_merit(features: DataFrame, preferences: DataFrame, max_pairs: int) ->
     drawn = sample.toArrow().sort_by([("better", "ascending"), ("worse", "ascending")])
     places = pa.table({side: pc.index_in(drawn[side], known["doc_id"]) for side in drawn.column_names}).drop_null()
     if not len(places):
-        return F.lit(0.0)
+        return Ranker()
     vectors = arrays.flat(known["features"].combine_chunks()).reshape(len(known), -1)
     better, worse = (vectors[side.to_numpy()].astype(float) for side in places.columns)
     scale = np.maximum(np.sqrt(np.square(better - worse).mean(axis=0)), 0.05)
     weights = fit_logistic((better - worse) / scale, np.ones(len(places))) / scale
-    terms = F.zip_with("features", F.lit(weights.tolist()), lambda feature, weight: feature * weight)
-    return F.aggregate(terms, F.lit(float(-(better + worse).mean(axis=0) @ weights / 2)), lambda sum, term: sum + term)
+    return Ranker(weights.tolist(), float(-(better + worse).mean(axis=0) @ weights / 2))
+
+
+def train(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
+    """Learn from at most ``max_pairs`` pairs of a ``better`` and a ``worse`` id, as ``merits`` does."""
+    return _fit(_features(docs), preferences, max_pairs)
 
 
 def merits(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
@@ -93,10 +123,8 @@ def merits(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS)
     A null or wordless text has the lowest merit there is. Pairs that name such a text, a null or an unknown id are
     ignored, and without any pair all other texts have merit 0. Repeated rows give repeated results.
     """
-    vectors = map_texts(text_features, "text", "array<float>")
-    features = materialize(across_cores(docs).select("doc_id", vectors.alias("features")))
-    bounded = MERIT_LIMIT * F.tanh(_learn_merit(features, preferences, max_pairs) / MERIT_LIMIT)
-    return features.select("doc_id", F.nvl2("features", bounded, F.lit(-MERIT_LIMIT - 1.0)).alias("merit"))
+    features = materialize(_features(docs))
+    return _fit(features, preferences, max_pairs).weigh(features)
 
 
 def _step(merit: str = "merit") -> Column:

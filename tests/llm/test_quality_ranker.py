@@ -1,12 +1,14 @@
 """The pairwise ranker, by held-out accuracy and on odd rows."""
 
+import json
+
 import numpy as np
 import pytest
 
 from reelmill.llm import quality_ranker, queries
 from reelmill.llm.logistic import fit_logistic, sigmoid
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
-from tests.support import frame, load
+from tests.support import assert_same_rows, frame, load
 
 GRADES = "doc_id bigint, grade int"
 
@@ -26,6 +28,16 @@ def test_neighbouring_preferences_give_a_whole_ranking(spark):
     assert sorted(merits, key=lambda number: -merits[number].merit) == list(range(10))
 
 
+def test_a_stored_ranker_scores_other_documents(spark):
+    texts = [" ".join("***" if place < noise else f"w{place}" for place in range(60)) for noise in range(0, 60, 6)]
+    docs, pairs = documents(spark, [*texts, None]), frame(spark, "better int, worse int", [(0, 1), (2, 3), (0, 10)])
+    ranker = quality_ranker.train(docs.filter("doc_id < 4 or text is null"), pairs)
+    stored = quality_ranker.Ranker(**json.loads(json.dumps(vars(ranker))))
+    assert_same_rows(stored.merits(docs), quality_ranker.merits(docs, pairs))
+    merits = by_id(stored.merits(docs.filter("doc_id >= 4")))
+    assert sorted(merits, key=lambda number: -merits[number].merit) == list(range(4, 11))
+
+
 def test_pairs_prefer_the_higher_grade_and_stay_few(spark):
     grades = frame(spark, GRADES, [(number, number % 3) for number in range(300)] + [(300, None), (None, 1)])
     pairs = quality_ranker.preferences_from_grades(grades).collect()
