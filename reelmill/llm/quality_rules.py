@@ -3,7 +3,7 @@
 Public vocabularies were fitted to ordinary prose, so they cut anything else unusually: noise into very short tokens,
 unsupported characters into single bytes, and boilerplate into the same few tokens. Each vocabulary measures these
 three things for a document's words. A document is rejected if a measure lies outside the band of its language and
-script, which is centred on the median of all such documents.
+script, which is learned from the documents near the median of that group.
 """
 
 from collections.abc import Sequence
@@ -21,10 +21,11 @@ from reelmill.llm import arrays
 from reelmill.llm.frames import across_cores, join_saved, map_texts, whole_row
 from reelmill.llm.text_stats import TextStats
 from reelmill.llm.vocabularies import MULTILINGUAL_RANKS, PIECE_BPE, RankedBytes, read_vocabulary
-from reelmill.sources.scratch import materialize, save
+from reelmill.sources.scratch import Saved, materialize, save
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
+SKETCH_WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
 
@@ -44,10 +45,14 @@ SHORT_TOKENS = 64
 class Rules:
     """The base rules and the width of the bands.
 
-    A band reaches ``spreads`` interquartile ranges from the median, and at least the measure's ``least_reach`` below
-    and above it, so that it stays open when a group is very uniform. Copies count once. A language with fewer than
-    ``min_group`` texts in a script takes the band of the script. Where that is too rare as well, only ``min_entropy``
-    applies.
+    A band is learned from a group's core: the texts that lie within ``least_reach`` of the median in every measure.
+    It reaches ``spreads`` spreads from the core's median, and at least ``least_reach`` below and above it, so that it
+    stays open when a group is very uniform. A spread is twice the distance to the nearer quartile, which junk on one
+    side does not stretch. Copies, and near copies with the same sketch, count once. Unrelated junk texts that make up
+    half of a group become its norm.
+
+    A language with fewer than ``min_group`` texts in a script takes the band of the script. Where that is too rare as
+    well, only ``min_entropy`` applies.
     """
 
     vocabularies: Sequence[str] = (PIECE_BPE, MULTILINGUAL_RANKS)
@@ -89,7 +94,7 @@ class _Gauge:
     """Measures slices of texts. Every word is tokenised on its own, as if a space stood before it."""
 
     SCHEMA = (
-        f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}, script: string, "
+        f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}, script: string, sketch: bigint, "
         f"fertility: array<struct<n_tokens: bigint, {', '.join(f'{name}: double' for name in MEASURES)}>>>"
     )
 
@@ -105,9 +110,9 @@ class _Gauge:
     def measure(self, texts: pa.Array) -> pa.StructArray:
         stats = TextStats(texts)
         chars = stats.total(stats.word_lengths)
+        tokens = [arrays.expand(stats.words, word_ids(stats.vocabulary)) for word_ids in self._word_ids]
         fertilities = [
-            self._fertility(arrays.expand(stats.words, word_ids(stats.vocabulary)), vocabulary.is_fallback, chars)
-            for vocabulary, word_ids in zip(self.vocabularies, self._word_ids)
+            self._fertility(ids, vocabulary.is_fallback, chars) for vocabulary, ids in zip(self.vocabularies, tokens)
         ]
         by_text = np.arange(len(fertilities) * len(texts)).reshape(len(fertilities), -1).T.ravel()
         bounds = np.arange(len(texts) + 1) * len(fertilities)
@@ -118,6 +123,7 @@ class _Gauge:
             "n_dup_lines": stats.lines()[1],
             "n_repeat_words": stats.repeated_words(REPEAT_WINDOW),
             "script": self._main_script(stats),
+            "sketch": self._sketch(tokens[0]),
             "fertility": arrays.lists(bounds, pa.concat_arrays(fertilities).take(by_text)),
         }
         return pa.record_batch(figures).to_struct_array()
@@ -135,6 +141,13 @@ class _Gauge:
         weights = [stats.total(stats.word_lengths * (of_word == script) * (script > 0)) for script in present]
         return pa.array(SCRIPTS).take(present[np.argmax(weights, axis=0)])
 
+    @staticmethod
+    def _sketch(ids: pa.ListArray) -> np.ndarray:
+        """The greatest hash of a text's runs of tokens. Two texts agree in it as often as they share their runs."""
+        bounds = arrays.bounds_of(ids)
+        starts, runs = arrays.window_hashes(arrays.mix(arrays.flat(ids)), bounds, SKETCH_WINDOW)
+        return arrays.row_totals(runs.view(np.int64), np.searchsorted(starts, bounds), np.maximum)
+
     @staticmethod
     def _fertility(ids: pa.ListArray, is_fallback: np.ndarray, chars: np.ndarray) -> pa.StructArray:
         bounds, counts = arrays.bounds_of(ids), arrays.value_counts(ids)
@@ -155,25 +168,45 @@ def _readings(rules: Rules) -> list[tuple[Column, str, tuple[float, float]]]:
     return [(fertility, *measure) for fertility in fertilities for measure in zip(MEASURES, rules.least_reach)]
 
 
-def _quartiles(measured: DataFrame, key: str, rules: Rules) -> DataFrame:
-    """The exact quartiles of every reading per group. Rounding keeps each group's histogram small."""
+def _is_within(fertility: Column, name: str, low: Column, high: Column, reach: Sequence[Column | float]) -> Column:
+    """Whether a measure is no further below ``low`` or above ``high`` than the reach for a text of its length."""
+    widening = 1 + F.sqrt(F.try_divide(F.lit(SHORT_TOKENS), fertility["n_tokens"]))
+    return fertility[name].between(low - reach[0] * widening, high + reach[1] * widening)
+
+
+def _quartiles(rules: Rules, counts: Column) -> Column:
+    """The exact quartiles of every reading over the rows that count. Rounding keeps each group's histogram small."""
     rounded = (F.floor(fertility[name] * 1000) / 1000 for fertility, name, _ in _readings(rules))
-    quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded)).alias(f"{key}_quartiles")
-    texts = measured.filter(~F.col("base_failed")).select(key, "fertility").distinct()
-    groups = texts.groupBy(key).agg(quartiles, F.count("*").alias("size"))
-    return groups.filter(F.col("size") >= rules.min_group).drop("size")
+    return F.array(*(F.percentile(F.when(counts, value), [0.25, 0.5, 0.75]) for value in rounded))
+
+
+def _norms(measured: DataFrame, key: str, rules: Rules) -> Saved:
+    """For each group that is large enough, the quartiles of its texts ``overall`` and of its ``core``."""
+    texts = measured.filter(~F.col("base_failed")).groupBy(key, "sketch").agg(F.min("fertility").alias("fertility"))
+    groups = texts.groupBy(key).agg(_quartiles(rules, F.lit(True)).alias("overall"), F.count("*").alias("size"))
+    large = save(groups.filter(F.col("size") >= rules.min_group).drop("size"))
+    in_core = F.lit(True)
+    for number, (fertility, name, least_reach) in enumerate(_readings(rules)):
+        median = F.col("overall")[number][1]
+        in_core &= _is_within(fertility, name, median, median, least_reach)
+    placed = join_saved(texts, large, [key], "inner", salt_by=["sketch"]).withColumn("in_core", in_core)
+    norm = F.struct(F.first("overall").alias("overall"), _quartiles(rules, F.col("in_core")).alias("core"))
+    return save(placed.groupBy(key).agg(norm.alias(f"{key}_norm")))
 
 
 def _broken_rule(rules: Rules) -> Column:
     """The name of the first rule that a document breaks; null if it breaks none."""
     checks = [("base", F.col("base_failed"))]
     checks.append(("entropy", F.array_min("fertility.entropy") < rules.min_entropy))
+    norm = F.coalesce("language_norm", "script_norm")
     for number, (fertility, name, least_reach) in enumerate(_readings(rules)):
-        quartiles = F.coalesce("language_quartiles", "script_quartiles")[number]
-        spread = rules.spreads * (quartiles[2] - quartiles[0])
-        widening = 1 + F.sqrt(F.try_divide(F.lit(SHORT_TOKENS), fertility["n_tokens"]))
-        below, above = (F.greatest(spread, F.lit(least)) * widening for least in least_reach)
-        checks.append((name, ~fertility[name].between(quartiles[1] - below, quartiles[1] + above)))
+        overall = norm["overall"][number]
+        lower, median, upper = (F.coalesce(norm["core"][number], overall)[place] for place in range(3))
+        spread = 2 * F.least(median - lower, upper - median)
+        reach = [F.greatest(rules.spreads * spread, F.lit(least)) for least in least_reach]
+        # Where junk is the majority, the prose lies above it, at the upper quartile, and must stay inside.
+        top = median if name == "fallback_share" else F.greatest(median, overall[2])
+        checks.append((name, ~_is_within(fertility, name, median, top, reach)))
     return F.coalesce(*(F.when(is_broken, name) for name, is_broken in checks))
 
 
@@ -192,7 +225,7 @@ def _judge(docs: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
     )
     banded = measured
     for key in ("language", "script"):
-        banded = join_saved(banded, save(_quartiles(measured, key, rules)), [key], "left", salt_by=["doc_id"])
+        banded = join_saved(banded, _norms(measured, key, rules), [key], "left", salt_by=["doc_id"])
     return banded.withColumn("broken_rule", _broken_rule(rules)).withColumn("kept", F.isnull("broken_rule"))
 
 
