@@ -3,11 +3,12 @@
 Public vocabularies were fitted to ordinary prose, so they cut anything else unusually: noise into very short tokens,
 unsupported characters into single bytes, and boilerplate into the same few tokens. Each vocabulary measures these
 three things for a document's words. A document is rejected if a measure lies outside the band of its language and
-script, which is learned from the documents near the median of that group.
+script, which is learned from the documents near the median of that group, or beyond the fixed limits of its script.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -35,6 +36,11 @@ SCRIPTS = (
     "Tamil", "Thai", "Georgian", "Ethiopic", "Hangul", "Han", "Hiragana", "Katakana",
 )
 
+# The fewest bytes per token and the greatest fallback share of prose, under the vocabulary that suits it best. Tokens
+# are sized in UTF-8 bytes here, since heavily accented prose has as few characters per token as ASCII noise.
+# The vocabularies cut even prose in Ethiopic and other rare scripts into single bytes, so these have no such limits.
+OUTER_LIMITS = {script: (1.3, 0.5) for script in SCRIPTS if script not in ("Common", "Other", "Ethiopic")}
+
 # The token entropy of prose grows with its length and levels off near that of so many equally likely tokens.
 ENTROPY_PLATEAU = 256
 # Measures of short texts scatter more: at so many tokens a band is twice as wide as for a long text.
@@ -43,7 +49,7 @@ SHORT_TOKENS = 64
 
 @dataclass(frozen=True)
 class Rules:
-    """The base rules and the width of the bands.
+    """The base rules, the fixed limits and the width of the bands.
 
     A band is learned from a group's core: the texts that lie within ``least_reach`` of the median in every measure.
     It reaches ``spreads`` spreads from the core's median, and at least ``least_reach`` below and above it, so that it
@@ -51,8 +57,9 @@ class Rules:
     side does not stretch. Copies, and near copies with the same sketch, count once. Unrelated junk texts that make up
     half of a group become its norm.
 
-    A language with fewer than ``min_group`` texts in a script takes the band of the script. Where that is too rare as
-    well, only ``min_entropy`` applies.
+    At every group size a text must hold a letter, reach ``min_entropy`` and keep to the ``outer_limits`` of its script;
+    no band is learned from one that does not. A language with fewer than ``min_group`` texts in a script takes the
+    band of the script. Where that is too rare as well, these fixed rules decide alone.
     """
 
     vocabularies: Sequence[str] = (PIECE_BPE, MULTILINGUAL_RANKS)
@@ -63,6 +70,7 @@ class Rules:
     least_reach: Sequence[tuple[float, float]] = ((0.4, 0.4), (1.0, 0.1), (0.06, 0.15))
     min_group: int = 30
     min_entropy: float = 0.4
+    outer_limits: Mapping[str, tuple[float, float]] = field(default_factory=OUTER_LIMITS.copy, hash=False)
 
 
 class _Pieces:
@@ -94,7 +102,8 @@ class _Gauge:
     """Measures slices of texts. Every word is tokenised on its own, as if a space stood before it."""
 
     SCHEMA = (
-        f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}, script: string, sketch: bigint, "
+        f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}, "
+        "word_bytes: bigint, script: string, sketch: bigint, "
         f"fertility: array<struct<n_tokens: bigint, {', '.join(f'{name}: double' for name in MEASURES)}>>>"
     )
 
@@ -122,6 +131,7 @@ class _Gauge:
             "n_symbols": stats.count_chars(SYMBOLS),
             "n_dup_lines": stats.lines()[1],
             "n_repeat_words": stats.repeated_words(REPEAT_WINDOW),
+            "word_bytes": stats.total(np.diff(arrays.raw_bytes(stats.vocabulary)[1])),
             "script": self._main_script(stats),
             "sketch": self._sketch(tokens[0]),
             "fertility": arrays.lists(bounds, pa.concat_arrays(fertilities).take(by_text)),
@@ -180,9 +190,20 @@ def _quartiles(rules: Rules, counts: Column) -> Column:
     return F.array(*(F.percentile(F.when(counts, value), [0.25, 0.5, 0.75]) for value in rounded))
 
 
-def _norms(measured: DataFrame, key: str, rules: Rules) -> Saved:
-    """For each group that is large enough, the quartiles of its texts ``overall`` and of its ``core``."""
-    texts = measured.filter(~F.col("base_failed")).groupBy(key, "sketch").agg(F.min("fertility").alias("fertility"))
+def _band(number: int, rules: Rules) -> Column:
+    """A reading's band: the two values from which it reaches down and up, and how far it does."""
+    _, name, least_reach = _readings(rules)[number]
+    overall = F.col("overall")[number]
+    lower, median, upper = (F.coalesce(F.col("core")[number], overall)[place] for place in range(3))
+    spread = 2 * F.least(median - lower, upper - median)
+    # Where junk is the majority, the prose lies above it, at the upper quartile, and must stay inside.
+    top = median if name == "fallback_share" else F.greatest(median, overall[2])
+    return F.array(median, top, *(F.greatest(rules.spreads * spread, F.lit(least)) for least in least_reach))
+
+
+def _bands(measured: DataFrame, key: str, rules: Rules) -> Saved:
+    """The bands of each group that is large enough, from the quartiles of its texts ``overall`` and of its ``core``."""
+    texts = measured.filter(F.isnull("fixed_rule")).groupBy(key, "sketch").agg(F.min("fertility").alias("fertility"))
     groups = texts.groupBy(key).agg(_quartiles(rules, F.lit(True)).alias("overall"), F.count("*").alias("size"))
     large = save(groups.filter(F.col("size") >= rules.min_group).drop("size"))
     in_core = F.lit(True)
@@ -190,24 +211,31 @@ def _norms(measured: DataFrame, key: str, rules: Rules) -> Saved:
         median = F.col("overall")[number][1]
         in_core &= _is_within(fertility, name, median, median, least_reach)
     placed = join_saved(texts, large, [key], "inner", salt_by=["sketch"]).withColumn("in_core", in_core)
-    norm = F.struct(F.first("overall").alias("overall"), _quartiles(rules, F.col("in_core")).alias("core"))
-    return save(placed.groupBy(key).agg(norm.alias(f"{key}_norm")))
+    quartiles = F.first("overall").alias("overall"), _quartiles(rules, F.col("in_core")).alias("core")
+    bands = F.array(*(_band(number, rules) for number in range(len(_readings(rules)))))
+    return save(placed.groupBy(key).agg(*quartiles).select(key, bands.alias(f"{key}_bands")))
+
+
+def _fixed_rule(rules: Rules) -> Column:
+    """The name of the first rule that a document breaks whatever the other documents are; null if there is none."""
+    bytes_per_token = F.try_divide("word_bytes", F.array_min("fertility.n_tokens"))
+    limits = F.from_json(F.lit(json.dumps(dict(rules.outer_limits))), "map<string, array<double>>")[F.col("script")]
+    return (
+        F.when(F.col("base_failed"), "base")
+        .when(F.array_min("fertility.entropy") < rules.min_entropy, "entropy")
+        .when(F.col("script") == "Common", "no_letters")
+        .when(bytes_per_token < limits[0], "chars_per_token")
+        .when(F.array_min("fertility.fallback_share") > limits[1], "fallback_share")
+    )
 
 
 def _broken_rule(rules: Rules) -> Column:
     """The name of the first rule that a document breaks; null if it breaks none."""
-    checks = [("base", F.col("base_failed"))]
-    checks.append(("entropy", F.array_min("fertility.entropy") < rules.min_entropy))
-    norm = F.coalesce("language_norm", "script_norm")
-    for number, (fertility, name, least_reach) in enumerate(_readings(rules)):
-        overall = norm["overall"][number]
-        lower, median, upper = (F.coalesce(norm["core"][number], overall)[place] for place in range(3))
-        spread = 2 * F.least(median - lower, upper - median)
-        reach = [F.greatest(rules.spreads * spread, F.lit(least)) for least in least_reach]
-        # Where junk is the majority, the prose lies above it, at the upper quartile, and must stay inside.
-        top = median if name == "fallback_share" else F.greatest(median, overall[2])
-        checks.append((name, ~_is_within(fertility, name, median, top, reach)))
-    return F.coalesce(*(F.when(is_broken, name) for name, is_broken in checks))
+    checks, bands = [], F.coalesce("language_bands", "script_bands")
+    for number, (fertility, name, _) in enumerate(_readings(rules)):
+        low, high, *reach = (bands[number][place] for place in range(4))
+        checks.append((name, ~_is_within(fertility, name, low, high, reach)))
+    return F.coalesce("fixed_rule", *(F.when(is_broken, name) for name, is_broken in checks))
 
 
 def _judge(docs: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
@@ -221,11 +249,12 @@ def _judge(docs: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
         .select(*carried, "doc_id", lang.alias("lang"), figures.alias("figures"))
         .select("*", "figures.*", base_failed.alias("base_failed"))
         .withColumn("language", F.xxhash64("lang", "script"))
-        .drop("lang", "figures")
+        .withColumn("fixed_rule", _fixed_rule(rules))
+        .drop("lang", "figures", "word_bytes")
     )
     banded = measured
     for key in ("language", "script"):
-        banded = join_saved(banded, _norms(measured, key, rules), [key], "left", salt_by=["doc_id"])
+        banded = join_saved(banded, _bands(measured, key, rules), [key], "left", salt_by=["doc_id"])
     return banded.withColumn("broken_rule", _broken_rule(rules)).withColumn("kept", F.isnull("broken_rule"))
 
 
