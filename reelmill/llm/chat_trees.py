@@ -3,7 +3,8 @@
 Conversations that open with the same turns are merged into one training row, in which each shared turn occurs once.
 Turns are laid out depth-first. Position ids count along the path from the root, and each turn lists the token intervals
 of its ancestors, so a model that attends to those and causally to the turn itself sees what it would see in the
-conversation alone.
+conversation alone. A very long conversation continues over several rows: each later part has a row to itself, and its
+``offset`` says how many tokens of the earlier parts are ancestors of all its turns.
 
 A turn is ``<|im_start|>role\\ntext<|im_end|>\\n``. Both marks are tokens that no text can produce. In roles and texts
 every ``<|`` is also broken by a backslash, so that the formatted string can be taken apart as well.
@@ -15,13 +16,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.conversations import MAX_TURNS, assemble
-from reelmill.llm.frames import map_rows, python_rows
+from reelmill.llm.frames import join_saved, map_rows, python_rows
 from reelmill.llm.vocabularies import BYTE_RANKS, RankedBytes
 from reelmill.operators.joins import task_count
+from reelmill.sources.scratch import save
 
 START, END = "<|im_start|>", "<|im_end|>"
 MAX_TOKENS = 8192
@@ -30,7 +32,7 @@ MAX_CONVERSATIONS = 1024
 TREES_SCHEMA = (
     "input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
     "turns array<struct<start: int, end: int, weight: int, ancestors: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: bigint, part: int, last_turn: int>>"
+    "conversations array<struct<conv_id: bigint, part: int, last_turn: int, offset: bigint>>"
 )
 CONVERSATIONS_SCHEMA = (
     "conv_id bigint, part int, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
@@ -95,9 +97,10 @@ class _Tree:
 
     def add(self, conversation: dict, encoded: list[tuple[list[int], list[bool]]], shared: int) -> None:
         del self.path[shared:]
+        offset = conversation.get("offset") or 0
         for ids, mask in encoded[shared:]:
             ancestors = _with_own_interval(self.turns[self.path[-1]]) if self.path else []
-            start, position = len(self.input_ids), sum(span["end"] - span["start"] for span in ancestors)
+            start, position = len(self.input_ids), offset + sum(span["end"] - span["start"] for span in ancestors)
             self.path.append(len(self.turns))
             self.turns.append({"start": start, "end": start + len(ids), "weight": 0, "ancestors": ancestors})
             self.input_ids += ids
@@ -106,7 +109,7 @@ class _Tree:
         for turn in self.path:
             self.turns[turn]["weight"] += 1
         name = {key: conversation[key] for key in ("conv_id", "part")}
-        self.conversations.append({**name, "last_turn": self.path[-1]})
+        self.conversations.append({**name, "last_turn": self.path[-1], "offset": offset})
 
 
 def grow_trees(conversations: Iterable[dict], template: Template, max_tokens: int) -> Iterator[dict]:
@@ -114,9 +117,11 @@ def grow_trees(conversations: Iterable[dict], template: Template, max_tokens: in
     tree, previous, encoded = _Tree(), [], []
     for conversation in conversations:
         turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
-        common = min(len(turns), len(previous))
+        # Equal turns that follow different earlier parts are not the same, so a later part shares none.
+        opening = [] if conversation["part"] else turns
+        common = min(len(opening), len(previous))
         shared = next((place for place in range(common) if turns[place] != previous[place]), common)
-        previous, encoded = turns, encoded[:shared] + [template.encode(*turn) for turn in turns[shared:]]
+        previous, encoded = opening, encoded[:shared] + [template.encode(*turn) for turn in turns[shared:]]
         added = sum(len(ids) for ids, _ in encoded[shared:])
         is_full = (added and len(tree.input_ids) + added > max_tokens) or len(tree.conversations) == MAX_CONVERSATIONS
         if tree.turns and (is_full or not shared):
@@ -127,6 +132,24 @@ def grow_trees(conversations: Iterable[dict], template: Template, max_tokens: in
         yield vars(tree)
 
 
+def _with_offsets(conversations: DataFrame, template: Template) -> DataFrame:
+    """Add each part's ``offset``, the tokens of the parts before it. Only parted conversations are tokenised for it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in python_rows(batches):
+            sizes = [len(template.encode(turn["role"], turn["text"])[0]) for turn in part.pop("turns")]
+            yield part | {"size": sum(sizes)}
+
+    parts = conversations.filter("part is not null")
+    if parts.isEmpty():
+        return conversations
+    # A struct is never null, so the parts without an id join like any others.
+    name = F.struct("conv_id", "part").alias("name")
+    offset = F.sum("size").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("size")
+    offsets = save(map_rows(parts, count, "conv_id bigint, part int, size bigint").select(name, offset.alias("offset")))
+    return join_saved(conversations.select("*", name), offsets, ["name"], "left").drop("name")
+
+
 def chat_trees(
     messages: DataFrame, template: Template, max_tokens: int = MAX_TOKENS, max_turns: int = MAX_TURNS
 ) -> DataFrame:
@@ -140,9 +163,12 @@ def chat_trees(
     over many tasks and trees. One of over ``max_turns`` turns is continued in parts numbered from 0; for all others
     ``part`` is null. Null roles and texts are empty. Null turn numbers come first, ties go by role and text, repeated
     rows are repeated turns, and rows without a ``conv_id`` form one conversation. No rows give no trees.
+
+    A part's position ids go on from its ``offset``, which is 0 for a first part or a whole conversation. The positions
+    before that lie in the earlier parts of the same ``conv_id``; a trainer has to supply those as context.
     """
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    keyed = assemble(messages, max_turns).withColumn("path", path)
+    keyed = _with_offsets(assemble(messages, max_turns), template).withColumn("path", path)
     order = F.col("path")[0], "path", "conv_id", "part"
     ordered = keyed.repartitionByRange(task_count(messages.sparkSession), *order).sortWithinPartitions(*order)
 

@@ -88,6 +88,20 @@ def test_an_endless_conversation_is_continued_in_parts(spark, monkeypatch, broad
     assert max(len(tree.turns) for tree in chat_trees.chat_trees(messages, Template(), max_turns=10).collect()) == 10
 
 
+def test_later_parts_continue_their_own_conversation(spark, template):
+    # Made-up chats that differ in their first turn only.
+    openings = {7: "a", None: "a much longer opening"}
+    chats = [conversation(conv_id, [opening, *"bcdef"]) for conv_id, opening in openings.items()]
+    rows = [(chat["conv_id"], place, *turn.values()) for chat in chats for place, turn in enumerate(chat["turns"])]
+    trees = chat_trees.chat_trees(frame(spark, MESSAGES, rows), Template(), max_turns=2).collect()
+    parts = {(member.conv_id, member.part): tree for tree in trees for member in tree.conversations}
+    for chat in chats:
+        own, (alone,) = [parts[chat["conv_id"], part] for part in range(3)], grow_trees([chat], template, 1000)
+        for name in ("input_ids", "position_ids", "loss_mask"):
+            assert [value for tree in own for value in tree[name]] == alone[name]
+        assert all([member.offset for member in tree.conversations] == tree.position_ids[:1] for tree in own)
+
+
 def test_digests_of_the_sample(spark, sample):
     rows = [tuple(row.values()) for row in load(sample, "conversations")]
     found = formatted_digests(queries.read_table(spark, sample, "conversations")).collect()
