@@ -7,10 +7,10 @@ from reelmill.operators.joins import skew_join
 from reelmill.operators.ordering import number_rows
 from reelmill.operators.picking import last_per_key
 from reelmill.plans.listings.pages import PAGE_ORDER
-from reelmill.sources.web import Transport, first_landing_id, paced_calls
+from reelmill.sources.web import Caller, Transport, first_landing_id, paced_calls
 
 
-def refetch(pages: DataFrame, transport: Transport, pause: float) -> DataFrame:
+def refetch(pages: DataFrame, transport: Transport, pause: float, caller: Caller = paced_calls) -> DataFrame:
     """A fresh page for every cinema, from its latest address, with ``pause`` seconds between calls to a host.
 
     An address that several cinemas share is called once.
@@ -19,7 +19,7 @@ def refetch(pages: DataFrame, transport: Transport, pause: float) -> DataFrame:
     cinemas = number_rows(latest.select("cinema_id", "url"), ["cinema_id"])
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), "url")
     requests = cinemas.select("url").distinct().withColumn("host", host)
-    answers = paced_calls(requests, "host", "url", lambda request: transport(request["url"]), pause)
+    answers = caller(requests, "host", "url", lambda request: transport(request["url"]), pause)
     return skew_join(cinemas, answers, ["url"]).select(
         (F.col("position") + first_landing_id()).alias("page_id"),
         "cinema_id",

@@ -9,7 +9,7 @@ from reelmill.operators.choice import Choice
 from reelmill.operators.joins import new_keys
 from reelmill.plans.listings import fetching, pages, programmes
 from reelmill.sources.inputs import read_input
-from reelmill.sources.web import Transport, http_get
+from reelmill.sources.web import Caller, Transport, http_get, paced_calls
 from reelmill.sources.workspace import Workspace
 
 
@@ -24,6 +24,7 @@ def fetch_pages_live(
     out_dir: str | None = None,
     pause: float = 1.0,
     transport: Transport = http_get,
+    caller: Caller = paced_calls,
 ) -> DataFrame:
     """Fetch every cinema's now-showing page, waiting ``pause`` seconds between calls to the same host.
 
@@ -31,7 +32,7 @@ def fetch_pages_live(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     landing = workspace.landing_folder("cinema_pages")
-    fetched = fetching.refetch(workspace.read("cinema_pages"), transport, pause)
+    fetched = fetching.refetch(workspace.read("cinema_pages"), transport, pause, caller)
     fetched.write.parquet(landing, "append")
     workspace.report("fetch_pages_live", **_fetch_counts(fetched))
     return fetched

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmill.plans.lookups.ledger import PAUSE
 from reelmill.plans.replies.reading import parse, reply_status
-from reelmill.sources.web import Answer, Transport, first_landing_id, http_get, paced_calls
+from reelmill.sources.web import Answer, Caller, Transport, first_landing_id, http_get, paced_calls
 
 URL_VARIABLE = "REELMILL_DETAIL_URL"
 KEY_VARIABLE_PREFIX = "REELMILL_API_KEY_"
@@ -28,6 +28,7 @@ class DetailService:
     api_key: Callable[[int], str] = field(repr=False)
     transport: Transport = http_get
     accounts: Sequence[int] | None = None
+    caller: Caller = paced_calls
 
     @classmethod
     def from_environment(cls) -> "DetailService":
@@ -49,7 +50,9 @@ class DetailService:
 
 def call_service(assignments: DataFrame, service: DetailService) -> DataFrame:
     """Ask for each assigned id at the allowed pace. A row is both a reply and an attempt for the ledger."""
-    answers = paced_calls(assignments, "account_id", "position", service.ask, PAUSE.total_seconds())
+    # A caller may hold tables, which cannot travel to the tasks along with ``ask``.
+    ask = replace(service, caller=paced_calls).ask
+    answers = service.caller(assignments, "account_id", "position", ask, PAUSE.total_seconds())
     return parse(answers.withColumnRenamed("text", "body")).select(
         (F.col("position") + first_landing_id()).alias("response_id"),
         "title_id",

@@ -21,6 +21,8 @@ from reelmill.sources.scratch import materialize
 
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str], Answer]
+# Answers a whole table of requests, with the arguments and the result of ``paced_calls``.
+Caller = Callable[[DataFrame, str, str, Callable[[dict[str, Any]], Answer], float], DataFrame]
 
 TIMEOUT_SECONDS = 30
 # A server that answers "too many requests" or "unavailable" gets a pause this many times as long.
