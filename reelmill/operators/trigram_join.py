@@ -1,57 +1,139 @@
-"""All pairs of texts with similar trigram sets, by prefix filtering on their rarest trigrams (Xiao et al., 2008)."""
+"""All pairs of texts with similar trigram sets, by prefix filtering on their rarest trigrams (Xiao et al., 2008).
 
-from pyspark.sql import DataFrame, Window
+Pairs are judged in the task that forms them, so only similar ones are ever shuffled. A text travels once per rare
+trigram, which would cost the square of its length, so texts of over ``LONG_TEXT`` trigrams meet in tiles instead.
+"""
+
+from math import ceil, sqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.masks import bit_mask
+from reelmill.functions.masks import MASK_BITS, bit_mask
 from reelmill.functions.text import trigrams
 from reelmill.operators.columns import with_costly_column
-from reelmill.operators.joins import skew_join, spread, stack
-from reelmill.sources.scratch import materialize
+from reelmill.operators.joins import PIECES_PER_TASK, spread, stack, task_count
+from reelmill.sources.scratch import materialize, save
 
 ENTRIES_PER_SALT = 1000
+ENTRIES_PER_PACK = 20_000
+# Trigrams are counted and joined by a hash of this range, which bounds the broadcasts. Collisions only add candidates.
+SLOTS = 2**18
+LONG_TEXT = 2 * MASK_BITS
 SLACK = 1e-9
+TILE = ("query_salt", "entry_salt")
 
 
 def _rarest_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
-    """One row per text and ``gram`` among its rarest few, of which two similar texts must share one.
+    """One row per text and ``slot`` of its rarest few trigrams, of which two similar texts must share one.
 
-    ``size`` counts the text's trigrams, ``rest`` those from this one on, and ``bits`` is a mask of their hashes.
+    ``size`` counts the text's trigrams and ``rest`` those from this one on. ``low`` and ``high`` are the
+    halves of a mask of their hashes.
     """
-    grams = with_costly_column(texts, "grams", trigrams("text"))
-    grams = grams.select("text", "is_query", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    counted = skew_join(grams, grams.groupBy("gram").agg(F.count("*").alias("frequency")), ["gram"], "left")
-    of_text = Window.partitionBy("text", "is_query")
-    rarer = F.row_number().over(of_text.orderBy("frequency", "gram")) - 1
-    ranked = counted.withColumns({"rest": F.col("size") - rarer, "bits": bit_mask(F.hash("gram")).over(of_text)})
-    return ranked.filter(F.col("rest") >= threshold * F.col("size") - SLACK)
 
+    def slots(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("gram", F.explode(trigrams("text"))).withColumn("slot", F.pmod(F.hash("gram"), SLOTS))
+
+    slot = F.col("slot")
+    ranks = materialize(slots(texts).groupBy("slot").agg((F.count("*") * SLOTS + slot).alias("rank")))
+    is_low = slot.bitwiseAND(MASK_BITS) == 0
+    n_rarest = F.col("size") - F.ceil(threshold * F.col("size") - SLACK).cast("int") + 1
+    described = materialize(
+        slots(spread(texts, "text"))
+        .join(F.broadcast(ranks), "slot")
+        .groupBy("text", "is_query", "size")
+        .agg(
+            F.slice(F.sort_array(F.collect_list("rank")), 1, n_rarest).alias("rarest"),
+            bit_mask(slot, is_low).alias("low"),
+            bit_mask(slot, ~is_low).alias("high"),
+        )
+    )
+    ranked = described.select("*", F.posexplode("rarest").alias("rarer", "rank"))
+    placed = ranked.withColumns({"slot": F.col("rank") % SLOTS, "rest": F.col("size") - F.col("rarer")})
+    return placed.drop("rarest", "rarer", "rank")
 
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that include every similar pair, and few others.
 
-    Texts meet on rare trigrams only, which leaves out a template that many of them share; a trigram that is
-    frequent even so is salted. Two upper bounds on the shared trigrams reject pairs inside the join: what
-    is left of either text, and the bits that only one of them sets.
-    """
-    rarest = materialize(_rarest_trigrams(texts, threshold))
-    salts = F.ceil(F.sqrt(F.col("frequency") / ENTRIES_PER_SALT))
-    own_salt, every_salt = F.pmod(F.xxhash64("text"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+def _tiled(texts: DataFrame, salts: Column, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Queries and entries, dealt out to ``salts`` by ``salts`` tiles per key, so that each pair meets in one."""
+    own_salt, every_salt = F.pmod(F.xxhash64("text"), salts), F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
 
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
-        facts = [F.col(fact).alias(f"{name}_{fact}") for fact in ("size", "rest", "bits")]
-        salted = rows.select(
-            "gram", F.col("text").alias(name), *facts, own_salt.alias(f"{name}_salt"), every_salt.alias(f"{other}_salt")
-        )
-        return spread(salted, "gram", "query_salt", "entry_salt")
+        salted = rows.select("*", own_salt.alias(f"{name}_salt"), every_salt.alias(f"{other}_salt"))
+        return spread(salted, *keys, *TILE).withColumnsRenamed({"text": name, "size": f"{name}_size"}).drop("is_query")
+
+    return side(texts.filter("is_query"), "query", "entry"), side(texts.filter("not is_query"), "entry", "query")
+
+
+def _least_shared(threshold: float) -> Column:
+    """How many trigrams a similar pair of these sizes has in common."""
+    return F.ceil(threshold / (1 + threshold) * (F.col("query_size") + F.col("entry_size")) - SLACK)
+
+
+def _most_unshared(threshold: float) -> Column:
+    """How many trigrams of a similar pair of these sizes can belong to one text only."""
+    return F.col("query_size") + F.col("entry_size") - 2 * _least_shared(threshold)
 
-    queries = side(rarest.filter("is_query"), "query", "entry")
-    entries = side(rarest.filter("not is_query"), "entry", "query")
-    sizes = F.col("query_size") + F.col("entry_size")
-    unshared = F.bit_count(F.col("query_bits").bitwiseXOR(F.col("entry_bits")))
-    most_shared = F.least("query_rest", "entry_rest", (sizes - unshared) / 2)
-    pairs = queries.join(entries.hint("merge"), ["gram", "query_salt", "entry_salt"])
-    return pairs.filter(most_shared >= threshold / (1 + threshold) * sizes - SLACK).select("query", "entry")
+
+def _short_candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a rare trigram and whose masks differ little enough, once per such trigram.
+
+    Meeting on rare trigrams leaves out a template that many texts share. A trigram that is frequent even so is
+    salted, but only as far as its share of all pairs calls for. Entries that have as many trigrams, and as many
+    left, form a pack, which one test of those counts can rule out whole.
+    """
+    rarest = _rarest_trigrams(texts, threshold)
+    n_entries = F.count_if(~F.col("is_query"))
+    n_pairs = F.count_if("is_query").cast("double") * n_entries
+    counts = rarest.groupBy("slot").agg(F.count("*").alias("n_texts"), n_pairs.alias("n_pairs"))
+    loads = save(counts.filter("n_pairs > 0"), n_pairs=F.coalesce(F.sum("n_pairs"), F.lit(1.0)))
+    pieces = F.col("n_pairs") / loads.figures["n_pairs"] * PIECES_PER_TASK * task_count(texts.sparkSession)
+    salts = F.ceil(F.sqrt(F.least(F.col("n_texts") / ENTRIES_PER_SALT, pieces)))
+    pack = F.pmod(F.hash("text"), F.ceil(F.col("n_texts") / ENTRIES_PER_PACK))
+    queries, entries = _tiled(rarest.join(F.broadcast(loads.rows), "slot").withColumn("pack", pack), salts, "slot")
+    member = F.struct("entry", F.col("low").alias("entry_low"), F.col("high").alias("entry_high"))
+    packs = entries.groupBy("slot", *TILE, "entry_size", F.col("rest").alias("entry_rest"), "pack").agg(
+        F.collect_list(member).alias("members")
+    )
+    low, high = (F.bit_count(F.col(half).bitwiseXOR(F.col(f"entry_{half}"))) for half in ("low", "high"))
+    return (
+        packs.join(queries.hint("merge"), ["slot", *TILE])
+        .filter(F.least("rest", "entry_rest") >= _least_shared(threshold))
+        .withColumn("most_unshared", _most_unshared(threshold))
+        .select("query", "low", "high", "most_unshared", F.inline("members"))
+        .filter(low + high <= F.col("most_unshared"))
+        .select("query", "entry")
+    )
+
+
+def _long_candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of like size whose trigram hashes differ little enough, each once.
+
+    Long texts fill any short mask and nearly always share some of their rarer trigrams, so all of them meet.
+    """
+
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(trigrams(name), lambda gram: F.hash(gram))
+        return rows.withColumn(f"{name}_hashes", F.array_distinct(hashes))
+
+    queries, entries = _tiled(texts, F.lit(ceil(sqrt(task_count(texts.sparkSession)))))
+    pairs = hashed(entries, "entry").join(hashed(queries, "query").hint("merge"), list(TILE))
+    shared = F.size(F.array_intersect("query_hashes", "entry_hashes"))
+    unshared = F.size("query_hashes") + F.size("entry_hashes") - 2 * shared
+    of_like_size = F.least("query_size", "entry_size") >= _least_shared(threshold)
+    return pairs.filter(of_like_size & (unshared <= _most_unshared(threshold))).select("query", "entry")
+
+
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that include every similar pair, and few others.
+
+    A query is either short or long. An entry counts as both if its size lets it match queries of both kinds.
+    """
+    sized = materialize(texts.withColumn("size", F.size(trigrams("text"))))
+    size, reach = F.col("size"), F.when(F.col("is_query"), 1.0).otherwise(threshold)
+    return stack(
+        _short_candidates(sized.filter(size * reach <= LONG_TEXT + SLACK), threshold),
+        _long_candidates(sized.filter(size > LONG_TEXT * reach), threshold),
+    )
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
@@ -70,5 +152,5 @@ def similar_texts(queries: DataFrame, entries: DataFrame, threshold: float) -> D
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must lie above 0 and not above 1, got {threshold}")
     sides = stack(queries.withColumn("is_query", F.lit(True)), entries.withColumn("is_query", F.lit(False)))
-    texts = materialize(spread(sides.filter(F.length("text") >= 3), "text"))
-    return _with_similarity(_candidates(texts, threshold).distinct()).filter(F.col("similarity") >= threshold)
+    texts = spread(sides.filter(F.length("text") >= 3).select("text", "is_query"), "text")
+    return _with_similarity(_candidates(texts, threshold)).filter(F.col("similarity") >= threshold).distinct()

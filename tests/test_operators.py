@@ -233,6 +233,17 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark, monkeypatch, thres
     assert_same_rows(pairs, wanted)
 
 
+@pytest.mark.parametrize("threshold, slots", [(0.6, trigram_join.SLOTS), (0.6, 50), (1.0, trigram_join.SLOTS)])
+def test_short_and_long_texts_find_each_other_even_if_hashes_collide(spark, monkeypatch, threshold, slots):
+    monkeypatch.setattr(trigram_join, "SLOTS", slots)
+    monkeypatch.setattr(trigram_join, "ENTRIES_PER_PACK", 7)
+    letters = "".join(map(chr, random.Random(13).sample(range(0x4E00, 0x9000), 500)))
+    sizes = (1, 3, 5, 76, 77, 78, 127, 128, 129, 130, 213, 214, 215, 216, 360)
+    entries = {letters[start : start + size + 2] for size in sizes for start in (0, 1, 32)}
+    pairs = trigram_join.similar_texts(texts(spark, entries), texts(spark, entries), threshold)
+    assert_same_rows(pairs, brute_force.similar_pairs(entries, entries, threshold))
+
+
 def test_the_filters_of_a_crowd_lose_no_similar_pair_and_keep_few_others(spark):
     draw = random.Random(11)
     entries = {f"episode {number}" for number in range(1000, 1900, 3)}
