@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.masks import MASK_BITS, bit_mask
+from reelmill.operators.sieve import with_sieve_flag
 from reelmill.sources.scratch import save
 
 BROADCAST_KEYS = 1_000_000
-SIEVE_WORDS = 4_000_000
-KEYS_PER_WORD = 4
-BITS_PER_KEY = 3
 
 
 class Choice:
     """Some rows of a large table, known by their ``key`` and ``time``. The others are never shuffled to find them.
 
     Few keys are broadcast. More have to be joined, so the table is sieved in its scan first: the newest day, where
-    most chosen rows lie, passes whole, and an older row only if a Bloom filter of the older keys holds it. That filter
-    has at most ``SIEVE_WORDS`` rows; beyond some tens of millions of keys it lets more rows through, but loses none.
+    most chosen rows lie, passes whole, and an older row only if a Bloom filter of the older keys holds it.
     """
 
     def __init__(self, chosen: DataFrame, key: str, time: str):
@@ -41,10 +37,5 @@ class Choice:
 
     def _sieved(self, rows: DataFrame, passing: bool) -> DataFrame:
         is_newest = F.to_date(self.time) == F.lit(self.chosen.figures["newest"])
-        word = F.pmod(F.xxhash64(self.key), F.lit(min(self.chosen.count // KEYS_PER_WORD + 1, SIEVE_WORDS)))
-        bits = [F.pmod(F.hash(self.key, F.lit(seed)), F.lit(MASK_BITS)) for seed in range(BITS_PER_KEY)]
-        older = self.chosen.rows.filter(~is_newest).select(word.alias("_word"), F.explode(F.array(*bits)).alias("bit"))
-        sieve = F.broadcast(older.groupBy("_word").agg(bit_mask(F.col("bit")).alias("_mask")))
-        is_held = sum(F.getbit("_mask", bit) for bit in bits).eqNullSafe(BITS_PER_KEY)
-        tested = rows.join(sieve, word == F.col("_word"), "left")
-        return tested.filter((is_newest | is_held) == passing).drop("_word", "_mask")
+        tested = with_sieve_flag(rows, "_is_held", self.chosen.rows.filter(~is_newest), self.key, self.chosen.count)
+        return tested.filter((is_newest | F.col("_is_held")) == passing).drop("_is_held")

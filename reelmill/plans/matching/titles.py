@@ -12,10 +12,11 @@ from reelmill.functions.text import NULL_MARK
 from reelmill.operators.columns import with_title_key
 from reelmill.operators.edit_distance import nearest_within_two_edits
 from reelmill.operators.joins import salted_join, skew_join, stack
+from reelmill.operators.sieve import with_sieve_flag
 from reelmill.operators.trigram_join import similar_texts
 from reelmill.plans.dumps.cleaning import is_original
 from reelmill.plans.listings.programmes import listed_keys
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, save
 
 
 def catalogue_keys(ids: DataFrame) -> DataFrame:
@@ -66,10 +67,15 @@ def _level(name: str, title_id: Column) -> Column:
 
 
 def names_titled(dumps: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each distinct (key, ``titleid``, region) of the dumps with a listed key, and whether it ever ``is_original``."""
+    """Each distinct (key, ``titleid``, region) of the dumps with a listed key, and whether it ever ``is_original``.
+
+    Few names are ever listed, so the dumps are sieved in their one scan and only what passes is shuffled.
+    """
+    keys = save(listings.select("title_key").distinct())
     names = with_title_key(dumps.filter((F.col("title") != NULL_MARK) & is_title_id("titleid")))
-    uses = names.groupBy("title_key", "titleid", "region_code").agg(F.bool_or(is_original()).alias("is_original"))
-    return salted_join(uses, listings.select("title_key").distinct(), ["title_key"], ["titleid"], "left_semi")
+    likely = with_sieve_flag(names, "may_be_listed", keys.rows, "title_key", keys.count).filter("may_be_listed")
+    uses = likely.groupBy("title_key", "titleid", "region_code").agg(F.bool_or(is_original()).alias("is_original"))
+    return salted_join(materialize(uses), keys.rows, ["title_key"], ["titleid"], "left_semi")
 
 
 def local_matches(log: DataFrame, cinemas: DataFrame, dumps: DataFrame) -> DataFrame:
