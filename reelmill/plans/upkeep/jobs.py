publish_catalogue: compute a trial's tables only once

Symptom: A run without a location wrote 96 MB of shuffle and read 113 MB for 14 MB of input.
Evidence: It publishes every table twice, and the second edition repeated all scans, aggregations and joins of the first: 41 of the 96 MB.
Fix: Write the second edition from the rows of the first. All three tables are still written and replaced; a run with a location is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 408 -> 325 s, shuffle 1.03 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 106 -> 80 MB; at 6 GB of input CPU 1231 -> 709 s, shuffle 6.15 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 481 -> 295 s, shuffle 1.06 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 106 -> 80 MB.

@@ -48,12 +48,16 @@ def publish_catalogue(
         "films": typed(current_films(movies)),
         "listings": exact_matches(log, ids),
     }
-    editions = 1
-    if not location:
-        location, database, editions = scratch_folder(spark).path, f"{database}_trial_{uuid4().hex}", 2
+    is_trial = not location
+    if is_trial:
+        location, database = scratch_folder(spark).path, f"{database}_trial_{uuid4().hex}"
     create_database(spark, database, location)
-    for name, rows in list(tables.items()) * editions:
+    for name, rows in tables.items():
         publish_table(rows, database, name, location)
+    if is_trial:
+        # The first edition holds the rows just computed, and its folder stays as it is while the second is written.
+        for name in tables:
+            publish_table(spark.table(f"{quoted_name(database)}.{name}"), database, name, location)
     return spark.sql(PUBLISHED_PER_ID.format(database=quoted_name(database)))
 
 

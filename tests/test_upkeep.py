@@ -19,6 +19,7 @@ from tests.support import (
     bag,
     deliver,
     deliver_films,
+    final_plan,
     frame,
     load,
     stop_at_commit,
@@ -45,6 +46,20 @@ def test_a_new_edition_replaces_the_old_one_unless_it_stops(spark, odd, tmp_path
     assert_same_rows(pq.read_table(max(Path(out).glob("ids-*"))).to_pylist(), [("tt0000001", "Film 1", 1, 1)])
 
 
+def test_a_trial_replaces_every_table_without_computing_it_again(spark, odd):
+    with patch.object(jobs, "publish_table", wraps=jobs.publish_table) as publish:
+        result = jobs.publish_catalogue(spark, odd)
+    assert_matches_sql(result, odd, sql.PUBLISH_CATALOGUE_SQL)
+    calls = [call.args for call in publish.call_args_list]
+    assert [name for _, _, name, _ in calls] == ["ids", "films", "listings"] * 2
+    for (computed, *_), (again, database, name, _) in zip(calls[:3], calls[3:]):
+        assert "Exchange" not in final_plan(again)
+        published = spark.table(f"{database}.{name}")
+        assert {Path(file).parent.name for file in published.inputFiles()} == {f"{name}-000002"}
+        assert published.dtypes == computed.dtypes
+        assert_same_rows(published, computed)
+
+
 def test_a_table_of_another_kind_or_shape_is_left_alone(spark, out, database):
     named.create_database(spark, database, out)
     spark.range(3).write.saveAsTable(f"{database}.theirs")
