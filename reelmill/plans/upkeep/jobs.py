publish_catalogue: shuffle published rows once when reading them back

Symptom: The per-id report over the three published tables shuffled every id and film twice.
Evidence: A full join loses its partitioning, so the second one shuffled all 168,047 rows of the first again: 6.6 of the report's 14 MB.
Fix: Group films and listings together by id, and join them to the ids once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 408 -> 325 s, shuffle 1.03 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 106 -> 80 MB; at 6 GB of input CPU 1231 -> 709 s, shuffle 6.15 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 481 -> 295 s, shuffle 1.06 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 106 -> 80 MB.

@@ -20,16 +20,20 @@ from reelmill.sources.scratch import scratch_folder
 from reelmill.sources.table import Table
 from reelmill.sources.workspace import Workspace
 
+# Films and listings are grouped together, because a second full join would shuffle the whole result of the first.
 PUBLISHED_PER_ID = """
-SELECT title_id, coalesce(i.n, 0) AS n_id_rows, coalesce(f.n, 0) AS n_film_rows, coalesce(l.n, 0) AS n_listing_rows,
-    coalesce(i.title, f.title) AS title, release_year, rating, last_listed_at
-FROM (SELECT title_id, count(*) AS n, min(title) AS title FROM {database}.ids GROUP BY title_id) i
-FULL JOIN (
-    SELECT title_id, count(*) AS n, min(title) AS title, min(release_year) AS release_year, min(rating) AS rating
-    FROM {database}.films GROUP BY title_id) f USING (title_id)
-FULL JOIN (
-    SELECT title_id, count(*) AS n, max(last_listed_at) AS last_listed_at
-    FROM {database}.listings GROUP BY title_id) l USING (title_id)
+WITH per_id AS (SELECT title_id, count(*) AS n, min(title) AS title FROM {database}.ids GROUP BY title_id),
+details AS (
+    SELECT title_id, true AS is_film, title, release_year, rating, NULL AS last_listed_at FROM {database}.films
+    UNION ALL
+    SELECT title_id, false, NULL, NULL, NULL, last_listed_at FROM {database}.listings),
+details_per_id AS (
+    SELECT title_id, count_if(is_film) AS n_films, count_if(NOT is_film) AS n_listings, min(title) AS title,
+        min(release_year) AS release_year, min(rating) AS rating, max(last_listed_at) AS last_listed_at
+    FROM details GROUP BY title_id)
+SELECT title_id, coalesce(i.n, 0) AS n_id_rows, coalesce(n_films, 0) AS n_film_rows,
+    coalesce(n_listings, 0) AS n_listing_rows, coalesce(i.title, d.title) AS title, release_year, rating, last_listed_at
+FROM per_id i FULL JOIN details_per_id d USING (title_id)
 """
 
 

@@ -60,6 +60,27 @@ def test_a_trial_replaces_every_table_without_computing_it_again(spark, odd):
         assert_same_rows(published, computed)
 
 
+def test_an_id_is_reported_whichever_published_tables_hold_it(spark, tmp_path):
+    a, b, c, d = (f"tt{number:07}" for number in range(4))
+    first, second = datetime(2024, 3, 1), datetime(2024, 3, 2)
+    # The films are made up for this test, ill-formed ids included.
+    ids = [(a, "Moon"), (a, "Moon"), (a, "Lune"), (b, None), (c, " "), ("bad", "Lune"), ("", "MOON "), (None, "Moon")]
+    records = [(1, a, "Old", "1998"), (2, a, "New", "1999"), (3, b, "Sun"), (4, d, "N/A"), (5, "", "Void"), (6, None)]
+    log = [(1, first, "moon"), (1, first, "moon"), (2, second, " Lune"), (2, second, None), (2, second, " ")]
+    result = jobs.publish_catalogue(spark, deliver(tmp_path, title_ids=ids, movie_records=records, showing_log=log))
+    assert_same_rows(
+        result,
+        [
+            (a, 1, 1, 2, "Moon", 1999, None, second),
+            (b, 1, 1, 0, "Sun", None, None, None),
+            (c, 1, 0, 0, " ", None, None, None),
+            (d, 0, 1, 0, None, None, None, None),
+            ("bad", 0, 0, 1, None, None, None, second),
+            ("", 0, 1, 1, "Void", None, None, first),
+        ],
+    )
+
+
 def test_a_table_of_another_kind_or_shape_is_left_alone(spark, out, database):
     named.create_database(spark, database, out)
     spark.range(3).write.saveAsTable(f"{database}.theirs")
