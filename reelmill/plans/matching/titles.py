publish_catalogue: drop unlisted titles before they are shuffled

Symptom: Matching listings to ids wrote 22 MB of shuffle and read 31 MB to produce 9,019 rows.
Evidence: The whole catalogue crossed three shuffles, to drop repeats, count hot titles and join, although only 9,019 of its 168,120 id and title pairs are listed.
Fix: Sieve the catalogue in its scan with a Bloom filter of the listed titles, then run the same exact, salted join. The broadcast filter never exceeds 250,001 rows of two numbers. match_listings_to_ids shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 408 -> 325 s, shuffle 1.03 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 106 -> 80 MB; at 6 GB of input CPU 1231 -> 709 s, shuffle 6.15 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 481 -> 295 s, shuffle 1.06 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 106 -> 80 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.ids import is_title_id
-from reelmill.functions.text import NULL_MARK
+from reelmill.functions.text import NULL_MARK, title_key
 from reelmill.operators.columns import with_title_key
 from reelmill.operators.edit_distance import nearest_within_two_edits
 from reelmill.operators.joins import salted_join, skew_join, stack
@@ -18,6 +18,10 @@ from reelmill.plans.dumps.cleaning import is_original
 from reelmill.plans.listings.programmes import listed_keys
 from reelmill.sources.scratch import materialize, save
 
+# The sieve of the catalogue is sized for at most so many listed titles, which keeps its broadcast small.
+# With more it lets more unlisted titles through to the exact join, but still loses none.
+SIEVED_TITLES = 1_000_000
+
 
 def catalogue_keys(ids: DataFrame) -> DataFrame:
     """``title_id`` and ``title_key`` of every id table row that has both, each pair once."""
@@ -31,8 +35,14 @@ def ids_titled(ids: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def exact_matches(log: DataFrame, ids: DataFrame) -> DataFrame:
-    """Every id that carries a listed title, with how widely and how recently the title was listed."""
-    return salted_join(catalogue_keys(ids), listed_keys(log), ["title_key"], ["title_id"])
+    """Every id that carries a listed title, with how widely and how recently the title was listed.
+
+    Few titles are ever listed, so the catalogue is sieved in its scan and only what passes is shuffled.
+    """
+    listed = save(listed_keys(log))
+    keyed = ids.withColumn("title_key", title_key("title"))
+    sieved = with_sieve_flag(keyed, "may_be_listed", listed.rows, "title_key", min(listed.count, SIEVED_TITLES))
+    return salted_join(catalogue_keys(sieved.filter("may_be_listed")), listed.rows, ["title_key"], ["title_id"])
 
 
 def likeliest_first() -> Column:
