title_alias_profile: shuffle the names of ordinary ids only once

Symptom: The profile wrote and read 192 MB of shuffle for 0.06 GB of dumps.
Evidence: It grouped by three different keys, each with a shuffle of its own (114, 48 and 30 MB), although only a long serial needs to be spread out like that.
Fix: Find hot ids with the existing frequent-items sketch and keep them spread by name. Shuffle all other rows once, by id, and count their names and regions in place.
Effect: at 1 GB of input CPU 336 -> 357 s, shuffle 2.06 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.06 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 1250 -> 916 s, shuffle 13.18 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 6.35 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 604 -> 252 MB; with hot keys, at 1 GB of input CPU 373 -> 328 s, shuffle 2.26 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.07 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 319 MB.

@@ -1,4 +1,4 @@
-"""Figures that describe the dumps, each from a single scan."""
+"""Figures that describe the dumps."""
 
 import math
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.ids import is_title_id
 from reelmill.functions.text import NULL_MARK, without_marks
 from reelmill.operators.columns import with_title_key
+from reelmill.operators.joins import stack, task_count
 from reelmill.plans.dumps.cleaning import is_original
 
 TEXT_COLUMNS = (
@@ -28,6 +29,11 @@ NULL_LOOKALIKES = ("NA", "N/A", "None", "null", "NULL", "nan", "NaN")
 LOG_REGISTERS = 14
 SKETCH_MERGERS = 64
 
+# An id is hot if its rows would fill this part of an average task.
+HOT_TASK_SHARE = 0.25
+# It also needs this share of all rows, which bounds the sketches and the list of hot ids at any number of tasks.
+LEAST_HOT_SHARE = 0.0001
+
 
 def column_profile(dumps: DataFrame) -> DataFrame:
     """Per dump and text column: how many values are null, empty, marked, null-like or none of these."""
@@ -53,38 +59,54 @@ def column_profile(dumps: DataFrame) -> DataFrame:
     )
 
 
-def alias_profile(dumps: DataFrame) -> DataFrame:
-    """Per valid id: its rows, names and regions, its most widely used name, and whether it has an original.
+def _aliases(dumps: DataFrame) -> DataFrame:
+    """The rows of valid ids, with null for an absent name or region."""
+    return dumps.filter(is_title_id("titleid")).select(
+        F.col("titleid").alias("title_id"),
+        is_original().alias("is_original"),
+        without_marks("region_code").alias("region"),
+        without_marks("title").alias("name"),
+    )
+
+
+def _profile_per_id(aliases: DataFrame) -> DataFrame:
+    """The profile of each id, without any shuffle if the rows are partitioned by ``title_id``.
 
-    A long serial has as many names as episodes, so the counts are built up name by name and region by
-    region, and the id's own group receives only partial totals.
+    Otherwise they are spread by name, and an id's own group receives only partial totals and region codes.
     """
-    uses = (
-        dumps.filter(is_title_id("titleid"))
-        .groupBy(
-            F.col("titleid").alias("title_id"),
-            without_marks("title").alias("name"),
-            without_marks("region_code").alias("region"),
-        )
-        .agg(F.count("*").alias("n_rows"), F.count_if(is_original()).alias("n_originals"))
-    )
-    by_name_or_region = uses.groupingSets(
-        [("title_id", "name"), ("title_id", "region")], "title_id", "name", "region"
-    ).agg(
-        F.when(F.grouping("name") == 0, F.sum("n_rows")).alias("n_rows"),
-        F.sum("n_originals").alias("n_originals"),
-        F.count("region").alias("reach"),
+    uses = aliases.groupBy("title_id", "name", "region").agg(
+        F.count("*").alias("n_rows"), F.count_if("is_original").alias("n_originals")
     )
-    widest = F.when(F.col("name").isNotNull(), F.struct(-F.col("reach"), "name"))
-    return by_name_or_region.groupBy("title_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("name").alias("n_titles"),
-        F.count("region").alias("n_regions"),
-        F.min(widest)["name"].alias("widest_title"),
-        (F.max("n_originals") > 0).alias("has_original"),
+    has_name = F.col("name").isNotNull()
+    # The absent region comes last, so the highest position of a real one is the number of the name's regions.
+    position = F.row_number().over(Window.partitionBy("title_id", "name").orderBy(F.asc_nulls_last("region")))
+    reach = F.when(F.col("region").isNotNull(), F.col("position")).otherwise(0)
+    return (
+        uses.withColumn("position", position)
+        .groupBy("title_id")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count_if(has_name & (F.col("position") == 1)).alias("n_titles"),
+            F.size(F.collect_set("region")).cast("bigint").alias("n_regions"),
+            F.min(F.when(has_name, F.struct(-reach, "name")))["name"].alias("widest_title"),
+            (F.max("n_originals") > 0).alias("has_original"),
+        )
     )
 
 
+def alias_profile(dumps: DataFrame) -> DataFrame:
+    """Per valid id: its rows, names and regions, its most widely used name, and whether it has an original.
+
+    One shuffle by id serves all counts. A long serial has as many names as episodes and would overload its task,
+    so hot ids are looked for first and stay spread out. Which ids the sketch picks has no bearing on the result.
+    """
+    share = max(HOT_TASK_SHARE / task_count(dumps.sparkSession), LEAST_HOT_SHARE)
+    frequent = _frequent_values(dumps.select("titleid").dropna(), "titleid", share).filter(is_title_id("titleid"))
+    is_hot = F.col("titleid").isin([row.titleid for row in frequent.collect()])
+    ordinary, hot = _aliases(dumps.filter(~is_hot)), _aliases(dumps.filter(is_hot))
+    return stack(_profile_per_id(ordinary.repartition("title_id")), _profile_per_id(hot))
+
+
 def estimated_cardinality(dumps: DataFrame) -> DataFrame:
     """Per dump: its rows, and HyperLogLog estimates of its ids, its titles and all ids up to its date."""
     sketches = dumps.groupBy("dump_date").agg(
@@ -103,19 +125,18 @@ def estimated_cardinality(dumps: DataFrame) -> DataFrame:
     )
 
 
-def frequent_titles(dumps: DataFrame, share: float) -> DataFrame:
-    """Every title key on at least ``share`` of the titled rows, and none on fewer than half as many.
+def _frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
+    """Every value of a column without nulls on at least ``share`` of the rows, and none on fewer than half as many.
 
-    Frequent-items sketches are shuffled in place of titles, and merged in two levels. A sketch errs by at
+    Frequent-items sketches are shuffled in place of values, and merged in two levels. A sketch errs by at
     most 3.5 / tracked of all rows, which is set to be less than a quarter of ``share``.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    keys = with_title_key(dumps.select("title").filter(F.col("title") != NULL_MARK))
     sketches = (
-        keys.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        rows.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("merger")
         .agg(
-            F.expr(f"approx_top_k_accumulate(title_key, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias("sketch"),
             F.count("*").alias("n_rows"),
         )
     )
@@ -125,4 +146,10 @@ def frequent_titles(dumps: DataFrame, share: float) -> DataFrame:
     )
     top = merged.select("n_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
     frequent = top.filter(F.col("count") >= 0.75 * share * F.col("n_rows"))
-    return frequent.select(F.col("item").alias("title_key"), F.col("count").alias("approx_rows"))
+    return frequent.select(F.col("item").alias(name), F.col("count").alias("approx_rows"))
+
+
+def frequent_titles(dumps: DataFrame, share: float) -> DataFrame:
+    """Every title key on at least ``share`` of the titled rows, and none on fewer than half as many."""
+    keys = with_title_key(dumps.select("title").filter(F.col("title") != NULL_MARK))
+    return _frequent_values(keys, "title_key", share)

@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from reelmill.plans.dumps import jobs, sql
+from reelmill.plans.dumps import jobs, profiling, sql
 from tests import brute_force
 from tests.odd_tables import DUMP_DATES
-from tests.support import assert_matches_sql, assert_same_rows, deliver, final_plan, load, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, deliver, final_plan, frame, load, table_rows
 
 REQUIRED = ("titleId", "title", "isOriginalTitle")
 
@@ -76,6 +76,28 @@ def test_a_dump_without_valid_rows_removes_every_id(spark, tmp_path):
     assert_same_rows(changes.select("dump_date", "change"), [(DUMP_DATES[1], "removed"), (DUMP_DATES[2], "added")])
 
 
+@pytest.mark.parametrize("hot_share", [0.01, 0.3, 1], ids=["all hot", "one hot", "none hot"])
+def test_alias_profiles_of_odd_rows_do_not_depend_on_which_ids_are_hot(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(profiling, "LEAST_HOT_SHARE", hot_share)
+    a, b, c, d = (f"tt{number:07}" for number in range(4))
+    # These rows are made up for the test: ties, absent names and regions, and ill-formed ids and flags.
+    rows = [
+        *((a, "Moon", region, "0") for region in ("US", None, "", "\\N")),
+        *((a, name, region, None) for name in ("moon", "Sun") for region in ("NA", " ")),
+        *((a, None, region, "yes") for region in ("FR", "BE", "CH")),
+        *((b, None, "FR", None), (b, "", None, None), (b, "\\N", "FR", None)),
+        *((c, "Sun", None, "1.0"), (c, " ", "", "0")),
+        *((d, "Lune", None, "1"), (d, "Moon", "US", "0")),
+        *((title_id, "Moon", "US", "1") for title_id in (None, None, "", "\\N", "tt1", f"{a} ")),
+    ]
+    dumps = frame(spark, "titleid string, title string, region_code string, isoriginaltitle string", rows * 2)
+    assert_same_rows(
+        profiling.alias_profile(dumps),
+        [(a, 22, 3, 6, "Sun", False), (b, 6, 0, 1, None, False), (c, 4, 2, 0, " ", True), (d, 4, 2, 1, "Moon", True)],
+    )
+    assert profiling.alias_profile(dumps.filter("titleid is null")).collect() == []
+
+
 def test_cardinality_estimates_are_close(spark, data):
     rows = load(data, "title_akas")
 
